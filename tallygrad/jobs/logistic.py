@@ -7,7 +7,7 @@ pass `line_ids` as `(file_name, line_no, line_id)`.
 """
 
 import logging
-from dataclasses import asdict
+from dataclasses import asdict, astuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +23,7 @@ from tallygrad.sources.labeled_text import parse_labeled_lines
 from tallygrad.sources.lines import read_numbered_lines
 from tallygrad.sources.quarantine import accepted, quarantine
 from tallygrad.sources.score_files import write_score_files
-from tallygrad.sources.snapshots import SnapshotStore, fingerprint, read_model
+from tallygrad.sources.snapshots import SnapshotStore, fingerprint
 
 logger = logging.getLogger(__name__)
 
@@ -60,12 +60,10 @@ def _train(
 ) -> Regression:
     """Make one pass per schedule, storing the model after each and skipping those stored already."""
     store = SnapshotStore(shards.sparkSession, folder)
-    run = {**run, **asdict(settings), "labels": labels.names}
+    run = {**run, **asdict(settings), "labels": astuple(labels)}
     saved = store.resume(run)
-    if saved:
-        model, n_done = WeightMatrix.from_table(saved.table("weights"), labels, settings.n_buckets), saved.facts["passes"]
-    else:
-        model, n_done = WeightMatrix.zeros(labels, settings.n_buckets), 0
+    model = WeightMatrix.load(saved and saved.table("weights"), labels, settings.n_buckets)
+    n_done = saved.facts["passes"] if saved else 0
     for pass_no, schedule in enumerate(schedules[n_done:], n_done + 1):
         model, _ = run_pass(shards, model, schedule, settings)
         saved = store.commit({"weights": model.rows()}, {"run": run, "passes": pass_no})
@@ -117,17 +115,27 @@ def train_and_score_legacy(
     return _score(model, documents, output, line_ids)
 
 
+def load_model(spark: SparkSession, folder: Location, labels: LabelSet = LANGUAGES, n_buckets: int = N_BUCKETS) -> Regression:
+    """Load the model that a training job stored, or a plain Parquet table of weights.
+
+    A stored model knows its buckets and labels; the arguments describe a plain table.
+    """
+    snapshot = SnapshotStore(spark, folder).latest()
+    if snapshot is None:
+        return Regression(spark.read.parquet(str(folder)), labels, n_buckets)
+    run = snapshot.facts["run"]
+    return Regression(snapshot.table("weights"), LabelSet(*map(tuple, run["labels"])), run["n_buckets"])
+
+
 def score(
     spark: SparkSession,
-    model: DataFrame | Location,
+    model: Regression | Location,
     test_folder: Location,
     output_folder: Location,
-    n_buckets: int = N_BUCKETS,
-    labels: LabelSet = LANGUAGES,
     strict: bool = False,
     line_ids: DataFrame | None = None,
 ) -> DataFrame:
-    """Score with a weight table, or with the `model` folder of a training job."""
+    """Score with a loaded model, or with the one in a folder; see `load_model`."""
     output = _unfinished_output(spark, output_folder)
-    weights = model if isinstance(model, DataFrame) else read_model(spark, model, "weights")
-    return _score(Regression(weights, labels, n_buckets), _read_documents(spark, test_folder, output, strict), output, line_ids)
+    model = model if isinstance(model, Regression) else load_model(spark, model)
+    return _score(model, _read_documents(spark, test_folder, output, strict), output, line_ids)

@@ -115,12 +115,13 @@ class WeightMatrix:
         return cls(labels, np.zeros((len(labels), n_buckets)), np.zeros(n_buckets, bool))
 
     @classmethod
-    def from_table(cls, table: DataFrame, labels: LabelSet, n_buckets: int) -> WeightMatrix:
-        """The inverse of `rows`."""
+    def load(cls, table: DataFrame | None, labels: LabelSet, n_buckets: int) -> WeightMatrix:
+        """The inverse of `rows`; all zeros without a table."""
         model = cls.zeros(labels, n_buckets)
-        place = F.array_position(labels.as_array(), F.col("label")) - 1
-        places, buckets, weights = (column.to_numpy() for column in table.select(place, "bucket_no", "weight").toArrow())
-        model.weights[places, buckets], model.touched[buckets] = weights, True
+        if table is not None:
+            place = F.array_position(labels.as_array(), F.col("label")) - 1
+            places, buckets, weights = map(np.asarray, table.select(place, "bucket_no", "weight").toArrow().columns)
+            model.weights[places, buckets], model.touched[buckets] = weights, True
         return model
 
     def rows(self) -> pa.Table:

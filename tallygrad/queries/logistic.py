@@ -68,14 +68,8 @@ def legacy_scores(spark: SparkSession, folder: str) -> DataFrame:
 def stored_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score the test files with the stored model, and write score files in line order."""
     test = read_table(spark, folder, "abstract_test_lines")
-    scores = jobs.score(
-        spark,
-        read_weights(spark, folder),
-        restore_files(test),
-        scratch_path(spark, "scores"),
-        labels=read_languages(spark, folder),
-        line_ids=archived_line_ids(test),
-    )
+    model, output = _stored_model(spark, folder), scratch_path(spark, "scores")
+    scores = jobs.score(spark, model, restore_files(test), output, line_ids=archived_line_ids(test))
     return by_language(scores.select("line_id", "label", "margin", "probability"))
 
 

@@ -1,5 +1,7 @@
 """The regressions on arriving documents."""
 
+from dataclasses import asdict, astuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygrad.operators.corpus import parse_example_lines, tokenize
 from tallygrad.operators.labels import LANGUAGES, LabelSet
 from tallygrad.operators.logistic.descent import batch_step
-from tallygrad.operators.logistic.passes import WeightMatrix, require_broadcastable, with_hashes
+from tallygrad.operators.logistic.passes import WeightMatrix, with_hashes
 from tallygrad.operators.logistic.scoring import Regression
 from tallygrad.operators.logistic.settings import RegressionSettings
 from tallygrad.sources.filesystem import Location
@@ -26,9 +28,10 @@ class OnlineRegression(SteppingJob):
         self, spark: SparkSession, folder: Location, labels: LabelSet = LANGUAGES, settings: RegressionSettings = RegressionSettings()
     ):
         super().__init__(spark, folder)
-        require_broadcastable(len(labels), settings.n_buckets)
         self._labels, self._settings = labels, settings
-        self._models = {0: WeightMatrix.zeros(labels, settings.n_buckets)}
+        self._run = {**asdict(settings), "labels": astuple(labels)}
+        saved = self.store.resume(self._run)
+        self._model = WeightMatrix.load(saved and saved.table("weights"), labels, settings.n_buckets)
 
     def parse(self, batch: DataFrame) -> DataFrame:
         return parse_example_lines(batch, self._labels)
@@ -37,8 +40,7 @@ class OnlineRegression(SteppingJob):
         return with_hashes(tokenize(rows.select("batch_no", "y", "body")))
 
     def step(self, rows: DataFrame, facts: dict) -> None:
-        before = self._models.get(facts["n_steps"] - 1) or WeightMatrix.from_table(self.weights(), self._labels, self._settings.n_buckets)
-        model, n_examples, losses = batch_step(rows, before, self._settings)
+        model, n_examples, losses = batch_step(rows, self._model, self._settings)
         figures = {
             "batch_no": np.full(len(losses), facts["batch_no"], np.int32),
             "label": pa.array(self._labels.names, pa.string()),
@@ -46,8 +48,8 @@ class OnlineRegression(SteppingJob):
             "log_loss": losses,
         }
         self.append("losses", facts["n_steps"], pa.table(figures))
-        self.store.commit({"weights": model.rows()}, facts)
-        self._models = {facts["n_steps"]: model}
+        self.store.commit({"weights": model.rows()}, {**facts, "run": self._run})
+        self._model = model
 
     def weights(self) -> DataFrame:
         """The weight table after the latest step."""

@@ -1,10 +1,11 @@
 """Arithmetic on `array<double>` columns."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallygrad.functions.numeric import is_finite
-
 # Short vectors are spelled out term by term, which keeps them in generated code. Longer ones
 # would outgrow what the JVM compiles, and use higher-order functions instead.
 MAX_UNROLLED = 16
@@ -17,18 +18,20 @@ def dot(left: str, right: str, size: int) -> Column:
     return F.expr(f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), 0D, (s, x) -> s + x)")
 
 
-def scaled(vector: str, factor: str, size: int) -> Column:
-    """An array column of `size` elements times a number column."""
+def array_of(size: int, element: str) -> Column:
+    """An array whose elements are the SQL expression `element`, with `{k}` standing for the index from 0."""
     if 0 < size <= MAX_UNROLLED:
-        return F.expr(f"array({', '.join(f'{vector}[{k}] * {factor}' for k in range(size))})")
-    return F.expr(f"transform({vector}, x -> x * {factor})")
+        return F.expr(f"array({', '.join(element.format(k=k) for k in range(size))})")
+    return F.expr(f"transform(array_repeat(0, {size}), (_, _k) -> {element.format(k='_k')})")
 
 
-def all_finite(vector: Column | str) -> Column:
-    """False if the vector is null or holds a null, a NaN or an infinity."""
-    return F.coalesce(F.forall(vector, is_finite), F.lit(False))
+def all_finite(vector: str) -> Column:
+    """False if the array column is null or empty, or holds a null, a NaN or an infinity."""
+    # `array_contains` gives null, not false, for an array that holds a null.
+    checks = (f"NOT array_contains({vector}, double('{value}'))" for value in ("nan", "inf", "-inf"))
+    return F.expr(f"nvl(array_size({vector}) > 0 AND {' AND '.join(checks)}, false)")
 
 
-def literal_array(values, element_type: str) -> Column:
-    """A constant array that keeps its element type when it is empty."""
-    return F.lit(list(values)).cast(f"array<{element_type}>")
+def literal_array(values: Iterable, element_type: str) -> Column:
+    """A constant array. As one JSON text it takes one call into the JVM, where `lit` takes several per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

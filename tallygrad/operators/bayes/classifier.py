@@ -15,17 +15,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrad.functions.vectors import literal_array
-from tallygrad.operators.bayes.counts import topic_totals, train_counts, word_counts
-from tallygrad.operators.labels import collect_per_label, pivot_labels
+from tallygrad.functions.vectors import array_of, literal_array
+from tallygrad.operators.bayes.counts import topic_totals, word_counts
+from tallygrad.operators.labels import LabelSet, collect_per_label, pivot_labels
 from tallygrad.operators.linear import sum_feature_weights
 from tallygrad.plans.scratch import pin
+from tallygrad.plans.sums import sum_vectors
 
 # Scores this close count as equal; the first topic in byte order then wins.
 TIE_TOLERANCE = 1e-9
 
-_EVERY_STORY = "#all"
-
 
 @dataclass(frozen=True)
 class TopicModel:
@@ -51,9 +50,9 @@ class TopicModel:
         return topic_scores(evidence, n_known, n_docs, n_tokens, F.lit(self.vocabulary), alpha)
 
 
-def word_evidence(word_counts_per_topic: Column | str, alpha: float) -> Column:
-    """ln(1 + n/a) for each topic."""
-    return F.transform(word_counts_per_topic, lambda n: F.log1p(n / alpha))
+def word_evidence(n_topics: int, alpha: float) -> Column:
+    """ln(1 + n/a) for each topic, from a word's array of counts `n`."""
+    return array_of(n_topics, f"log1p(n[{{k}}] / {float(alpha)}D)")
 
 
 def sum_evidence(stories: DataFrame, words: DataFrame, evidence: Column, width: int, by: Sequence[str] = ()) -> DataFrame:
@@ -89,42 +88,40 @@ def with_best_topic(scored: DataFrame, topics: list[str]) -> DataFrame:
 
 def classify(stories: DataFrame, model: TopicModel, alpha: float = 1.0) -> DataFrame:
     """Replace each story's `tokens` by its most probable `topic` and that topic's `score`."""
-    sums = sum_evidence(stories, model.words, word_evidence("n", alpha), len(model.topics))
+    sums = sum_evidence(stories, model.words, word_evidence(len(model.topics), alpha), len(model.topics))
     scored = sums.withColumn("scores", model.scores(F.col("evidence"), F.col("n_known"), F.lit(alpha)))
     best = with_best_topic(scored.drop("evidence", "n_known"), model.topics)
     return best.withColumn("score", F.col("score") - math.log(max(sum(model.n_docs), 1)))
 
 
-def one_against_rest(training: DataFrame, stories: DataFrame, topics: Sequence[str] | None = None) -> DataFrame:
+def one_against_rest(examples: DataFrame, stories: DataFrame, topics: LabelSet) -> DataFrame:
     """One row per story and topic, with the `log_odds` that the story has that topic.
 
-    Each topic is its own two-class model: the training stories that list it against all others.
-    `topics` defaults to those that occur in training.
+    Each topic is its own two-class model: the `examples` whose target `y` is 1 against all others.
     """
-    listed = F.array_append(F.array_distinct("topics"), _EVERY_STORY)
-    model = TopicModel.from_counts(train_counts(training.select("tokens", listed.alias("topics"))))
-    topics = [topic for topic in model.topics if topic != _EVERY_STORY] if topics is None else list(topics)
-    n_docs, n_tokens = dict(zip(model.topics, model.n_docs)), dict(zip(model.topics, model.n_tokens))
-    places = {topic: at for at, topic in enumerate(model.topics)}
-
-    def log_ratios(totals: dict[str, int], smoothing: int) -> Column:
-        inside, overall = [totals.get(topic, 0) for topic in topics], totals.get(_EVERY_STORY, 0)
-        return literal_array([math.log(n + smoothing) - math.log(overall - n + smoothing) for n in inside], "double")
-
-    def word_log_odds(place: Column) -> Column:
-        inside = F.coalesce(F.get("n", place), F.lit(0))
-        return F.log1p(inside) - F.log1p(F.get("n", places.get(_EVERY_STORY, -1)) - inside)
-
-    evidence = F.transform(literal_array([places.get(topic, -1) for topic in topics], "int"), word_log_odds)
+    width = len(topics)
+    # A trailing 1 counts all examples beside those of each topic, and a null word counts them once each.
+    occurrences = examples.select(F.array_append("y", 1).alias("n"), F.explode(F.array_append("tokens", None)).alias("word"))
+    counts = pin(sum_vectors(occurrences, ["word"], "n", width + 1))
+    is_word = F.col("word").isNotNull()
+    tallies = counts.select(is_word.alias("is_word"), F.expr("array_append(n, 1L) AS n"))
+    totals = dict(sum_vectors(tallies, ["is_word"], "n", width + 2).collect())
+    (*n_docs, _), (*n_tokens, vocabulary) = (totals.get(flag, [0] * (width + 2)) for flag in (False, True))
+
+    def log_ratios(sums: list[int], smoothing: int) -> Column:
+        *inside, overall = sums
+        return literal_array((math.log(n + smoothing) - math.log(overall - n + smoothing) for n in inside), "double")
+
+    evidence = array_of(width, f"log((n[{{k}}] + 1) / (n[{width}] - n[{{k}}] + 1))")
     per_topic = F.arrays_zip(
-        literal_array(topics, "string").alias("topic"),
+        topics.as_array().alias("topic"),
         F.col("evidence").alias("_words"),
         log_ratios(n_docs, 1).alias("_prior"),
-        log_ratios(n_tokens, max(model.vocabulary, 1)).alias("_per_token"),
+        log_ratios(n_tokens, max(vocabulary, 1)).alias("_per_token"),
     )
     log_odds = F.col("_prior") + F.col("_words") - F.col("n_known") * F.col("_per_token")
     return (
-        sum_evidence(stories, model.words, evidence, len(topics))
+        sum_evidence(stories, counts.where(is_word), evidence, width)
         .select("*", F.inline(per_topic))
         .select(*stories.drop("tokens").columns, "topic", log_odds.alias("log_odds"))
     )

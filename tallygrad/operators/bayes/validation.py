@@ -54,7 +54,7 @@ def smoothing_sweep(stories: DataFrame, model: TopicModel, alphas: Sequence[floa
     """Accuracy for each smoothing constant. One pass over the stories serves all of them."""
     width = len(model.topics)
     each_alpha = F.posexplode(literal_array(map(float, alphas), "double")).alias("at", "alpha")
-    evidence = F.concat(*(word_evidence("n", alpha) for alpha in alphas))
+    evidence = F.concat(*(word_evidence(width, alpha) for alpha in alphas))
     sums = sum_evidence(_with_topics(stories), model.words, evidence, width * len(alphas)).select("*", each_alpha)
     own_evidence = F.slice("evidence", F.col("at") * width + 1, width)
     scored = sums.withColumn("scores", model.scores(own_evidence, F.col("n_known"), F.col("alpha")))
@@ -94,7 +94,8 @@ def cross_validate(stories: DataFrame, fold: str, story_id: str) -> DataFrame:
         (whole.vocabulary - F.count_if(is_word & ~is_known)).alias("vocabulary"),
     )
     held_out = _with_topics(stories).select(story_id, fold, "topics", "tokens")
-    sums = sum_evidence(held_out, others.where(is_word & is_known), word_evidence("n", 1.0), len(whole.topics), [fold])
+    width = len(whole.topics)
+    sums = sum_evidence(held_out, others.where(is_word & is_known), word_evidence(width, 1.0), width, [fold])
     scores = topic_scores(*map(F.col, ("evidence", "n_known", "n_docs", "n_tokens", "vocabulary")), F.lit(1.0))
     scored = lookup(sums, pin(models), [fold], story_id).withColumn("scores", scores)
     return _accuracy(with_best_topic(scored, whole.topics), fold)

@@ -26,8 +26,8 @@ def match_topics(documents: DataFrame, pattern: str = TOPIC_PATTERN) -> DataFram
 
 def encode_targets(documents: DataFrame, listed: str, labels: LabelSet) -> DataFrame:
     """Replace the array column `listed` by `y`, which holds a 0 or 1 for each of `labels`."""
-    flags = [F.array_contains(listed, name).cast("int") for name in labels.names]
-    return documents.withColumn("y", F.array(*flags).cast("array<int>")).drop(listed)
+    flags = F.transform(labels.as_array(), lambda name: F.array_contains(listed, name).cast("int"))
+    return documents.withColumn("y", flags).drop(listed)
 
 
 def parse_example_lines(lines: DataFrame, labels: LabelSet) -> DataFrame:

@@ -1,14 +1,26 @@
 """Creating, checking, applying and upserting factor tables."""
 
+from collections.abc import Iterator, Sequence
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrad.errors import DivergenceError, SettingsError
 from tallygrad.functions.hashing import random_fraction
 from tallygrad.functions.vectors import all_finite, dot
+from tallygrad.operators.factorization.arrays import as_matrix, as_vectors
 from tallygrad.operators.factorization.matrix import MOVIES, USERS, attach, both_sides, complete_entries, entry_counts
+from tallygrad.plans.parallel import partitions_for
 from tallygrad.sources.quarantine import OK
 
+FACTOR_SCHEMA = "side string, id bigint, vec array<double>"
+
+_MIN_PART_NUMBERS, _MAX_PART_NUMBERS = 1 << 18, 1 << 22
+
 
 def stack_sides(users: DataFrame, movies: DataFrame) -> DataFrame:
     """One factor table from `(user_id, vec)` and `(movie_id, vec)`."""
@@ -36,6 +48,35 @@ def random_factors(ids: DataFrame, rank: int, seed: int) -> DataFrame:
     return ids.withColumn("vec", F.transform(factor_nos, lambda k: random_fraction(seed, "start", "side", "id", k)))
 
 
+def line_up(models: Sequence[DataFrame]) -> DataFrame:
+    """One factor table in which each `vec` holds those of all `models` end to end. They must share their ids.
+
+    Vectors are shuffled in bundles, because a row for each of them costs several times its content.
+    """
+    n_numbers = len(models) * (models[0].agg(F.sum(F.size("vec"))).first()[0] or 0)
+    n_parts = partitions_for(models[0].sparkSession, n_numbers, _MIN_PART_NUMBERS, _MAX_PART_NUMBERS)
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by("part")
+            parts, starts = np.unique(batch["part"], return_index=True)
+            offsets = np.append(starts, batch.num_rows).astype(np.int32)
+            lists = {name: pa.ListArray.from_arrays(offsets, batch[name]) for name in ("id", "model_no", "vec")}
+            yield pa.record_batch({"part": parts, "side": batch["side"].take(starts), **lists})
+
+    def merge(bundles: pa.Table) -> pa.Table:
+        ids, model_nos = (np.asarray(pc.list_flatten(bundles[name])) for name in ("id", "model_no"))
+        vectors, ids = as_matrix(pc.list_flatten(bundles["vec"]))[np.lexsort((model_nos, ids))], np.unique(ids)
+        side = pa.repeat(bundles["side"][0], len(ids))
+        return pa.table({"side": side, "id": ids, "vec": as_vectors(vectors.reshape(len(ids), -1))})
+
+    part = F.expr(f"int(pmod(xxhash64(id), {n_parts}) + if(side = '{USERS}', 0, {n_parts}))")
+    numbered = (model.selectExpr("side", "id", f"{number} AS model_no", "vec") for number, model in enumerate(models))
+    rows = reduce(DataFrame.union, numbered).withColumn("part", part).coalesce(n_parts)
+    bundles = rows.mapInArrow(bundle, "part int, side string, id array<bigint>, model_no array<int>, vec array<array<double>>")
+    return bundles.repartitionById(n_parts, "part").groupBy("part").applyInArrow(merge, FACTOR_SCHEMA)
+
+
 def require_finite(factors: DataFrame) -> None:
     """Fail, naming a vector, if training has diverged."""
     for side, identifier in factors.where(~all_finite("vec")).select("side", "id").orderBy("side", "id").take(1):
@@ -47,7 +88,7 @@ def require_finite(factors: DataFrame) -> None:
 
 def known_entries(ratings: DataFrame, factors: DataFrame) -> DataFrame:
     """The entries whose user and movie both have a vector."""
-    return attach(complete_entries(ratings), factors, [])
+    return attach(complete_entries(ratings), factors.select("side", "id"))
 
 
 def with_entry_counts(factors: DataFrame, entries: DataFrame) -> DataFrame:
@@ -57,8 +98,7 @@ def with_entry_counts(factors: DataFrame, entries: DataFrame) -> DataFrame:
 
 def with_predictions(ratings: DataFrame, factors: DataFrame, how: str = "inner") -> DataFrame:
     """Add `prediction`, and each column of `factors` beside its key as `user_<c>` and `movie_<c>`."""
-    joined = attach(ratings, factors, factors.drop("side", "id").columns, how)
-    return joined.withColumn("prediction", dot("user_vec", "movie_vec", rank_of(factors)))
+    return attach(ratings, factors, how).withColumn("prediction", dot("user_vec", "movie_vec", rank_of(factors)))
 
 
 def predict_ratings(ratings: DataFrame, factors: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrad.functions.vectors import dot, scaled
+from tallygrad.functions.vectors import array_of, dot
 from tallygrad.operators.factorization.factors import known_entries, with_entry_counts, with_predictions
 from tallygrad.operators.factorization.matrix import attach, both_sides, complete_entries
 from tallygrad.plans.scratch import pin
@@ -28,19 +28,21 @@ def entry_gradients(ratings: DataFrame, factors: DataFrame, regularization: floa
     )
 
 
-def batch_step(factors: DataFrame, entries: DataFrame, rank: int, step_size: float, regularization: float) -> DataFrame:
+def batch_step(
+    factors: DataFrame, entries: DataFrame, rank: int, step_size: float, regularization: float, large: set[str] | None = None
+) -> DataFrame:
     """Move each vector that the entries touch against the mean of its gradients.
 
     `factors` carries `n`, each vector's entries so far, and comes back with these entries added.
+    For `large`, see `attach`.
     """
-    joined = attach(entries, factors, ["vec"]).withColumn("slope", _error_slope(dot("user_vec", "movie_vec", rank)))
+    joined = attach(entries, factors.drop("n"), large=large)
+    joined = joined.withColumn("slope", _error_slope(dot("user_vec", "movie_vec", rank)))
     # A trailing 1 counts the entries in the same sum.
-    pulls = [F.concat(scaled(other, "slope", rank), F.lit([1.0])) for other in ("movie_vec", "user_vec")]
-    sums = sum_vectors(joined.select(both_sides(pull=pulls)), ["side", "id"], "pull", rank + 1)
-
-    n_new = F.col("pull")[rank]
-    n = F.col("n") + F.coalesce(n_new.cast("bigint"), F.lit(0))
-    moved = F.transform("vec", lambda x, k: x - step_size * (F.col("pull")[k] / n_new + 2 * regularization * x / n))
-    return factors.join(sums, ["side", "id"], "left").select(
-        "side", "id", F.when(F.col("pull").isNull(), F.col("vec")).otherwise(moved).alias("vec"), n.alias("n")
-    )
+    pull = array_of(rank + 1, "nvl(slope * get(other, {k}), 1D)").alias("pull")
+    pulls = joined.select("slope", both_sides(other=("movie_vec", "user_vec"))).select("side", "id", pull)
+    pulled = factors.join(sum_vectors(pulls, ["side", "id"], "pull", rank + 1), ["side", "id"], "left")
+    gradient = f"pull[{{k}}] / pull[{rank}] + {2.0 * regularization}D * vec[{{k}}] / n"
+    moved = array_of(rank, f"vec[{{k}}] - if(pull IS NULL, 0D, {float(step_size)}D * ({gradient}))")
+    counted = pulled.withColumn("n", F.expr(f"n + nvl(bigint(pull[{rank}]), 0)"))
+    return counted.select("side", "id", moved.alias("vec"), "n")

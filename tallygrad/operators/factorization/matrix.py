@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrad.functions.numeric import total
-from tallygrad.plans.joins import lookup
+from tallygrad.plans.joins import broadcast_limit, row_bytes, salted_join
 from tallygrad.plans.ranks import with_position
 
 USERS, MOVIES = "w", "h"
@@ -18,35 +18,48 @@ _HLL_BITS = 14
 
 def complete_entries(ratings: DataFrame) -> DataFrame:
     """The rows with a user, a movie and a rating. Repeated cells all stay."""
-    return ratings.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
+    return ratings.where("user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL")
 
 
-def both_sides(**pairs: tuple[Column, Column]) -> Column:
+def both_sides(**pairs: tuple[str, str]) -> Column:
     """A generator that turns an entry into two rows `(side, id, ...)`, its user's and its movie's.
 
-    Each keyword adds a column, with one value for the user's row and one for the movie's.
+    Each keyword adds a column, and names the columns that fill it in the user's and the movie's row.
     """
-    rows = [
-        F.struct(F.lit(side).alias("side"), F.col(column).alias("id"), *(pair[at].alias(name) for name, pair in pairs.items()))
+    rows = (
+        ", ".join([f"'{side}' AS side", f"{column} AS id", *(f"{pair[at]} AS {name}" for name, pair in pairs.items())])
         for at, (side, column) in enumerate(ID_COLUMNS.items())
-    ]
-    return F.inline(F.array(*rows))
+    )
+    return F.expr("inline(array(struct({}), struct({})))".format(*rows))
 
 
 def one_side(table: DataFrame, side: str) -> DataFrame:
     """The users' or the movies' rows of a table keyed by `(side, id)`."""
-    return table.where(F.col("side") == side).drop("side")
+    return table.where(f"side = '{side}'").drop("side")
+
+
+def large_sides(table: DataFrame) -> set[str]:
+    """Measure a table keyed by `(side, id)`, and return the sides that are too large to broadcast."""
+    sizes = dict(table.groupBy("side").agg(F.sum(row_bytes(table.drop("side")))).collect())
+    return {side for side in ID_COLUMNS if sizes.get(side, 0) > broadcast_limit(table.sparkSession)}
 
 
-def attach(ratings: DataFrame, table: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(ratings: DataFrame, table: DataFrame, how: str = "inner", large: set[str] | None = None) -> DataFrame:
     """Look each row's user and movie up in a table keyed by `(side, id)`.
 
-    Every column c of `columns` arrives as `user_c` and `movie_c`. Movies come first, because
-    they are usually few enough to broadcast.
+    Every other column c of the table arrives as `user_c` and `movie_c`. Large sides are joined
+    first, so that the columns of a broadcast side never pass through a shuffle. A loop over tables
+    of one size can measure once, and pass the result of `large_sides`.
     """
-    for side, prefix in ((MOVIES, "movie"), (USERS, "user")):
-        rows = one_side(table, side).select(*(F.col(name).alias(f"{prefix}_{name}") for name in ("id", *columns)))
-        ratings = lookup(ratings, rows, [ID_COLUMNS[side]], "rating_id", how)
+    large = large_sides(table) if large is None else large
+    for side in sorted(ID_COLUMNS, key=lambda side: side not in large):
+        key = ID_COLUMNS[side]
+        rows = one_side(table, side)
+        rows = rows.toDF(*(key.removesuffix("id") + name for name in rows.columns))
+        if side in large:
+            ratings = salted_join(ratings, rows, [key], "rating_id", how)
+        else:
+            ratings = ratings.join(F.broadcast(rows), key, how)
     return ratings
 
 
@@ -99,7 +112,7 @@ def index_ids(entries: DataFrame) -> DataFrame:
 
 def recode(entries: DataFrame, index: DataFrame) -> DataFrame:
     """`(rating_id, user_idx, movie_idx, rating)`, given a stored result of `index_ids`."""
-    return attach(entries, index, ["idx"]).select("rating_id", "user_idx", "movie_idx", "rating")
+    return attach(entries, index).select("rating_id", "user_idx", "movie_idx", "rating")
 
 
 def newest_delivery(ratings: DataFrame) -> Column:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tallygrad.functions.numeric import total
 from tallygrad.functions.vectors import literal_array
-from tallygrad.operators.factorization.matrix import MOVIES, USERS, attach, newest_delivery, one_side
+from tallygrad.operators.factorization.factors import known_entries
+from tallygrad.operators.factorization.matrix import MOVIES, USERS, newest_delivery, one_side
 from tallygrad.operators.factorization.search import best_matches, nearby_neighbours, shortlist_matches, unit_vectors
 from tallygrad.plans.scratch import pin
 
@@ -50,7 +51,7 @@ def ranking_quality(ratings: DataFrame, factors: DataFrame, k: int, liked: int =
     """
     is_new = newest_delivery(ratings)
     cells = _rated(ratings.where(~is_new), "user_id", "movie_id").distinct()
-    new_likes = _rated(attach(ratings.where(is_new & (F.col("rating") >= liked)), factors, []), "user_id", "movie_id")
+    new_likes = _rated(known_entries(ratings.where(is_new & (F.col("rating") >= liked)), factors), "user_id", "movie_id")
     relevant = pin(new_likes.distinct().join(cells, ["id", "match_id"], "anti"))
     users = pin(one_side(factors, USERS).join(relevant.select("id").distinct(), "id", "semi"))
     lists = best_matches(users, one_side(factors, MOVIES), cells, k)

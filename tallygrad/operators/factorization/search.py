@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrad.functions.hashing import random_below, random_bits
-from tallygrad.functions.vectors import dot
+from tallygrad.functions.vectors import array_of, dot
 from tallygrad.operators.factorization.arrays import as_matrix, as_vectors
 from tallygrad.operators.factorization.factors import rank_of
 from tallygrad.plans.joins import lookup
@@ -27,7 +27,8 @@ MAX_TILE_SIDE = 1 << 16
 
 _MIN_TILE_SIDE = 2048
 _MAX_TASK_TILES = 4
-_SCORES_AT_ONCE = 1 << 18
+_MAX_TASK_VECTORS = 50_000
+_SCORES_AT_ONCE = 1 << 16
 _MATCH_SCHEMA = "id bigint, place int, match_id bigint, score double"
 
 
@@ -40,7 +41,7 @@ def _positions(sorted_ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 def _contenders(queries: np.ndarray, candidates: np.ndarray, banned: np.ndarray, k: int, tolerance: float) -> Iterator[np.ndarray]:
     """Flat indices into queries x candidates of each query's best `k`, and of a few that tie with the last."""
     width = len(candidates)
-    height, kth = max(1, _SCORES_AT_ONCE // width), max(width - k, 0)
+    height, kth = max(4, _SCORES_AT_ONCE // width), max(width - k, 0)
     # A matrix product may round the scores of equal vectors differently.
     slack = tolerance + 1e-15 * np.linalg.norm(queries, axis=1, keepdims=True) * np.linalg.norm(candidates, axis=1).max()
     for top in range(0, len(queries), height):
@@ -49,12 +50,24 @@ def _contenders(queries: np.ndarray, candidates: np.ndarray, banned: np.ndarray,
         scores.ravel()[banned[first:end] - top * width] = -np.inf
         bar = np.maximum(np.partition(scores, kth, axis=1)[:, [kth]], np.finfo(float).min / 2)
         keep = scores >= bar - margin
-        if np.count_nonzero(keep) > 4 * k * len(scores):
-            tied = keep & (scores <= bar + margin)
-            keep &= ~tied | (np.cumsum(tied, axis=1, dtype=np.int32) <= k)
+        if np.count_nonzero(keep) > 2 * k * len(scores):
+            for row in np.flatnonzero(np.count_nonzero(keep, axis=1) > 2 * k):
+                tied = np.flatnonzero(keep[row] & (scores[row] <= bar[row] + margin[row]))
+                keep[row, tied[k:]] = False
         yield top * width + np.flatnonzero(keep)
 
 
+def _ranked(ids: np.ndarray, match_ids: np.ndarray, scores: np.ndarray, k: int, tolerance: float) -> pa.Table:
+    """The best `k` per id of distinct scored pairs that are sorted by id and then by match."""
+    order = np.lexsort((-scores, ids))
+    if tolerance:
+        tier = np.cumsum(np.abs(np.diff(scores[order], prepend=0)) > tolerance)
+        order = order[np.lexsort((match_ids[order], tier, ids))]
+    places = (np.arange(len(ids)) - np.searchsorted(ids, ids) + 1).astype(np.int32)
+    best = order[places <= k]
+    return pa.table({"id": ids[best], "place": places[places <= k], "match_id": match_ids[best], "score": scores[best]})
+
+
 def _search_tile(queries: pa.Table, candidates: pa.Table, banned: pa.Table, k: int, tolerance: float) -> pa.Table:
     if not (queries.num_rows and candidates.num_rows):
         types = {"id": pa.int64(), "place": pa.int32(), "match_id": pa.int64(), "score": pa.float64()}
@@ -69,20 +82,7 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, banned: pa.Table, k: i
     rows, columns = np.divmod(cells, len(match_ids))
     # Summed factor by factor, a pair has the same score in whichever tile it meets.
     scores = sum(left[rows] * right[columns] for left, right in zip(query_vecs.T, match_vecs.T))
-    order = np.lexsort((-scores, rows))
-    if tolerance:
-        tier = np.cumsum(np.abs(np.diff(scores[order], prepend=0)) > tolerance)
-        order = order[np.lexsort((columns[order], tier, rows))]
-    places = np.arange(len(rows)) - np.searchsorted(rows, rows) + 1
-    best = order[places <= k]
-    return pa.table(
-        {
-            "id": query_ids[rows[best]],
-            "place": places[places <= k].astype(np.int32),
-            "match_id": match_ids[columns[best]],
-            "score": scores[best],
-        }
-    )
+    return _ranked(query_ids[rows], match_ids[columns], scores, k, tolerance)
 
 
 def _search_tiles(queries: DataFrame, candidates: DataFrame, banned: DataFrame, n_tiles: int, k: int, tolerance: float) -> DataFrame:
@@ -93,7 +93,8 @@ def _search_tiles(queries: DataFrame, candidates: DataFrame, banned: DataFrame,
         return _search_tile(asked.filter(pc.invert(is_ban)), offered, asked.filter(is_ban), k, tolerance)
 
     n_tasks = partitions_for(queries.sparkSession, n_tiles, 1, _MAX_TASK_TILES)
-    asking = queries.unionByName(banned, allowMissingColumns=True)
+    # Arrow takes quadratic time to write a long run of null arrays, so bans get empty ones.
+    asking = queries.unionByName(banned.withColumn("vec", F.array().cast("array<double>")), allowMissingColumns=True)
     return apply_to_pairs(asking, candidates, "tile", n_tasks, search, _MATCH_SCHEMA)
 
 
@@ -139,11 +140,12 @@ def best_matches(
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
     """The vectors scaled to length 1, so that dot products are cosines. Zero vectors are left out."""
+    rank = rank_of(vectors)
     peaked = vectors.withColumn("peak", F.greatest(F.array_max("vec"), -F.array_min("vec"))).where("peak > 0")
     # Dividing by the largest element first keeps the squares from overflowing or vanishing.
-    leveled = peaked.select("id", F.transform("vec", lambda x: x / F.col("peak")).alias("vec"))
-    measured = leveled.withColumn("length", F.sqrt(dot("vec", "vec", rank_of(vectors))))
-    return measured.select("id", F.transform("vec", lambda x: x / F.col("length")).alias("vec"))
+    leveled = peaked.select("id", array_of(rank, "vec[{k}] / peak").alias("vec"))
+    measured = leveled.withColumn("length", F.sqrt(dot("vec", "vec", rank)))
+    return measured.select("id", array_of(rank, "vec[{k}] / length").alias("vec"))
 
 
 def shortlist_matches(
@@ -177,8 +179,10 @@ def shortlist_matches(
     found = pin(_search_tiles(placed, offered, bans, n_parts * _MAX_TASK_TILES * 2, k, 0.0))
 
     served = found.where(F.col("place") == k).select("id")
-    rest = best_matches(pin(placed.join(served, "id", "anti")), candidates, banned, k)
-    return found.join(served, "id", "semi").unionByName(rest)
+    rest = pin(placed.join(served, "id", "anti"))
+    if rest.isEmpty():
+        return found
+    return found.join(rest, "id", "anti").union(best_matches(rest, candidates, banned.distinct().join(rest, "id", "semi"), k))
 
 
 def _curve_keys(vectors: np.ndarray, n_curves: int, seed: int) -> np.ndarray:
@@ -195,7 +199,7 @@ def _curve_keys(vectors: np.ndarray, n_curves: int, seed: int) -> np.ndarray:
     return keys.T
 
 
-def nearby_neighbours(vectors: DataFrame, k: int, n_curves: int = 6, run_length: int = 1024, seed: int = 0) -> DataFrame:
+def nearby_neighbours(vectors: DataFrame, k: int, n_curves: int = 5, run_length: int = 1024, seed: int = 0) -> DataFrame:
     """Nearly each vector's `k` closest others by cosine, at a cost that is linear in their number.
 
     The vectors are sorted along a space-filling curve and cut into runs of equal length, which are
@@ -208,14 +212,25 @@ def nearby_neighbours(vectors: DataFrame, k: int, n_curves: int = 6, run_length:
         return as_vectors(_curve_keys(as_matrix(units), n_curves, seed))
 
     def search(run: pa.Table) -> pa.Table:
-        return _search_tile(run, run, pa.table({"id": run["id"], "match_id": run["id"]}), k, 0.0)
+        found = _search_tile(run, run, pa.table({"id": run["id"], "match_id": run["id"]}), k, 0.0)
+        lists = {name: as_vectors(found[name].to_numpy().reshape(run.num_rows, -1)) for name in ("match_id", "score")}
+        return pa.table({"id": np.sort(run["id"]), **lists})
+
+    def merge(lists: pa.Table) -> pa.Table:
+        ids = np.repeat(lists["id"].to_numpy(), pc.list_value_length(lists["score"]))
+        match_ids, scores = (np.asarray(pc.list_flatten(lists[name])) for name in ("match_id", "score"))
+        order = np.lexsort((match_ids, ids))
+        is_repeat = np.append(False, (np.diff(ids[order]) == 0) & (np.diff(match_ids[order]) == 0))
+        order = np.delete(order, np.flatnonzero(is_repeat))
+        return _ranked(ids[order], match_ids[order], scores[order], k, 0.0)
 
     keyed = pin(unit_vectors(vectors).withColumn("keys", curve_keys("vec")))
     n_vectors = keyed.count()
-    n_runs = max(1, n_vectors // max(run_length, k + 1))
+    n_runs = max(1, n_vectors // max(run_length, 2 * k))
+    n_tasks = partitions_for(vectors.sparkSession, n_vectors, run_length // n_curves, _MAX_TASK_VECTORS)
     along = with_position(keyed.select("id", "vec", F.posexplode("keys").alias("curve", "key")), ["curve"], ["key", "id"])
     run_no = F.floor(F.col("position") / F.col("group_size") * n_runs).alias("run_no")
-    n_tasks = partitions_for(vectors.sparkSession, n_curves * n_runs, 1, 512)
     runs = along.select("curve", run_no, "id", "vec").repartition(n_tasks, "curve", "run_no").groupBy("curve", "run_no")
-    place = F.dense_rank().over(Window.partitionBy("id").orderBy(F.desc("score"), "match_id"))
-    return runs.applyInArrow(search, _MATCH_SCHEMA).withColumn("place", place).where(F.col("place") <= k).distinct()
+    lists = runs.applyInArrow(search, "id bigint, match_id array<bigint>, score array<double>")
+    parts = lists.withColumn("part", random_below(n_tasks, seed, "part", "id")).repartitionById(n_tasks, "part")
+    return parts.groupBy("part").applyInArrow(merge, _MATCH_SCHEMA)

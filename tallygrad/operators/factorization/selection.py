@@ -12,12 +12,12 @@ from tallygrad.functions.vectors import literal_array
 from tallygrad.operators.factorization.averaged import AveragedDescent, AveragingSettings
 from tallygrad.operators.factorization.blocks import CyclicBlocks
 from tallygrad.operators.factorization.evaluation import predictions_of_models, rmse, squared_errors
-from tallygrad.operators.factorization.factors import known_entries, with_entry_counts, with_predictions
+from tallygrad.operators.factorization.factors import known_entries, line_up, with_entry_counts, with_predictions
 from tallygrad.operators.factorization.matrix import complete_entries, newest_delivery
 from tallygrad.operators.factorization.settings import DescentSettings
 from tallygrad.operators.factorization.stratified import StratifiedDescent
 from tallygrad.plans.parallel import side_by_side
-from tallygrad.plans.scratch import pin
+from tallygrad.plans.scratch import pin, small_frame
 
 
 def _with_every_model(errors: DataFrame, n_models: int) -> DataFrame:
@@ -36,7 +36,7 @@ def loss_curve(
         trained, n_updates = descent.run(models[-1], range(iteration, iteration + 1), clocks[-1], settings)
         models.append(pin(trained))
         clocks.append(n_updates)
-    errors = squared_errors(predictions_of_models(complete_entries(ratings), models), "model_no")
+    errors = squared_errors(predictions_of_models(complete_entries(ratings), pin(line_up(models)), len(models)), "model_no")
     sums = _with_every_model(errors, len(models)).groupBy("model_no")
     return sums.agg(total("n_entries").alias("n_entries"), total("squared_error").alias("squared_error")).select(
         F.col("model_no").alias("iteration"),
@@ -52,12 +52,12 @@ def settings_sweep(
     """Training and held-out RMSE after one stratified sweep with each candidate; null if it diverges."""
     held_out = newest_delivery(ratings)
     training = known_entries(ratings.where(~held_out), factors)
-    start, sweep = pin(with_entry_counts(factors, training)), range(blocks.count)
-    descent = StratifiedDescent(training, start, blocks, sweep)
-    models = side_by_side(ratings.sparkSession, lambda settings: pin(descent.run(start, sweep, 0, settings)[0]), candidates)
+    copies = factors.withColumn("vec", F.flatten(F.array_repeat("vec", len(candidates))))
+    start, sweep = pin(with_entry_counts(copies, training)), range(blocks.count)
+    models, _ = StratifiedDescent(training, start, blocks, sweep).run(start, sweep, 0, *candidates)
 
-    predicted = predictions_of_models(complete_entries(ratings), models)
-    errors = _with_every_model(squared_errors(predicted, "model_no", held_out.alias("held_out")), len(models))
+    predicted = predictions_of_models(complete_entries(ratings), pin(models.drop("n")), len(candidates))
+    errors = _with_every_model(squared_errors(predicted, "model_no", held_out.alias("held_out")), len(candidates))
     error = finite_or_null(rmse("squared_error", "n_entries"))
     per_model = errors.groupBy("model_no").agg(
         F.max(F.when(~F.col("held_out"), error)).alias("train_rmse"), F.max(F.when(F.col("held_out"), error)).alias("holdout_rmse")
@@ -87,7 +87,7 @@ class HoldoutExperiment:
 
     def train(self, settings: AveragingSettings, iterations: int) -> DataFrame:
         """The factor table after a fixed number of iterations."""
-        return next(islice(self._descent.models(settings), iterations - 1, None))
+        return pin(next(islice(self._descent.models(settings), iterations - 1, None)))
 
     def predict(self, factors: DataFrame) -> DataFrame:
         """`(rating_id, known, prediction)` per held-out entry; the training mean for a new user or movie."""
@@ -113,24 +113,25 @@ class HoldoutExperiment:
         spark = self._entries.sparkSession
         rows = side_by_side(spark, judge, ranks)
         _, best = min(((error, rank) for rank, _, error in rows if error is not None), default=(None, None))
-        return spark.createDataFrame(
-            [(*row, row[0] == best) for row in rows], "rank int, train_rmse double, holdout_rmse double, is_best boolean"
+        return small_frame(
+            spark, [(*row, row[0] == best) for row in rows], "rank int, train_rmse double, holdout_rmse double, is_best boolean"
         )
 
-    def train_until_no_gain(self, settings: AveragingSettings, min_gain: float = 0.002, max_iterations: int = 50) -> StoppedModel:
-        """Train until an iteration lowers the held-out RMSE by less than the share `min_gain`.
+    def train_until_no_gain(
+        self, settings: AveragingSettings, min_gain: float = 0.005, patience: int = 2, max_iterations: int = 50
+    ) -> StoppedModel:
+        """Train until `patience` iterations in a row fail to beat the best held-out RMSE by the share `min_gain`.
 
         If no held-out entry can be predicted there is nothing to stop by, and one iteration is made.
         """
         held_out = self._entries.where("held_out")
         models = (
             StoppedModel(factors, iteration, self._rmses(held_out, factors).get(True))
-            for iteration, factors in zip(range(1, max_iterations + 1), self._descent.models(settings))
+            for iteration, factors in zip(range(1, max_iterations + 1), map(pin, self._descent.models(settings)))
         )
-        best = next(models)
-        if best.holdout_rmse is not None:
-            for model in models:
-                if not model.holdout_rmse < (1 - min_gain) * best.holdout_rmse:
-                    return model if model.holdout_rmse < best.holdout_rmse else best
+        best, n_failures = next(models), 0
+        while best.holdout_rmse is not None and n_failures < patience and (model := next(models, None)):
+            n_failures = 0 if model.holdout_rmse < (1 - min_gain) * best.holdout_rmse else n_failures + 1
+            if model.holdout_rmse < best.holdout_rmse:
                 best = model
         return best

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallygrad.errors import SettingsError
-from tallygrad.functions.vectors import literal_array
+from tallygrad.functions.vectors import array_of, literal_array
 from tallygrad.plans.sums import sum_vectors
 
 # Every document gets a score for every label, so the label set is part of a model's shape.
@@ -25,10 +25,9 @@ def collect_per_label(frame: DataFrame) -> list[Row]:
 
 def pivot_labels(frame: DataFrame, keys: list[str], label: str, value: str, labels: list[str]) -> DataFrame:
     """One row per key, in which `value` is an array of its sums for each of `labels`."""
-    one_hot = F.transform(
-        literal_array(labels, "string"), lambda name: F.when(name == F.col(label), F.col(value)).otherwise(0)
-    )
-    return sum_vectors(frame.select(*keys, one_hot.alias(value)), keys, value, len(labels))
+    placed = frame.select(*keys, value, F.array_position(literal_array(labels, "string"), F.col(label)).alias("_place"))
+    one_hot = array_of(len(labels), f"if(_place = {{k}} + 1, {value}, 0)")
+    return sum_vectors(placed.select(*keys, one_hot.alias(value)), keys, value, len(labels))
 
 
 @dataclass(frozen=True)

@@ -27,7 +27,7 @@ def sum_feature_weights(documents: DataFrame, weights: DataFrame, width: int, by
     kept = [name for name in documents.columns if name != "features"]
     keys = [*by, "feature"]
     occurrences = _occurrences(documents)
-    if fits_broadcast(weights):
+    if fits_broadcast(weights.select(*keys), more_bytes_per_row=8 * width):
         return sum_vectors(occurrences.join(F.broadcast(weights), keys, "left"), kept, "weights", width)
 
     head = pin(_frequent_features(documents, keys, width).join(weights, keys, "left"))

@@ -9,7 +9,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -32,7 +32,7 @@ from tallygrad.operators.logistic.settings import RegressionSettings
 from tallygrad.plans.joins import lookup
 from tallygrad.plans.parallel import partitions_for
 from tallygrad.plans.ranks import with_position
-from tallygrad.plans.scratch import pin, upload
+from tallygrad.plans.scratch import pin, small_frame, upload
 
 SHARD_SIZE = 1000
 
@@ -97,18 +97,23 @@ class LegacyRate:
         return rate / (1 + step_no // (self.pass_size or shard_size)) ** 2
 
 
-def _train_shard(examples: Iterator[tuple], start: np.ndarray, schedule, settings: RegressionSettings) -> np.ndarray:
+Schedule = SteadyRate | LegacyRate
+
+
+def _train_shard(examples: Iterator[tuple], start: np.ndarray, schedule: Schedule, settings: RegressionSettings) -> np.ndarray:
+    """One shard's weights. Decay is lazy, so an example costs time in proportion to its tokens."""
     n_labels, n_buckets = start.shape
-    weights, last_step = start.T.copy(), np.zeros((n_buckets, 1))
+    weights, last_step = start.T.copy(), np.zeros(n_buckets)
     ticks = n_labels if schedule.ticks_per_label else 1
     rate = schedule.rate
     for step_no, (_, shard_size, buckets, tf, y) in enumerate(examples, 1):
         rate = schedule.next_rate(rate, step_no, shard_size)
-        rows = weights[buckets] * (settings.decay(rate) ** ticks) ** (step_no - last_step[buckets])
-        weights[buckets] = rows + tf[:, None] * (rate * (y - clipped_sigmoid(tf @ rows)))
-        last_step[buckets] = step_no
+        rows = weights.take(buckets, axis=0)
+        rows *= ((settings.decay(rate) ** ticks) ** (step_no - last_step[buckets]))[:, None]
+        rows += tf[:, None].dot((rate * (y - clipped_sigmoid(tf.dot(rows))))[None])
+        weights[buckets], last_step[buckets] = rows, step_no
     decay = settings.decay(rate)
-    weights *= (decay**ticks) ** (step_no - last_step)
+    weights *= ((decay**ticks) ** (step_no - last_step))[:, None]
     if schedule.ticks_per_label:
         # Each label still owes the ticks of the labels after it.
         weights *= decay ** np.arange(n_labels)[::-1]
@@ -123,7 +128,7 @@ def _mix_shards(schedule, settings, batches: Iterator[pa.RecordBatch], start, we
             loss[:] += [log_loss_sum(batch.margins(weights), y) for weights, y in zip(start, batch.y)]
             counts[0] += batch.size
             shards = zip(arrow_batch["shard"].to_pylist(), arrow_batch["shard_size"].to_numpy().tolist())
-            for shard, first, end, y in zip(shards, batch.starts, batch.starts[1:], batch.y.T):
+            for shard, (first, end), y in zip(shards, pairwise(batch.starts.tolist()), batch.y.T.copy()):
                 yield *shard, batch.buckets[first:end], batch.tf[first:end], y
 
     for _, shard_examples in groupby(examples(), itemgetter(0)):
@@ -132,7 +137,7 @@ def _mix_shards(schedule, settings, batches: Iterator[pa.RecordBatch], start, we
 
 
 def run_pass(
-    shards: DataFrame, model: WeightMatrix, schedule: SteadyRate | LegacyRate, settings: RegressionSettings
+    shards: DataFrame, model: WeightMatrix, schedule: Schedule, settings: RegressionSettings
 ) -> tuple[WeightMatrix, np.ndarray | None]:
     """The model after one pass, and each label's mean log loss before it (None without examples)."""
     shapes = [model.weights.shape, settings.n_buckets, len(model.labels), 2]
@@ -161,7 +166,7 @@ def loss_curve(shards: DataFrame, labels: LabelSet, settings: RegressionSettings
         if losses is None:
             break
         rows += [(pass_no, *row) for row in zip(labels.names, losses.tolist(), (losses + penalties).tolist())]
-    return shards.sparkSession.createDataFrame(rows, "pass_no int, label string, log_loss double, objective double")
+    return small_frame(shards.sparkSession, rows, "pass_no int, label string, log_loss double, objective double")
 
 
 def _sum_errors(n_buckets: int, batches: Iterator[pa.RecordBatch], model, error_sums, touches, loss, count) -> None:

@@ -28,7 +28,7 @@ from tallygrad.operators.logistic.passes import (
     with_hashes,
 )
 from tallygrad.plans.parallel import partitions_for
-from tallygrad.plans.scratch import pin, upload
+from tallygrad.plans.scratch import pin, small_frame, upload
 
 MAX_PASSES = 1000
 
@@ -175,7 +175,7 @@ def fit(examples: DataFrame, labels: LabelSet, n_buckets: int, strength: float,
         tables.append(upload(spark, weight_rows(names, group[0].buckets, np.array([search.weights for search in group]))))
         report += [(name, search.n_passes, search.objective, search.gap) for name, search in zip(names, group)]
     weights = reduce(DataFrame.union, tables) if tables else upload(spark, weight_rows([], np.zeros(0), np.zeros(0)))
-    return Fit(weights, spark.createDataFrame(report, "label string, n_passes int, objective double, max_gap double"))
+    return Fit(weights, small_frame(spark, report, "label string, n_passes int, objective double, max_gap double"))
 
 
 def sweep(
@@ -184,7 +184,7 @@ def sweep(
     labels: LabelSet,
     sizes: Sequence[int],
     strengths: Sequence[float],
-    tolerance: float = 1e-5,
+    tolerance: float = 1e-4,
 ) -> DataFrame:
     """Train at every dictionary size and strength, and compare the mean log loss on the test examples.
 
@@ -205,6 +205,6 @@ def sweep(
         (size, float(strength), buckets_used[size], n_pairs, loss / n_pairs if n_pairs else None, (size, strength) == best)
         for (size, strength), loss in losses.items()
     ]
-    return examples.sparkSession.createDataFrame(
-        rows, "n_buckets int, strength double, buckets_used bigint, n_pairs bigint, test_log_loss double, is_best boolean"
+    return small_frame(
+        examples.sparkSession, rows, "n_buckets int, strength double, buckets_used bigint, n_pairs bigint, test_log_loss double, is_best boolean"
     )

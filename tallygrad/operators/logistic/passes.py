@@ -8,7 +8,6 @@ size. A pass therefore never shuffles an example.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -49,28 +48,34 @@ def log_loss_sum(margins: np.ndarray, y: np.ndarray, clip: bool = True) -> float
 
 
 class ExampleBatch:
-    """An Arrow batch of examples as a sparse matrix of token counts, with `y` as labels x examples."""
+    """An Arrow batch of examples as a sparse matrix of token counts, with `y` as labels x examples.
+
+    Example i owns the items `starts[i]` up to `starts[i + 1]` of `buckets` and `tf`.
+    """
 
     def __init__(self, batch: pa.RecordBatch, n_buckets: int):
         self.size, self.n_buckets = batch.num_rows, n_buckets
-        self.y = batch["y"].flatten().to_numpy().reshape(self.size, -1).T.astype(float)
-        owners = np.repeat(np.arange(self.size), batch["hashes"].value_lengths().to_numpy())
-        cells, tf = np.unique(owners * n_buckets + batch["hashes"].flatten().to_numpy() % n_buckets, return_counts=True)
-        self.examples, self.buckets = np.divmod(cells, n_buckets)
-        self.tf = tf.astype(float)
-
-    @cached_property
-    def starts(self) -> list[int]:
-        """Example i owns `buckets[starts[i]:starts[i + 1]]`, and likewise `tf`."""
-        return np.searchsorted(self.examples, np.arange(self.size + 1)).tolist()
+        self.y = np.ascontiguousarray(batch["y"].flatten().to_numpy().reshape(self.size, -1).T, float)
+        cells = np.repeat(np.arange(self.size) << 32, batch["hashes"].value_lengths().to_numpy())
+        cells |= batch["hashes"].flatten().to_numpy().astype(np.uint32) % np.uint32(n_buckets)
+        cells, tf = np.unique(cells, return_counts=True)
+        self.examples, self.buckets, self.tf = cells >> 32, cells & 0xFFFFFFFF, tf.astype(float)
+        self.starts = np.searchsorted(self.examples, np.arange(self.size + 1))
+        self._with_tokens = np.flatnonzero(np.diff(self.starts))
+        self._scratch = np.empty(len(cells))
+
+    def _times_tf(self, values: np.ndarray, places: np.ndarray) -> np.ndarray:
+        return np.multiply(values.take(places, out=self._scratch, mode="clip"), self.tf, out=self._scratch)
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
         """Per example, the sum of tf x weight."""
-        return np.bincount(self.examples, self.tf * weights[self.buckets], self.size)
+        margins, terms = np.zeros(self.size), self._times_tf(weights, self.buckets)
+        margins[self._with_tokens] = np.add.reduceat(terms, self.starts[self._with_tokens])
+        return margins
 
     def bucket_sums(self, values: np.ndarray) -> np.ndarray:
         """Per bucket, the sum of tf x the example's value."""
-        return np.bincount(self.buckets, self.tf * values[self.examples], self.n_buckets)
+        return np.bincount(self.buckets, self._times_tf(values, self.examples), self.n_buckets)
 
 
 def sum_over_examples(

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,13 +31,15 @@ def _bytes_sql(value: str, data_type: T.DataType) -> str:
     return "8"
 
 
-def fits_broadcast(table: DataFrame) -> bool:
+def row_bytes(table: DataFrame) -> Column:
+    """About how much memory each row of the table takes."""
+    return F.expr(" + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in table.schema))
+
+
+def fits_broadcast(table: DataFrame, more_bytes_per_row: int = 0) -> bool:
     """Measure the table, with one job, and compare it with the session's broadcast limit."""
     limit = broadcast_limit(table.sparkSession)
-    if limit < 0:
-        return False
-    row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in table.schema)
-    return table.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0] <= limit
+    return limit >= 0 and (table.agg(F.sum(row_bytes(table) + more_bytes_per_row)).first()[0] or 0) <= limit
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:

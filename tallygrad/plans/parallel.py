@@ -3,13 +3,19 @@
 import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygrad.sources.filesystem import SharedPath
+
 _MAX_CONCURRENT_JOBS = 8
+# Spark does not cut files into smaller splits than this, so a smaller input needs no closer look.
+_MIN_SPLIT_BYTES = 4 << 20
+_MIN_PARTITION_BYTES = 64 << 10
 
 
 def spread(scan: DataFrame, row_id: str) -> DataFrame:
@@ -17,11 +23,15 @@ def spread(scan: DataFrame, row_id: str) -> DataFrame:
 
     An input of many files or many row groups, which is any large input, is returned as it is.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) >= cores:
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return scan
+    n_bytes = sum(SharedPath(spark, unquote(file)).size() for file in files)
+    if n_bytes > cores * _MIN_SPLIT_BYTES // 2 and 2 * scan.select(F.spark_partition_id()).distinct().count() > cores:
         return scan
-    busy = scan.select(F.spark_partition_id()).distinct().count()
-    return scan if 2 * busy > cores else scan.repartition(cores, row_id)
+    n_partitions = min(cores, n_bytes // _MIN_PARTITION_BYTES)
+    return scan.repartition(n_partitions, row_id) if n_partitions > 1 else scan
 
 
 def partitions_for(spark: SparkSession, n_rows: int, fewest: int, most: int) -> int:

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallygrad.errors import SettingsError
 from tallygrad.sources.filesystem import SharedPath, write_table
@@ -37,6 +39,13 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows as a DataFrame. Passing them through Arrow spares Spark a job that unpickles them."""
+    fields = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields).coalesce(1)
+
+
 def upload(spark: SparkSession, table: pa.Table) -> DataFrame:
     """An Arrow table as a DataFrame whose rows lie in a file, not in every plan that uses them."""
     path = scratch_path(spark, "table")
@@ -48,14 +57,15 @@ class ScratchTable:
 
     def __init__(self, frame: DataFrame, partition_by: Sequence[str] = ()):
         self._spark = frame.sparkSession
-        self._schema = frame.drop(*partition_by).schema
+        self._schema = frame.schema
         self._path = scratch_path(self._spark, "table")
         frame.write.partitionBy(*partition_by).parquet(str(self._path))
 
     def read(self, **partition: int) -> DataFrame:
         """The whole table, or one existing partition without listing the others."""
         path = "/".join([str(self._path), *(f"{name}={value}" for name, value in partition.items())])
-        return self._spark.read.schema(self._schema).parquet(path)
+        schema = StructType([field for field in self._schema if field.name not in partition])
+        return self._spark.read.schema(schema).parquet(path)
 
     def partitions(self, column: str) -> list[int]:
         """The ascending values of the integer partition column."""

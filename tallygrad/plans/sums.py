@@ -13,7 +13,7 @@ _MAX_SUM_COLUMNS = 48
 
 _SLICE_LENGTH = 1 << 16
 _FAN_IN = 32
-_MAX_COLLECTED_BYTES = 128 << 20
+_MAX_COLLECTED_BYTES = 64 << 20
 _PARTIAL_SCHEMA = "slice_no int, source int, data binary"
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallygrad.functions.text import tokens
 from tallygrad.jobs import bayes as jobs
 from tallygrad.operators.bayes import classifier, counts, reports, self_training, sketches, validation
-from tallygrad.operators.corpus import word_totals
+from tallygrad.operators.corpus import encode_targets, word_totals
+from tallygrad.operators.labels import LabelSet
 from tallygrad.plans.parallel import spread
 from tallygrad.plans.scratch import scratch_path
 from tallygrad.queries.inputs import read_stories, stored
@@ -99,7 +100,9 @@ def precision_and_recall(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_log_odds(spark: SparkSession, folder: str) -> DataFrame:
     """Each topic scored against the rest, so that a test story can get several topics or none."""
-    return classifier.one_against_rest(read_stories(spark, folder), _test_stories(spark, folder))
+    stories = read_stories(spark, folder)
+    topics = LabelSet.found_in(stories, "topics")
+    return classifier.one_against_rest(encode_targets(stories, "topics", topics), _test_stories(spark, folder), topics)
 
 
 def cross_validation(spark: SparkSession, folder: str) -> DataFrame:

@@ -137,14 +137,20 @@ def dictionary_size_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_probabilities(spark: SparkSession, folder: str) -> DataFrame:
-    """One regression per topic found in the news, stored with its label set and applied to the test stories."""
+    """One regression per topic found in the news, stored with its label set and applied to the test stories.
+
+    A word counts once per story, so that a few very long stories do not dominate the loss.
+    """
     n_buckets, strength = 1 << 15, 0.01
-    stories = read_stories(spark, folder)
+    stories, test_stories = (
+        read_stories(spark, folder, table).withColumn("tokens", F.array_distinct("tokens"))
+        for table in ("news_lines", "news_test_lines")
+    )
     topics = LabelSet.found_in(stories, "topics")
     fit = optimum.fit(encode_targets(stories, "topics", topics), topics, n_buckets, strength, tolerance=1e-3)
     stored(fit.report, "labels")
     model = Regression(stored(fit.weights, "weights"), topics, n_buckets)
-    predictions = model.predict(read_documents(spark, folder, "news_test_lines").select("line_id", "tokens"))
+    predictions = model.predict(test_stories.select("line_id", "tokens"))
     return predictions.select("line_id", F.col("label").alias("topic"), "probability")
 
 
@@ -183,9 +189,7 @@ def comparison_with_bayes(spark: SparkSession, folder: str) -> DataFrame:
     """Per language, on how many test abstracts Naive Bayes, the stored regression, both or neither is right."""
     model = _stored_model(spark, folder)
     test = _test_examples(spark, folder, model.labels)
-    listed = F.filter(model.labels.as_array(), lambda _, at: F.col("y")[at] == 1)
-    training = read_examples(spark, folder, model.labels).withColumn("topics", listed)
-    bayes = one_against_rest(training, test.drop("y"), model.labels.names).select(
+    bayes = one_against_rest(read_examples(spark, folder, model.labels), test.drop("y"), model.labels).select(
         "line_id", F.col("topic").alias("label"), (F.col("log_odds") > TIE_TOLERANCE).alias("nb")
     )
     decisions = model.predict(test).withColumn("lr", F.col("probability") > 0.5).join(bayes, ["line_id", "label"])

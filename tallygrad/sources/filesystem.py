@@ -27,7 +27,12 @@ class SharedPath:
         return self._text
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self._text}/{name}")
+        return self._neighbour(f"{self._text}/{name}")
+
+    def _neighbour(self, path: str) -> SharedPath:
+        other = SharedPath(self._spark, path)
+        other._system = self._system
+        return other
 
     @cached_property
     def _path(self):
@@ -37,13 +42,9 @@ class SharedPath:
     def _system(self):
         return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
-    @property
-    def name(self) -> str:
-        return self._path.getName()
-
     @property
     def parent(self) -> SharedPath:
-        return SharedPath(self._spark, self._system.makeQualified(self._path).getParent().toString())
+        return self._neighbour(self._system.makeQualified(self._path).getParent().toString())
 
     @property
     def depth(self) -> int:
@@ -53,6 +54,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file."""
+        return self._system.getFileStatus(self._path).getLen()
+
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
@@ -129,7 +134,7 @@ def write_table(table: DataFrame | pa.Table, folder: SharedPath) -> StructType:
     if isinstance(table, DataFrame):
         table.write.parquet(str(folder))
         return table.schema
-    pq.write_table(table, file := pa.BufferOutputStream())
+    pq.write_table(table, file := pa.BufferOutputStream(), use_dictionary=False, write_statistics=False)
     (folder / "part-00000.parquet").write_bytes(file.getvalue().to_pybytes())
     return from_arrow_schema(table.schema)
 

@@ -13,24 +13,32 @@ from tallygrad.plans.scratch import ScratchTable, pin
 from tallygrad.sources.filesystem import Location, SharedPath
 
 
-def _unescaped(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
-def _file_name(uri: Column, folder: SharedPath) -> Column:
-    folder_prefix = rf"^[^/]*+(?://[^/]*)?+(?:/[^/]+){{{folder.depth}}}/"
-    relative = _unescaped(F.regexp_replace(uri, f"{folder_prefix}|^.*/", ""))
-    in_parts = F.regexp_extract(relative, "(?:^|/)file_name=([^/]+)/", 1)
-    return F.when(in_parts != "", _unescaped(in_parts)).otherwise(relative).alias("file_name")
+def _unescaped(text: str) -> Column:
+    return F.expr(f"if(contains({text}, '%'), url_decode(replace({text}, '+', '%2B')), {text})")
+
+
+def _folder_value(path: str, key: str) -> str:
+    """SQL for the value in the path's last folder named `key=<value>`, or null."""
+    return f"if(contains({path}, '/{key}='), substring_index(substring_index({path}, '/{key}=', -1), '/', 1), null)"
+
+
+def _with_file_name(rows: DataFrame, folder: Location) -> DataFrame:
+    """Derive `file_name` from `uri`. This can run for every line, so it avoids regular expressions."""
+    depth = SharedPath(rows.sparkSession, folder).depth
+    below = f"substr(uri, length(substring_index(uri, '/', {depth} + if(contains(uri, '://'), 3, 1))) + 2)"
+    name = F.expr(f"coalesce({_folder_value('uri', 'file_name')}, nullif({below}, ''), substring_index(uri, '/', -1))")
+    # A folder's value is escaped twice: by the writer of the folder, and again in the URI.
+    in_parts = F.col("uri").contains("/file_name=")
+    return (
+        rows.withColumn("file_name", name)
+        .withColumn("file_name", _unescaped("file_name"))
+        .withColumn("file_name", F.when(in_parts, _unescaped("file_name")).otherwise(F.col("file_name")))
+    )
 
 
 def _describe(text: DataFrame, folder: Location) -> DataFrame:
-    uri = F.col("_metadata.file_path")
-    return text.select(
-        _file_name(uri, SharedPath(text.sparkSession, folder)),
-        F.regexp_extract(uri, r".*/batch_no=(-?\d+)/", 1).try_cast("int").alias("batch_no"),
-        F.col("value").alias("raw_line"),
-    )
+    lines = _with_file_name(text.selectExpr("_metadata.file_path AS uri", "value AS raw_line"), folder)
+    return lines.selectExpr("file_name", f"try_cast({_folder_value('uri', 'batch_no')} AS int) AS batch_no", "raw_line")
 
 
 def read_lines(spark: SparkSession, folder: Location, deliveries: list[int] | None = None) -> DataFrame:
@@ -59,13 +67,9 @@ def read_numbered_lines(spark: SparkSession, folder: Location) -> DataFrame:
     # Two scans could be split differently if the cluster grew or shrank between them.
     rows = ScratchTable(scan).read()
     up_to_split = Window.partitionBy("file_name").orderBy(F.length("uri"), "uri", "split_start")
-    splits = (
-        rows.groupBy("uri", "split_start")
-        .agg(F.max("row_no").alias("last_row"), F.count("*").alias("n_lines"))
-        .withColumn("file_name", _file_name(F.col("uri"), SharedPath(spark, folder)))
-        .withColumn("shift", F.sum("n_lines").over(up_to_split) - F.col("last_row"))
-        .select("uri", "split_start", "file_name", "shift")
-    )
-    return lookup(rows, pin(splits), ["uri", "split_start"], "row_no").select(
+    splits = rows.groupBy("uri", "split_start").agg(F.max("row_no").alias("last_row"), F.count("*").alias("n_lines"))
+    shift = F.sum("n_lines").over(up_to_split) - F.col("last_row")
+    shifts = _with_file_name(splits, folder).select("uri", "split_start", "file_name", shift.alias("shift"))
+    return lookup(rows, pin(shifts), ["uri", "split_start"], "row_no").select(
         "file_name", (F.col("row_no") + F.col("shift")).alias("line_no"), "raw_line"
     )

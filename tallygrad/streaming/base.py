@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallygrad.plans.scratch import ScratchTable
+from tallygrad.plans.scratch import ScratchTable, small_frame
 from tallygrad.sources.filesystem import Location, SharedPath, publishing, write_table
 from tallygrad.sources.quarantine import OK
 from tallygrad.sources.snapshots import SnapshotStore
@@ -37,17 +37,18 @@ class StreamJob(ABC):
         writer = stream.writeStream.foreachBatch(self.process).trigger(**(trigger or {"availableNow": True}))
         return writer.start(checkpointLocation=str(self.folder / "checkpoint"))
 
-    def append(self, table: str, part_no: int, rows: DataFrame | pa.Table) -> None:
-        """Add a numbered part to a table, unless it is there already."""
+    def append(self, table: str, part_no: int, rows: DataFrame | pa.Table) -> SharedPath:
+        """Add a numbered part to a table, unless it is there already, and return its folder."""
         part = self.folder / table / f"part_no={part_no}"
         if not part.exists():
             with publishing(self.spark, part) as staging:
                 write_table(rows, staging)
+        return part
 
     def appended(self, table: str, schema: str) -> DataFrame:
         """All parts of an appended table; empty before the first."""
         if not (self.folder / table).exists():
-            return self.spark.createDataFrame([], schema)
+            return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(str(self.folder / table)).select(*StructType.fromDDL(schema).names)
 
 

@@ -7,6 +7,7 @@ from tallygrad.functions.numeric import utc_day
 from tallygrad.operators.bayes.classifier import TopicModel, classify
 from tallygrad.operators.bayes.counts import merge_counts, train_counts
 from tallygrad.operators.corpus import match_topics, tokenize
+from tallygrad.plans.scratch import small_frame
 from tallygrad.sources.count_files import CORPUS
 from tallygrad.sources.filesystem import Location, staging_beside
 from tallygrad.sources.labeled_text import labeled_documents, parse_labeled_lines
@@ -20,7 +21,7 @@ class CountTrainer(FoldingJob):
     table = "counts"
 
     def initial(self) -> DataFrame:
-        return self.spark.createDataFrame([(CORPUS, None, None, 0)], "kind string, topic string, word string, n bigint")
+        return small_frame(self.spark, [(CORPUS, None, None, 0)], "kind string, topic string, word string, n bigint")
 
     def fold(self, state: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
         parsed = parse_labeled_lines(batch)
@@ -34,7 +35,7 @@ class DailyTopicCounter(FoldingJob):
     table = "daily_counts"
 
     def initial(self) -> DataFrame:
-        return self.spark.createDataFrame([], "written_on date, topic string, n_docs bigint, n_tokens bigint")
+        return small_frame(self.spark, [], "written_on date, topic string, n_docs bigint, n_tokens bigint")
 
     def fold(self, state: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
         stories = tokenize(match_topics(labeled_documents(batch.where(F.col("written_at").isNotNull()))))

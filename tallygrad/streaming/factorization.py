@@ -14,13 +14,16 @@ from tallygrad.operators.factorization.factors import (
     with_predictions,
 )
 from tallygrad.operators.factorization.gradients import batch_step
-from tallygrad.operators.factorization.matrix import both_sides
+from tallygrad.operators.factorization.matrix import both_sides, large_sides
 from tallygrad.operators.factorization.settings import DescentSettings
+from tallygrad.plans.scratch import small_frame
 from tallygrad.sources.filesystem import Location
 from tallygrad.sources.quarantine import OK, accepted, rejected
 from tallygrad.sources.ratings_csv import parse_rating_lines
 from tallygrad.streaming.base import FoldingJob, SteppingJob
 
+_RATING_SCHEMA = "file_name string, batch_no int, user_id bigint, movie_id bigint, rating bigint"
+
 
 class RatingLoader(FoldingJob):
     """Appends CSV lines `(batch_no, raw_line)` to the table `ratings`, and keeps each id's entry count."""
@@ -28,20 +31,21 @@ class RatingLoader(FoldingJob):
     table = "entry_counts"
 
     def initial(self) -> DataFrame:
-        return self.spark.createDataFrame([], "side string, id bigint, n bigint, first_batch int, last_batch int")
+        return small_frame(self.spark, [], "side string, id bigint, n bigint, first_batch int, last_batch int")
 
     def fold(self, state: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
         parsed = parse_rating_lines(batch)
         self.append("quarantine", batch_id, rejected(parsed))
-        self.append("ratings", batch_id, accepted(parsed))
+        part = self.append("ratings", batch_id, accepted(parsed))
+        entries = self.spark.read.schema(_RATING_SCHEMA).parquet(str(part))
         return (
-            state.union(accepted(parsed).select(both_sides(), F.lit(1), "batch_no", "batch_no"))
+            state.union(entries.select(both_sides(), F.lit(1), "batch_no", "batch_no"))
             .groupBy("side", "id")
             .agg(F.sum("n").alias("n"), F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch"))
         )
 
     def ratings(self) -> DataFrame:
-        return self.appended("ratings", "file_name string, batch_no int, user_id bigint, movie_id bigint, rating bigint")
+        return self.appended("ratings", _RATING_SCHEMA)
 
 
 class FactorUpdater(FoldingJob):
@@ -71,7 +75,7 @@ class ErrorMonitor(FoldingJob):
         self._factors = factors
 
     def initial(self) -> DataFrame:
-        return self.spark.createDataFrame([], "rated_on date, n_ratings bigint, n_scored bigint, squared_error double, rmse double")
+        return small_frame(self.spark, [], "rated_on date, n_ratings bigint, n_scored bigint, squared_error double, rmse double")
 
     def fold(self, state: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
         error = F.col("rating") - F.col("prediction")
@@ -88,6 +92,7 @@ class OnlineFactorization(SteppingJob):
     def __init__(self, spark: SparkSession, folder: Location, factors: DataFrame, settings: DescentSettings = DescentSettings()):
         super().__init__(spark, folder)
         self._start, self._rank, self._settings = factors.select("side", "id", "vec"), rank_of(factors), settings
+        self._large = large_sides(self._start)
 
     def parse(self, batch: DataFrame) -> DataFrame:
         return batch.withColumn("status", F.lit(OK))
@@ -97,7 +102,7 @@ class OnlineFactorization(SteppingJob):
 
     def step(self, rows: DataFrame, facts: dict) -> None:
         step_size = self._settings.step_size(facts["n_steps"] - 1)
-        factors = batch_step(self.factors(), rows, self._rank, step_size, self._settings.regularization)
+        factors = batch_step(self.factors(), rows, self._rank, step_size, self._settings.regularization, self._large)
         self.store.commit({"factors": factors}, facts, lambda staged: require_finite(staged.table("factors")))
 
     def factors(self) -> DataFrame:

@@ -1,9 +1,8 @@
 """The command line: one subcommand per job. Run `python -m tallygrad --help` for the list."""
 
-import argparse
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -59,7 +58,8 @@ def logistic_train(spark: SparkSession, args: Namespace) -> None:
 
 def logistic_score(spark: SparkSession, args: Namespace) -> None:
     """Score text files with a stored regression model."""
-    logistic.score(spark, logistic.load_model(spark, args.model, args.labels, args.buckets), args.test, args.output, args.strict)
+    model = logistic.load_model(spark, args.model, args.labels, args.buckets)
+    logistic.score(spark, model, args.test, args.output, args.strict)
 
 
 def factorize(spark: SparkSession, args: Namespace) -> None:
@@ -96,6 +96,10 @@ def stream_ratings(spark: SparkSession, args: Namespace) -> None:
     _follow(RatingLoader(spark, args.folder), args)
 
 
+def _label_set(text: str) -> LabelSet:
+    return LabelSet.of(*text.split(","))
+
+
 def _options(**flags: tuple[object, str]) -> ArgumentParser:
     """A group of options, each given as its default and its help."""
     group = ArgumentParser(add_help=False)
@@ -115,7 +119,7 @@ def build_parser() -> ArgumentParser:
             help=run.__doc__,
             description=run.__doc__,
             parents=groups,
-            formatter_class=argparse.ArgumentDefaultsHelpFormatter,
+            formatter_class=ArgumentDefaultsHelpFormatter,
         )
         for path in paths.split():
             command.add_argument(path)
@@ -126,9 +130,10 @@ def build_parser() -> ArgumentParser:
     seed = _options(seed=(0, "seed of all random choices"))
     topics = _options(topic_pattern=(TOPIC_PATTERN, "regular expression that finds the topics among the labels"))
     hashing = _options(buckets=(RegressionSettings.n_buckets, "number of hash buckets"))
-    hashing.add_argument("--labels", type=lambda text: LabelSet.of(*text.split(",")), default=LANGUAGES, metavar="A,B,...")
+    hashing.add_argument("--labels", type=_label_set, default=LANGUAGES, help="comma-separated labels")
     rates = _options(
-        rate=(RegressionSettings.rate, "learning rate"), regularization=(RegressionSettings.regularization, "L2 strength")
+        rate=(RegressionSettings.rate, "learning rate"),
+        regularization=(RegressionSettings.regularization, "L2 strength"),
     )
     passes = _options(
         passes=(RegressionSettings.passes, "passes over the examples"),
@@ -146,17 +151,22 @@ def build_parser() -> ArgumentParser:
     add(bayes_merge, "runs output", strict)
     add(bayes_update, "runs stories model", topics, strict)
     training = add(logistic_train, "training test output", hashing, rates, passes, seed, strict)
-    training.add_argument("--pass-size", type=int, help="with --legacy: examples per pass, if a file holds several passes")
+    training.add_argument(
+        "--pass-size", type=int, help="with --legacy: examples per pass, if a file holds several passes"
+    )
     add(logistic_score, "model test output", hashing, strict)
     sizes = _options(rank=(100, "factors per vector"), iterations=(50, "strata to train"))
-    add(factorize, "input w h", sizes, descent, seed, strict).add_argument("--work", help="progress folder, else <w>-work")
+    factorizing = add(factorize, "input w h", sizes, descent, seed, strict)
+    factorizing.add_argument("--work", help="progress folder, else <w>-work")
     add(factorize_more, "ratings model output", _options(iterations=(10, "strata to train")), descent)
     for follower in (
         add(stream_bayes, "inbox folder"),
         add(stream_logistic, "inbox folder", hashing, rates),
         add(stream_ratings, "inbox folder"),
     ):
-        follower.add_argument("--every", help="keep running and look this often, such as '1 minute'; else stop when caught up")
+        follower.add_argument(
+            "--every", help="keep running and look this often, such as '1 minute'; else stop when caught up"
+        )
     return parser
 
 

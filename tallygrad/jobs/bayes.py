@@ -7,15 +7,22 @@ from tallygrad.functions.text import TOPIC_PATTERN
 from tallygrad.operators.bayes.counts import add_counts, merge_counts, merge_runs, train_counts
 from tallygrad.operators.corpus import match_topics, tokenize
 from tallygrad.sources.count_files import read_count_files, write_count_files
-from tallygrad.sources.filesystem import Location, SharedPath, publish_table, publishing
+from tallygrad.sources.filesystem import Location, SharedPath, publishing
 from tallygrad.sources.labeled_text import parse_labeled_lines
 from tallygrad.sources.lines import read_lines
-from tallygrad.sources.quarantine import accepted, quarantine
+from tallygrad.sources.quarantine import accepted, quarantine, require_clean
 from tallygrad.sources.snapshots import SnapshotStore
 
 
-def _count(parsed: DataFrame, topic_pattern: str) -> DataFrame:
-    return train_counts(tokenize(match_topics(accepted(parsed), topic_pattern)))
+def _screen(parsed: DataFrame, quarantine_folder: SharedPath, strict: bool) -> DataFrame:
+    if strict:
+        require_clean(parsed)
+    quarantine(parsed, quarantine_folder)
+    return accepted(parsed)
+
+
+def _count(stories: DataFrame, topic_pattern: str) -> DataFrame:
+    return train_counts(tokenize(match_topics(stories, topic_pattern)))
 
 
 def train(
@@ -28,21 +35,20 @@ def train(
 ) -> None:
     """Count the stories of `labels<TAB>body` files into `n_files` sorted count files.
 
-    Rejected lines go to the table `_quarantine` beside them, which readers of the counts skip.
+    Rejected lines go to the table `_quarantine/lines` beside them, which readers of the counts skip.
     """
     parsed = parse_labeled_lines(read_lines(spark, input_folder))
     with publishing(spark, output_folder) as staging:
-        quarantine(parsed, staging / "_quarantine" / "lines", strict)
-        write_count_files(_count(parsed, topic_pattern), staging, n_files)
+        stories = _screen(parsed, staging / "_quarantine" / "lines", strict)
+        write_count_files(_count(stories, topic_pattern), staging, n_files)
 
 
 def merge(spark: SparkSession, runs_folder: Location, output_folder: Location, strict: bool = False) -> DataFrame:
     """Add up the count files of separate runs into the table `model`, and return it."""
-    output = SharedPath(spark, output_folder)
-    (output / "model").require_absent()
-    parsed = read_count_files(spark, runs_folder)
-    quarantine(parsed, output / "quarantine", strict)
-    return publish_table(merge_runs(accepted(parsed)), output / "model")
+    with publishing(spark, output_folder) as staging:
+        model = merge_runs(_screen(read_count_files(spark, runs_folder), staging / "quarantine", strict))
+        model.write.parquet(str(staging / "model"))
+    return spark.read.schema(model.schema).parquet(f"{output_folder}/model")
 
 
 def update(
@@ -62,20 +68,21 @@ def update(
     stories, quarantines = SharedPath(spark, stories_folder), SharedPath(spark, model_folder) / "quarantine"
     strays = [name for name in stories.children() if not name.startswith(("batch_no=", ".", "_"))]
     if strays:
-        raise SettingsError(f"{stories / strays[0]} is in no delivery; story files belong in folders named batch_no=<n>")
+        raise SettingsError(
+            f"{stories / strays[0]} is in no delivery; story files belong in folders named batch_no=<n>"
+        )
 
     store = SnapshotStore(spark, model_folder)
     model = store.latest()
     if model is None:
-        parsed = read_count_files(spark, runs_folder)
-        quarantine(parsed, quarantines / "count_files", strict)
-        model = store.commit({"counts": merge_counts(accepted(parsed))}, {"deliveries": []})
+        lines = _screen(read_count_files(spark, runs_folder), quarantines / "count_files", strict)
+        model = store.commit({"counts": merge_counts(lines)}, {"deliveries": []})
 
     applied, stored = model.facts["deliveries"], model.table("counts")
     new = sorted(set(stories.numbered_children("batch_no")) - set(applied))
     if not new:
         return add_counts(stored, stored.limit(0))
     parsed = parse_labeled_lines(read_lines(spark, stories, new))
-    quarantine(parsed, quarantines / f"deliveries_{len(applied) + 1}_to_{len(applied) + len(new)}", strict)
-    updated = add_counts(stored, _count(parsed, topic_pattern))
+    delivered = _screen(parsed, quarantines / f"{len(new)}_deliveries_from_{new[0]}", strict)
+    updated = add_counts(stored, _count(delivered, topic_pattern))
     return store.commit({"counts": updated}, {"deliveries": applied + new}).table("counts")

@@ -2,20 +2,22 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallygrad.plans.ranks import with_position
-from tallygrad.sources.filesystem import Location, SharedPath, publish_table
+from tallygrad.plans.ranks import with_running_totals
+from tallygrad.sources.filesystem import Location, SharedPath, publishing
 from tallygrad.sources.labeled_text import parse_labeled_lines
 from tallygrad.sources.lines import read_numbered_lines
-from tallygrad.sources.quarantine import accepted, quarantine
+from tallygrad.sources.quarantine import OK, accepted, quarantine, rejected, require_clean
 from tallygrad.sources.ratings_csv import parse_rating_lines
 
 DOCUMENT_SCHEMA = "doc_no bigint, file_name string, line_no bigint, label_field string, body string"
 RATING_SCHEMA = "file_name string, line_no bigint, user_id bigint, movie_id bigint, rating bigint"
 
+_STRETCH_LINES = 4096
+
 
 @dataclass(frozen=True)
 class Loaded:
@@ -24,24 +26,52 @@ class Loaded:
     table: DataFrame
     quarantined: DataFrame
 
+    def all_lines(self) -> DataFrame:
+        """Both tables together, each line with its `status`."""
+        rejects = self.quarantined.withColumnRenamed("reason", "status")
+        return self.table.withColumn("status", F.lit(OK)).unionByName(rejects, allowMissingColumns=True)
+
+
+def _load(parsed: DataFrame, table: DataFrame, name: str, schema: str, output: SharedPath) -> Loaded:
+    spark = parsed.sparkSession
+    with publishing(spark, output) as staging:
+        quarantine(parsed, staging / "quarantine")
+        table.to(StructType.fromDDL(schema)).write.parquet(str(staging / name))
+    return Loaded(
+        spark.read.schema(schema).parquet(str(output / name)),
+        spark.read.schema(rejected(parsed).schema).parquet(str(output / "quarantine")),
+    )
+
+
+def _with_doc_no(documents: DataFrame) -> DataFrame:
+    """Number the documents within short stretches of their files, and shift each stretch by those before it."""
+    keys = ["file_name", "stretch"]
+    documents = documents.withColumn("stretch", F.expr(f"line_no div {_STRETCH_LINES}"))
+    totals = with_running_totals(documents.groupBy(*keys).count(), [], keys, ["count"])
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy("line_no")) - 1
+    return documents.join(totals, keys).withColumn("doc_no", F.col("running_count") - F.col("count") + position)
+
 
-def load_documents(spark: SparkSession, input_folder: Location, output_folder: Location, strict: bool = False) -> Loaded:
+def load_documents(
+    spark: SparkSession, input_folder: Location, output_folder: Location, strict: bool = False
+) -> Loaded:
     """Load `labels<TAB>body` files into the tables `documents` and `quarantine`.
 
     `doc_no` numbers the documents from 0, by file name and then line.
     """
     output = SharedPath(spark, output_folder)
-    (output / "documents").require_absent()
+    output.require_absent()
     parsed = parse_labeled_lines(read_numbered_lines(spark, input_folder))
-    quarantined = quarantine(parsed, output / "quarantine", strict)
-    documents = with_position(accepted(parsed), [], ["file_name", "line_no"]).withColumn("doc_no", F.col("position"))
-    return Loaded(publish_table(documents.to(StructType.fromDDL(DOCUMENT_SCHEMA)), output / "documents"), quarantined)
+    if strict:
+        require_clean(parsed)
+    return _load(parsed, _with_doc_no(accepted(parsed)), "documents", DOCUMENT_SCHEMA, output)
 
 
 def load_ratings(spark: SparkSession, input_folder: Location, output_folder: Location, strict: bool = False) -> Loaded:
     """Load `user,movie,rating` files into the tables `ratings` and `quarantine`."""
     output = SharedPath(spark, output_folder)
-    (output / "ratings").require_absent()
+    output.require_absent()
     parsed = parse_rating_lines(read_numbered_lines(spark, input_folder))
-    quarantined = quarantine(parsed, output / "quarantine", strict)
-    return Loaded(publish_table(accepted(parsed).to(StructType.fromDDL(RATING_SCHEMA)), output / "ratings"), quarantined)
+    if strict:
+        require_clean(parsed)
+    return _load(parsed, accepted(parsed), "ratings", RATING_SCHEMA, output)

@@ -7,13 +7,22 @@ pass `line_ids` as `(file_name, line_no, line_id)`.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import asdict, astuple
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrad.operators.corpus import parse_example_lines, tokenize
 from tallygrad.operators.labels import LANGUAGES, LabelSet
-from tallygrad.operators.logistic.descent import LegacyRate, SteadyRate, run_pass, shard_at_random, shard_by_file
+from tallygrad.operators.logistic.descent import (
+    LegacyRate,
+    Schedule,
+    SteadyRate,
+    run_pass,
+    shard_at_random,
+    shard_by_file,
+)
 from tallygrad.operators.logistic.passes import WeightMatrix
 from tallygrad.operators.logistic.scoring import Regression, per_label
 from tallygrad.operators.logistic.settings import N_BUCKETS, RegressionSettings
@@ -21,7 +30,7 @@ from tallygrad.plans.scratch import pin
 from tallygrad.sources.filesystem import Location, SharedPath
 from tallygrad.sources.labeled_text import parse_labeled_lines
 from tallygrad.sources.lines import read_numbered_lines
-from tallygrad.sources.quarantine import accepted, quarantine
+from tallygrad.sources.quarantine import accepted, quarantine, require_clean
 from tallygrad.sources.score_files import write_score_files
 from tallygrad.sources.snapshots import SnapshotStore, fingerprint
 
@@ -36,38 +45,44 @@ def _unfinished_output(spark: SparkSession, output_folder: Location) -> SharedPa
     return output
 
 
-def _read_examples(spark: SparkSession, folder: Location, output: SharedPath, labels: LabelSet, strict: bool) -> DataFrame:
-    parsed = parse_example_lines(read_numbered_lines(spark, folder), labels)
-    quarantine(parsed, output / "quarantine" / "training", strict)
-    return accepted(parsed)
+def _read(spark: SparkSession, folder: Location, strict: bool, labels: LabelSet | None = None) -> DataFrame:
+    """The parsed lines. Their labels are checked only if `labels` is given."""
+    lines = read_numbered_lines(spark, folder)
+    parsed = parse_labeled_lines(lines) if labels is None else parse_example_lines(lines, labels)
+    if strict:
+        require_clean(parsed)
+    return parsed
 
 
-def _read_documents(spark: SparkSession, folder: Location, output: SharedPath, strict: bool) -> DataFrame:
-    parsed = parse_labeled_lines(read_numbered_lines(spark, folder))
-    quarantine(parsed, output / "quarantine" / "test", strict)
-    return tokenize(accepted(parsed).select(*_LINE, "body"))
-
-
-def _score(model: Regression, documents: DataFrame, output: SharedPath, line_ids: DataFrame | None) -> DataFrame:
-    scored = model.margins(documents)
+def _score(model: Regression, parsed: DataFrame, output: SharedPath, line_ids: DataFrame | None) -> DataFrame:
+    scored = model.margins(tokenize(accepted(parsed).select(*_LINE, "body")))
     scored = pin(scored if line_ids is None else scored.join(line_ids, _LINE))
+    quarantine(parsed, output / "quarantine" / "test")
     write_score_files(scored, model.labels, _LINE if line_ids is None else ["line_id"], output / "scores")
     return per_label(scored, model.labels)
 
 
 def _train(
-    shards: DataFrame, schedules: list, labels: LabelSet, settings: RegressionSettings, run: dict, folder: SharedPath
+    parsed: DataFrame,
+    make_shards: Callable[[DataFrame], DataFrame],
+    schedules: list[Schedule],
+    labels: LabelSet,
+    settings: RegressionSettings,
+    output: SharedPath,
 ) -> Regression:
     """Make one pass per schedule, storing the model after each and skipping those stored already."""
-    store = SnapshotStore(shards.sparkSession, folder)
-    run = {**run, **asdict(settings), "labels": astuple(labels)}
+    store = SnapshotStore(parsed.sparkSession, output / "model")
+    lines = parsed.select(*_LINE, "raw_line")
+    run = {**asdict(settings), "labels": astuple(labels), "schedule": repr(schedules[0]), "input": fingerprint(lines)}
     saved = store.resume(run)
     model = WeightMatrix.load(saved and saved.table("weights"), labels, settings.n_buckets)
     n_done = saved.facts["passes"] if saved else 0
+    shards = make_shards(tokenize(accepted(parsed)))
     for pass_no, schedule in enumerate(schedules[n_done:], n_done + 1):
         model, _ = run_pass(shards, model, schedule, settings)
         saved = store.commit({"weights": model.rows()}, {"run": run, "passes": pass_no})
         logger.info("finished pass %d of %d", pass_no, len(schedules))
+    quarantine(parsed, output / "quarantine" / "training")
     return Regression(saved.table("weights"), labels, settings.n_buckets)
 
 
@@ -83,12 +98,10 @@ def train_and_score(
 ) -> DataFrame:
     """Train by stochastic gradient descent on shuffled shards, then score. Resumes after the last finished pass."""
     output = _unfinished_output(spark, output_folder)
-    examples = _read_examples(spark, training_folder, output, labels, strict)
-    documents = _read_documents(spark, test_folder, output, strict)
-    shards = shard_at_random(tokenize(examples), _LINE, settings.seed)
+    training, test = _read(spark, training_folder, strict, labels), _read(spark, test_folder, strict)
+    make_shards = partial(shard_at_random, example_id=_LINE, seed=settings.seed)
     schedules = [SteadyRate(settings.rate_in_pass(pass_no)) for pass_no in range(1, settings.passes + 1)]
-    model = _train(shards, schedules, labels, settings, {"input": fingerprint(examples)}, output / "model")
-    return _score(model, documents, output, line_ids)
+    return _score(_train(training, make_shards, schedules, labels, settings, output), test, output, line_ids)
 
 
 def train_and_score_legacy(
@@ -107,15 +120,14 @@ def train_and_score_legacy(
     Each file is read once, in order, so `settings.passes` has no effect; see `LegacyRate`.
     """
     output = _unfinished_output(spark, output_folder)
-    examples = _read_examples(spark, training_folder, output, labels, strict)
-    documents = _read_documents(spark, test_folder, output, strict)
-    shards = shard_by_file(tokenize(examples), "line_no")
-    run = {"input": fingerprint(examples), "legacy_pass_size": pass_size}
-    model = _train(shards, [LegacyRate(settings.rate, pass_size)], labels, settings, run, output / "model")
-    return _score(model, documents, output, line_ids)
+    training, test = _read(spark, training_folder, strict, labels), _read(spark, test_folder, strict)
+    make_shards, schedules = partial(shard_by_file, order="line_no"), [LegacyRate(settings.rate, pass_size)]
+    return _score(_train(training, make_shards, schedules, labels, settings, output), test, output, line_ids)
 
 
-def load_model(spark: SparkSession, folder: Location, labels: LabelSet = LANGUAGES, n_buckets: int = N_BUCKETS) -> Regression:
+def load_model(
+    spark: SparkSession, folder: Location, labels: LabelSet = LANGUAGES, n_buckets: int = N_BUCKETS
+) -> Regression:
     """Load the model that a training job stored, or a plain Parquet table of weights.
 
     A stored model knows its buckets and labels; the arguments describe a plain table.
@@ -138,4 +150,4 @@ def score(
     """Score with a loaded model, or with the one in a folder; see `load_model`."""
     output = _unfinished_output(spark, output_folder)
     model = model if isinstance(model, Regression) else load_model(spark, model)
-    return _score(model, _read_documents(spark, test_folder, output, strict), output, line_ids)
+    return _score(model, _read(spark, test_folder, strict), output, line_ids)

@@ -55,11 +55,14 @@ def word_evidence(n_topics: int, alpha: float) -> Column:
     return array_of(n_topics, f"log1p(n[{{k}}] / {float(alpha)}D)")
 
 
-def sum_evidence(stories: DataFrame, words: DataFrame, evidence: Column, width: int, by: Sequence[str] = ()) -> DataFrame:
+def sum_evidence(
+    stories: DataFrame, words: DataFrame, evidence: Column, width: int, by: Sequence[str] = ()
+) -> DataFrame:
     """Replace `tokens` by `evidence`, summed over the tokens found in `words`, and their number `n_known`."""
     weights = words.select(*by, F.col("word").alias("feature"), F.array_append(evidence, 1.0).alias("weights"))
     sums = sum_feature_weights(stories.withColumnRenamed("tokens", "features"), weights, width + 1, by)
-    return sums.withColumns({"evidence": F.slice("weights", 1, width), "n_known": F.get("weights", width)}).drop("weights")
+    parts = {"evidence": F.slice("weights", 1, width), "n_known": F.get("weights", width)}
+    return sums.withColumns(parts).drop("weights")
 
 
 def topic_scores(
@@ -101,7 +104,8 @@ def one_against_rest(examples: DataFrame, stories: DataFrame, topics: LabelSet)
     """
     width = len(topics)
     # A trailing 1 counts all examples beside those of each topic, and a null word counts them once each.
-    occurrences = examples.select(F.array_append("y", 1).alias("n"), F.explode(F.array_append("tokens", None)).alias("word"))
+    each_word = F.explode(F.array_append("tokens", None)).alias("word")
+    occurrences = examples.select(F.array_append("y", 1).alias("n"), each_word)
     counts = pin(sum_vectors(occurrences, ["word"], "n", width + 1))
     is_word = F.col("word").isNotNull()
     tallies = counts.select(is_word.alias("is_word"), F.expr("array_append(n, 1L) AS n"))

@@ -37,7 +37,9 @@ def vocabulary_sizes(stories: DataFrame) -> DataFrame:
         .where(F.col("topic").isNotNull())
         .unionByName(no_story, allowMissingColumns=True)
         .groupBy("topic")
-        .agg(total("n_tokens").alias("n_tokens"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_words"))
+        .agg(
+            total("n_tokens").alias("n_tokens"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_words")
+        )
     )
 
 
@@ -70,7 +72,10 @@ class CountMinSketch:
 
     def _cells(self) -> Column:
         """The counter of `word` in each row; rows lie end to end."""
-        cells = [row * self._width + random_below(self._width, self._seed, f"row {row}", "word") for row in range(self._depth)]
+        cells = [
+            row * self._width + random_below(self._width, self._seed, f"row {row}", "word")
+            for row in range(self._depth)
+        ]
         return F.explode(F.array(*cells)).alias("cell")
 
     def build(self, stories: DataFrame) -> DataFrame:

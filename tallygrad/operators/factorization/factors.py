@@ -19,12 +19,13 @@ from tallygrad.sources.quarantine import OK
 
 FACTOR_SCHEMA = "side string, id bigint, vec array<double>"
 
+_BUNDLE_SCHEMA = "part int, side string, id array<bigint>, model_no array<int>, vec array<array<double>>"
 _MIN_PART_NUMBERS, _MAX_PART_NUMBERS = 1 << 18, 1 << 22
 
 
 def stack_sides(users: DataFrame, movies: DataFrame) -> DataFrame:
     """One factor table from `(user_id, vec)` and `(movie_id, vec)`."""
-    user_rows = users.select(F.lit(USERS).alias("side"), F.col("user_id").alias("id"), "vec")
+    user_rows = users.select(F.lit(USERS).alias("side"), F.col("user_id").cast("bigint").alias("id"), "vec")
     return user_rows.union(movies.select(F.lit(MOVIES), "movie_id", "vec"))
 
 
@@ -73,7 +74,7 @@ def line_up(models: Sequence[DataFrame]) -> DataFrame:
     part = F.expr(f"int(pmod(xxhash64(id), {n_parts}) + if(side = '{USERS}', 0, {n_parts}))")
     numbered = (model.selectExpr("side", "id", f"{number} AS model_no", "vec") for number, model in enumerate(models))
     rows = reduce(DataFrame.union, numbered).withColumn("part", part).coalesce(n_parts)
-    bundles = rows.mapInArrow(bundle, "part int, side string, id array<bigint>, model_no array<int>, vec array<array<double>>")
+    bundles = rows.mapInArrow(bundle, _BUNDLE_SCHEMA)
     return bundles.repartitionById(n_parts, "part").groupBy("part").applyInArrow(merge, FACTOR_SCHEMA)
 
 
@@ -140,7 +141,8 @@ def merge_updates(factors: DataFrame, updates: DataFrame, rank: int) -> DataFram
     stored = factors.drop("origin").withColumn("is_stored", F.lit(True))
     candidates = stored.unionByName(usable.where(F.col("id").isNotNull()), allowMissingColumns=True)
     winners = candidates.groupBy("side", "id").agg(
-        F.max(F.struct("round_no", "update_id", "is_stored", "vec")).alias("winner"), F.max("is_stored").alias("was_stored")
+        F.max(F.struct("round_no", "update_id", "is_stored", "vec")).alias("winner"),
+        F.max("is_stored").alias("was_stored"),
     )
     origin = F.when(F.col("winner.is_stored"), "kept").when(F.col("was_stored"), "replaced").otherwise("added")
     return winners.select("side", "id", "winner.vec", "winner.round_no", "winner.update_id", origin.alias("origin"))

@@ -24,8 +24,8 @@ def fold_in_users(ratings: DataFrame, factors: DataFrame, regularization: float)
     rank = rank_of(factors)
     stored = one_side(factors, USERS).select(F.col("id").alias("user_id"), F.lit(True).alias("is_stored"))
     movies = one_side(factors, MOVIES).select(F.col("id").alias("movie_id"), F.col("vec").alias("h"))
-    of_new_users = lookup(complete_entries(ratings), stored, ["user_id"], "rating_id", "left").where("is_stored IS NULL")
-    entries = lookup(of_new_users, movies, ["movie_id"], "rating_id")
+    marked = lookup(complete_entries(ratings), stored, ["user_id"], "rating_id", "left")
+    entries = lookup(marked.where("is_stored IS NULL"), movies, ["movie_id"], "rating_id")
 
     rows, columns = np.triu_indices(rank)
     terms = [f"h[{i}] * h[{j}]" for i, j in zip(rows, columns)] + [f"h[{i}] * rating" for i in range(rank)] + ["1D"]
@@ -39,5 +39,8 @@ def fold_in_users(ratings: DataFrame, factors: DataFrame, regularization: float)
         return as_vectors(np.linalg.solve(grams + regularization * np.eye(rank), targets[..., None])[..., 0])
 
     return sum_vectors(per_entry, ["id"], "sums", len(terms)).select(
-        F.lit(USERS).alias("side"), "id", solve("sums").alias("vec"), F.element_at("sums", -1).cast("bigint").alias("n_entries")
+        F.lit(USERS).alias("side"),
+        "id",
+        solve("sums").alias("vec"),
+        F.element_at("sums", -1).cast("bigint").alias("n_entries"),
     )

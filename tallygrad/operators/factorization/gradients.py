@@ -17,7 +17,8 @@ def _error_slope(prediction: Column) -> Column:
 def entry_gradients(ratings: DataFrame, factors: DataFrame, regularization: float) -> DataFrame:
     """Per entry and factor: the prediction and the gradients for the user's and the movie's vector."""
     counted = pin(with_entry_counts(factors, known_entries(ratings, factors)))
-    rows = with_predictions(complete_entries(ratings), counted).select("*", F.posexplode("user_vec").alias("factor_no", "w"))
+    predicted = with_predictions(complete_entries(ratings), counted)
+    rows = predicted.select("*", F.posexplode("user_vec").alias("factor_no", "w"))
     slope, w, h = _error_slope(F.col("prediction")), F.col("w"), F.col("movie_vec")[F.col("factor_no")]
     return rows.select(
         "rating_id",
@@ -29,7 +30,12 @@ def entry_gradients(ratings: DataFrame, factors: DataFrame, regularization: floa
 
 
 def batch_step(
-    factors: DataFrame, entries: DataFrame, rank: int, step_size: float, regularization: float, large: set[str] | None = None
+    factors: DataFrame,
+    entries: DataFrame,
+    rank: int,
+    step_size: float,
+    regularization: float,
+    large: set[str] | None = None,
 ) -> DataFrame:
     """Move each vector that the entries touch against the mean of its gradients.
 

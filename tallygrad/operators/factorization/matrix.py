@@ -26,11 +26,9 @@ def both_sides(**pairs: tuple[str, str]) -> Column:
 
     Each keyword adds a column, and names the columns that fill it in the user's and the movie's row.
     """
-    rows = (
-        ", ".join([f"'{side}' AS side", f"{column} AS id", *(f"{pair[at]} AS {name}" for name, pair in pairs.items())])
-        for at, (side, column) in enumerate(ID_COLUMNS.items())
-    )
-    return F.expr("inline(array(struct({}), struct({})))".format(*rows))
+    pairs = {"side": (f"'{USERS}'", f"'{MOVIES}'"), "id": ("bigint(user_id)", "bigint(movie_id)"), **pairs}
+    user_row, movie_row = (", ".join(f"{pair[at]} AS {name}" for name, pair in pairs.items()) for at in (0, 1))
+    return F.expr(f"inline(array(struct({user_row}), struct({movie_row})))")
 
 
 def one_side(table: DataFrame, side: str) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tallygrad.functions.numeric import total
 from tallygrad.functions.vectors import literal_array
+from tallygrad.operators.factorization.approximate import nearby_neighbours, shortlist_matches
 from tallygrad.operators.factorization.factors import known_entries
 from tallygrad.operators.factorization.matrix import MOVIES, USERS, newest_delivery, one_side
-from tallygrad.operators.factorization.search import best_matches, nearby_neighbours, shortlist_matches, unit_vectors
+from tallygrad.operators.factorization.search import best_matches, unit_vectors
 from tallygrad.plans.scratch import pin
 
 # Cosines this close count as equal, so that scaling a vector cannot change a ranking.
@@ -18,7 +19,7 @@ COSINE_TOLERANCE = 1e-12
 
 
 def _rated(ratings: DataFrame, query: str, match: str) -> DataFrame:
-    return ratings.select(F.col(query).alias("id"), F.col(match).alias("match_id")).dropna()
+    return ratings.selectExpr(f"bigint({query}) AS id", f"bigint({match}) AS match_id").dropna()
 
 
 def recommend_movies(ratings: DataFrame, factors: DataFrame, k: int, exact: bool = True) -> DataFrame:
@@ -51,15 +52,19 @@ def ranking_quality(ratings: DataFrame, factors: DataFrame, k: int, liked: int =
     """
     is_new = newest_delivery(ratings)
     cells = _rated(ratings.where(~is_new), "user_id", "movie_id").distinct()
-    new_likes = _rated(known_entries(ratings.where(is_new & (F.col("rating") >= liked)), factors), "user_id", "movie_id")
-    relevant = pin(new_likes.distinct().join(cells, ["id", "match_id"], "anti"))
+    likes = known_entries(ratings.where(is_new & (F.col("rating") >= liked)), factors)
+    relevant = pin(_rated(likes, "user_id", "movie_id").distinct().join(cells, ["id", "match_id"], "anti"))
     users = pin(one_side(factors, USERS).join(relevant.select("id").distinct(), "id", "semi"))
     lists = best_matches(users, one_side(factors, MOVIES), cells, k)
 
     per_user = (
         relevant.join(lists, ["id", "match_id"], "left")
         .groupBy("id")
-        .agg(F.count("*").alias("n_relevant"), F.count("place").alias("n_listed"), total(1 / F.log2(F.col("place") + 1)).alias("gain"))
+        .agg(
+            F.count("*").alias("n_relevant"),
+            F.count("place").alias("n_listed"),
+            total(1 / F.log2(F.col("place") + 1)).alias("gain"),
+        )
     )
     best_gains = literal_array(accumulate(1 / math.log2(place + 1) for place in range(1, k + 1)), "double")
     return per_user.agg(

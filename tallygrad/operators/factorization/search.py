@@ -1,129 +1,87 @@
-"""Top-k search by dot product between two tables of vectors `(id, vec)`.
+"""Exact top-k search by dot product between two tables of vectors `(id, vec)`.
 
-All searches return `(id, place, match_id, score)`, by descending score and then ascending
-`match_id`. Pairs are scored as matrix products inside tiles of bounded size and never become
-rows; a tile hands on only its best k per query. Nothing that grows with the data is broadcast.
+Results are `(id, place, match_id, score)`, by descending score and then ascending `match_id`. Both
+tables are cut into groups of bounded size, and each pair of groups is one *tile*, searched by one
+task. Pairs of vectors never become rows: a tile hands on only its best k per query. Nothing is
+broadcast.
 """
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygrad.functions.hashing import random_below, random_bits
+from tallygrad.functions.hashing import random_below
 from tallygrad.functions.vectors import array_of, dot
-from tallygrad.operators.factorization.arrays import as_matrix, as_vectors
 from tallygrad.operators.factorization.factors import rank_of
-from tallygrad.plans.joins import lookup
+from tallygrad.operators.factorization.tile import MATCH_SCHEMA, search_tile
 from tallygrad.plans.parallel import apply_to_pairs, partitions_for
-from tallygrad.plans.ranks import top_k, with_position
-from tallygrad.plans.scratch import pin
+from tallygrad.plans.ranks import top_k
 
 MAX_TILE_SIDE = 1 << 16
 
 _MIN_TILE_SIDE = 2048
 _MAX_TASK_TILES = 4
-_MAX_TASK_VECTORS = 50_000
-_SCORES_AT_ONCE = 1 << 16
-_MATCH_SCHEMA = "id bigint, place int, match_id bigint, score double"
-
-
-def _positions(sorted_ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted id stands, or -1."""
-    found = np.minimum(np.searchsorted(sorted_ids, wanted), len(sorted_ids) - 1)
-    return np.where(sorted_ids[found] == wanted, found, -1)
-
-
-def _contenders(queries: np.ndarray, candidates: np.ndarray, banned: np.ndarray, k: int, tolerance: float) -> Iterator[np.ndarray]:
-    """Flat indices into queries x candidates of each query's best `k`, and of a few that tie with the last."""
-    width = len(candidates)
-    height, kth = max(4, _SCORES_AT_ONCE // width), max(width - k, 0)
-    # A matrix product may round the scores of equal vectors differently.
-    slack = tolerance + 1e-15 * np.linalg.norm(queries, axis=1, keepdims=True) * np.linalg.norm(candidates, axis=1).max()
-    for top in range(0, len(queries), height):
-        scores, margin = queries[top : top + height] @ candidates.T, slack[top : top + height]
-        first, end = np.searchsorted(banned, [top * width, (top + height) * width])
-        scores.ravel()[banned[first:end] - top * width] = -np.inf
-        bar = np.maximum(np.partition(scores, kth, axis=1)[:, [kth]], np.finfo(float).min / 2)
-        keep = scores >= bar - margin
-        if np.count_nonzero(keep) > 2 * k * len(scores):
-            for row in np.flatnonzero(np.count_nonzero(keep, axis=1) > 2 * k):
-                tied = np.flatnonzero(keep[row] & (scores[row] <= bar[row] + margin[row]))
-                keep[row, tied[k:]] = False
-        yield top * width + np.flatnonzero(keep)
-
-
-def _ranked(ids: np.ndarray, match_ids: np.ndarray, scores: np.ndarray, k: int, tolerance: float) -> pa.Table:
-    """The best `k` per id of distinct scored pairs that are sorted by id and then by match."""
-    order = np.lexsort((-scores, ids))
-    if tolerance:
-        tier = np.cumsum(np.abs(np.diff(scores[order], prepend=0)) > tolerance)
-        order = order[np.lexsort((match_ids[order], tier, ids))]
-    places = (np.arange(len(ids)) - np.searchsorted(ids, ids) + 1).astype(np.int32)
-    best = order[places <= k]
-    return pa.table({"id": ids[best], "place": places[places <= k], "match_id": match_ids[best], "score": scores[best]})
-
-
-def _search_tile(queries: pa.Table, candidates: pa.Table, banned: pa.Table, k: int, tolerance: float) -> pa.Table:
-    if not (queries.num_rows and candidates.num_rows):
-        types = {"id": pa.int64(), "place": pa.int32(), "match_id": pa.int64(), "score": pa.float64()}
-        return pa.schema(types).empty_table()
-    queries, candidates = queries.sort_by("id"), candidates.sort_by("id")
-    query_ids, match_ids = queries["id"].to_numpy(), candidates["id"].to_numpy()
-    query_vecs, match_vecs = as_matrix(queries["vec"]), as_matrix(candidates["vec"])
-    rows, columns = _positions(query_ids, banned["id"].to_numpy()), _positions(match_ids, banned["match_id"].to_numpy())
-    banned_cells = np.sort((rows * len(match_ids) + columns)[(rows >= 0) & (columns >= 0)])
-
-    cells = np.concatenate(list(_contenders(query_vecs, match_vecs, banned_cells, k, tolerance)))
-    rows, columns = np.divmod(cells, len(match_ids))
-    # Summed factor by factor, a pair has the same score in whichever tile it meets.
-    scores = sum(left[rows] * right[columns] for left, right in zip(query_vecs.T, match_vecs.T))
-    return _ranked(query_ids[rows], match_ids[columns], scores, k, tolerance)
-
-
-def _search_tiles(queries: DataFrame, candidates: DataFrame, banned: DataFrame, n_tiles: int, k: int, tolerance: float) -> DataFrame:
+
+
+def unit_vectors(vectors: DataFrame) -> DataFrame:
+    """The vectors scaled to length 1, so that dot products are cosines. Zero vectors are left out."""
+    rank = rank_of(vectors)
+    peaked = vectors.withColumn("peak", F.greatest(F.array_max("vec"), -F.array_min("vec"))).where("peak > 0")
+    # Dividing by the largest element first keeps the squares from overflowing or vanishing.
+    leveled = peaked.select("id", array_of(rank, "vec[{k}] / peak").alias("vec"))
+    measured = leveled.withColumn("length", F.sqrt(dot("vec", "vec", rank)))
+    return measured.select("id", array_of(rank, "vec[{k}] / length").alias("vec"))
+
+
+def each_below(n: int) -> Column:
+    """A generator of the numbers 0 to `n` - 1."""
+    return F.expr(f"explode(sequence(0, {n - 1}))")
+
+
+def search_tiles(
+    queries: DataFrame, candidates: DataFrame, banned: DataFrame, n_tasks: int, k: int, tolerance: float = 0.0
+) -> DataFrame:
     """Search within each value of the column `tile`, which all three inputs have."""
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
         is_ban = pc.is_valid(asked["match_id"])
-        return _search_tile(asked.filter(pc.invert(is_ban)), offered, asked.filter(is_ban), k, tolerance)
+        return search_tile(asked.filter(pc.invert(is_ban)), offered, asked.filter(is_ban), k, tolerance)
 
-    n_tasks = partitions_for(queries.sparkSession, n_tiles, 1, _MAX_TASK_TILES)
     # Arrow takes quadratic time to write a long run of null arrays, so bans get empty ones.
     asking = queries.unionByName(banned.withColumn("vec", F.array().cast("array<double>")), allowMissingColumns=True)
-    return apply_to_pairs(asking, candidates, "tile", n_tasks, search, _MATCH_SCHEMA)
-
-
-def _each_of(n: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    return apply_to_pairs(asking, candidates, "tile", n_tasks, search, MATCH_SCHEMA)
 
 
 def best_matches(
-    queries: DataFrame, candidates: DataFrame, banned: DataFrame, k: int, tolerance: float = 0.0, max_side: int = MAX_TILE_SIDE
+    queries: DataFrame,
+    candidates: DataFrame,
+    banned: DataFrame,
+    k: int,
+    tolerance: float = 0.0,
+    max_side: int = MAX_TILE_SIDE,
 ) -> DataFrame:
-    """Exactly each query's best `k` candidates, leaving out the `banned` pairs `(id, match_id)`.
+    """Each query's best `k` candidates, leaving out the `banned` pairs `(id, match_id)`.
 
     Scores within `tolerance` of each other tie.
     """
-    n_queries, n_candidates = queries.count(), candidates.count()
-    per_core = math.ceil(max(n_queries, n_candidates) / queries.sparkSession.sparkContext.defaultParallelism)
+    spark, sizes = queries.sparkSession, (queries.count(), candidates.count())
+    per_core = math.ceil(max(sizes) / spark.sparkContext.defaultParallelism)
     side = min(max(per_core, _MIN_TILE_SIDE), max_side)
-    n_rows, n_columns = max(1, math.ceil(n_queries / side)), max(1, math.ceil(n_candidates / side))
+    n_rows, n_columns = (max(1, math.ceil(size / side)) for size in sizes)
 
     def in_tiles(frame: DataFrame, row: Column, column: Column) -> DataFrame:
         placed = frame.withColumn("row", row).withColumn("column", column)
         return placed.select(*frame.columns, (F.col("row") * n_columns + F.col("column")).alias("tile"))
 
     own_row = random_below(n_rows, 0, "row", "id")
-    found = _search_tiles(
-        in_tiles(queries.select("id", "vec"), own_row, _each_of(n_columns)),
-        in_tiles(candidates.select("id", "vec"), _each_of(n_rows), random_below(n_columns, 0, "column", "id")),
+    found = search_tiles(
+        in_tiles(queries.select("id", "vec"), own_row, each_below(n_columns)),
+        in_tiles(candidates.select("id", "vec"), each_below(n_rows), random_below(n_columns, 0, "column", "id")),
         in_tiles(banned.distinct(), own_row, random_below(n_columns, 0, "column", "match_id")),
-        n_rows * n_columns,
+        partitions_for(spark, n_rows * n_columns, 1, _MAX_TASK_TILES),
         k,
         tolerance,
     )
@@ -136,101 +94,3 @@ def best_matches(
         found = found.withColumn("is_drop", is_drop).withColumn("tier", F.count_if("is_drop").over(by_score))
         order = ["tier", "match_id"]
     return top_k(found, ["id"], order, k).select("id", "place", "match_id", "score")
-
-
-def unit_vectors(vectors: DataFrame) -> DataFrame:
-    """The vectors scaled to length 1, so that dot products are cosines. Zero vectors are left out."""
-    rank = rank_of(vectors)
-    peaked = vectors.withColumn("peak", F.greatest(F.array_max("vec"), -F.array_min("vec"))).where("peak > 0")
-    # Dividing by the largest element first keeps the squares from overflowing or vanishing.
-    leveled = peaked.select("id", array_of(rank, "vec[{k}] / peak").alias("vec"))
-    measured = leveled.withColumn("length", F.sqrt(dot("vec", "vec", rank)))
-    return measured.select("id", array_of(rank, "vec[{k}] / length").alias("vec"))
-
-
-def shortlist_matches(
-    queries: DataFrame, candidates: DataFrame, banned: DataFrame, k: int, n_probes: int = 32, shortlist: int = 200, seed: int = 0
-) -> DataFrame:
-    """Nearly `best_matches`, at a cost per query that does not grow with the candidates.
-
-    A query's ranking depends only on its direction. A few queries are drawn as probes and get an
-    exact shortlist; every query then searches the shortlist of the probe closest in direction.
-    Queries for which the bans leave fewer than `k` there get the exact search.
-    """
-    drawn = pin(unit_vectors(queries).orderBy(random_bits(seed, "probe", "id")).limit(n_probes))
-    probes = drawn.toArrow().sort_by("id")
-    if not probes.num_rows:
-        return best_matches(queries, candidates, banned, k)
-    probe_ids, directions = probes["id"].to_pylist(), as_matrix(probes["vec"])
-
-    @F.arrow_udf("int")
-    def closest_probe(vectors: pa.Array) -> pa.Array:
-        return pa.array((as_matrix(vectors) @ directions.T).argmax(axis=1), pa.int32())
-
-    # Even if one probe is closest to all queries, no tile gets more than its share of them.
-    n_parts = max(1, math.ceil(queries.count() / MAX_TILE_SIDE))
-    tile = closest_probe("vec") * n_parts + random_below(n_parts, seed, "part", "id")
-    placed = pin(queries.select("id", "vec", tile.alias("tile")))
-    probe_no = (F.array_position(F.lit(probe_ids), F.col("id")) - 1).cast("int").alias("probe_no")
-    listed = best_matches(drawn, candidates, banned.limit(0), max(shortlist, k)).select(probe_no, F.col("match_id").alias("id"))
-    offered = listed.join(candidates, "id").withColumn("part", _each_of(n_parts))
-    offered = offered.select("id", "vec", (F.col("probe_no") * n_parts + F.col("part")).alias("tile"))
-    bans = lookup(banned.distinct(), placed.select("id", "tile"), ["id"], "match_id")
-    found = pin(_search_tiles(placed, offered, bans, n_parts * _MAX_TASK_TILES * 2, k, 0.0))
-
-    served = found.where(F.col("place") == k).select("id")
-    rest = pin(placed.join(served, "id", "anti"))
-    if rest.isEmpty():
-        return found
-    return found.join(rest, "id", "anti").union(best_matches(rest, candidates, banned.distinct().join(rest, "id", "semi"), k))
-
-
-def _curve_keys(vectors: np.ndarray, n_curves: int, seed: int) -> np.ndarray:
-    """Each unit vector's position along `n_curves` Z-order curves, each rotated and shifted at random."""
-    random = np.random.default_rng(seed)
-    n_axes = min(vectors.shape[1], 12)
-    n_bits = min(62 // n_axes, 30)
-    keys = np.zeros((n_curves, len(vectors)), np.int64)
-    for key in keys:
-        axes, _ = np.linalg.qr(random.standard_normal((vectors.shape[1], n_axes)))
-        cells = (((vectors @ axes + 1) / 4 + random.random(n_axes) * 0.49) * 2**n_bits).astype(np.int64)
-        for bit in range(n_bits):
-            key |= ((cells >> bit) & 1) @ (1 << (bit * n_axes + np.arange(n_axes)))
-    return keys.T
-
-
-def nearby_neighbours(vectors: DataFrame, k: int, n_curves: int = 5, run_length: int = 1024, seed: int = 0) -> DataFrame:
-    """Nearly each vector's `k` closest others by cosine, at a cost that is linear in their number.
-
-    The vectors are sorted along a space-filling curve and cut into runs of equal length, which are
-    searched exactly. Neighbours that one curve separates meet on another. Runs follow the density
-    of the data, so a dense region or a mass of copies makes more runs, not larger ones.
-    """
-
-    @F.arrow_udf("array<bigint>")
-    def curve_keys(units: pa.Array) -> pa.Array:
-        return as_vectors(_curve_keys(as_matrix(units), n_curves, seed))
-
-    def search(run: pa.Table) -> pa.Table:
-        found = _search_tile(run, run, pa.table({"id": run["id"], "match_id": run["id"]}), k, 0.0)
-        lists = {name: as_vectors(found[name].to_numpy().reshape(run.num_rows, -1)) for name in ("match_id", "score")}
-        return pa.table({"id": np.sort(run["id"]), **lists})
-
-    def merge(lists: pa.Table) -> pa.Table:
-        ids = np.repeat(lists["id"].to_numpy(), pc.list_value_length(lists["score"]))
-        match_ids, scores = (np.asarray(pc.list_flatten(lists[name])) for name in ("match_id", "score"))
-        order = np.lexsort((match_ids, ids))
-        is_repeat = np.append(False, (np.diff(ids[order]) == 0) & (np.diff(match_ids[order]) == 0))
-        order = np.delete(order, np.flatnonzero(is_repeat))
-        return _ranked(ids[order], match_ids[order], scores[order], k, 0.0)
-
-    keyed = pin(unit_vectors(vectors).withColumn("keys", curve_keys("vec")))
-    n_vectors = keyed.count()
-    n_runs = max(1, n_vectors // max(run_length, 2 * k))
-    n_tasks = partitions_for(vectors.sparkSession, n_vectors, run_length // n_curves, _MAX_TASK_VECTORS)
-    along = with_position(keyed.select("id", "vec", F.posexplode("keys").alias("curve", "key")), ["curve"], ["key", "id"])
-    run_no = F.floor(F.col("position") / F.col("group_size") * n_runs).alias("run_no")
-    runs = along.select("curve", run_no, "id", "vec").repartition(n_tasks, "curve", "run_no").groupBy("curve", "run_no")
-    lists = runs.applyInArrow(search, "id bigint, match_id array<bigint>, score array<double>")
-    parts = lists.withColumn("part", random_below(n_tasks, seed, "part", "id")).repartitionById(n_tasks, "part")
-    return parts.groupBy("part").applyInArrow(merge, _MATCH_SCHEMA)

@@ -1,7 +1,7 @@
 """Experiments that choose how, and how long, to train. The newest delivery is what is held out."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from itertools import islice
 
 from pyspark.sql import DataFrame
@@ -36,7 +36,8 @@ def loss_curve(
         trained, n_updates = descent.run(models[-1], range(iteration, iteration + 1), clocks[-1], settings)
         models.append(pin(trained))
         clocks.append(n_updates)
-    errors = squared_errors(predictions_of_models(complete_entries(ratings), pin(line_up(models)), len(models)), "model_no")
+    predicted = predictions_of_models(complete_entries(ratings), pin(line_up(models)), len(models))
+    errors = squared_errors(predicted, "model_no")
     sums = _with_every_model(errors, len(models)).groupBy("model_no")
     return sums.agg(total("n_entries").alias("n_entries"), total("squared_error").alias("squared_error")).select(
         F.col("model_no").alias("iteration"),
@@ -60,13 +61,11 @@ def settings_sweep(
     errors = _with_every_model(squared_errors(predicted, "model_no", held_out.alias("held_out")), len(candidates))
     error = finite_or_null(rmse("squared_error", "n_entries"))
     per_model = errors.groupBy("model_no").agg(
-        F.max(F.when(~F.col("held_out"), error)).alias("train_rmse"), F.max(F.when(F.col("held_out"), error)).alias("holdout_rmse")
+        F.max(F.when(~F.col("held_out"), error)).alias("train_rmse"),
+        F.max(F.when(F.col("held_out"), error)).alias("holdout_rmse"),
     )
-    tried = [
-        literal_array((float(getattr(settings, name)) for settings in candidates), "double")[F.col("model_no")].alias(name)
-        for name in ("step_exponent", "regularization")
-    ]
-    return per_model.select(*tried, "train_rmse", "holdout_rmse")
+    tried = literal_array(map(asdict, candidates), "struct<step_exponent: double, regularization: double>")
+    return per_model.withColumn("tried", tried[F.col("model_no")]).select("tried.*", "train_rmse", "holdout_rmse")
 
 
 @dataclass(frozen=True)
@@ -114,7 +113,9 @@ class HoldoutExperiment:
         rows = side_by_side(spark, judge, ranks)
         _, best = min(((error, rank) for rank, _, error in rows if error is not None), default=(None, None))
         return small_frame(
-            spark, [(*row, row[0] == best) for row in rows], "rank int, train_rmse double, holdout_rmse double, is_best boolean"
+            spark,
+            [(*row, row[0] == best) for row in rows],
+            "rank int, train_rmse double, holdout_rmse double, is_best boolean",
         )
 
     def train_until_no_gain(

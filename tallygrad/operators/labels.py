@@ -57,6 +57,9 @@ class LabelSet:
         """The distinct items of an array column, in byte order."""
         return cls.of(*(row[0] for row in collect_per_label(documents.select(F.explode(listed)).distinct())))
 
+    def __str__(self) -> str:
+        return ",".join(self.names)
+
     def __len__(self) -> int:
         return len(self.names)
 

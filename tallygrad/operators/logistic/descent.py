@@ -13,7 +13,6 @@ from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +20,9 @@ from tallygrad.functions.hashing import random_bits
 from tallygrad.functions.vectors import literal_array
 from tallygrad.operators.labels import LabelSet
 from tallygrad.operators.logistic.passes import (
+    Batches,
     ExampleBatch,
+    Sums,
     WeightMatrix,
     clipped_sigmoid,
     log_loss_sum,
@@ -46,7 +47,9 @@ def _lay_out(examples: DataFrame, n_examples: int, order: Sequence) -> DataFrame
     return pin(in_order.select("shard", "shard_size", "hashes", "y"))
 
 
-def shard_at_random(examples: DataFrame, example_id: Sequence[str], seed: int, shard_size: int = SHARD_SIZE) -> DataFrame:
+def shard_at_random(
+    examples: DataFrame, example_id: Sequence[str], seed: int, shard_size: int = SHARD_SIZE
+) -> DataFrame:
     """Deal the examples into shuffled shards of about `shard_size`, whatever files they came in.
 
     The shards depend on the ids and the seed alone, so the model does not depend on the cluster.
@@ -100,7 +103,9 @@ class LegacyRate:
 Schedule = SteadyRate | LegacyRate
 
 
-def _train_shard(examples: Iterator[tuple], start: np.ndarray, schedule: Schedule, settings: RegressionSettings) -> np.ndarray:
+def _train_shard(
+    examples: Iterator[tuple], start: np.ndarray, schedule: Schedule, settings: RegressionSettings
+) -> np.ndarray:
     """One shard's weights. Decay is lazy, so an example costs time in proportion to its tokens."""
     n_labels, n_buckets = start.shape
     weights, last_step = start.T.copy(), np.zeros(n_buckets)
@@ -120,33 +125,41 @@ def _train_shard(examples: Iterator[tuple], start: np.ndarray, schedule: Schedul
     return weights.T
 
 
-def _mix_shards(schedule, settings, batches: Iterator[pa.RecordBatch], start, weight_sum, touches, loss, counts) -> None:
+def _mix_shards(
+    schedule: Schedule, settings: RegressionSettings, batches: Batches, start: np.ndarray, sums: Sums
+) -> None:
     def examples() -> Iterator[tuple]:
-        for arrow_batch in batches:
-            batch = ExampleBatch(arrow_batch, settings.n_buckets)
-            touches[batch.buckets] = 1
-            loss[:] += [log_loss_sum(batch.margins(weights), y) for weights, y in zip(start, batch.y)]
-            counts[0] += batch.size
-            shards = zip(arrow_batch["shard"].to_pylist(), arrow_batch["shard_size"].to_numpy().tolist())
+        for rows in batches:
+            batch = ExampleBatch(rows, settings.n_buckets)
+            sums.n_examples += batch.size
+            sums.touches[batch.buckets] = 1
+            sums.loss += [log_loss_sum(batch.margins(weights), y) for weights, y in zip(start, batch.y)]
+            shards = zip(rows["shard"].to_pylist(), rows["shard_size"].to_numpy().tolist())
             for shard, (first, end), y in zip(shards, pairwise(batch.starts.tolist()), batch.y.T.copy()):
                 yield *shard, batch.buckets[first:end], batch.tf[first:end], y
 
     for _, shard_examples in groupby(examples(), itemgetter(0)):
-        weight_sum += _train_shard(shard_examples, start, schedule, settings)
-        counts[1] += 1
+        sums.weights += _train_shard(shard_examples, start, schedule, settings)
+        sums.n_shards += 1
 
 
 def run_pass(
     shards: DataFrame, model: WeightMatrix, schedule: Schedule, settings: RegressionSettings
 ) -> tuple[WeightMatrix, np.ndarray | None]:
     """The model after one pass, and each label's mean log loss before it (None without examples)."""
-    shapes = [model.weights.shape, settings.n_buckets, len(model.labels), 2]
-    weight_sum, touches, loss, (n_examples, n_shards) = sum_over_examples(
-        shards, model.weights, partial(_mix_shards, schedule, settings), shapes
+    sums = sum_over_examples(
+        shards,
+        model.weights,
+        partial(_mix_shards, schedule, settings),
+        weights=model.weights.shape,
+        touches=settings.n_buckets,
+        loss=len(model.labels),
+        n_examples=(),
+        n_shards=(),
     )
-    if not n_examples:
+    if not sums.n_examples:
         return model, None
-    return WeightMatrix(model.labels, weight_sum / n_shards, model.touched | (touches > 0)), loss / n_examples
+    return model.moved_to(sums.weights / sums.n_shards, sums.touches), sums.loss / sums.n_examples
 
 
 def train(shards: DataFrame, labels: LabelSet, settings: RegressionSettings) -> DataFrame:
@@ -169,27 +182,30 @@ def loss_curve(shards: DataFrame, labels: LabelSet, settings: RegressionSettings
     return small_frame(shards.sparkSession, rows, "pass_no int, label string, log_loss double, objective double")
 
 
-def _sum_errors(n_buckets: int, batches: Iterator[pa.RecordBatch], model, error_sums, touches, loss, count) -> None:
-    for arrow_batch in batches:
-        batch = ExampleBatch(arrow_batch, n_buckets)
-        touches[batch.buckets] = 1
-        count += batch.size
+def _sum_errors(batches: Batches, model: np.ndarray, sums: Sums) -> None:
+    for rows in batches:
+        batch = ExampleBatch(rows, model.shape[1])
+        sums.n_examples += batch.size
+        sums.touches[batch.buckets] = 1
         for label_no, (weights, y) in enumerate(zip(model, batch.y)):
             margins = batch.margins(weights)
-            error_sums[label_no] += batch.bucket_sums(y - clipped_sigmoid(margins))
-            loss[label_no] += log_loss_sum(margins, y)
+            sums.errors[label_no] += batch.bucket_sums(y - clipped_sigmoid(margins))
+            sums.loss[label_no] += log_loss_sum(margins, y)
 
 
-def batch_step(hashed: DataFrame, model: WeightMatrix, settings: RegressionSettings) -> tuple[WeightMatrix, int, np.ndarray]:
+def batch_step(
+    hashed: DataFrame, model: WeightMatrix, settings: RegressionSettings
+) -> tuple[WeightMatrix, int, np.ndarray]:
     """Decay all weights, then step along the mean gradient of a non-empty set of hashed examples.
 
     Also returns the number of examples and each label's mean log loss between decay and step.
     """
     decayed = model.weights * settings.decay()
-    shapes = [decayed.shape, settings.n_buckets, len(model.labels), 1]
-    errors, touches, loss, (count,) = sum_over_examples(hashed, decayed, partial(_sum_errors, settings.n_buckets), shapes)
-    stepped = WeightMatrix(model.labels, decayed + settings.rate * errors / count, model.touched | (touches > 0))
-    return stepped, int(count), loss / count
+    sums = sum_over_examples(
+        hashed, decayed, _sum_errors, errors=decayed.shape, touches=settings.n_buckets, loss=len(decayed), n_examples=()
+    )
+    stepped = model.moved_to(decayed + settings.rate * sums.errors / sums.n_examples, sums.touches)
+    return stepped, int(sums.n_examples), sums.loss / sums.n_examples
 
 
 def rate_schedule(examples: DataFrame, order: str, settings: RegressionSettings) -> DataFrame:

@@ -36,7 +36,9 @@ def calibration(predictions: DataFrame, n_bins: int = 10) -> DataFrame:
     """Per label and probability bin, the mean probability beside the observed rate of positives."""
     bin_no = F.floor(n_bins * F.col("probability")).cast("int").alias("bin_no")
     return predictions.groupBy("label", bin_no).agg(
-        F.count("*").alias("n_examples"), F.avg("probability").alias("mean_probability"), F.avg("y").alias("positive_rate")
+        F.count("*").alias("n_examples"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("y").alias("positive_rate"),
     )
 
 
@@ -80,7 +82,8 @@ def best_thresholds(predictions: DataFrame) -> DataFrame:
 def likeliest_negatives(predictions: DataFrame, example_id: str, k: int) -> DataFrame:
     """Per label, the `k` examples without it that the model most expects to have it."""
     negatives = predictions.where(F.col("y") == 0).select("label", example_id, "probability")
-    return top_k(negatives, ["label"], [F.desc("probability"), example_id], k).select("label", "place", example_id, "probability")
+    likeliest = top_k(negatives, ["label"], [F.desc("probability"), example_id], k)
+    return likeliest.select("label", "place", example_id, "probability")
 
 
 def compare_decisions(decisions: DataFrame, first: str, second: str, labels: LabelSet) -> DataFrame:

@@ -6,21 +6,23 @@ over the examples evaluates the next point of all problems that are still open.
 
 from __future__ import annotations
 
-from collections import deque
+import logging
+from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from itertools import product
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrad.errors import DivergenceError, SettingsError
 from tallygrad.operators.labels import LabelSet
 from tallygrad.operators.logistic.passes import (
+    Batches,
     ExampleBatch,
+    Sums,
     log_loss_sum,
     require_broadcastable,
     sum_over_examples,
@@ -30,6 +32,8 @@ from tallygrad.operators.logistic.passes import (
 from tallygrad.plans.parallel import partitions_for
 from tallygrad.plans.scratch import pin, small_frame, upload
 
+logger = logging.getLogger(__name__)
+
 MAX_PASSES = 1000
 
 _HISTORY = 20
@@ -99,43 +103,60 @@ def _prepare(examples: DataFrame) -> DataFrame:
     return hashed.coalesce(partitions_for(hashed.sparkSession, n_tokens, _MIN_TASK_TOKENS, _MAX_TASK_TOKENS))
 
 
-def _sum_squared_tf(batches: Iterator[pa.RecordBatch], sizes: Sequence[int], count, *sums) -> None:
-    for arrow_batch in batches:
-        count += arrow_batch.num_rows
-        for n_buckets, squares in zip(sizes, sums):
-            batch = ExampleBatch(arrow_batch, n_buckets)
-            squares += np.bincount(batch.buckets, batch.tf**2, n_buckets)
+def _mean_squared_tf(hashed: DataFrame, sizes: Sequence[int]) -> list[np.ndarray]:
+    """For each dictionary size, every bucket's mean squared token count."""
+    cuts = np.cumsum(sizes)[:-1]
+
+    def accumulate(batches: Batches, sizes: Sequence[int], sums: Sums) -> None:
+        for rows in batches:
+            sums.n_examples += rows.num_rows
+            for n_buckets, squares in zip(sizes, np.split(sums.squares, cuts)):
+                batch = ExampleBatch(rows, n_buckets)
+                squares += np.bincount(batch.buckets, batch.tf**2, n_buckets)
 
+    sums = sum_over_examples(hashed, sizes, accumulate, squares=sum(sizes), n_examples=())
+    return np.split(sums.squares / max(sums.n_examples, 1), cuts)
 
-def _sum_losses(clip: bool, batches: Iterator[pa.RecordBatch], model, count, losses, *gradients) -> None:
-    touched, points = model
-    for arrow_batch in batches:
-        count += arrow_batch.num_rows
-        by_size = {n_buckets: ExampleBatch(arrow_batch, n_buckets) for n_buckets in touched}
-        for at, (n_buckets, label_no, point) in enumerate(points):
-            batch, weights = by_size[n_buckets], np.zeros(n_buckets)
-            weights[touched[n_buckets]] = point
-            margins, y = batch.margins(weights), batch.y[label_no]
-            losses[at] += log_loss_sum(margins, y, clip)
-            if gradients:
-                probabilities = (1 + np.tanh(margins / 2)) / 2
-                gradients[at][:] += batch.bucket_sums(probabilities - y)[touched[n_buckets]]
 
+def _evaluate(hashed: DataFrame, searches: Sequence[Search], training: bool) -> tuple[int, np.ndarray, list]:
+    """The number of examples, and each search's mean loss and its gradient at the trial point.
+
+    Training needs the smooth loss. Otherwise margins are clipped as in scoring, and gradients are left empty.
+    """
+    cuts = np.cumsum([len(search.buckets) if training else 0 for search in searches])
+
+    def accumulate(batches: Batches, model: tuple[dict, list], sums: Sums) -> None:
+        (touched, points), gradients = model, np.split(sums.gradients, cuts)
+        for rows in batches:
+            sums.n_examples += rows.num_rows
+            by_size = {n_buckets: ExampleBatch(rows, n_buckets) for n_buckets in touched}
+            for at, (n_buckets, label_no, point) in enumerate(points):
+                batch, weights = by_size[n_buckets], np.zeros(n_buckets)
+                weights[touched[n_buckets]] = point
+                margins, y = batch.margins(weights), batch.y[label_no]
+                sums.losses[at] += log_loss_sum(margins, y, clip=not training)
+                if training:
+                    probabilities = (1 + np.tanh(margins / 2)) / 2
+                    gradients[at] += batch.bucket_sums(probabilities - y)[touched[n_buckets]]
 
-def _points(searches: Sequence[Search]) -> tuple[dict, list]:
     touched = {search.n_buckets: search.buckets for search in searches}
-    return touched, [(search.n_buckets, search.label_no, search.trial) for search in searches]
+    points = [(search.n_buckets, search.label_no, search.trial) for search in searches]
+    shapes = {"gradients": cuts[-1], "losses": len(searches), "n_examples": ()}
+    sums = sum_over_examples(hashed, (touched, points), accumulate, **shapes)
+    divisor = max(sums.n_examples, 1)
+    return int(sums.n_examples), sums.losses / divisor, np.split(sums.gradients / divisor, cuts)
 
 
 def _finish(hashed: DataFrame, searches: list[Search]) -> list[Search]:
-    for _ in range(MAX_PASSES):
+    for pass_no in range(MAX_PASSES):
         unfinished = [search for search in searches if not search.done]
         if not unfinished:
+            objective = np.mean([search.objective for search in searches])
+            logger.info("solved %d problems in %d passes; mean objective %.6f", len(searches), pass_no, objective)
             return searches
-        shapes = [1, len(unfinished), *(len(search.buckets) for search in unfinished)]
-        (count,), losses, *gradients = sum_over_examples(hashed, _points(unfinished), partial(_sum_losses, False), shapes)
-        for search, loss, gradient in zip(unfinished, losses, gradients):
-            search.observe(float(loss / max(count, 1)), gradient / max(count, 1))
+        _, losses, gradients = _evaluate(hashed, unfinished, training=True)
+        for search, loss, gradient in zip(unfinished, losses.tolist(), gradients):
+            search.observe(loss, gradient)
     raise DivergenceError(f"no optimum within {MAX_PASSES} passes; raise the strength or the tolerance")
 
 
@@ -147,13 +168,12 @@ def _solve(
         raise SettingsError(f"strengths {strengths} and dictionary sizes {sizes} must be positive")
     require_broadcastable(1, sum(sizes))
     hashed = _prepare(examples)
-    (count,), *squares = sum_over_examples(hashed, sizes, _sum_squared_tf, [1, *sizes])
     group: list[Search] = []
-    for squared_tf, strength, label_no in product(squares, strengths, range(n_labels)):
+    for squared_tf, strength, label_no in product(_mean_squared_tf(hashed, sizes), strengths, range(n_labels)):
         if group and sum(search.n_buckets for search in group) + len(squared_tf) > _WEIGHTS_AT_ONCE:
             yield _finish(hashed, group)
             group = []
-        group.append(Search(label_no, strength, squared_tf / max(count, 1), tolerance))
+        group.append(Search(label_no, strength, squared_tf, tolerance))
     if group:
         yield _finish(hashed, group)
 
@@ -172,7 +192,8 @@ def fit(examples: DataFrame, labels: LabelSet, n_buckets: int, strength: float,
     tables, report = [], []
     for group in _solve(examples, len(labels), [n_buckets], [strength], tolerance):
         names = [labels.names[search.label_no] for search in group]
-        tables.append(upload(spark, weight_rows(names, group[0].buckets, np.array([search.weights for search in group]))))
+        solutions = np.array([search.weights for search in group])
+        tables.append(upload(spark, weight_rows(names, group[0].buckets, solutions)))
         report += [(name, search.n_passes, search.objective, search.gap) for name, search in zip(names, group)]
     weights = reduce(DataFrame.union, tables) if tables else upload(spark, weight_rows([], np.zeros(0), np.zeros(0)))
     return Fit(weights, small_frame(spark, report, "label string, n_passes int, objective double, max_gap double"))
@@ -191,20 +212,22 @@ def sweep(
     Columns: `n_buckets`, `strength`, `buckets_used`, `n_pairs` (test examples x labels),
     `test_log_loss`, and `is_best` for the lowest loss, the simpler model winning a tie.
     """
-    losses = dict.fromkeys(product(sizes, strengths), 0.0)
-    buckets_used, n_pairs = dict.fromkeys(sizes, 0), 0
+    losses, buckets_used, n_pairs = defaultdict(float), dict.fromkeys(sizes, 0), 0
     test = with_hashes(test_examples.select("tokens", "y"))
     for group in _solve(examples, len(labels), sizes, strengths, tolerance):
-        (count,), sums = sum_over_examples(test, _points(group), partial(_sum_losses, True), [1, len(group)])
-        n_pairs = int(count) * len(labels)
-        for search, loss in zip(group, sums.tolist()):
-            losses[search.n_buckets, search.strength] += loss
+        n_examples, label_losses, _ = _evaluate(test, group, training=False)
+        n_pairs = n_examples * len(labels)
+        for search, loss in zip(group, label_losses.tolist()):
             buckets_used[search.n_buckets] = len(search.buckets)
-    best = min(losses, key=lambda setting: (losses[setting], -setting[1], setting[0])) if n_pairs else None
+            if n_examples:
+                losses[search.n_buckets, search.strength] += loss / len(labels)
+    best = min(losses, key=lambda tried: (losses[tried], -tried[1], tried[0]), default=None)
     rows = [
-        (size, float(strength), buckets_used[size], n_pairs, loss / n_pairs if n_pairs else None, (size, strength) == best)
-        for (size, strength), loss in losses.items()
+        (*tried, buckets_used[tried[0]], n_pairs, losses.get(tried), tried == best)
+        for tried in product(sizes, strengths)
     ]
     return small_frame(
-        examples.sparkSession, rows, "n_buckets int, strength double, buckets_used bigint, n_pairs bigint, test_log_loss double, is_best boolean"
+        examples.sparkSession,
+        rows,
+        "n_buckets int, strength double, buckets_used bigint, n_pairs bigint, test_log_loss double, is_best boolean",
     )

@@ -8,6 +8,9 @@ size. A pass therefore never shuffles an example.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from types import SimpleNamespace
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,9 @@ from tallygrad.plans.sums import sum_over_partitions
 # 128 MiB of doubles, or 14 labels of a million buckets each.
 MAX_BROADCAST_WEIGHTS = 1 << 24
 
+Batches = Iterator[pa.RecordBatch]
+Shape = int | tuple[int, ...]
+
 
 def require_broadcastable(n_labels: int, n_buckets: int) -> None:
     if n_labels * n_buckets > MAX_BROADCAST_WEIGHTS:
@@ -78,26 +84,31 @@ class ExampleBatch:
         return np.bincount(self.buckets, self._times_tf(values, self.examples), self.n_buckets)
 
 
+class Sums(SimpleNamespace):
+    """Named arrays that are views of one flat array, so that they travel and add up as one."""
+
+    def __init__(self, flat: np.ndarray, shapes: dict[str, Shape]):
+        pieces = np.split(flat, np.cumsum([np.prod(shape, dtype=int) for shape in shapes.values()]))
+        super().__init__(**{name: piece.reshape(shape) for (name, shape), piece in zip(shapes.items(), pieces)})
+
+
 def sum_over_examples(
-    examples: DataFrame, model: object, accumulate: Callable[..., None], shapes: Sequence[int | tuple[int, ...]]
-) -> list[np.ndarray]:
-    """Run `accumulate(batches, model, *sums)` in every task, and add up the tasks' `sums`.
+    examples: DataFrame, model: Any, accumulate: Callable[[Batches, Any, Sums], None], **shapes: Shape
+) -> Sums:
+    """Run `accumulate(batches, model, sums)` in every task, and add up the tasks' sums.
 
-    The sums start as arrays of zeros with the given `shapes`.
+    Each keyword names a sum and gives its shape. Sums start at zero.
     """
-    ends = np.cumsum([np.prod(shape) for shape in shapes])
+    length = sum(int(np.prod(shape)) for shape in shapes.values())
     shared = examples.sparkSession.sparkContext.broadcast(model)
 
-    def as_sums(flat: np.ndarray) -> list[np.ndarray]:
-        return [piece.reshape(shape) for piece, shape in zip(np.split(flat, ends[:-1]), shapes)]
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        flat = np.zeros(ends[-1])
-        accumulate((batch for batch in batches if batch.num_rows), shared.value, *as_sums(flat))
+    def summarize(batches: Batches) -> np.ndarray:
+        flat = np.zeros(length)
+        accumulate((batch for batch in batches if batch.num_rows), shared.value, Sums(flat, shapes))
         return flat
 
     try:
-        return as_sums(sum_over_partitions(examples, summarize, int(ends[-1])))
+        return Sums(sum_over_partitions(examples, summarize, length), shapes)
     finally:
         shared.destroy()
 
@@ -105,14 +116,18 @@ def sum_over_examples(
 def weight_rows(labels: Sequence[str], buckets: np.ndarray, weights: np.ndarray) -> pa.Table:
     """The rows `(label, bucket_no, weight)` of a labels x `buckets` array."""
     names = pa.array(labels, pa.string()).take(np.repeat(np.arange(len(labels)), len(buckets)))
-    return pa.table({"label": names, "bucket_no": np.tile(buckets.astype(np.int32), len(labels)), "weight": weights.ravel()})
+    return pa.table(
+        {"label": names, "bucket_no": np.tile(buckets.astype(np.int32), len(labels)), "weight": weights.ravel()}
+    )
 
 
+@dataclass(frozen=True)
 class WeightMatrix:
     """A model as an array of labels x buckets, with the buckets that training has `touched`."""
 
-    def __init__(self, labels: LabelSet, weights: np.ndarray, touched: np.ndarray):
-        self.labels, self.weights, self.touched = labels, weights, touched
+    labels: LabelSet
+    weights: np.ndarray
+    touched: np.ndarray
 
     @classmethod
     def zeros(cls, labels: LabelSet, n_buckets: int) -> WeightMatrix:
@@ -129,6 +144,10 @@ class WeightMatrix:
             model.weights[places, buckets], model.touched[buckets] = weights, True
         return model
 
+    def moved_to(self, weights: np.ndarray, touches: np.ndarray) -> WeightMatrix:
+        """The model after an update that touched the buckets where `touches` is positive."""
+        return WeightMatrix(self.labels, weights, self.touched | (touches > 0))
+
     def rows(self) -> pa.Table:
         """One row per label and touched bucket."""
         return weight_rows(self.labels.names, np.flatnonzero(self.touched), self.weights[:, self.touched])

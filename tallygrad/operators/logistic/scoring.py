@@ -11,10 +11,15 @@ from tallygrad.operators.linear import sum_feature_weights
 from tallygrad.operators.logistic.settings import N_BUCKETS
 from tallygrad.plans.scratch import pin
 
+# Weights are rounded to one such step, about 6e-14. Their sums are then exact, so a margin does not
+# depend on the order of the tokens, and equal documents tie.
+_GRID_STEPS = 1 << 44
+
 
 def with_buckets(documents: DataFrame, n_buckets: int) -> DataFrame:
     """Replace `tokens` by `features`, the bucket of each token."""
-    return documents.withColumn("features", F.transform("tokens", lambda word: word_bucket(word, n_buckets))).drop("tokens")
+    buckets = F.transform("tokens", lambda word: word_bucket(word, n_buckets))
+    return documents.withColumn("features", buckets).drop("tokens")
 
 
 class Regression:
@@ -25,7 +30,9 @@ class Regression:
 
     def __init__(self, weights: DataFrame, labels: LabelSet, n_buckets: int = N_BUCKETS):
         self.labels, self.n_buckets = labels, n_buckets
-        self._vectors = pin(pivot_labels(weights, ["bucket_no"], "label", "weight", labels.names).toDF("feature", "weights"))
+        on_grid = weights.withColumn("weight", F.rint(F.col("weight") * _GRID_STEPS) / _GRID_STEPS)
+        vectors = pivot_labels(on_grid, ["bucket_no"], "label", "weight", labels.names)
+        self._vectors = pin(vectors.toDF("feature", "weights"))
 
     def bucket_margins(self, documents: DataFrame) -> DataFrame:
         """`margins` for documents whose tokens are already hashed into `features`."""

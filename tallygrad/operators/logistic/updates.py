@@ -57,7 +57,8 @@ def minibatch_step(
     errors = hashed.join(margins, example_id).select(
         "features", F.zip_with("y", "margins", lambda y, margin: y - sigmoid(margin)).alias("error")
     )
-    sums = sum_vectors(errors.select(F.explode("features").alias("bucket_no"), "error"), ["bucket_no"], "error", len(labels))
+    per_token = errors.select(F.explode("features").alias("bucket_no"), "error")
+    sums = sum_vectors(per_token, ["bucket_no"], "error", len(labels))
     gains = sums.select("bucket_no", F.inline(F.arrays_zip(labels.as_array().alias("label"), "error")))
 
     caught_up = F.coalesce(F.col("weight") * F.pow(settings.decay(), step - F.col("last_step")), F.lit(0.0))

@@ -40,7 +40,12 @@ def partitions_for(spark: SparkSession, n_rows: int, fewest: int, most: int) ->
 
 
 def apply_to_pairs(
-    left: DataFrame, right: DataFrame, key: str, n_tasks: int, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    n_tasks: int,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
 ) -> DataFrame:
     """Call `work` with the left and the right rows of each value of the integer `key`.
 

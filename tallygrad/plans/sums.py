@@ -28,7 +28,8 @@ def sum_vectors(frame: DataFrame, keys: Sequence[str], column: str, width: int)
     n_chunks = math.ceil(width / _MAX_SUM_COLUMNS)
     length = math.ceil(width / n_chunks)
     chunks = frame.select(*keys, column, F.expr(f"explode(sequence(1, {width}, {length}))").alias("_start"))
-    chunk_sums = sum_vectors(chunks.withColumn(column, F.slice(column, "_start", length)), [*keys, "_start"], column, length)
+    chunks = chunks.withColumn(column, F.slice(column, "_start", length))
+    chunk_sums = sum_vectors(chunks, [*keys, "_start"], column, length)
     in_order = F.sort_array(F.collect_list(F.struct("_start", column)))[column]
     return chunk_sums.groupBy(*keys).agg(F.slice(F.flatten(in_order), 1, width).alias(column))
 

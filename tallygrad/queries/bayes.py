@@ -38,8 +38,8 @@ def _count_files(spark: SparkSession, folder: str) -> SharedPath:
 
 def trained_count_files(spark: SparkSession, folder: str) -> DataFrame:
     """Train from the news files to sorted count files, and read those back."""
-    output = scratch_path(spark, "counts")
-    jobs.train(spark, restore_files(read_table(spark, folder, "news_lines")), output, spark.sparkContext.defaultParallelism)
+    files, output = restore_files(read_table(spark, folder, "news_lines")), scratch_path(spark, "counts")
+    jobs.train(spark, files, output, n_files=spark.sparkContext.defaultParallelism)
     return accepted(read_count_files(spark, output)).select(count_key(), "n")
 
 

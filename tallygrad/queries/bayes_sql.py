@@ -6,7 +6,8 @@ _NEWS = f"""
     news AS MATERIALIZED {documents("news_lines")},
     listings AS (SELECT line_id, written_at, tokens, unnest(topics) AS topic FROM news),
     totals AS (SELECT topic, count(*) AS n_docs, sum(len(tokens))::BIGINT AS n_tokens FROM listings GROUP BY topic),
-    words AS (SELECT topic, word, count(*) AS n FROM (SELECT topic, unnest(tokens) AS word FROM listings) GROUP BY ALL)"""
+    words AS (SELECT topic, word, count(*) AS n FROM (SELECT topic, unnest(tokens) AS word FROM listings)
+        GROUP BY ALL)"""
 
 _TEST = f"test AS MATERIALIZED {documents('news_test_lines')}"
 
@@ -25,7 +26,8 @@ def _classified(training: str, test: str) -> str:
         WITH listed AS (SELECT model, tokens, unnest(topics) AS topic FROM ({training})),
         asked AS ({test}),
         sizes AS (
-            SELECT model, topic, count(*) / sum(count(*)) OVER (PARTITION BY model) AS prior, sum(len(tokens)) AS n_tokens
+            SELECT model, topic, count(*) / sum(count(*)) OVER (PARTITION BY model) AS prior,
+                   sum(len(tokens)) AS n_tokens
             FROM listed GROUP BY model, topic),
         seen AS (SELECT *, count(*) AS n FROM (SELECT model, topic, unnest(tokens) AS word FROM listed) GROUP BY ALL),
         known AS (SELECT model, word, count(*) OVER (PARTITION BY model) AS v FROM seen GROUP BY model, word),
@@ -57,7 +59,8 @@ def log_odds(training: str, test: str, topics: str) -> str:
             FROM (SELECT * FROM (SELECT line_id, unnest(tokens) AS word FROM {test}) JOIN known USING (word), sizes)
             LEFT JOIN seen USING (topic, inside, word)
             UNION ALL SELECT line_id, topic, inside, ln(n_lines + 1) FROM {test}, sizes)
-        SELECT line_id, topic, sum(if(inside, term, -term)::DECIMAL(30, 18))::DOUBLE AS log_odds FROM terms GROUP BY ALL)"""
+        SELECT line_id, topic, sum(if(inside, term, -term)::DECIMAL(30, 18))::DOUBLE AS log_odds FROM terms
+        GROUP BY ALL)"""
 
 
 def _self_training_steps(iterations: int) -> str:
@@ -105,7 +108,8 @@ COUNTS_BY_LANGUAGE = f"""
     SELECT 'corpus' AS kind, '*' AS lang, '*' AS word, count(*) AS n FROM documents
     UNION ALL SELECT 'docs', lang, '*', count(*) FROM labeled GROUP BY lang
     UNION ALL SELECT 'tokens', lang, '*', sum(len(tokens))::BIGINT FROM labeled GROUP BY lang
-    UNION ALL SELECT 'word', lang, word, count(*) FROM (SELECT lang, unnest(tokens) AS word FROM labeled) GROUP BY ALL"""
+    UNION ALL SELECT 'word', lang, word, count(*) FROM (SELECT lang, unnest(tokens) AS word FROM labeled)
+    GROUP BY ALL"""
 
 TOPIC_SUMMARY = f"""
     WITH {_NEWS}
@@ -139,7 +143,8 @@ PRECISION_AND_RECALL = f"""
     WITH {_NEWS}, {_TEST},
     guesses AS (SELECT topics, topic AS guess FROM {_GUESSES} WHERE topics <> []),
     involved AS (SELECT unnest(topics) AS topic FROM guesses UNION SELECT guess FROM guesses WHERE guess IS NOT NULL)
-    SELECT topic, count(*) FILTER (list_contains(topics, topic)) AS n_listed, count(*) FILTER (guess = topic) AS n_predicted,
+    SELECT topic, count(*) FILTER (list_contains(topics, topic)) AS n_listed,
+           count(*) FILTER (guess = topic) AS n_predicted,
            count(*) FILTER (guess = topic AND list_contains(topics, topic)) AS n_correct,
            n_correct / nullif(n_predicted, 0) AS precision_score, n_correct / nullif(n_listed, 0) AS recall_score
     FROM involved, guesses GROUP BY topic"""
@@ -152,7 +157,9 @@ _FOLD_GUESSES = _classified(
 )
 CROSS_VALIDATION = f"WITH {_NEWS} SELECT model AS batch_no, {_ACCURACY} FROM {_FOLD_GUESSES} GROUP BY model"
 
-_ALPHA_GUESSES = _classified("SELECT * FROM alphas, news", "SELECT model AS alpha, * FROM alphas, test WHERE topics <> []")
+_ALPHA_GUESSES = _classified(
+    "SELECT * FROM alphas, news", "SELECT model AS alpha, * FROM alphas, test WHERE topics <> []"
+)
 SMOOTHING_SWEEP = f"""
     WITH {_NEWS}, {_TEST}, alphas AS (SELECT unnest([0.01, 0.1, 0.5, 1, 2])::DOUBLE AS model)
     SELECT model AS alpha, {_ACCURACY} FROM alphas LEFT JOIN {_ALPHA_GUESSES} USING (model) GROUP BY model"""

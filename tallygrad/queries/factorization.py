@@ -38,8 +38,8 @@ def _model_store(spark: SparkSession, folder: str) -> SharedPath:
 
 def factorized_matrices(spark: SparkSession, folder: str) -> DataFrame:
     """Factorize the rating CSV files at rank 100, and read the dense W and H back."""
-    output = scratch_path(spark, "factorization")
-    jobs.factorize(spark, restore_files(read_table(spark, folder, "rating_lines")), output / "w", output / "h", seed=SEED)
+    files, output = restore_files(read_table(spark, folder, "rating_lines")), scratch_path(spark, "factorization")
+    jobs.factorize(spark, files, output / USERS, output / MOVIES, seed=SEED)
 
     def read_back(side: str, identifier: str, factor: str) -> DataFrame:
         return dense_csv.read_matrix(spark, output / side).select(
@@ -54,7 +54,8 @@ def factorized_matrices(spark: SparkSession, folder: str) -> DataFrame:
 
 def swept_factors(spark: SparkSession, folder: str) -> DataFrame:
     """The stored model after one more sweep over all ten strata."""
-    return one_row_per_factor(jobs.continue_training(*_ratings_and_model(spark, folder), scratch_path(spark, "factors")))
+    trained = jobs.continue_training(*_ratings_and_model(spark, folder), scratch_path(spark, "factors"))
+    return one_row_per_factor(trained)
 
 
 def starting_factors(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +126,8 @@ def rank_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def early_stopped_factors(spark: SparkSession, folder: str) -> DataFrame:
     """The stored model of the iteration at which the held-out error stopped falling, with that error."""
-    best = selection.HoldoutExperiment(read_ratings(spark, folder), SEED).train_until_no_gain(AveragingSettings(seed=SEED))
+    experiment = selection.HoldoutExperiment(read_ratings(spark, folder), SEED)
+    best = experiment.train_until_no_gain(AveragingSettings(seed=SEED))
     outcome = {"best_iteration": F.lit(best.iteration), "holdout_rmse": F.lit(best.holdout_rmse).cast("double")}
     return one_row_per_factor(stored(best.factors.withColumns(outcome), "factors"))
 

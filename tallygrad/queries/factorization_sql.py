@@ -3,18 +3,21 @@
 from tallygrad.queries.matrix_sql import both_sides
 
 _JOINED = """(
-    SELECT ratings.*, users.vec AS w, movies.vec AS h, list_dot_product(w, h) AS prediction, prediction - rating AS error
+    SELECT ratings.*, users.vec AS w, movies.vec AS h, list_dot_product(w, h) AS prediction,
+           prediction - rating AS error
     FROM ratings LEFT JOIN user_factors AS users USING (user_id) LEFT JOIN movie_factors AS movies USING (movie_id))"""
 
 _ENTRIES = f"(SELECT * FROM {_JOINED} WHERE error IS NOT NULL)"
 
 _MERGED = f"""(
-    WITH stored AS (SELECT 'w' AS side, user_id AS id, vec FROM user_factors UNION ALL SELECT 'h', * FROM movie_factors),
+    WITH stored AS (SELECT 'w' AS side, user_id AS id, vec FROM user_factors UNION ALL SELECT 'h', *
+        FROM movie_factors),
     winners AS (
         SELECT * FROM {both_sides("factor_updates")}
         WHERE id IS NOT NULL AND len(vec) = 8 AND len([x for x in vec if isfinite(x)]) = 8
         QUALIFY row_number() OVER (PARTITION BY side, id ORDER BY round_no DESC, update_id DESC) = 1)
-    SELECT side, id, unnest(range(8))::INT AS factor_no, unnest(coalesce(winners.vec, stored.vec)) AS factor_value, update_id,
+    SELECT side, id, unnest(range(8))::INT AS factor_no, unnest(coalesce(winners.vec, stored.vec)) AS factor_value,
+           update_id,
            CASE WHEN update_id IS NULL THEN 'kept' WHEN stored.vec IS NULL THEN 'added' ELSE 'replaced' END AS origin
     FROM stored FULL JOIN winners USING (side, id))"""
 
@@ -62,14 +65,16 @@ OBJECTIVE = f"""
     SELECT *, squared_error + penalty AS objective, sqrt(squared_error / nullif(n_entries, 0)) AS rmse FROM sums"""
 
 PREDICTED_RATINGS = f"""
-    SELECT rating_id, if(w IS NULL, if(h IS NULL, 'neither', 'movie_only'), if(h IS NULL, 'user_only', 'both')) AS coverage,
+    SELECT rating_id,
+           if(w IS NULL, if(h IS NULL, 'neither', 'movie_only'), if(h IS NULL, 'user_only', 'both')) AS coverage,
            prediction, rating - prediction AS residual
     FROM {_JOINED}"""
 
 ERROR_BY_ACTIVITY = f"""
     SELECT side, band, count(DISTINCT id) AS n_ids, count(*) AS n_entries, avg(error) AS mean_error,
            sqrt(avg(error * error)) AS rmse
-    FROM (SELECT *, (2 ** floor(log2(count(*) OVER (PARTITION BY side, id))))::BIGINT AS band FROM {both_sides(_ENTRIES)})
+    FROM (SELECT *, (2 ** floor(log2(count(*) OVER (PARTITION BY side, id))))::BIGINT AS band
+        FROM {both_sides(_ENTRIES)})
     GROUP BY ALL"""
 
 DAILY_ERRORS = f"""
@@ -84,7 +89,8 @@ MOVIE_AUDIENCES = f"SELECT * FROM {_best_unrated('movie_id', 'user_id', 20)}"
 RANKING_QUALITY = f"""
     WITH history AS (SELECT * FROM ratings WHERE batch_no < (SELECT max(batch_no) FROM ratings)),
     relevant AS (
-        SELECT DISTINCT user_id, movie_id FROM {_ENTRIES} ANTI JOIN history USING (user_id, movie_id) WHERE rating >= 4),
+        SELECT DISTINCT user_id, movie_id FROM {_ENTRIES} ANTI JOIN history USING (user_id, movie_id)
+        WHERE rating >= 4),
     per_user AS (
         SELECT count(*) AS n_relevant, count(place) AS n_listed, coalesce(sum(1 / log2(place + 1)), 0) AS gain
         FROM relevant LEFT JOIN {_best_unrated("user_id", "movie_id", 10, "history")} USING (user_id, movie_id)

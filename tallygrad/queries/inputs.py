@@ -1,5 +1,7 @@
 """The tables in the shapes that the operators take."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrad.operators.corpus import labeled_examples, match_topics, tokenize
@@ -61,6 +63,6 @@ def read_factors(spark: SparkSession, folder: str) -> DataFrame:
     return stack_sides(read_table(spark, folder, "user_factors"), read_table(spark, folder, "movie_factors"))
 
 
-def stored(result: DataFrame, name: str, *partition_by: str) -> DataFrame:
+def stored(result: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a result as a new table in the scratch folder, and return it as read back."""
     return publish_table(result, scratch_path(result.sparkSession, name), partition_by)

@@ -29,23 +29,28 @@ TAGS = f"""
 
 RATE_SCHEDULE = f"""
     WITH steps AS (
-        SELECT line_id, pass_no, file_name, row_number() OVER (PARTITION BY file_name ORDER BY pass_no, line_id) AS step_no,
+        SELECT line_id, pass_no, file_name,
+               row_number() OVER (PARTITION BY file_name ORDER BY pass_no, line_id) AS step_no,
                count(*) OVER (PARTITION BY file_name, pass_no) AS size
         FROM {examples("abstract_lines")}, (SELECT unnest([1, 2, 3]) AS pass_no)),
     rates AS (
         SELECT *, 0.5 * exp(-2 * sum(ln(1 + step_no // size)) OVER (PARTITION BY file_name ORDER BY step_no)) AS legacy
         FROM steps)
-    SELECT line_id, pass_no, file_name, step_no, 0.5 / pass_no ** 2 AS rate, if(legacy < 1e-300, 0, legacy) AS legacy_rate
+    SELECT line_id, pass_no, file_name, step_no, 0.5 / pass_no ** 2 AS rate,
+           if(legacy < 1e-300, 0, legacy) AS legacy_rate
     FROM rates"""
 
 LAZILY_DECAYED_WEIGHTS = f"""
-    WITH lines AS (SELECT *, {_CLOCK} + dense_rank() OVER (ORDER BY batch_no) AS step FROM {documents("abstract_lines")}),
+    WITH lines AS (SELECT *, {_CLOCK} + dense_rank() OVER (ORDER BY batch_no) AS step
+        FROM {documents("abstract_lines")}),
     touches AS (SELECT bucket_no, max(step) AS step FROM {features("lines")} JOIN lines USING (line_id) GROUP BY ALL)
-    SELECT lang_code, bucket_no, weight * 0.9 ** coalesce(step - last_step, 0) AS weight, coalesce(step, last_step) AS last_step
+    SELECT lang_code, bucket_no, weight * 0.9 ** coalesce(step - last_step, 0) AS weight,
+           coalesce(step, last_step) AS last_step
     FROM lr_weights LEFT JOIN touches USING (bucket_no)"""
 
 FINISHED_WEIGHTS = f"""
-    SELECT lang_code, bucket_no, weight * 0.9 ** ({_CLOCK} - last_step) AS weight, {_CLOCK} AS last_step FROM lr_weights"""
+    SELECT lang_code, bucket_no, weight * 0.9 ** ({_CLOCK} - last_step) AS weight, {_CLOCK} AS last_step
+    FROM lr_weights"""
 
 STEPPED_WEIGHTS = f"""
     WITH batch AS MATERIALIZED {examples("abstract_lines")},
@@ -73,12 +78,14 @@ AREA_UNDER_CURVE = f"""
     FROM language_codes LEFT JOIN ranked USING (lang_code) GROUP BY lang_code"""
 
 CALIBRATION = f"""
-    SELECT lang_code, floor(10 * p)::INT AS bin_no, count(*) AS n_examples, avg(p) AS mean_probability, avg(y) AS positive_rate
+    SELECT lang_code, floor(10 * p)::INT AS bin_no, count(*) AS n_examples, avg(p) AS mean_probability,
+           avg(y) AS positive_rate
     FROM {_SCORED_EXAMPLES} GROUP BY ALL"""
 
 BEST_THRESHOLDS = f"""
     WITH candidates AS (
-        SELECT lang_code, p AS threshold, count(*) OVER from_top AS n_predicted, (sum(y) OVER from_top)::BIGINT AS n_correct,
+        SELECT lang_code, p AS threshold, count(*) OVER from_top AS n_predicted,
+               (sum(y) OVER from_top)::BIGINT AS n_correct,
                sum(y) OVER (PARTITION BY lang_code) AS n_positive
         FROM {_SCORED_EXAMPLES} WINDOW from_top AS (PARTITION BY lang_code ORDER BY p DESC))
     SELECT lang_code, threshold, n_predicted, n_correct, 2 * n_correct / (n_predicted + n_positive) AS f1
@@ -92,9 +99,11 @@ SUGGESTED_TRANSLATIONS = f"""
 
 STRONGEST_WORDS = f"""
     WITH words AS (
-        SELECT word, count(*) AS n FROM (SELECT unnest(tokens) AS word FROM {documents("abstract_lines")}) GROUP BY word),
+        SELECT word, count(*) AS n FROM (SELECT unnest(tokens) AS word FROM {documents("abstract_lines")})
+        GROUP BY word),
     buckets AS (
-        SELECT ({word_hash("word")} % 10000)::INT AS bucket_no, first(word ORDER BY n DESC, word) AS top_word, count(*) AS n_words
+        SELECT ({word_hash("word")} % 10000)::INT AS bucket_no, first(word ORDER BY n DESC, word) AS top_word,
+               count(*) AS n_words
         FROM words GROUP BY 1)
     SELECT lang_code, (row_number() OVER (PARTITION BY lang_code ORDER BY abs(weight) DESC, bucket_no))::INT AS place,
            bucket_no, weight, top_word, n_words

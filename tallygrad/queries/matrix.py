@@ -8,7 +8,6 @@ from tallygrad.operators.factorization import blocks, matrix
 from tallygrad.operators.factorization.settings import DescentSettings
 from tallygrad.plans.scratch import scratch_path
 from tallygrad.queries.inputs import SEED, read_entries, read_ratings, stored
-from tallygrad.queries.text import with_status
 from tallygrad.sources.archive import archived_line_ids, restore_files
 from tallygrad.sources.tables import read_table
 from tallygrad.streaming.factorization import RatingLoader
@@ -20,7 +19,7 @@ N_BLOCKS = 10
 def loaded_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Load the rating CSV files into a typed table, and account for every line by its id."""
     archive = read_table(spark, folder, "rating_lines")
-    lines = with_status(ingest.load_ratings(spark, restore_files(archive), scratch_path(spark, "ratings")))
+    lines = ingest.load_ratings(spark, restore_files(archive), scratch_path(spark, "ratings")).all_lines()
     identified = lines.join(archived_line_ids(archive), ["file_name", "line_no"])
     return identified.select("line_id", "status", "user_id", "movie_id", "rating")
 
@@ -65,7 +64,8 @@ def dealt_blocks(spark: SparkSession, folder: str) -> DataFrame:
 def strata(spark: SparkSession, folder: str) -> DataFrame:
     """Each entry's blocks and stratum, stored by stratum so that one can be read without the others."""
     blocked = blocks.assign_strata(read_entries(spark, folder), N_BLOCKS, SEED)
-    return stored(blocked.select("rating_id", "user_id", "movie_id", "user_block", "movie_block", "stratum"), "strata", "stratum")
+    columns = "rating_id", "user_id", "movie_id", "user_block", "movie_block", "stratum"
+    return stored(blocked.select(*columns), "strata", partition_by=["stratum"])
 
 
 def step_schedule(spark: SparkSession, folder: str) -> DataFrame:

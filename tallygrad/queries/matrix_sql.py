@@ -48,7 +48,8 @@ RECODED_RATINGS = f"""
 
 STEP_SCHEDULE = f"""
     SELECT rating_id, stratum, block_no,
-           rank() OVER (ORDER BY stratum) + row_number() OVER (PARTITION BY stratum, block_no ORDER BY rating_id) - 2 AS update_no,
+           rank() OVER (ORDER BY stratum) + row_number() OVER (PARTITION BY stratum,
+           block_no ORDER BY rating_id) - 2 AS update_no,
            (100 + update_no) ** -0.8 AS step_size
     FROM {_blocked([10])}"""
 

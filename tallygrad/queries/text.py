@@ -10,20 +10,14 @@ from tallygrad.plans.scratch import scratch_path
 from tallygrad.queries.inputs import read_documents, read_languages
 from tallygrad.sources.archive import restore_files
 from tallygrad.sources.labeled_text import labeled_documents
-from tallygrad.sources.quarantine import OK, accepted, quarantine
+from tallygrad.sources.quarantine import accepted, quarantine
 from tallygrad.sources.tables import read_table
 
 
-def with_status(loaded: ingest.Loaded) -> DataFrame:
-    """The accepted and the quarantined lines of a load together, each with its `status`."""
-    rejects = loaded.quarantined.withColumnRenamed("reason", "status")
-    return loaded.table.withColumn("status", F.lit(OK)).unionByName(rejects, allowMissingColumns=True)
-
-
 def loaded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Load the news files into a document table, and account for every line by file and line number."""
     files = restore_files(read_table(spark, folder, "news_lines"))
-    lines = with_status(ingest.load_documents(spark, files, scratch_path(spark, "documents")))
+    lines = ingest.load_documents(spark, files, scratch_path(spark, "documents")).all_lines()
     return lines.select("file_name", "line_no", "status", "doc_no", "label_field", "body")
 
 

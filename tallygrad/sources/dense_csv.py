@@ -126,7 +126,8 @@ def read_matrix(spark: SparkSession, folder: Location) -> DataFrame:
     """`(line_no, field_no, cell)` for every number of a written matrix, both counted from 1."""
     lines = read_numbered_lines(spark, folder)
     first_field = F.regexp_extract("file_name", r"^first_field=(\d+)/", 1).try_cast("bigint")
-    files = lines.groupBy("file_name").agg(F.count("*").alias("lines")).withColumn("first_field", F.nvl(first_field, F.lit(1)))
+    panel = F.coalesce(first_field, F.lit(1)).alias("first_field")
+    files = lines.groupBy("file_name").agg(F.count("*").alias("lines"), panel)
     offsets = with_running_totals(files, ["first_field"], ["file_name"], ["lines"]).select(
         "file_name", "first_field", (F.col("running_lines") - F.col("lines")).alias("lines_before")
     )

@@ -27,16 +27,15 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != OK).select(*kept, F.col("status").alias("reason")).hint("rebalance")
 
 
-def quarantine(parsed: DataFrame, folder: Location, strict: bool = False) -> DataFrame:
-    """Store the rejected lines as a table and return it. If `strict`, fail on the first instead.
-
-    A table left in `folder` by an earlier attempt at the same job is kept.
-    """
-    spark, lines = parsed.sparkSession, rejected(parsed)
-    if strict:
-        for line in lines.orderBy(*lines.columns).take(1):
-            place = f"{line.file_name}, line {line.line_no}" if "line_no" in lines.columns else line.file_name
-            raise MalformedInputError(f"{place}: {line.reason}: {line.raw_line!r:.{_QUOTED_LENGTH}}")
-    if SharedPath(spark, folder).exists():
-        return spark.read.schema(lines.schema).parquet(str(folder))
-    return publish_table(lines, folder)
+def require_clean(parsed: DataFrame) -> None:
+    """The strict mode: fail on the first rejected line, and name it."""
+    lines = rejected(parsed)
+    for line in lines.orderBy(*lines.columns).take(1):
+        place = f"{line.file_name}, line {line.line_no}" if "line_no" in lines.columns else line.file_name
+        raise MalformedInputError(f"{place}: {line.reason}: {line.raw_line!r:.{_QUOTED_LENGTH}}")
+
+
+def quarantine(parsed: DataFrame, folder: Location) -> None:
+    """Store the rejected lines as a table, unless the run that is being resumed has done so."""
+    if not SharedPath(parsed.sparkSession, folder).exists():
+        publish_table(rejected(parsed), folder)

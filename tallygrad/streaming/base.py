@@ -49,7 +49,8 @@ class StreamJob(ABC):
         """All parts of an appended table; empty before the first."""
         if not (self.folder / table).exists():
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(str(self.folder / table)).select(*StructType.fromDDL(schema).names)
+        parts = self.spark.read.schema(schema).parquet(str(self.folder / table))
+        return parts.select(*StructType.fromDDL(schema).names)
 
 
 class FoldingJob(StreamJob):

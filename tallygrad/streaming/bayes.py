@@ -40,7 +40,8 @@ class DailyTopicCounter(FoldingJob):
     def fold(self, state: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
         stories = tokenize(match_topics(labeled_documents(batch.where(F.col("written_at").isNotNull()))))
         rows = stories.select(utc_day("written_at"), F.explode("topics"), F.lit(1), F.size("tokens"))
-        return state.union(rows).groupBy("written_on", "topic").agg(*(F.sum(name).alias(name) for name in ("n_docs", "n_tokens")))
+        sums = [F.sum(name).alias(name) for name in ("n_docs", "n_tokens")]
+        return state.union(rows).groupBy("written_on", "topic").agg(*sums)
 
 
 class StoryRouter(StreamJob):

@@ -41,7 +41,11 @@ class RatingLoader(FoldingJob):
         return (
             state.union(entries.select(both_sides(), F.lit(1), "batch_no", "batch_no"))
             .groupBy("side", "id")
-            .agg(F.sum("n").alias("n"), F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch"))
+            .agg(
+                F.sum("n").alias("n"),
+                F.min("first_batch").alias("first_batch"),
+                F.max("last_batch").alias("last_batch"),
+            )
         )
 
     def ratings(self) -> DataFrame:
@@ -75,7 +79,9 @@ class ErrorMonitor(FoldingJob):
         self._factors = factors
 
     def initial(self) -> DataFrame:
-        return small_frame(self.spark, [], "rated_on date, n_ratings bigint, n_scored bigint, squared_error double, rmse double")
+        return small_frame(
+            self.spark, [], "rated_on date, n_ratings bigint, n_scored bigint, squared_error double, rmse double"
+        )
 
     def fold(self, state: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
         error = F.col("rating") - F.col("prediction")
@@ -83,13 +89,16 @@ class ErrorMonitor(FoldingJob):
             utc_day("rated_at"), F.lit(1), error.isNotNull().cast("int"), error * error
         )
         sums = [F.sum(name).alias(name) for name in ("n_ratings", "n_scored", "squared_error")]
-        return state.drop("rmse").union(rows).groupBy("rated_on").agg(*sums).withColumn("rmse", rmse("squared_error", "n_scored"))
+        days = state.drop("rmse").union(rows).groupBy("rated_on").agg(*sums)
+        return days.withColumn("rmse", rmse("squared_error", "n_scored"))
 
 
 class OnlineFactorization(SteppingJob):
     """Refreshes a factor model from arriving ratings, with one batch gradient step per delivery."""
 
-    def __init__(self, spark: SparkSession, folder: Location, factors: DataFrame, settings: DescentSettings = DescentSettings()):
+    def __init__(
+        self, spark: SparkSession, folder: Location, factors: DataFrame, settings: DescentSettings = DescentSettings()
+    ):
         super().__init__(spark, folder)
         self._start, self._rank, self._settings = factors.select("side", "id", "vec"), rank_of(factors), settings
         self._large = large_sides(self._start)

@@ -12,7 +12,7 @@ from tallygrad.operators.logistic.descent import batch_step
 from tallygrad.operators.logistic.passes import WeightMatrix, with_hashes
 from tallygrad.operators.logistic.scoring import Regression
 from tallygrad.operators.logistic.settings import RegressionSettings
-from tallygrad.plans.scratch import small_frame
+from tallygrad.plans.scratch import upload
 from tallygrad.sources.filesystem import Location
 from tallygrad.sources.labeled_text import parse_labeled_lines
 from tallygrad.sources.quarantine import accepted, rejected
@@ -26,7 +26,11 @@ class OnlineRegression(SteppingJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: Location, labels: LabelSet = LANGUAGES, settings: RegressionSettings = RegressionSettings()
+        self,
+        spark: SparkSession,
+        folder: Location,
+        labels: LabelSet = LANGUAGES,
+        settings: RegressionSettings = RegressionSettings(),
     ):
         super().__init__(spark, folder)
         self._labels, self._settings = labels, settings
@@ -55,7 +59,7 @@ class OnlineRegression(SteppingJob):
     def weights(self) -> DataFrame:
         """The weight table after the latest step."""
         snapshot = self.store.latest()
-        return snapshot.table("weights") if snapshot else small_frame(self.spark, [], "label string, bucket_no int, weight double")
+        return snapshot.table("weights") if snapshot else upload(self.spark, self._model.rows())
 
     def losses(self) -> DataFrame:
         return self.appended("losses", "batch_no int, label string, n_examples bigint, log_loss double")

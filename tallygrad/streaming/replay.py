@@ -14,7 +14,9 @@ from tallygrad.streaming.base import StreamJob
 N_WAVES = 3
 
 
-def _deliver(job: StreamJob, outbox: SharedPath, key: str, open_stream: Callable[[SharedPath], DataFrame], n_waves: int) -> None:
+def _deliver(
+    job: StreamJob, outbox: SharedPath, key: str, open_stream: Callable[[SharedPath], DataFrame], n_waves: int
+) -> None:
     """Move the deliveries into an inbox in ascending waves. After each the job resumes and catches up."""
     inbox, deliveries = scratch_path(job.spark, "inbox"), outbox.numbered_children(key)
     inbox.make_folder()

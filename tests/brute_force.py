@@ -25,8 +25,12 @@ def sigmoid(margin):
 class Corpus:
     """The examples of a table as dense arrays `x` (over the used `buckets`) and `y`, by line id."""
 
-    def __init__(self, folder: str, table: str = "abstract_lines", n_buckets: int = 10_000, buckets=None, any_labels=False):
-        self.labels = [row["lang_code"] for row in sorted(table_rows(folder, "language_codes"), key=lambda row: row["train_pos"])]
+    def __init__(
+        self, folder: str, table: str = "abstract_lines", n_buckets: int = 10_000, buckets=None, any_labels=False
+    ):
+        self.labels = [
+            row["lang_code"] for row in sorted(table_rows(folder, "language_codes"), key=lambda row: row["train_pos"])
+        ]
         self.rows, counts, targets = [], [], []
         for row in sorted(table_rows(folder, table), key=lambda row: row["line_id"]):
             field, tab, body = (row["raw_line"] or "").partition("\t")
@@ -55,7 +59,11 @@ class Corpus:
         return (np.logaddexp(0, margins) - self.y * margins).mean(axis=0) + strength * (weights**2).sum(axis=0)
 
     def weight_rows(self, weights: np.ndarray) -> list[tuple]:
-        return [(label, number, weights[i, j]) for i, number in enumerate(self.buckets) for j, label in enumerate(self.labels)]
+        return [
+            (label, number, weights[i, j])
+            for i, number in enumerate(self.buckets)
+            for j, label in enumerate(self.labels)
+        ]
 
     def score_rows(self, weights: np.ndarray) -> list[tuple]:
         scored = zip(self.rows, sigmoid(self.x @ weights))
@@ -94,7 +102,10 @@ def online_regression(corpus: Corpus) -> tuple[np.ndarray, list[tuple]]:
     weights, losses = corpus.zeros(), []
     for batch_no, members in corpus.groups("batch_no").items():
         weights = weights * 0.9
-        losses += [(batch_no, label, len(members), loss) for label, loss in zip(corpus.labels, corpus.log_loss(weights, members))]
+        losses += [
+            (batch_no, label, len(members), loss)
+            for label, loss in zip(corpus.labels, corpus.log_loss(weights, members))
+        ]
         x = corpus.x[members]
         weights = weights + 0.5 * x.T @ (corpus.y[members] - sigmoid(x @ weights)) / len(members)
     return weights, losses
@@ -111,7 +122,9 @@ def exact_minimizer(corpus: Corpus, strength: float) -> np.ndarray:
             gradient = x.T @ (p - y) / len(y) + 2 * strength * weights
             if np.abs(gradient).max() < 1e-7:
                 break
-            weights -= np.linalg.solve((x.T * (p * (1 - p))) @ x / len(y) + 2 * strength * np.eye(len(weights)), gradient)
+            weights -= np.linalg.solve(
+                (x.T * (p * (1 - p))) @ x / len(y) + 2 * strength * np.eye(len(weights)), gradient
+            )
         else:
             raise AssertionError("Newton's method did not converge")
         columns.append(basis @ weights)
@@ -125,7 +138,9 @@ class Factors:
         self.vectors = {("w", row["user_id"]): np.array(row["vec"]) for row in table_rows(folder, "user_factors")}
         self.vectors |= {("h", row["movie_id"]): np.array(row["vec"]) for row in table_rows(folder, "movie_factors")}
         self.ratings = sorted(table_rows(folder, "ratings"), key=lambda row: row["rating_id"])
-        self.entries = [row for row in self.ratings if row["rating"] is not None and set(self.keys(row)) <= self.vectors.keys()]
+        self.entries = [
+            row for row in self.ratings if row["rating"] is not None and set(self.keys(row)) <= self.vectors.keys()
+        ]
         self.n_updates = 0
 
     @staticmethod

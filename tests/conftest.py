@@ -5,12 +5,14 @@ import pytest
 
 from tallygrad.session import build_session
 from tests import tables
-from tests.helpers import session_settings
+from tests.helpers import LIKE_LARGE_DATA, session_settings
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", {"spark.sql.shuffle.partitions": "4", "spark.sql.session.timeZone": "Asia/Tokyo"})
+    # A time zone far from UTC shows up any result that depends on it.
+    settings = {"spark.sql.shuffle.partitions": "4", "spark.sql.session.timeZone": "Asia/Tokyo"}
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -43,7 +45,5 @@ def barren(tmp_path_factory) -> str:
 
 @pytest.fixture
 def like_large_data(spark):
-    """Make small tables take the paths of large ones: no broadcasts, and no merging of small partitions."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
+    with session_settings(spark, LIKE_LARGE_DATA):
         yield

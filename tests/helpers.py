@@ -8,6 +8,12 @@ from pyspark.sql import DataFrame
 
 from tallygrad.sources.tables import SCHEMAS
 
+# Makes small tables take the paths of large ones: no broadcasts, and no merging of small partitions.
+LIKE_LARGE_DATA = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 class Stop(Exception):
     """Stands for a job being killed."""
@@ -61,7 +67,9 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     for actual_row, expected_row in zip(actual, expected):
         assert len(actual_row) == len(expected_row)
         for left, right in zip(actual_row, expected_row):
-            is_close = isinstance(left, float) and right is not None and abs(left - right) <= tolerance * max(1, abs(right))
+            is_close = isinstance(left, float) and right is not None and abs(left - right) <= tolerance * max(
+                1, abs(right)
+            )
             assert is_close or left == right, f"{actual_row} != {expected_row}"
 
 

@@ -23,12 +23,27 @@ LANGUAGE_CODES = [("fr", 1, 0), ("de", 0, 2), ("ga", 2, 1)]
 WORDS = ["a", "b", "B", "Aa", "BB", "cancer", "polygenelubricants", "x_1", "2024", "rare", "z" * 300]
 FILE_NAMES = ["big.txt", "007", "a b+c%20=.txt", "Zürich [1].txt"]
 
-ODD_BODIES = ["", "!!! ...", "Don't re-use café", "a\tb\vB\fa", "a\u00a0b\u2003c \u0085\u2028😀", "  a  ", "only_once\u2028"]
+ODD_BODIES = [
+    "", "!!! ...", "Don't re-use café", "a\tb\vB\fa", "a\u00a0b\u2003c \u0085\u2028😀", "  a  ", "only_once\u2028"
+]
 ODD_LINES = [None, "", "no tab here", " ", "\t"]
 ODD_TOPICS = ["", "C13", "ACAT,ACAT", "X-BCAT;ACAT", "ACATS,acat", "éCAT", "BCATé"]
 ODD_LANGUAGES = ["", "de,de", ",fr,", "DE", " fr", "xx,de"]
 ODD_RATING_LINES = [
-    *[None, "", " ", "user,movie,rating", "1,2", "1,2,", "1;2;3", "1,2,3.5", "1,2,3,x", '"1",2,3', "1,2,٣", "1,2,3\x1c"],
+    *[
+        None,
+        "",
+        " ",
+        "user,movie,rating",
+        "1,2",
+        "1,2,",
+        "1;2;3",
+        "1,2,3.5",
+        "1,2,3,x",
+        '"1",2,3',
+        "1,2,٣",
+        "1,2,3\x1c",
+    ],
     *[" 1 ,\t+2,\v003\f", "1,2,3,4", "0,-1,0", "1,2,- 3", "1,2,3\u0085", "2,3," + "0" * 30 + "4"],
     *["-9223372036854775808,1,2", "1,2,9223372036854775808", "1,2,3,9223372036854775808"],
 ]
@@ -55,12 +70,16 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
 
     def instant() -> datetime | None:
-        return rng.choice([None, *[datetime(2024, 3, 1, tzinfo=UTC) + timedelta(hours=rng.randrange(72), microseconds=-1)] * 9])
+        return rng.choice(
+            [None, *[datetime(2024, 3, 1, tzinfo=UTC) + timedelta(hours=rng.randrange(72), microseconds=-1)] * 9]
+        )
 
     def lines(texts: list, dated: bool = False) -> list[tuple]:
         ids = rng.sample(range(-50, 10**12), len(texts))
         names = rng.choices(FILE_NAMES, [5, 2, 2, 1], k=len(texts))
-        return [(i, name, rng.choice([2, 3, 7, 12]), *[instant()] * dated, text) for i, name, text in zip(ids, names, texts)]
+        return [
+            (i, name, rng.choice([2, 3, 7, 12]), *[instant()] * dated, text) for i, name, text in zip(ids, names, texts)
+        ]
 
     def corpus(size: int, labels: list[str], odd_labels: list[str]) -> list:
         def body(label_no: int) -> str:
@@ -76,7 +95,10 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
     users, movies = [*range(-1, 24), 2**62], [*range(0, 18), -(2**62)]
     cells = [(rng.choice([*users, None, *[3] * 9]), rng.choice([*movies, None, *[5] * 12])) for _ in range(600)]
     twin = vector()
-    updates = [(n, rng.randrange(1, 4), *rng.choice([(rng.randrange(30), None), (None, rng.randrange(20))]), vector()) for n in range(40)]
+    updates = [
+        (n, rng.randrange(1, 4), *rng.choice([(rng.randrange(30), None), (None, rng.randrange(20))]), vector())
+        for n in range(40)
+    ]
     damaged = [None, [], [1.0], [1.0] * 9, [None] + [1.0] * 7, [float("nan")] * 8, [float("-inf")] + [0.0] * 7]
     topics, languages = ["A1,ACAT", "BCAT", "ACAT,CCAT"], ["de", "fr,de", "fr"]
     return {
@@ -84,9 +106,15 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
         "news_test_lines": lines(corpus(9, topics, ODD_TOPICS) + ["NEWCAT\tunseen words"], dated=True),
         "abstract_lines": lines(corpus(30, languages, ODD_LANGUAGES)),
         "abstract_test_lines": lines(corpus(12, languages, ODD_LANGUAGES)),
-        "rating_lines": lines([f"{rng.randrange(1, 15)},{rng.choice([2, 2, 3, 6, 9])},{rng.randrange(6)}" for _ in range(80)] + ODD_RATING_LINES),
+        "rating_lines": lines(
+            [
+                f"{rng.randrange(1, 15)},{rng.choice([2, 2, 3, 6, 9])},{rng.randrange(6)}" for _ in range(80)
+            ] + ODD_RATING_LINES
+        ),
         "count_lines": [(rng.randrange(10**12), run, text) for run, texts in COUNT_LINES.items() for text in texts],
-        "documents": [(n, text, ["en", None, "", "de"][n % 4]) for n, text in enumerate([None, *ODD_BODIES, None, "a a", "a a"])],
+        "documents": [
+            (n, text, ["en", None, "", "de"][n % 4]) for n, text in enumerate([None, *ODD_BODIES, None, "a a", "a a"])
+        ],
         "language_codes": LANGUAGE_CODES,
         "lr_weights": [
             (code, bucket_no, rng.choice([0, 12, -12, *range(-3, 4)]) * 0.75, rng.randrange(5))
@@ -94,10 +122,18 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
             for bucket_no in sorted({bucket(word) for word in WORDS[:-2]} | {1})
         ],
         "ratings": [
-            (rating_id, *cell, rng.choice([None, 0, 10, *range(1, 6), *range(1, 6)]), instant(), rng.choice([1, 4, 5, 11]))
+            (
+                rating_id,
+                *cell,
+                rng.choice([None, 0, 10, *range(1, 6), *range(1, 6)]),
+                instant(),
+                rng.choice([1, 4, 5, 11]),
+            )
             for rating_id, cell in zip(rng.sample(range(10**15), len(cells)), cells)
         ],
-        "user_factors": [(n, [0.0] * 8 if n == 4 else twin if n in (6, 7) else vector()) for n in [*range(-1, 9), *range(11, 22), 30]],
+        "user_factors": [
+            (n, [0.0] * 8 if n == 4 else twin if n in (6, 7) else vector()) for n in [*range(-1, 9), *range(11, 22), 30]
+        ],
         "movie_factors": [
             *[(n, vector()) for n in [0, 1, 2, 3, 5, 10, 11, 12, 13, 14, 15, 25]],
             *[(6, twin), (7, [3 * x for x in twin]), (8, twin), (9, [0.0] * 8)],

@@ -61,5 +61,7 @@ def test_starting_factors_are_uniform_and_independent(spark, medium):
 @pytest.mark.parametrize("draw", [blocks.deal_blocks, random_factors])
 def test_draws_depend_on_the_seed_alone(spark, odd, draw):
     ids = distinct_ids(read_entries(spark, odd))
-    first, shuffled, reseeded = (sorted(rows_of(draw(*case))) for case in [(ids, 4, 1), (ids.repartition(7), 4, 1), (ids, 4, 2)])
+    first, shuffled, reseeded = (
+        sorted(rows_of(draw(*case))) for case in [(ids, 4, 1), (ids.repartition(7), 4, 1), (ids, 4, 2)]
+    )
     assert first == shuffled != reseeded

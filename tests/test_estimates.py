@@ -3,9 +3,14 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from tallygrad.operators.factorization import search
+from tallygrad.operators.factorization import approximate, search
+from tallygrad.operators.factorization.arrays import as_vectors
+from tallygrad.operators.factorization.tile import search_tile
 from tallygrad.queries import bayes, factorization, matrix
 from tallygrad.queries.text_sql import documents
 from tests.brute_force import Factors
@@ -109,7 +114,9 @@ def test_shortlisted_recommendations(spark, folder):
     for row in model.ratings:
         if set(model.keys(row)) <= model.vectors.keys():
             scores[np.searchsorted(user_ids, row["user_id"]), np.searchsorted(movie_ids, row["movie_id"])] = -np.inf
-    assert share_of_hits(rows_of(factorization.shortlisted_recommendations(spark, folder)), user_ids, movie_ids, scores) > 0.95
+    assert share_of_hits(
+        rows_of(factorization.shortlisted_recommendations(spark, folder)), user_ids, movie_ids, scores
+    ) > 0.95
 
 
 def cosines(ids, vectors):
@@ -120,13 +127,17 @@ def cosines(ids, vectors):
 
 def test_similar_users(spark, folder):
     ids, vectors = Factors(folder).side("w")
-    assert share_of_hits(rows_of(factorization.similar_users(spark, folder)), *cosines(ids, vectors.reshape(-1, 8))) > 0.9
+    assert share_of_hits(
+        rows_of(factorization.similar_users(spark, folder)), *cosines(ids, vectors.reshape(-1, 8))
+    ) > 0.9
 
 
 def test_neighbours_in_many_runs_when_a_third_of_the_vectors_are_copies(spark, like_large_data):
     vectors = np.random.default_rng(1).normal(size=(3000, 8))
     vectors[::3] = vectors[0]
-    found = search.nearby_neighbours(spark.createDataFrame(enumerate(vectors.tolist()), VECTOR_SCHEMA), 10, run_length=200)
+    found = approximate.nearby_neighbours(
+        spark.createDataFrame(enumerate(vectors.tolist()), VECTOR_SCHEMA), 10, run_length=200
+    )
     assert share_of_hits(rows_of(found), *cosines(np.arange(3000), vectors)) > 0.85
 
 
@@ -134,7 +145,9 @@ def test_neighbours_in_many_runs_when_a_third_of_the_vectors_are_copies(spark, l
 def test_exact_search_over_many_tiles_with_masses_of_ties(spark, tolerance):
     random = np.random.default_rng(2)
     queries, candidates = random.integers(-1, 2, (90, 2)).astype(float), random.integers(-1, 2, (200, 2)).astype(float)
-    banned = {(int(query), int(match)) for query, match in random.integers(0, 210, (3000, 2))} | {(0, n) for n in range(199)}
+    banned = {
+        (int(query), int(match)) for query, match in random.integers(0, 210, (3000, 2))
+    } | {(0, n) for n in range(199)}
     expected = []
     for query, scores in enumerate((queries @ candidates.T).tolist()):
         best = sorted((-score, match) for match, score in enumerate(scores) if (query, match) not in banned)[:3]
@@ -143,3 +156,17 @@ def test_exact_search_over_many_tiles_with_masses_of_ties(spark, tolerance):
     sides = [spark.createDataFrame(enumerate(side.tolist()), VECTOR_SCHEMA) for side in (queries, candidates)]
     bans = spark.createDataFrame(list(banned) * 2, "id long, match_id long")
     assert_same_rows(search.best_matches(*sides, bans, 3, tolerance, max_side=80), expected)
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(seed=st.integers(0, 10**6), k=st.integers(1, 5), n_candidates=st.integers(0, 300), ban_share=st.floats(0, 1))
+def test_skipping_short_candidates_loses_no_match(seed, k, n_candidates, ban_share):
+    random = np.random.default_rng(seed)
+    queries, candidates = (random.integers(-1, 5, (size, 2)).astype(float) for size in (40, n_candidates))
+    banned = random.random((len(queries), n_candidates)) < ban_share
+    expected = []
+    for query, scores in enumerate((queries @ candidates.T).tolist()):
+        best = sorted((-score, match) for match, score in enumerate(scores) if not banned[query, match])[:k]
+        expected += [(query, place, match, -score) for place, (score, match) in enumerate(best, 1)]
+    sides = [pa.table({"id": np.arange(len(side)), "vec": as_vectors(side)}) for side in (queries, candidates)]
+    assert rows_of(search_tile(*sides, pa.table(list(np.nonzero(banned)), ["id", "match_id"]), k)) == expected

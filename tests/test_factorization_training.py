@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from tallygrad.operators.factorization import selection
 from tallygrad.operators.factorization.averaged import AveragedDescent, AveragingSettings
 from tallygrad.operators.factorization.blocks import CyclicBlocks, RandomBlocks
-from tallygrad.operators.factorization.factors import known_entries, one_row_per_factor, random_factors, with_entry_counts
+from tallygrad.operators.factorization.factors import (
+    known_entries,
+    one_row_per_factor,
+    random_factors,
+    with_entry_counts,
+)
 from tallygrad.operators.factorization.settings import DescentSettings
 from tallygrad.operators.factorization.stratified import StratifiedDescent, TaskLimits
 from tallygrad.queries import factorization
@@ -25,12 +30,16 @@ ENTRY_SCHEMA = "rating_id long, user_id long, movie_id long, rating double"
 def descend(ratings, factors, blocks, iterations, settings=DescentSettings(), limits=TaskLimits()):
     entries = known_entries(ratings, factors)
     start = with_entry_counts(factors, entries)
-    trained, n_updates = StratifiedDescent(entries, start, blocks, iterations, limits).run(start, iterations, 0, settings)
+    trained, n_updates = StratifiedDescent(entries, start, blocks, iterations, limits).run(
+        start, iterations, 0, settings
+    )
     return one_row_per_factor(trained.drop("n")), n_updates
 
 
 def test_worked_example(spark):
-    ratings = spark.createDataFrame([(1, 1, 1, 5.0), (2, 1, 3, 3.0), (3, 2, 2, 4.0)], ENTRY_SCHEMA).replace(3, 2, "movie_id")
+    ratings = spark.createDataFrame(
+        [(1, 1, 1, 5.0), (2, 1, 3, 3.0), (3, 2, 2, 4.0)], ENTRY_SCHEMA
+    ).replace(3, 2, "movie_id")
     start = [("w", 1, [0.5, 0.5]), ("w", 2, [1.0, 0.0]), ("h", 1, [1.0, 0.5]), ("h", 2, [0.0, 1.0])]
     factors = spark.createDataFrame(start, "side string, id long, vec array<double>")
     trained, n_updates = descend(ratings, factors, CyclicBlocks(2), range(2), DescentSettings(step_exponent=0.5))
@@ -61,7 +70,9 @@ def test_blocks_and_models_too_large_for_a_task_give_the_same_result(spark, odd,
     for stratum in (1, 2):
         hot_block = [entry for entry in model.train_stratum(model.entries, stratum) if entry["user_id"] % 10 == 3]
     assert len(hot_block) > 3 * 12
-    trained, n_updates = descend(read_ratings(spark, odd), read_factors(spark, odd), CyclicBlocks(10), range(1, 3), limits=limits)
+    trained, n_updates = descend(
+        read_ratings(spark, odd), read_factors(spark, odd), CyclicBlocks(10), range(1, 3), limits=limits
+    )
     assert_same_rows(trained, model.factor_rows())
     assert n_updates == model.n_updates
 
@@ -95,7 +106,9 @@ def test_settings_sweep(spark, odd):
     for beta in (0.6, 0.8, 0.9):
         for strength in (0.1, 1.0):
             model = Factors(odd)
-            training, held_out = ([entry for entry in model.entries if (entry["batch_no"] == 11) == new] for new in (False, True))
+            training, held_out = (
+                [entry for entry in model.entries if (entry["batch_no"] == 11) == new] for new in (False, True)
+            )
             with np.errstate(all="ignore"):
                 for stratum in range(10):
                     model.train_stratum(training, stratum, beta=beta, strength=strength)
@@ -131,7 +144,9 @@ def test_fold_in_solves_each_new_users_ridge_regression(spark, odd, like_large_d
 
 
 def test_holdout_predictions_beat_the_mean(spark, medium):
-    entries = [row for row in table_rows(medium, "ratings") if None not in (row["user_id"], row["movie_id"], row["rating"])]
+    entries = [
+        row for row in table_rows(medium, "ratings") if None not in (row["user_id"], row["movie_id"], row["rating"])
+    ]
     newest = max(row["batch_no"] for row in entries)
     training = [row for row in entries if row["batch_no"] < newest]
     counts, mean = Factors(medium).counts(training), np.mean([row["rating"] for row in training])
@@ -163,7 +178,9 @@ def test_early_stopping_recovers_a_planted_matrix_on_any_rating_scale(spark, sca
     ratings = planted_ratings(spark, scale)
     experiment = selection.HoldoutExperiment(ratings)
     best = experiment.train_until_no_gain(AveragingSettings(rank=3), min_gain=0.02)
-    residuals = experiment.predict(best.factors).join(ratings, "rating_id").select(F.col("prediction") - F.col("rating"))
+    residuals = experiment.predict(best.factors).join(ratings, "rating_id").select(
+        F.col("prediction") - F.col("rating")
+    )
     assert 1 < best.iteration < 15
     assert best.holdout_rmse == pytest.approx(np.sqrt(np.mean(np.square(rows_of(residuals)))))
     assert best.holdout_rmse < 0.4 * abs(scale)
@@ -187,9 +204,15 @@ def test_rank_sweep(spark, sample):
 
 
 def test_early_stopped_model_covers_the_training_ids(spark, odd):
-    training = [row for row in Factors(odd).ratings if row["batch_no"] < 11 and None not in (*map(row.get, ("user_id", "movie_id", "rating")),)]
+    training = [
+        row
+        for row in Factors(odd).ratings
+        if row["batch_no"] < 11 and None not in (*map(row.get, ("user_id", "movie_id", "rating")),)
+    ]
     rows = rows_of(factorization.early_stopped_factors(spark, odd))
-    assert sorted(row[:3] for row in rows) == sorted((*key, k) for key in Factors(odd).counts(training) for k in range(8))
+    assert sorted(row[:3] for row in rows) == sorted(
+        (*key, k) for key in Factors(odd).counts(training) for k in range(8)
+    )
     assert all(math.isfinite(row[3]) for row in rows)
     assert len({row[4:] for row in rows}) == 1
 

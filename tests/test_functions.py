@@ -17,7 +17,10 @@ from tests import brute_force
 
 
 def apply(spark, expression, values, data_type="string"):
-    return [row[0] for row in small_frame(spark, [(value,) for value in values], f"x {data_type}").select(expression).collect()]
+    return [
+        row[0]
+        for row in small_frame(spark, [(value,) for value in values], f"x {data_type}").select(expression).collect()
+    ]
 
 
 def test_tokens(spark):
@@ -34,7 +37,9 @@ def test_tokens(spark):
 
 
 def test_labels(spark):
-    assert apply(spark, topics("x"), ["C11,CCAT,CCAT,CAT,CCATX,ccat,A-ECAT,éGCATé"]) == [["CCAT", "CCAT", "CAT", "ECAT", "GCAT"]]
+    assert apply(spark, topics("x"), ["C11,CCAT,CCAT,CAT,CCATX,ccat,A-ECAT,éGCATé"]) == [
+        ["CCAT", "CCAT", "CAT", "ECAT", "GCAT"]
+    ]
     assert apply(spark, label_items("x"), [",de,, fr,", ""]) == [["de", " fr"], []]
 
 
@@ -44,11 +49,16 @@ def test_buckets(spark):
 
 
 @settings(max_examples=15, deadline=None, database=None)
-@given(st.lists(st.text(st.characters(codec="ascii") | st.characters(codec="utf-8"), max_size=80), min_size=10), st.integers(1, 2**31 - 1))
+@given(
+    st.lists(st.text(st.characters(codec="ascii") | st.characters(codec="utf-8"), max_size=80), min_size=10),
+    st.integers(1, 2**31 - 1),
+)
 def test_tokens_and_buckets_of_any_text(spark, texts, n_buckets):
     buckets = F.transform(tokens("x"), lambda word: word_bucket(word, n_buckets))
     assert apply(spark, tokens("x"), texts) == [brute_force.tokens(text) for text in texts]
-    assert apply(spark, buckets, texts) == [[brute_force.bucket(word, n_buckets) for word in brute_force.tokens(text)] for text in texts]
+    assert apply(spark, buckets, texts) == [
+        [brute_force.bucket(word, n_buckets) for word in brute_force.tokens(text)] for text in texts
+    ]
 
 
 def test_sigmoid_is_clipped(spark):
@@ -75,7 +85,12 @@ def test_all_finite(spark):
 
 @pytest.mark.parametrize(
     "values, element_type",
-    [([], "string"), (["it's", '"\\', "é😀", ""], "string"), ([2**63 - 1], "bigint"), ([0.1, 1e-300, math.inf], "double")],
+    [
+        ([], "string"),
+        (["it's", '"\\', "é😀", ""], "string"),
+        ([2**63 - 1], "bigint"),
+        ([0.1, 1e-300, math.inf], "double"),
+    ],
 )
 def test_literal_arrays_are_exact(spark, values, element_type):
     assert apply(spark, literal_array(values, element_type), [""]) == [values]

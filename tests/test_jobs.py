@@ -46,7 +46,9 @@ def read_scores(folder) -> list[dict[str, float]]:
 
 @pytest.mark.parametrize("n_files", [3, 20])
 def test_bayes_training_writes_the_chosen_number_of_sorted_files(spark, tmp_path, capsys, n_files):
-    folder, output = write_files(tmp_path / "in", {"a": STORIES[:2], "b": [*STORIES[2:], "no tab", ""]}), tmp_path / "out"
+    folder, output = write_files(
+        tmp_path / "in", {"a": STORIES[:2], "b": [*STORIES[2:], "no tab", ""]}
+    ), tmp_path / "out"
     assert run("bayes-train", folder, output, n_files) == 0
     assert len(part_lines(output)) == n_files
     assert all(lines == sorted(lines) for lines in part_lines(output))
@@ -81,7 +83,9 @@ def test_merged_shards_equal_the_model_of_the_whole_corpus(spark, tmp_path):
 
 
 def test_model_update_applies_each_delivery_once(spark, tmp_path):
-    runs, stories, model = write_files(tmp_path / "runs", {"old": ["Y=*\t10", "cut"]}), tmp_path / "stories", tmp_path / "model"
+    runs, stories, model = write_files(
+        tmp_path / "runs", {"old": ["Y=*\t10", "cut"]}
+    ), tmp_path / "stories", tmp_path / "model"
 
     def update() -> dict:
         counts = bayes.update(spark, runs, stories, model).select(count_key(), "n_before", "n_added", "n")
@@ -122,14 +126,18 @@ def test_regression_job_writes_scores_in_input_order_and_a_model_that_scores_ali
 
 
 def test_regression_job_resumes_after_its_last_finished_pass(spark, tmp_path, odd):
-    files, settings = restore_files(read_table(spark, odd, "abstract_lines")), RegressionSettings(n_buckets=50, passes=4)
+    files, settings = restore_files(read_table(spark, odd, "abstract_lines")), RegressionSettings(
+        n_buckets=50, passes=4
+    )
     logistic.train_and_score(spark, files, files, tmp_path / "whole", settings)
     for _ in range(2):
         with stopping_at(logistic, "run_pass", 2):
             logistic.train_and_score(spark, files, files, tmp_path / "stopped", settings)
     assert SnapshotStore(spark, tmp_path / "stopped" / "model").latest().facts["passes"] == 2
     with pytest.raises(SettingsError, match="other settings or input"):
-        logistic.train_and_score(spark, write_files(tmp_path / "other", {"a": ["de\tb"]}), files, tmp_path / "stopped", settings)
+        logistic.train_and_score(
+            spark, write_files(tmp_path / "other", {"a": ["de\tb"]}), files, tmp_path / "stopped", settings
+        )
     logistic.train_and_score(spark, files, files, tmp_path / "stopped", settings)
     assert all_lines(tmp_path / "stopped" / "scores") == all_lines(tmp_path / "whole" / "scores")
 
@@ -147,7 +155,9 @@ def test_factorization_fits_and_fills_gaps_with_zeros(spark, sample):
     rows = sorted(rows_of(factorization_queries.factorized_matrices(spark, sample)))
     matrices = {}
     for side, ids in (("w", users), ("h", movies)):
-        assert [row[1:3] for row in rows if row[0] == side] == [(n + 1, k) for n in range(ids.max()) for k in range(100)]
+        assert [row[1:3] for row in rows if row[0] == side] == [
+            (n + 1, k) for n in range(ids.max()) for k in range(100)
+        ]
         matrices[side] = matrix = np.array([row[3] for row in rows if row[0] == side]).reshape(-1, 100)
         assert (np.flatnonzero(matrix.any(axis=1)) + 1).tolist() == sorted(set(ids))
         assert len(np.unique(matrix[ids - 1], axis=0)) == len(set(ids))
@@ -186,7 +196,9 @@ def test_factorization_resumes_with_the_same_result(spark, tmp_path):
 def test_factorization_fails_clearly(spark, tmp_path, line, options, error):
     folder = write_files(tmp_path / "in", {"a.csv": [*RATING_LINES, line]})
     with pytest.raises(error):
-        factorization.factorize(spark, folder, tmp_path / "w", tmp_path / "h", rank=3, n_blocks=1, iterations=3, **options)
+        factorization.factorize(
+            spark, folder, tmp_path / "w", tmp_path / "h", rank=3, n_blocks=1, iterations=3, **options
+        )
     assert not (tmp_path / "w").exists()
     assert SnapshotStore(spark, tmp_path / "w-work" / "model").latest() is None
 
@@ -226,6 +238,8 @@ def test_a_stored_factor_model_is_upserted_atomically_and_idempotently(spark, tm
 
 def test_the_dictionaries_lead_back_from_a_recoded_matrix(spark, tmp_path, odd):
     recoded = rows_of(factorization.recode(read_ratings(spark, odd), tmp_path / "out"))
-    users, movies = (dict(rows_of(spark.read.parquet(f"{tmp_path}/out/ids/side={side}").select("idx", "id"))) for side in "wh")
+    users, movies = (
+        dict(rows_of(spark.read.parquet(f"{tmp_path}/out/ids/side={side}").select("idx", "id"))) for side in "wh"
+    )
     decoded = [(rating_id, users[user], movies[movie], rating) for rating_id, user, movie, rating in recoded]
     assert_same_rows(read_entries(spark, odd).select("rating_id", "user_id", "movie_id", "rating"), decoded)

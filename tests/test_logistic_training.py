@@ -30,7 +30,11 @@ def two_examples(spark, labels=TWO_LABELS, files="aa"):
 
 
 def by_hand(de, fr):
-    return [(label, bucket, float(weight)) for label, row in (("de", de), ("fr", fr)) for bucket, weight in zip((7, 8, 9), row)]
+    return [
+        (label, bucket, float(weight))
+        for label, row in (("de", de), ("fr", fr))
+        for bucket, weight in zip((7, 8, 9), row)
+    ]
 
 
 @pytest.mark.parametrize(
@@ -58,7 +62,9 @@ def test_table_steps_of_one_example_equal_the_sequential_descent(spark):
         example = two_examples(spark).where(f"line_id = {line_id}")
         weights = updates.minibatch_step(weights, example, "line_id", TWO_LABELS, ONE_PASS)
     finished = updates.finish_decay(weights, ONE_PASS).drop("last_step")
-    assert_same_rows(finished, descent.train(descent.shard_by_file(two_examples(spark), "line_id"), TWO_LABELS, ONE_PASS))
+    assert_same_rows(
+        finished, descent.train(descent.shard_by_file(two_examples(spark), "line_id"), TWO_LABELS, ONE_PASS)
+    )
 
     asked = spark.createDataFrame([(1, ["a", "c"]), (2, []), (3, ["a"] * 99)], "id int, tokens array<string>")
     scores = Regression(finished, TWO_LABELS, 10).predict(asked).where("label = 'de'").select("id", "probability")
@@ -67,7 +73,9 @@ def test_table_steps_of_one_example_equal_the_sequential_descent(spark):
 
 def test_sharded_training(spark, odd, like_large_data):
     corpus = Corpus(odd)
-    assert_same_rows(logistic.sharded_weights(spark, odd), corpus.weight_rows(brute_force.sharded_models(corpus, 3)[-1]))
+    assert_same_rows(
+        logistic.sharded_weights(spark, odd), corpus.weight_rows(brute_force.sharded_models(corpus, 3)[-1])
+    )
 
 
 def test_loss_curve(spark, sample):
@@ -154,11 +162,15 @@ def test_topic_classifier_is_accurate_on_held_out_stories(spark, medium):
         assert 0 < probability < 1
         scores[line_id][topic] = probability
     assert scores.keys() == listed.keys()
-    assert np.mean([max(scores[line], key=scores[line].get) in topics for line, topics in listed.items() if topics]) > 0.8
+    assert np.mean(
+        [max(scores[line], key=scores[line].get) in topics for line, topics in listed.items() if topics]
+    ) > 0.8
 
 
 def test_without_examples(spark, barren):
-    for query in (logistic.sharded_weights, logistic.loss_curve, logistic.optimal_weights, logistic.topic_probabilities):
+    for query in (
+        logistic.sharded_weights, logistic.loss_curve, logistic.optimal_weights, logistic.topic_probabilities
+    ):
         assert rows_of(query(spark, barren)) == []
     assert rows_of(logistic.streamed_weights(spark, barren)) == rows_of(logistic.progressive_loss(spark, barren)) == []
     assert {row[1:] for row in rows_of(logistic.regularization_sweep(spark, barren))} == {(0, None, False)}
@@ -166,7 +178,9 @@ def test_without_examples(spark, barren):
     assert_same_rows(logistic.legacy_scores(spark, barren), [(1, code, 0.5) for code in ("de", "fr", "ga")])
 
 
-@pytest.mark.parametrize("settings", [{"rate": 5.0}, {"regularization": -0.1}, {"rate": math.nan}, {"n_buckets": 0}, {"passes": 0}])
+@pytest.mark.parametrize(
+    "settings", [{"rate": 5.0}, {"regularization": -0.1}, {"rate": math.nan}, {"n_buckets": 0}, {"passes": 0}]
+)
 def test_unsound_settings_are_refused(settings):
     with pytest.raises(SettingsError):
         RegressionSettings(**settings)

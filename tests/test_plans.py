@@ -76,7 +76,9 @@ def test_top_k_cuts_groups_before_the_shuffle(spark, capsys):
 def test_sum_vectors(spark, width):
     vector = list(range(width))
     frame = spark.createDataFrame([(1, vector), (1, vector), (1, None), (None, None)], "key int, vec array<long>")
-    assert_same_rows(sums.sum_vectors(frame, ["key"], "vec", width), [(1, [2 * x for x in vector]), (None, [0] * width)])
+    assert_same_rows(
+        sums.sum_vectors(frame, ["key"], "vec", width), [(1, [2 * x for x in vector]), (None, [0] * width)]
+    )
 
 
 def test_partition_sums_are_merged_on_the_executors_when_they_are_large(spark, monkeypatch):
@@ -86,7 +88,9 @@ def test_partition_sums_are_merged_on_the_executors_when_they_are_large(spark, m
     monkeypatch.setattr(sums, "_MAX_COLLECTED_BYTES", 0)
     monkeypatch.setattr(sums, "_FAN_IN", 2)
     monkeypatch.setattr(sums, "_SLICE_LENGTH", 4)
-    assert sums.sum_over_partitions(spark.range(103, numPartitions=5), count_remainders, 10).tolist() == [11] * 3 + [10] * 7
+    assert sums.sum_over_partitions(
+        spark.range(103, numPartitions=5), count_remainders, 10
+    ).tolist() == [11] * 3 + [10] * 7
 
 
 @pytest.mark.parametrize("threshold, joins", [("10MB", (True, False)), ("1kb", (True, True)), ("-1", (False, True))])
@@ -100,7 +104,9 @@ def test_feature_sums_do_not_depend_on_how_much_can_be_broadcast(spark, capsys,
         summed = sum_feature_weights(spark.createDataFrame(documents, "id long, features array<long>"), weights, 2)
         plan = plan_of(summed, capsys)
         assert ("BroadcastHashJoin" in plan, "SortMergeJoin" in plan) == joins
-        assert_same_rows(summed, [(n, [sum((known[f][k] for f in features), 0.0) for k in (0, 1)]) for n, features in documents])
+        assert_same_rows(
+            summed, [(n, [sum((known[f][k] for f in features), 0.0) for k in (0, 1)]) for n, features in documents]
+        )
 
 
 def test_scratch_lies_in_the_checkpoint_folder(spark):

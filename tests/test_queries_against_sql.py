@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the rows and types of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallygrad.queries import (
@@ -14,7 +16,7 @@ from tallygrad.queries import (
     text,
     text_sql,
 )
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import LIKE_LARGE_DATA, assert_same_rows, run_sql, session_settings
 
 STATED = {
     bayes.trained_count_files: bayes_sql.NEWS_COUNTS,
@@ -77,26 +79,32 @@ STATED = {
     factorization.streamed_daily_errors: factorization_sql.DAILY_ERRORS,
 }
 
-every_query = pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
-
+# Odd rows go the way of large data; see `LIKE_LARGE_DATA`. Barren tables leave nothing to learn from.
+SETTINGS = {"sample": {}, "odd": LIKE_LARGE_DATA, "barren": {}}
 
-def check(spark, folder, query):
-    actual, expected = query(spark, folder).toArrow(), run_sql(folder, STATED[query])
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
-    assert_same_rows(actual, expected)
-    return actual
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The results of all selected cases. Small queries mostly wait for Spark, so several run at once."""
 
-@every_query
-def test_on_the_sample_tables(spark, sample, query):
-    assert check(spark, sample, query).num_rows
+    def run(tables, folder, query):
+        session = spark.newSession()
+        with session_settings(session, SETTINGS[tables]):
+            return query(session, folder).toArrow()
 
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(params["tables"], params["query"]) for params in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (tables, query): pool.submit(run, tables, request.getfixturevalue(tables), query) for tables, query in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
-@every_query
-def test_on_odd_rows_without_broadcasts(spark, odd, like_large_data, query):
-    assert check(spark, odd, query).num_rows
 
-
-@every_query
-def test_with_nothing_to_learn_from(spark, barren, query):
-    check(spark, barren, query)
+@pytest.mark.parametrize("tables", SETTINGS)
+@pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
+def test_query_equals_its_sql(results, request, query, tables):
+    actual, expected = results[tables, query].result(), run_sql(request.getfixturevalue(tables), STATED[query])
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.num_rows or tables == "barren"
+    assert_same_rows(actual, expected)

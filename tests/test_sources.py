@@ -14,12 +14,18 @@ from tallygrad.sources.snapshots import SnapshotStore, fingerprint, read_model
 from tests.helpers import Stop, all_lines, assert_same_rows, part_lines, rows_of, session_settings, write_files
 
 VECTOR_SCHEMA = "id long, vec array<double>"
-VECTORS = [(-1, [7.0, 7.0]), (0, [8.0, 8.0]), (1, [1.3, 0.1]), (3, [-1e-300, 2 / 3]), (5, [5e-324, 1.7976931348623157e308])]
+VECTORS = [
+    (-1, [7.0, 7.0]), (0, [8.0, 8.0]), (1, [1.3, 0.1]), (3, [-1e-300, 2 / 3]), (5, [5e-324, 1.7976931348623157e308])
+]
 DENSE = [[1.3, 0.1], [0, 0], [-1e-300, 2 / 3], [0, 0], [5e-324, 1.7976931348623157e308]]
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path):
-    files = {"big.txt": [f"line {n}" * (n % 4) for n in range(900)], "sub folder/big.txt": ["a", "", "b"], "1+1 100%.txt": ["c"]}
+    files = {
+        "big.txt": [f"line {n}" * (n % 4) for n in range(900)],
+        "sub folder/big.txt": ["a", "", "b"],
+        "1+1 100%.txt": ["c"],
+    }
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         lines = read_numbered_lines(spark, write_files(tmp_path / "in put", files))
     assert_same_rows(lines, [(name, n, text) for name, texts in files.items() for n, text in enumerate(texts, 1)])
@@ -79,7 +85,9 @@ def test_sparse_ids_are_refused(spark, tmp_path, write):
 
 def test_a_failed_write_leaves_nothing_behind(spark, tmp_path):
     with pytest.raises(Exception, match="made to fail"):
-        publish_table(spark.range(8).selectExpr("if(id = 7, raise_error('made to fail'), id) AS id"), tmp_path / "table")
+        publish_table(
+            spark.range(8).selectExpr("if(id = 7, raise_error('made to fail'), id) AS id"), tmp_path / "table"
+        )
     assert not (tmp_path / "table").exists()
     assert publish_table(spark.range(8), tmp_path / "table").count() == 8
 

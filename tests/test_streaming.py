@@ -67,7 +67,9 @@ def test_daily_topic_counter(spark, odd, with_stops):
 
 def test_story_router(spark, odd, with_stops):
     model = TopicModel.from_counts(train_counts(inputs.read_stories(spark, odd)))
-    job = with_stops(lambda folder: StoryRouter(spark, folder, model), "news_test_lines", "batch_no = 7", publications=3)
+    job = with_stops(
+        lambda folder: StoryRouter(spark, folder, model), "news_test_lines", "batch_no = 7", publications=3
+    )
     expected = run_sql(odd, bayes_sql.ROUTED_STORIES)
     assert_same_rows(job.stories().select("line_id", "batch_no", "topic"), expected)
     assert (job.folder / "stories").children() == sorted({f"topic={row[2]}" for row in rows_of(expected)})
@@ -76,7 +78,9 @@ def test_story_router(spark, odd, with_stops):
 
 def test_online_regression(spark, odd, with_stops):
     labels, corpus = inputs.read_languages(spark, odd), brute_force.Corpus(odd)
-    job = with_stops(lambda folder: OnlineRegression(spark, folder, labels), "abstract_lines", "batch_no < 5", publications=5)
+    job = with_stops(
+        lambda folder: OnlineRegression(spark, folder, labels), "abstract_lines", "batch_no < 5", publications=5
+    )
     weights, losses = brute_force.online_regression(corpus)
     assert_same_rows(job.weights(), corpus.weight_rows(weights))
     assert_same_rows(job.losses(), losses)
@@ -86,7 +90,9 @@ def test_online_regression(spark, odd, with_stops):
 
 def test_label_tagger(spark, odd, with_stops):
     model = Regression(inputs.read_weights(spark, odd), inputs.read_languages(spark, odd))
-    job = with_stops(lambda folder: LabelTagger(spark, folder, model), "abstract_test_lines", "batch_no > 5", publications=2)
+    job = with_stops(
+        lambda folder: LabelTagger(spark, folder, model), "abstract_test_lines", "batch_no > 5", publications=2
+    )
     assert_same_rows(job.tags(), run_sql(odd, logistic_sql.TAGS))
 
 
@@ -94,26 +100,34 @@ def test_rating_loader(spark, odd, with_stops):
     job = with_stops(lambda folder: RatingLoader(spark, folder), "rating_lines", "batch_no > 5", publications=3)
     lines = rows_of(run_sql(odd, matrix_sql.LOADED_RATINGS))
     assert_same_rows(job.state(), run_sql(odd, matrix_sql.DELIVERED_ENTRY_COUNTS))
-    assert_same_rows(job.ratings().select("user_id", "movie_id", "rating"), [row[2:] for row in lines if row[1] == "ok"])
+    assert_same_rows(
+        job.ratings().select("user_id", "movie_id", "rating"), [row[2:] for row in lines if row[1] == "ok"]
+    )
     assert sum(quarantined(job).values()) == sum(row[1] != "ok" for row in lines)
 
 
 def test_factor_updater_is_not_misled_by_late_updates(spark, odd, with_stops):
     start = inputs.read_factors(spark, odd)
-    job = with_stops(lambda folder: FactorUpdater(spark, folder, start, 8), "factor_updates", "round_no > 1", publications=2)
+    job = with_stops(
+        lambda folder: FactorUpdater(spark, folder, start, 8), "factor_updates", "round_no > 1", publications=2
+    )
     served = one_row_per_factor(job.state().select("side", "id", "vec", "update_id"))
     assert_same_rows(served, run_sql(odd, factorization_sql.WINNING_UPDATES))
     assert quarantined(job) == {"no_vector": 1, "wrong_length": 3, "not_finite": 3, "no_id": 1}
 
 
 def test_error_monitor(spark, odd, with_stops):
-    job = with_stops(lambda folder: ErrorMonitor(spark, folder, inputs.read_factors(spark, odd)), "ratings", "batch_no > 4")
+    job = with_stops(
+        lambda folder: ErrorMonitor(spark, folder, inputs.read_factors(spark, odd)), "ratings", "batch_no > 4"
+    )
     assert_same_rows(job.state().drop("squared_error"), run_sql(odd, factorization_sql.DAILY_ERRORS))
 
 
 def test_online_factorization(spark, odd, with_stops):
     start, model = inputs.read_factors(spark, odd), brute_force.Factors(odd)
-    job = with_stops(lambda folder: OnlineFactorization(spark, folder, start), "ratings", "batch_no < 5", publications=3)
+    job = with_stops(
+        lambda folder: OnlineFactorization(spark, folder, start), "ratings", "batch_no < 5", publications=3
+    )
     model.train_online()
     assert_same_rows(one_row_per_factor(job.factors().drop("n")), model.factor_rows())
     counts = model.counts(model.entries)

@@ -13,6 +13,7 @@ from tallygrad.jobs import bayes, factorization, ingest, logistic
 from tallygrad.operators.factorization.settings import DescentSettings
 from tallygrad.operators.labels import LANGUAGES, LabelSet
 from tallygrad.operators.logistic.settings import RegressionSettings
+from tallygrad.plans.scratch import temporary_scratch
 from tallygrad.session import build_session
 from tallygrad.sources.lines import stream_lines
 from tallygrad.streaming.base import StreamJob
@@ -46,6 +47,11 @@ def bayes_update(spark: SparkSession, args: Namespace) -> None:
     bayes.update(spark, args.runs, args.stories, args.model, args.strict, args.topic_pattern)
 
 
+def bayes_classify(spark: SparkSession, args: Namespace) -> None:
+    """Give each story of some text files its most probable topic."""
+    bayes.classify_files(spark, args.counts, args.input, args.output, args.strict)
+
+
 def logistic_train(spark: SparkSession, args: Namespace) -> None:
     """Train one regression per label on text files, and score test files."""
     settings = RegressionSettings(args.buckets, args.rate, args.regularization, args.passes, args.seed)
@@ -75,6 +81,11 @@ def factorize_more(spark: SparkSession, args: Namespace) -> None:
     factorization.continue_training(ratings, args.model, args.output, args.blocks, args.iterations, settings)
 
 
+def factorize_import(spark: SparkSession, args: Namespace) -> None:
+    """Turn dense W and H files into a stored factor model."""
+    factorization.import_matrices(spark, args.w, args.h, args.model)
+
+
 def _follow(job: StreamJob, args: Namespace) -> None:
     trigger = {"processingTime": args.every} if args.every else {}
     job.start(stream_lines(job.spark, args.inbox), **trigger).awaitTermination()
@@ -150,6 +161,7 @@ def build_parser() -> ArgumentParser:
     add(bayes_train, "input output", topics, strict).add_argument("files", type=int, help="number of count files")
     add(bayes_merge, "runs output", strict)
     add(bayes_update, "runs stories model", topics, strict)
+    add(bayes_classify, "counts input output", strict)
     training = add(logistic_train, "training test output", hashing, rates, passes, seed, strict)
     training.add_argument(
         "--pass-size", type=int, help="with --legacy: examples per pass, if a file holds several passes"
@@ -159,6 +171,7 @@ def build_parser() -> ArgumentParser:
     factorizing = add(factorize, "input w h", sizes, descent, seed, strict)
     factorizing.add_argument("--work", help="progress folder, else <w>-work")
     add(factorize_more, "ratings model output", _options(iterations=(10, "strata to train")), descent)
+    add(factorize_import, "w h model")
     for follower in (
         add(stream_bayes, "inbox folder"),
         add(stream_logistic, "inbox folder", hashing, rates),
@@ -174,8 +187,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallygrad").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        args.run(SparkSession.getActiveSession() or build_session(), args)
+        with temporary_scratch(spark):
+            args.run(spark, args)
     except TallygradError as error:
         print(f"tallygrad: {error}", file=sys.stderr)
         return 1

@@ -1,16 +1,17 @@
-"""Training, merging and updating Naive Bayes count models."""
+"""Training, merging, updating and applying Naive Bayes count models."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrad.errors import SettingsError
 from tallygrad.functions.text import TOPIC_PATTERN
+from tallygrad.operators.bayes.classifier import TopicModel, classify
 from tallygrad.operators.bayes.counts import add_counts, merge_counts, merge_runs, train_counts
 from tallygrad.operators.corpus import match_topics, tokenize
 from tallygrad.sources.count_files import read_count_files, write_count_files
 from tallygrad.sources.filesystem import Location, SharedPath, publishing
 from tallygrad.sources.labeled_text import parse_labeled_lines
 from tallygrad.sources.lines import read_lines
-from tallygrad.sources.quarantine import accepted, quarantine, require_clean
+from tallygrad.sources.quarantine import accepted, quarantine, read_parsed_lines, require_clean
 from tallygrad.sources.snapshots import SnapshotStore
 
 
@@ -43,6 +44,18 @@ def train(
         write_count_files(_count(stories, topic_pattern), staging, n_files)
 
 
+def classify_files(
+    spark: SparkSession, counts_folder: Location, input_folder: Location, output_folder: Location, strict: bool = False
+) -> None:
+    """Give each story the most probable topic under the count files, as the table `topics`."""
+    with publishing(spark, output_folder) as staging:
+        counts = _screen(read_count_files(spark, counts_folder), staging / "quarantine" / "counts", strict)
+        parsed = read_parsed_lines(spark, input_folder, parse_labeled_lines, strict)
+        quarantine(parsed, staging / "quarantine" / "stories")
+        stories = tokenize(accepted(parsed).select("file_name", "line_no", "body"))
+        classify(stories, TopicModel.from_counts(merge_counts(counts))).write.parquet(str(staging / "topics"))
+
+
 def merge(spark: SparkSession, runs_folder: Location, output_folder: Location, strict: bool = False) -> DataFrame:
     """Add up the count files of separate runs into the table `model`, and return it."""
     with publishing(spark, output_folder) as staging:

@@ -9,8 +9,7 @@ from pyspark.sql.types import StructType
 from tallygrad.plans.ranks import with_running_totals
 from tallygrad.sources.filesystem import Location, SharedPath, publishing
 from tallygrad.sources.labeled_text import parse_labeled_lines
-from tallygrad.sources.lines import read_numbered_lines
-from tallygrad.sources.quarantine import OK, accepted, quarantine, rejected, require_clean
+from tallygrad.sources.quarantine import OK, accepted, quarantine, read_parsed_lines, rejected
 from tallygrad.sources.ratings_csv import parse_rating_lines
 
 DOCUMENT_SCHEMA = "doc_no bigint, file_name string, line_no bigint, label_field string, body string"
@@ -61,9 +60,7 @@ def load_documents(
     """
     output = SharedPath(spark, output_folder)
     output.require_absent()
-    parsed = parse_labeled_lines(read_numbered_lines(spark, input_folder))
-    if strict:
-        require_clean(parsed)
+    parsed = read_parsed_lines(spark, input_folder, parse_labeled_lines, strict)
     return _load(parsed, _with_doc_no(accepted(parsed)), "documents", DOCUMENT_SCHEMA, output)
 
 
@@ -71,7 +68,5 @@ def load_ratings(spark: SparkSession, input_folder: Location, output_folder: Loc
     """Load `user,movie,rating` files into the tables `ratings` and `quarantine`."""
     output = SharedPath(spark, output_folder)
     output.require_absent()
-    parsed = parse_rating_lines(read_numbered_lines(spark, input_folder))
-    if strict:
-        require_clean(parsed)
+    parsed = read_parsed_lines(spark, input_folder, parse_rating_lines, strict)
     return _load(parsed, accepted(parsed), "ratings", RATING_SCHEMA, output)

@@ -18,10 +18,10 @@ from tallygrad.operators.labels import LANGUAGES, LabelSet
 from tallygrad.operators.logistic.descent import (
     LegacyRate,
     Schedule,
-    SteadyRate,
     run_pass,
     shard_at_random,
     shard_by_file,
+    steady_rates,
 )
 from tallygrad.operators.logistic.passes import WeightMatrix
 from tallygrad.operators.logistic.scoring import Regression, per_label
@@ -29,8 +29,7 @@ from tallygrad.operators.logistic.settings import N_BUCKETS, RegressionSettings
 from tallygrad.plans.scratch import pin
 from tallygrad.sources.filesystem import Location, SharedPath
 from tallygrad.sources.labeled_text import parse_labeled_lines
-from tallygrad.sources.lines import read_numbered_lines
-from tallygrad.sources.quarantine import accepted, quarantine, require_clean
+from tallygrad.sources.quarantine import accepted, quarantine, read_parsed_lines
 from tallygrad.sources.score_files import write_score_files
 from tallygrad.sources.snapshots import SnapshotStore, fingerprint
 
@@ -45,13 +44,12 @@ def _unfinished_output(spark: SparkSession, output_folder: Location) -> SharedPa
     return output
 
 
-def _read(spark: SparkSession, folder: Location, strict: bool, labels: LabelSet | None = None) -> DataFrame:
-    """The parsed lines. Their labels are checked only if `labels` is given."""
-    lines = read_numbered_lines(spark, folder)
-    parsed = parse_labeled_lines(lines) if labels is None else parse_example_lines(lines, labels)
-    if strict:
-        require_clean(parsed)
-    return parsed
+def _read_training(spark: SparkSession, folder: Location, labels: LabelSet, strict: bool) -> DataFrame:
+    return read_parsed_lines(spark, folder, partial(parse_example_lines, labels=labels), strict)
+
+
+def _read_test(spark: SparkSession, folder: Location, strict: bool) -> DataFrame:
+    return read_parsed_lines(spark, folder, parse_labeled_lines, strict)
 
 
 def _score(model: Regression, parsed: DataFrame, output: SharedPath, line_ids: DataFrame | None) -> DataFrame:
@@ -72,8 +70,7 @@ def _train(
 ) -> Regression:
     """Make one pass per schedule, storing the model after each and skipping those stored already."""
     store = SnapshotStore(parsed.sparkSession, output / "model")
-    lines = parsed.select(*_LINE, "raw_line")
-    run = {**asdict(settings), "labels": astuple(labels), "schedule": repr(schedules[0]), "input": fingerprint(lines)}
+    run = {**asdict(settings), "labels": astuple(labels), "schedule": repr(schedules[0]), "input": fingerprint(parsed)}
     saved = store.resume(run)
     model = WeightMatrix.load(saved and saved.table("weights"), labels, settings.n_buckets)
     n_done = saved.facts["passes"] if saved else 0
@@ -98,9 +95,9 @@ def train_and_score(
 ) -> DataFrame:
     """Train by stochastic gradient descent on shuffled shards, then score. Resumes after the last finished pass."""
     output = _unfinished_output(spark, output_folder)
-    training, test = _read(spark, training_folder, strict, labels), _read(spark, test_folder, strict)
+    training, test = _read_training(spark, training_folder, labels, strict), _read_test(spark, test_folder, strict)
     make_shards = partial(shard_at_random, example_id=_LINE, seed=settings.seed)
-    schedules = [SteadyRate(settings.rate_in_pass(pass_no)) for pass_no in range(1, settings.passes + 1)]
+    schedules = steady_rates(settings)
     return _score(_train(training, make_shards, schedules, labels, settings, output), test, output, line_ids)
 
 
@@ -120,7 +117,7 @@ def train_and_score_legacy(
     Each file is read once, in order, so `settings.passes` has no effect; see `LegacyRate`.
     """
     output = _unfinished_output(spark, output_folder)
-    training, test = _read(spark, training_folder, strict, labels), _read(spark, test_folder, strict)
+    training, test = _read_training(spark, training_folder, labels, strict), _read_test(spark, test_folder, strict)
     make_shards, schedules = partial(shard_by_file, order="line_no"), [LegacyRate(settings.rate, pass_size)]
     return _score(_train(training, make_shards, schedules, labels, settings, output), test, output, line_ids)
 
@@ -150,4 +147,4 @@ def score(
     """Score with a loaded model, or with the one in a folder; see `load_model`."""
     output = _unfinished_output(spark, output_folder)
     model = model if isinstance(model, Regression) else load_model(spark, model)
-    return _score(model, _read(spark, test_folder, strict), output, line_ids)
+    return _score(model, _read_test(spark, test_folder, strict), output, line_ids)

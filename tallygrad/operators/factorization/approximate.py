@@ -1,4 +1,4 @@
-"""Approximate top-k searches whose cost is linear in the number of vectors. Results are as in `search`."""
+"""Approximate top-k searches that compare each vector with few others. Results are as in `search`."""
 
 import math
 
@@ -19,24 +19,19 @@ from tallygrad.plans.ranks import with_position
 from tallygrad.plans.scratch import pin
 
 _MIN_TASK_VECTORS, _MAX_TASK_VECTORS = 500, 50_000
+_MIN_PROBES, _MAX_PROBES = 32, 1000
 _MAX_CURVE_AXES = 12
 
 
-def shortlist_matches(
-    queries: DataFrame,
-    candidates: DataFrame,
-    banned: DataFrame,
-    k: int,
-    n_probes: int = 32,
-    shortlist: int = 200,
-    seed: int = 0,
-) -> DataFrame:
-    """Nearly `best_matches`, at a cost per query that does not grow with the candidates.
+def shortlist_matches(queries: DataFrame, candidates: DataFrame, banned: DataFrame, k: int, seed: int = 0) -> DataFrame:
+    """Nearly `best_matches`, at a cost per query that grows at most with the root of the candidates.
 
     A query's ranking depends only on its direction. A few queries are drawn as probes and get an
     exact shortlist; every query then searches the shortlist of the probe closest in direction.
     Queries for which the bans leave fewer than `k` there get the exact search.
     """
+    effort = min(math.isqrt(candidates.count()) // 2, _MAX_PROBES)
+    n_probes, shortlist = max(effort, _MIN_PROBES), max(effort, 20 * k)
     drawn = pin(unit_vectors(queries).orderBy(random_bits(seed, "probe", "id")).limit(n_probes))
     probes = drawn.toArrow().sort_by("id")
     if not probes.num_rows:
@@ -55,7 +50,7 @@ def shortlist_matches(
     bans = lookup(banned.distinct(), placed.drop("vec"), ["id"], "match_id")
 
     probe_no = F.array_position(literal_array(probes["id"].to_pylist(), "bigint"), F.col("id")) - 1
-    shortlists = best_matches(drawn, candidates, banned.limit(0), max(shortlist, k))
+    shortlists = best_matches(drawn, candidates, banned.limit(0), shortlist)
     offered = (
         shortlists.select(probe_no.alias("probe_no"), F.col("match_id").alias("id"))
         .join(candidates, "id")

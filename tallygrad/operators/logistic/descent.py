@@ -162,11 +162,18 @@ def run_pass(
     return model.moved_to(sums.weights / sums.n_shards, sums.touches), sums.loss / sums.n_examples
 
 
-def train(shards: DataFrame, labels: LabelSet, settings: RegressionSettings) -> DataFrame:
-    """The weight table after all passes from zero."""
+def steady_rates(settings: RegressionSettings) -> list[SteadyRate]:
+    """The schedule of each pass."""
+    return [SteadyRate(settings.rate_in_pass(pass_no)) for pass_no in range(1, settings.passes + 1)]
+
+
+def train(
+    shards: DataFrame, labels: LabelSet, settings: RegressionSettings, schedules: Sequence[Schedule] = ()
+) -> DataFrame:
+    """The weight table after one pass from zero per schedule, by default those of the settings."""
     model = WeightMatrix.zeros(labels, settings.n_buckets)
-    for pass_no in range(1, settings.passes + 1):
-        model, _ = run_pass(shards, model, SteadyRate(settings.rate_in_pass(pass_no)), settings)
+    for schedule in schedules or steady_rates(settings):
+        model, _ = run_pass(shards, model, schedule, settings)
     return upload(shards.sparkSession, model.rows())
 
 

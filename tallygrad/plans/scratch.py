@@ -4,7 +4,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 from tallygrad.errors import SettingsError
 from tallygrad.sources.filesystem import SharedPath, write_table
 
+_scopes: list[list[str]] = []
+
 
 def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -30,7 +33,22 @@ def _checkpoint_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> SharedPath:
     """A new, not yet existing path in the shared checkpoint folder."""
-    return SharedPath(spark, _checkpoint_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    path = SharedPath(spark, _checkpoint_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    if _scopes:
+        _scopes[-1].append(str(path))
+    return path
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch paths made in this block when it ends. DataFrames that read them stop working."""
+    _scopes.append(made := [])
+    try:
+        yield
+    finally:
+        _scopes.pop()
+        for path in made:
+            SharedPath(spark, path).remove()
 
 
 def pin(frame: DataFrame) -> DataFrame:

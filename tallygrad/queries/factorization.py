@@ -95,6 +95,14 @@ def exported_h(spark: SparkSession, folder: str) -> DataFrame:
     return dense_csv.read_matrix(spark, output)
 
 
+def imported_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored model as a factor table again, after it was handed over as dense W and H files."""
+    files, model = scratch_path(spark, "matrices"), read_factors(spark, folder)
+    dense_csv.write_vectors_as_rows(one_side(model, USERS), STORED_RANK, files / USERS)
+    dense_csv.write_vectors_as_columns(one_side(model, MOVIES), STORED_RANK, files / MOVIES)
+    return one_row_per_factor(jobs.import_matrices(spark, files / USERS, files / MOVIES, files / "model"))
+
+
 def objective(spark: SparkSession, folder: str) -> DataFrame:
     """The stored model's squared error, penalty and objective."""
     return evaluation.objective(*_ratings_and_model(spark, folder), _SETTINGS.regularization)

@@ -9,9 +9,10 @@ _JOINED = """(
 
 _ENTRIES = f"(SELECT * FROM {_JOINED} WHERE error IS NOT NULL)"
 
+_STORED = "(SELECT 'w' AS side, user_id AS id, vec FROM user_factors UNION ALL SELECT 'h', * FROM movie_factors)"
+
 _MERGED = f"""(
-    WITH stored AS (SELECT 'w' AS side, user_id AS id, vec FROM user_factors UNION ALL SELECT 'h', *
-        FROM movie_factors),
+    WITH stored AS {_STORED},
     winners AS (
         SELECT * FROM {both_sides("factor_updates")}
         WHERE id IS NOT NULL AND len(vec) = 8 AND len([x for x in vec if isfinite(x)]) = 8
@@ -54,6 +55,10 @@ DENSE_W = f"SELECT id AS line_no, factor AS field_no, cell FROM {_dense('user_fa
 
 DENSE_H = f"SELECT factor AS line_no, id AS field_no, cell FROM {_dense('movie_factors', 'movie_id')}"
 
+IMPORTED_FACTORS = f"""
+    SELECT side, id, unnest(range(8))::INT AS factor_no, unnest(vec) AS factor_value
+    FROM {_STORED} WHERE id >= 1 AND list_bool_or([x <> 0 for x in vec])"""
+
 OBJECTIVE = f"""
     WITH entries AS {_ENTRIES},
     used AS (SELECT DISTINCT side, id, if(side = 'w', w, h) AS vec FROM {both_sides("entries")}),

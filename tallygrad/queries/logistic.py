@@ -110,6 +110,20 @@ def loss_curve(spark: SparkSession, folder: str) -> DataFrame:
     return by_language(descent.loss_curve(shards, languages, _SETTINGS))
 
 
+def legacy_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Test quality per language of the legacy arithmetic and of three regular passes, to judge a switch."""
+    languages = read_languages(spark, folder)
+    shards = descent.shard_by_file(read_examples(spark, folder, languages), "line_id")
+    test = _test_examples(spark, folder, languages)
+
+    def judge(method: str, schedules: list[descent.Schedule]) -> DataFrame:
+        model = Regression(descent.train(shards, languages, _SETTINGS, schedules), languages)
+        return evaluation.confusion(model.predict(test)).select(F.lit(method).alias("method"), "*")
+
+    legacy = judge("legacy", [descent.LegacyRate(_SETTINGS.rate)])
+    return by_language(legacy.union(judge("regular", descent.steady_rates(_THREE_PASSES))))
+
+
 def optimal_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The weights at the optimum of the regularized loss, stored with a report of passes and objectives."""
     languages = read_languages(spark, folder)

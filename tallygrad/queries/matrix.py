@@ -76,3 +76,8 @@ def step_schedule(spark: SparkSession, folder: str) -> DataFrame:
 def block_balance(spark: SparkSession, folder: str) -> DataFrame:
     """How unevenly entries fall into blocks at three block counts, to choose one."""
     return blocks.block_balance(read_entries(spark, folder), [10, 50, 200])
+
+
+def visit_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How often 50 iterations on random strata would visit the entries, to see how many they would miss."""
+    return blocks.visit_counts(read_entries(spark, folder), blocks.RandomBlocks(N_BLOCKS, SEED), 50)

@@ -1,5 +1,7 @@
 """Loading and preparing the text corpora."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from tallygrad.operators.logistic.settings import N_BUCKETS
 from tallygrad.plans.scratch import scratch_path
 from tallygrad.queries.inputs import read_documents, read_languages
 from tallygrad.sources.archive import restore_files
-from tallygrad.sources.labeled_text import labeled_documents
+from tallygrad.sources.labeled_text import labeled_documents, parse_labeled_lines
 from tallygrad.sources.quarantine import accepted, quarantine
+from tallygrad.sources.ratings_csv import parse_rating_lines
 from tallygrad.sources.tables import read_table
 
 
@@ -21,6 +24,21 @@ def loaded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select("file_name", "line_no", "status", "doc_no", "label_field", "body")
 
 
+def line_statuses(spark: SparkSession, folder: str) -> DataFrame:
+    """Per input table and file, the lines that its job would accept or reject, to find bad files before a run."""
+    parsers = {
+        "news_lines": parse_labeled_lines,
+        "abstract_lines": partial(corpus.parse_example_lines, labels=read_languages(spark, folder)),
+        "rating_lines": parse_rating_lines,
+    }
+    statuses = (
+        parse(read_table(spark, folder, table)).select(F.lit(table).alias("table_name"), "file_name", "status")
+        for table, parse in parsers.items()
+    )
+    lines = reduce(DataFrame.union, statuses)
+    return lines.groupBy("table_name", "file_name", "status").agg(F.count("*").alias("n_lines"))
+
+
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each story's tokens, as both text learners see them."""
     stories = read_documents(spark, folder, "news_lines")

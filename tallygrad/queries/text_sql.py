@@ -1,5 +1,7 @@
 """DuckDB SQL for the text queries, and the subqueries that the learners' SQL shares."""
 
+from tallygrad.queries.matrix_sql import LOADED_RATINGS
+
 # DuckDB's \s lacks the vertical tab.
 _TOKENS = r"regexp_extract_all(regexp_replace({}, '[^\w\s\x0B]', '', 'g'), '\w+')"
 
@@ -46,6 +48,19 @@ LOADED_DOCUMENTS = r"""
            if(tab > 0, line[:tab - 1], NULL) AS label_field, if(tab > 0, line[tab + 1:], NULL) AS body
     FROM lines"""
 
+LINE_STATUSES = f"""
+    WITH abstracts AS (
+        SELECT file_name, CASE WHEN coalesce(raw_line, '') = '' THEN 'blank'
+                               WHEN NOT contains(raw_line, chr(9)) THEN 'no_tab'
+                               WHEN line_id IN (SELECT line_id FROM {examples("abstract_lines")}) THEN 'ok'
+                               ELSE 'unknown_label' END AS status
+        FROM abstract_lines),
+    lines AS (
+        SELECT 'news_lines' AS table_name, file_name, status FROM ({LOADED_DOCUMENTS})
+        UNION ALL SELECT 'abstract_lines', * FROM abstracts
+        UNION ALL SELECT 'rating_lines', file_name, status FROM ({LOADED_RATINGS}) JOIN rating_lines USING (line_id))
+    SELECT *, count(*) AS n_lines FROM lines GROUP BY ALL"""
+
 DOCUMENT_TOKENS = f"""
     SELECT line_id, len(tokens)::INT AS n_tokens, coalesce(array_to_string(tokens, ' '), '') AS tokens
     FROM {documents("news_lines")}"""

@@ -138,3 +138,9 @@ def read_matrix(spark: SparkSession, folder: Location) -> DataFrame:
     )
     field_no = F.col("first_field") + F.col("position")
     return cells.select("line_no", field_no.alias("field_no"), F.col("text").cast("double").alias("cell"))
+
+
+def vectors_from_cells(cells: DataFrame, identifier: str, factor: str) -> DataFrame:
+    """`(id, vec)` for the non-zero vectors of `read_matrix`, given which of its columns is the id and the factor."""
+    vec = F.sort_array(F.collect_list(F.struct(factor, "cell")))["cell"].alias("vec")
+    return cells.groupBy(F.col(identifier).alias("id")).agg(vec).where(F.exists("vec", lambda number: number != 0))

@@ -5,6 +5,8 @@ may instead be stored the way Spark partitions output: as a folder `file_name=<n
 numbered parts. Files in a folder `batch_no=<n>` belong to delivery n.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,24 +54,28 @@ def stream_lines(spark: SparkSession, folder: Location, **options: str) -> DataF
     return _describe(spark.readStream.options(**options).text(str(folder), recursiveFileLookup=True), folder)
 
 
-def read_numbered_lines(spark: SparkSession, folder: Location) -> DataFrame:
+def read_numbered_lines(
+    spark: SparkSession, folder: Location, parse: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
     """`(file_name, line_no, raw_line)`, with lines numbered from 1 within their file.
 
     The text is not shuffled and a large file is still read by many tasks: every split numbers
     its own lines, and is then shifted by the number of lines in the file's earlier splits.
+    `parse` may add or change columns but must keep every row. It runs once, however often the
+    result is used.
     """
-    scan = spark.read.text(str(folder), recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("row_no"),
-        F.col("value").alias("raw_line"),
+    scan = spark.read.text(str(folder), recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS uri",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS row_no",
+        "value AS raw_line",
     )
     # Two scans could be split differently if the cluster grew or shrank between them.
-    rows = ScratchTable(scan).read()
-    up_to_split = Window.partitionBy("file_name").orderBy(F.length("uri"), "uri", "split_start")
-    splits = rows.groupBy("uri", "split_start").agg(F.max("row_no").alias("last_row"), F.count("*").alias("n_lines"))
+    rows, split = ScratchTable(parse(scan)).read(), ["uri", "split_start"]
+    up_to_split = Window.partitionBy("file_name").orderBy(F.length("uri"), *split)
+    splits = rows.groupBy(*split).agg(F.max("row_no").alias("last_row"), F.count("*").alias("n_lines"))
     shift = F.sum("n_lines").over(up_to_split) - F.col("last_row")
-    shifts = _with_file_name(splits, folder).select("uri", "split_start", "file_name", shift.alias("shift"))
-    return lookup(rows, pin(shifts), ["uri", "split_start"], "row_no").select(
-        "file_name", (F.col("row_no") + F.col("shift")).alias("line_no"), "raw_line"
+    shifts = _with_file_name(splits, folder).select(*split, "file_name", shift.alias("shift"))
+    return lookup(rows, pin(shifts), split, "row_no").select(
+        "file_name", (F.col("row_no") + F.col("shift")).alias("line_no"), *rows.drop(*split, "row_no").columns
     )

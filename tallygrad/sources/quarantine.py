@@ -3,11 +3,14 @@
 Parsers keep every line and give it a `status`: `ok`, or the reason for rejecting it.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrad.errors import MalformedInputError
 from tallygrad.sources.filesystem import Location, SharedPath, publish_table
+from tallygrad.sources.lines import read_numbered_lines
 
 OK = "ok"
 
@@ -35,6 +38,17 @@ def require_clean(parsed: DataFrame) -> None:
         raise MalformedInputError(f"{place}: {line.reason}: {line.raw_line!r:.{_QUOTED_LENGTH}}")
 
 
+def read_parsed_lines(
+    spark: SparkSession, folder: Location, parse: Callable[[DataFrame], DataFrame], strict: bool
+) -> DataFrame:
+    """Read, number and parse text files once. Only rejected lines keep their `raw_line`."""
+    rejected_text = F.when(F.col("status") != OK, F.col("raw_line"))
+    parsed = read_numbered_lines(spark, folder, lambda lines: parse(lines).withColumn("raw_line", rejected_text))
+    if strict:
+        require_clean(parsed)
+    return parsed
+
+
 def quarantine(parsed: DataFrame, folder: Location) -> None:
     """Store the rejected lines as a table, unless the run that is being resumed has done so."""
     if not SharedPath(parsed.sparkSession, folder).exists():

@@ -65,3 +65,11 @@ def test_draws_depend_on_the_seed_alone(spark, odd, draw):
         sorted(rows_of(draw(*case))) for case in [(ids, 4, 1), (ids.repartition(7), 4, 1), (ids, 4, 2)]
     )
     assert first == shuffled != reseeded
+
+
+def test_visit_counts_are_those_of_the_strata_that_training_uses(spark, odd):
+    entries = read_entries(spark, odd)
+    visits = Counter(row[0] for row in rows_of(blocks.RandomBlocks(10, seed=0).assign(entries, range(50))))
+    expected = Counter(visits[row[0]] for row in rows_of(entries))
+    assert dict(rows_of(matrix.visit_counts(spark, odd))) == expected
+    assert 4 < visits.total() / expected.total() < 6

@@ -82,6 +82,16 @@ def test_merged_shards_equal_the_model_of_the_whole_corpus(spark, tmp_path):
     assert reasons(spark, tmp_path / "merged" / "quarantine") == ["bad_count", "bad_key", "no_tab"]
 
 
+def test_count_files_classify_new_stories(spark, tmp_path):
+    counts = write_files(tmp_path / "counts", {"part": [f"{key}\t{n}" for key, n in COUNTS.items()]})
+    stories = write_files(tmp_path / "in", {"new.txt": ["\ta a a", "no tab", "CCAT\tb b unknown"]})
+    assert run("bayes-classify", counts, stories, tmp_path / "out") == 0
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "out" / "topics")),
+        [("new.txt", 1, "CCAT", np.log(2 / 6 * (3 / 8) ** 3)), ("new.txt", 3, "ECAT", np.log(3 / 6 * (4 / 7) ** 2))],
+    )
+
+
 def test_model_update_applies_each_delivery_once(spark, tmp_path):
     runs, stories, model = write_files(
         tmp_path / "runs", {"old": ["Y=*\t10", "cut"]}
@@ -203,6 +213,14 @@ def test_factorization_fails_clearly(spark, tmp_path, line, options, error):
     assert SnapshotStore(spark, tmp_path / "w-work" / "model").latest() is None
 
 
+def test_dense_files_from_elsewhere_become_a_stored_model(spark, tmp_path):
+    np.savetxt(tmp_path / "w.csv", [[1.3, 0.1], [0, 0], [0.8, 0]], delimiter=",")
+    np.savetxt(tmp_path / "h.csv", [[0, 0.5], [0, -2]], delimiter=",")
+    assert run("factorize-import", tmp_path / "w.csv", tmp_path / "h.csv", tmp_path / "model") == 0
+    expected = [("w", 1, [1.3, 0.1]), ("w", 3, [0.8, 0.0]), ("h", 2, [0.5, -2.0])]
+    assert_same_rows(read_model(spark, tmp_path / "model", "factors"), expected)
+
+
 def test_continued_training_resumes_with_its_update_count(spark, tmp_path, odd):
     factorization.store_factors(read_factors(spark, odd), tmp_path / "start")
     command = "factorize-more", f"{odd}/ratings.parquet", tmp_path / "start", tmp_path / "out", "--iterations", 7

@@ -97,6 +97,14 @@ def test_legacy_scores(spark, request, tables):
     assert_same_rows(logistic.legacy_scores(spark, folder), test.score_rows(brute_force.legacy_model(corpus)))
 
 
+def test_legacy_comparison(spark, odd):
+    corpus = Corpus(odd)
+    test = Corpus(odd, "abstract_test_lines", buckets=corpus.buckets)
+    models = {"legacy": brute_force.legacy_model(corpus), "regular": brute_force.sharded_models(corpus, 3)[-1]}
+    expected = [(name, *pair) for name, weights in models.items() for pair in zip(test.labels, test.log_loss(weights))]
+    assert_same_rows(logistic.legacy_comparison(spark, odd).select("method", "lang_code", "log_loss"), expected)
+
+
 def test_online_training_and_its_progressive_loss(spark, odd):
     corpus = Corpus(odd)
     weights, losses = brute_force.online_regression(corpus)

@@ -15,7 +15,7 @@ from tallygrad.operators.linear import sum_feature_weights
 from tallygrad.plans import sums
 from tallygrad.plans.joins import fits_broadcast, lookup
 from tallygrad.plans.ranks import top_k, with_position, with_running_totals
-from tallygrad.plans.scratch import pin, scratch_path
+from tallygrad.plans.scratch import ScratchTable, pin, scratch_path, temporary_scratch
 from tests.helpers import assert_same_rows, rows_of, session_settings
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -114,6 +114,14 @@ def test_scratch_lies_in_the_checkpoint_folder(spark):
     assert (spark.conf.get("spark.checkpoint.dir", None) or "tallygrad-") in str(scratch_path(spark, "x"))
 
 
+def test_temporary_scratch_removes_only_what_its_block_made(spark):
+    earlier = ScratchTable(spark.range(3))
+    with temporary_scratch(spark):
+        (made := scratch_path(spark, "x")).make_folder()
+    assert not made.exists()
+    assert earlier.read().count() == 3
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(SettingsError, match="spark.checkpoint.dir"):

@@ -38,6 +38,7 @@ STATED = {
     bayes.streamed_daily_counts: bayes_sql.DAILY_COUNTS,
     bayes.routed_stories: bayes_sql.ROUTED_STORIES,
     text.loaded_documents: text_sql.LOADED_DOCUMENTS,
+    text.line_statuses: text_sql.LINE_STATUSES,
     text.document_tokens: text_sql.DOCUMENT_TOKENS,
     text.topic_labels: text_sql.TOPIC_LABELS,
     text.language_targets: text_sql.LANGUAGE_TARGETS,
@@ -68,6 +69,7 @@ STATED = {
     factorization.merged_factors: factorization_sql.MERGED_FACTORS,
     factorization.exported_w: factorization_sql.DENSE_W,
     factorization.exported_h: factorization_sql.DENSE_H,
+    factorization.imported_factors: factorization_sql.IMPORTED_FACTORS,
     factorization.objective: factorization_sql.OBJECTIVE,
     factorization.predicted_ratings: factorization_sql.PREDICTED_RATINGS,
     factorization.error_by_activity: factorization_sql.ERROR_BY_ACTIVITY,

@@ -71,14 +71,28 @@ def logistic_score(spark: SparkSession, args: Namespace) -> None:
 def factorize(spark: SparkSession, args: Namespace) -> None:
     """Factorize rating CSV files into the dense matrices W and H."""
     settings = DescentSettings(args.step_exponent, args.regularization)
-    shape = args.rank, args.blocks, args.iterations
-    factorization.factorize(spark, args.input, args.w, args.h, *shape, settings, args.seed, args.strict, args.work)
+    factorization.factorize(
+        spark,
+        args.input,
+        args.w,
+        args.h,
+        rank=args.rank,
+        n_blocks=args.blocks,
+        iterations=args.iterations,
+        settings=settings,
+        seed=args.seed,
+        strict=args.strict,
+        work_folder=args.work,
+        save_every=args.save_every,
+    )
 
 
 def factorize_more(spark: SparkSession, args: Namespace) -> None:
     """Train a stored factor model further on a Parquet table of ratings."""
     ratings, settings = spark.read.parquet(args.ratings), DescentSettings(args.step_exponent, args.regularization)
-    factorization.continue_training(ratings, args.model, args.output, args.blocks, args.iterations, settings)
+    factorization.continue_training(
+        ratings, args.model, args.output, args.blocks, args.iterations, settings, args.save_every
+    )
 
 
 def factorize_import(spark: SparkSession, args: Namespace) -> None:
@@ -154,6 +168,7 @@ def build_parser() -> ArgumentParser:
         blocks=(10, "blocks per side, which is also the number of parallel tasks"),
         step_exponent=(DescentSettings.step_exponent, "the step of update n is (100 + n) to minus this power"),
         regularization=(DescentSettings.regularization, "L2 strength"),
+        save_every=(factorization.SAVE_EVERY, "iterations between saves; with many blocks, about as many as those"),
     )
 
     add(load_documents, "input output", strict)

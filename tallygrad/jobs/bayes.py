@@ -79,6 +79,8 @@ def update(
     so no delivery is ever added twice. Returns the counts with this call's `n_before` and `n_added`.
     """
     stories, quarantines = SharedPath(spark, stories_folder), SharedPath(spark, model_folder) / "quarantine"
+    if not stories.exists():
+        raise SettingsError(f"{stories} does not exist")
     strays = [name for name in stories.children() if not name.startswith(("batch_no=", ".", "_"))]
     if strays:
         raise SettingsError(

@@ -7,12 +7,10 @@ from tallygrad.functions.hashing import random_below
 from tallygrad.functions.numeric import total
 from tallygrad.functions.vectors import literal_array
 from tallygrad.operators.labels import collect_per_label, pivot_labels
+from tallygrad.plans.sums import HLL_BITS, task_team
 
 ALL_TOPICS = "*"
 
-# 2^14 HyperLogLog registers give a standard error of 0.8%.
-HLL_BITS = 14
-
 
 def _occurrences(stories: DataFrame) -> DataFrame:
     """One row per topic occurrence and token. A topic without tokens gets a null word."""
@@ -25,7 +23,7 @@ def vocabulary_sizes(stories: DataFrame) -> DataFrame:
     words = stories.select("tokens", F.posexplode_outer("topics").alias("match_no", "topic")).select(
         "topic", (F.coalesce("match_no", F.lit(0)) == 0).alias("is_first"), F.explode_outer("tokens").alias("word")
     )
-    per_topic = words.groupBy("topic").agg(
+    per_topic = words.groupBy("topic", task_team()).agg(
         F.count("word").alias("n_tokens"),
         F.count(F.when(F.col("is_first"), F.col("word"))).alias("n_once"),
         F.hll_sketch_agg("word", HLL_BITS).alias("sketch"),
@@ -50,11 +48,15 @@ def frequent_words(stories: DataFrame, share: float) -> DataFrame:
     m = 16/share that is under a quarter of `share`, so the cut is made at three quarters.
     """
     n_listed, n_counters = int(2 / share), int(16 / share)
+    sketch = F.expr(f"approx_top_k_accumulate(word, {n_counters})").alias("sketch")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_counters}), {n_listed})").alias("top")
     sketches = (
         _occurrences(stories)
         .where(F.col("word").isNotNull())
+        .groupBy("topic", task_team())
+        .agg(F.count("*").alias("n"), sketch)
         .groupBy("topic")
-        .agg(F.count("*").alias("topic_tokens"), F.expr(f"approx_top_k(word, {n_listed}, {n_counters})").alias("top"))
+        .agg(F.sum("n").alias("topic_tokens"), top)
     )
     words = sketches.select("topic", F.inline("top").alias("word", "approx_n"), "topic_tokens")
     return words.where(F.col("approx_n") >= 0.75 * share * F.col("topic_tokens"))

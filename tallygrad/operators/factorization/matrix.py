@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from tallygrad.functions.numeric import total
 from tallygrad.plans.joins import broadcast_limit, row_bytes, salted_join
 from tallygrad.plans.ranks import with_position
+from tallygrad.plans.sums import HLL_BITS, task_team
 
 USERS, MOVIES = "w", "h"
 ID_COLUMNS = {USERS: "user_id", MOVIES: "movie_id"}
 
-# 2^14 HyperLogLog registers give a standard error of 0.8%.
-_HLL_BITS = 14
-
 
 def complete_entries(ratings: DataFrame) -> DataFrame:
     """The rows with a user, a movie and a rating. Repeated cells all stay."""
@@ -91,8 +89,12 @@ def growth(entries: DataFrame) -> DataFrame:
     The entries are reduced to three fixed-size sketches per delivery; only those are accumulated.
     """
     counted = {"users": F.col("user_id"), "movies": F.col("movie_id"), "cells": F.xxhash64("user_id", "movie_id")}
-    sketches = entries.groupBy("batch_no").agg(
-        F.count("*").alias("n"), *(F.hll_sketch_agg(value, _HLL_BITS).alias(name) for name, value in counted.items())
+    built = [F.hll_sketch_agg(value, HLL_BITS).alias(name) for name, value in counted.items()]
+    sketches = (
+        entries.groupBy("batch_no", task_team())
+        .agg(F.count("*").alias("n"), *built)
+        .groupBy("batch_no")
+        .agg(F.sum("n").alias("n"), *(F.hll_union_agg(name).alias(name) for name in counted))
     )
     so_far = Window.orderBy("batch_no")
     return sketches.select(

@@ -37,7 +37,7 @@ from tallygrad.plans.scratch import pin, small_frame, upload
 
 SHARD_SIZE = 1000
 
-_MIN_TASK_EXAMPLES, _MAX_TASK_EXAMPLES = 500, 200_000
+_MIN_TASK_EXAMPLES, _MAX_TASK_EXAMPLES = 500, 1_000_000
 _NEGLIGIBLE_RATE = 1e-300
 
 

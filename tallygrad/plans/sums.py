@@ -1,22 +1,31 @@
-"""Element-wise sums of vectors, always added up inside each task before anything is shuffled."""
+"""Sums of vectors and sketches, always added up inside each task before anything is shuffled."""
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Each element gets its own aggregate. Wider vectors are summed in chunks, to stay in generated code.
 _MAX_SUM_COLUMNS = 48
 
+# 2^14 HyperLogLog registers give a standard error of 0.8%.
+HLL_BITS = 14
+_N_TEAMS = 256
+
 _SLICE_LENGTH = 1 << 16
 _FAN_IN = 32
 _MAX_COLLECTED_BYTES = 64 << 20
 _PARTIAL_SCHEMA = "slice_no int, source int, data binary"
 
 
+def task_team() -> Column:
+    """A grouping key that merges the tasks' sketches in teams first, so that no task has to merge them all."""
+    return (F.spark_partition_id() % _N_TEAMS).alias("team")
+
+
 def sum_vectors(frame: DataFrame, keys: Sequence[str], column: str, width: int) -> DataFrame:
     """One row per key with the sum of its arrays of `width` numbers. Null arrays count as zeros."""
     zero = f"cast(0 as {frame.schema[column].dataType.elementType.simpleString()})"

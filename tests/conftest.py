@@ -43,6 +43,11 @@ def barren(tmp_path_factory) -> str:
     return tables.write(tmp_path_factory.mktemp("barren"), tables.barren_rows())
 
 
+@pytest.fixture(params=["odd", "sample"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def like_large_data(spark):
     with session_settings(spark, LIKE_LARGE_DATA):

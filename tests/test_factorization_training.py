@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallygrad.operators.factorization import selection
+from tallygrad.operators.factorization import selection, stratified
 from tallygrad.operators.factorization.averaged import AveragedDescent, AveragingSettings
 from tallygrad.operators.factorization.blocks import CyclicBlocks, RandomBlocks
 from tallygrad.operators.factorization.factors import (
@@ -23,6 +23,7 @@ from tallygrad.queries import factorization
 from tallygrad.queries.inputs import read_factors, read_ratings
 from tests.brute_force import Factors
 from tests.helpers import assert_same_rows, rows_of, table_rows
+from tests.tables import odd_rows, write
 
 ENTRY_SCHEMA = "rating_id long, user_id long, movie_id long, rating double"
 
@@ -48,24 +49,24 @@ def test_worked_example(spark):
     assert n_updates == 3
 
 
-@pytest.mark.parametrize("tables", ["odd", "sample"])
-def test_one_stratum(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+def test_one_stratum(spark, folder):
     model = Factors(folder)
     touches = model.counts(model.train_stratum(model.entries, 0))
     expected = [(*row, touches[row[:2]]) for row in model.factor_rows() if row[:2] in touches]
     assert_same_rows(factorization.first_stratum_updates(spark, folder), expected)
 
 
-def test_one_sweep(spark, sample):
-    model = Factors(sample)
+def test_one_sweep(spark, folder):
+    model = Factors(folder)
     for stratum in range(10):
         model.train_stratum(model.entries, stratum)
-    assert_same_rows(factorization.swept_factors(spark, sample), model.factor_rows())
+    assert_same_rows(factorization.swept_factors(spark, folder), model.factor_rows())
 
 
 @pytest.mark.parametrize("limits", [TaskLimits(entries=12), TaskLimits(numbers=200)])
-def test_blocks_and_models_too_large_for_a_task_give_the_same_result(spark, odd, like_large_data, limits):
+def test_oversized_blocks_and_models_give_the_same_result(spark, odd, like_large_data, monkeypatch, limits):
+    monkeypatch.setattr(stratified, "_STEPS_PER_PLAN", 3)
+    monkeypatch.setattr(stratified, "_PARTS_PER_LEVEL", 3)
     model = Factors(odd)
     for stratum in (1, 2):
         hot_block = [entry for entry in model.train_stratum(model.entries, stratum) if entry["user_id"] % 10 == 3]
@@ -163,6 +164,15 @@ def test_holdout_predictions_beat_the_mean(spark, medium):
     assert model_error < 0.75 * mean_error
 
 
+def test_held_out_ratings_have_no_effect_on_their_predictions(spark, odd, tmp_path):
+    ratings = [(*row[:3], 99, *row[4:]) if row[5] == 11 and row[3] else row for row in odd_rows()["ratings"]]
+    predictions = sorted(rows_of(factorization.holdout_predictions(spark, odd)))
+    assert predictions and all(math.isfinite(row[2]) for row in predictions)
+    assert sorted(
+        rows_of(factorization.holdout_predictions(spark, write(tmp_path, {"ratings": ratings})))
+    ) == predictions
+
+
 def planted_ratings(spark, scale: float = 1.0):
     """A noisy rank-3 matrix in which one user and one movie each have a third of the entries."""
     random = np.random.default_rng(3)
@@ -203,6 +213,14 @@ def test_rank_sweep(spark, sample):
     assert [row for row in rows if row[3]] == [min(rows, key=lambda row: row[2])]
 
 
+def test_rank_sweep_reports_the_errors_of_its_models(spark, odd):
+    experiment, model = selection.HoldoutExperiment(read_ratings(spark, odd)), Factors(odd)
+    model.vectors = {row[:2]: np.array(row[2]) for row in rows_of(experiment.train(AveragingSettings(rank=60), 1))}
+    known = [row for row in model.ratings if row["rating"] is not None and set(model.keys(row)) <= model.vectors.keys()]
+    errors = [model.rmse([row for row in known if (row["batch_no"] == 11) == new]) for new in (False, True)]
+    assert_same_rows(experiment.rank_sweep([60], AveragingSettings(), 1), [(60, *errors, True)])
+
+
 def test_early_stopped_model_covers_the_training_ids(spark, odd):
     training = [
         row

@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -78,20 +79,18 @@ def test_sharded_training(spark, odd, like_large_data):
     )
 
 
-def test_loss_curve(spark, sample):
-    corpus = Corpus(sample)
+def test_loss_curve(spark, folder):
+    corpus = Corpus(folder)
     expected = [
         (pass_no, label, loss, loss + 0.1 * squares)
         for pass_no, weights in enumerate(brute_force.sharded_models(corpus, 20))
         for label, loss, squares in zip(corpus.labels, corpus.log_loss(weights), (weights**2).sum(axis=0))
     ]
     assert expected[0][2:] == pytest.approx((math.log(2), math.log(2)))
-    assert_same_rows(logistic.loss_curve(spark, sample), expected)
+    assert_same_rows(logistic.loss_curve(spark, folder), expected)
 
 
-@pytest.mark.parametrize("tables", ["odd", "sample"])
-def test_legacy_scores(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+def test_legacy_scores(spark, folder):
     corpus = Corpus(folder)
     test = Corpus(folder, "abstract_test_lines", buckets=corpus.buckets, any_labels=True)
     assert_same_rows(logistic.legacy_scores(spark, folder), test.score_rows(brute_force.legacy_model(corpus)))
@@ -121,9 +120,7 @@ def test_twenty_passes_come_close_to_the_optimum(spark, medium):
     assert np.mean([abs(scores[key] - exact[key]) for key in exact]) < 0.025
 
 
-@pytest.mark.parametrize("tables", ["odd", "sample"])
-def test_fit_reaches_the_optimum(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+def test_fit_reaches_the_optimum(spark, folder):
     corpus = Corpus(folder)
     found = {(label, bucket): weight for label, bucket, weight in rows_of(logistic.optimal_weights(spark, folder))}
     weights = np.array([[found.pop((label, bucket)) for label in corpus.labels] for bucket in corpus.buckets])
@@ -146,20 +143,20 @@ def exact_test_loss(folder, n_buckets, strength):
     return len(corpus.buckets), test.y.size, test.log_loss(brute_force.exact_minimizer(corpus, strength)).mean()
 
 
-def test_regularization_sweep(spark, sample):
-    rows = rows_of(logistic.regularization_sweep(spark, sample))
+def test_regularization_sweep(spark, folder):
+    rows = rows_of(logistic.regularization_sweep(spark, folder))
     assert [row[0] for row in rows] == [0.001, 0.01, 0.1, 1.0]
     for strength, n_pairs, loss, is_best in rows:
-        _, exact_pairs, exact_loss = exact_test_loss(sample, 10_000, strength)
+        _, exact_pairs, exact_loss = exact_test_loss(folder, 10_000, strength)
         assert (n_pairs, loss) == (exact_pairs, pytest.approx(exact_loss, rel=0.003))
         assert is_best == (loss == min(row[2] for row in rows))
 
 
-def test_dictionary_size_sweep(spark, sample):
-    rows = rows_of(logistic.dictionary_size_sweep(spark, sample))
+def test_dictionary_size_sweep(spark, folder):
+    rows = rows_of(logistic.dictionary_size_sweep(spark, folder))
     assert [row[0] for row in rows] == [10, 100, 1000, 10_000, 100_000]
     for n_buckets, n_used, loss in rows:
-        exact_used, _, exact_loss = exact_test_loss(sample, n_buckets, 0.1)
+        exact_used, _, exact_loss = exact_test_loss(folder, n_buckets, 0.1)
         assert (n_used, loss) == (exact_used, pytest.approx(exact_loss, rel=0.002))
 
 
@@ -175,6 +172,16 @@ def test_topic_classifier_is_accurate_on_held_out_stories(spark, medium):
     ) > 0.8
 
 
+def test_topic_classifier_scores_equal_tokens_equally(spark, odd):
+    tokens = dict(rows_of(run_sql(odd, f"SELECT line_id, tokens FROM {documents('news_test_lines')}")))
+    rows, scores = rows_of(logistic.topic_probabilities(spark, odd)), defaultdict(set)
+    assert sorted(row[:2] for row in rows) == sorted(product(tokens, ["ACAT", "BCAT", "CAT", "CCAT", "EMPTYCAT"]))
+    for line_id, topic, probability in rows:
+        scores[topic, *sorted(tokens[line_id])].add(probability)
+    assert all(len(values) == 1 for values in scores.values())
+    assert scores["ACAT",] == {0.5}
+
+
 def test_without_examples(spark, barren):
     for query in (
         logistic.sharded_weights, logistic.loss_curve, logistic.optimal_weights, logistic.topic_probabilities

@@ -53,10 +53,26 @@ def word_totals(documents: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count("*").alias("n"))
 
 
+def with_buckets(documents: DataFrame, n_buckets: int) -> DataFrame:
+    """Replace `tokens` by `features`, the bucket of each token."""
+    buckets = F.transform("tokens", lambda word: word_bucket(word, n_buckets))
+    return documents.withColumn("features", buckets).drop("tokens")
+
+
 def hash_features(documents: DataFrame, keys: Sequence[str], n_buckets: int) -> DataFrame:
-    """`(keys, bucket_no, tf)`: each document's token count per hash bucket."""
-    words = documents.select(*keys, F.explode_outer("tokens").alias("word")).where(F.col("word").isNotNull())
-    return words.groupBy(*keys, word_bucket("word", n_buckets).alias("bucket_no")).agg(F.count("*").alias("tf"))
+    """`(keys, bucket_no, tf)`: each document's token count per hash bucket.
+
+    The counts are the lengths of the runs in a document's sorted buckets, so nothing is shuffled.
+    """
+    run_ends = "array_compact(transform(features, (bucket, at) -> if(bucket = get(features, at + 1), null, at + 1)))"
+    return (
+        with_buckets(documents, n_buckets)
+        .withColumn("features", F.sort_array("features"))
+        .withColumn("run_ends", F.expr(run_ends))
+        .select(*keys, "features", "run_ends", F.posexplode_outer("run_ends").alias("run_no", "run_end"))
+        .where(F.col("run_end").isNotNull())
+        .selectExpr(*keys, "features[run_end - 1] AS bucket_no", "run_end - nvl(get(run_ends, run_no - 1), 0L) AS tf")
+    )
 
 
 def collision_report(documents: DataFrame, sizes: Sequence[int]) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrad.functions.hashing import word_bucket
 from tallygrad.functions.numeric import sigmoid
 from tallygrad.functions.vectors import literal_array
+from tallygrad.operators.corpus import with_buckets
 from tallygrad.operators.labels import LabelSet, pivot_labels
 from tallygrad.operators.linear import sum_feature_weights
 from tallygrad.operators.logistic.settings import N_BUCKETS
@@ -16,12 +16,6 @@ from tallygrad.plans.scratch import pin
 _GRID_STEPS = 1 << 44
 
 
-def with_buckets(documents: DataFrame, n_buckets: int) -> DataFrame:
-    """Replace `tokens` by `features`, the bucket of each token."""
-    buckets = F.transform("tokens", lambda word: word_bucket(word, n_buckets))
-    return documents.withColumn("features", buckets).drop("tokens")
-
-
 class Regression:
     """A weight table arranged for scoring: one row per bucket, with the weights of all labels.
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallygrad.functions.hashing import word_bucket
 from tallygrad.functions.numeric import sigmoid
+from tallygrad.operators.corpus import with_buckets
 from tallygrad.operators.labels import LabelSet
-from tallygrad.operators.logistic.scoring import Regression, with_buckets
+from tallygrad.operators.logistic.scoring import Regression
 from tallygrad.operators.logistic.settings import RegressionSettings
 from tallygrad.plans.joins import lookup
 from tallygrad.plans.scratch import pin

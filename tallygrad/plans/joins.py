@@ -71,6 +71,8 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], row_id:
     )
     n_sampled = max((n for _, n in frequent), default=0)
     hot = [key for key, n in frequent if key is not None and 4 * n * n_salts > n_sampled]
+    # Spark's estimate of a derived table can be far too low, so do not let it choose a broadcast.
+    table = table.hint("merge")
     if not hot:
         return facts.join(table, list(keys), how)
 

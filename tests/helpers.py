@@ -1,4 +1,5 @@
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -73,6 +74,12 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
             assert is_close or left == right, f"{actual_row} != {expected_row}"
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def run_sql(folder: str, sql: str):
     with duckdb.connect() as connection:
         for name in SCHEMAS:

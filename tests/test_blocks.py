@@ -11,7 +11,7 @@ from tallygrad.operators.factorization.factors import random_factors
 from tallygrad.operators.factorization.matrix import distinct_ids
 from tallygrad.queries import factorization, matrix, matrix_sql
 from tallygrad.queries.inputs import read_entries
-from tests.helpers import rows_of, run_sql
+from tests.helpers import plan_of, rows_of, run_sql
 
 
 def ids_of(folder) -> list[tuple]:
@@ -31,7 +31,7 @@ def test_dealt_blocks_are_equal_in_size_and_fresh_in_each_iteration(spark, mediu
             assert 0.05 < np.mean(np.equal(dealt[side, first], dealt[side, second])) < 0.15
 
 
-def test_the_blocks_of_a_stratum_share_no_id(spark, odd, capsys):
+def test_the_blocks_of_a_stratum_share_no_id(spark, odd):
     blocked = matrix.strata(spark, odd)
     rows, owners = rows_of(blocked), defaultdict(set)
     assert sorted(row[:3] for row in rows) == sorted(row[:3] for row in rows_of(read_entries(spark, odd)))
@@ -43,8 +43,7 @@ def test_the_blocks_of_a_stratum_share_no_id(spark, odd, capsys):
     assert all(len(found) == 1 for found in owners.values())
 
     one = blocks.select_stratum(blocked, 3)
-    one.explain()
-    assert "PartitionFilters: [isnotnull(stratum" in capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(stratum" in plan_of(one)
     assert sorted(rows_of(one)) == sorted(row for row in rows if row[5] == 3)
 
 

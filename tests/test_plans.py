@@ -16,16 +16,11 @@ from tallygrad.plans import sums
 from tallygrad.plans.joins import fits_broadcast, lookup
 from tallygrad.plans.ranks import top_k, with_position, with_running_totals
 from tallygrad.plans.scratch import ScratchTable, pin, scratch_path, temporary_scratch
-from tests.helpers import assert_same_rows, rows_of, session_settings
+from tests.helpers import assert_same_rows, plan_of, rows_of, session_settings
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
 
-def plan_of(frame, capsys) -> str:
-    frame.explain()
-    return capsys.readouterr().out
-
-
 def largest_partition(frame) -> int:
     return max(n for _, n in frame.groupBy(F.spark_partition_id()).count().collect())
 
@@ -44,10 +39,10 @@ def test_the_broadcast_check_counts_bytes(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_lookup_in_a_large_table_spreads_hot_keys(spark, like_large_data, capsys, how):
+def test_lookup_in_a_large_table_spreads_hot_keys(spark, like_large_data, how):
     facts, table = skewed_facts(spark), spark.range(400).selectExpr("int(id) AS key", "id * id AS value")
     joined = lookup(facts, table, ["key"], "row_id", how)
-    assert "Broadcast" not in plan_of(joined, capsys)
+    assert "Broadcast" not in plan_of(joined)
     assert_same_rows(joined, facts.join(table, "key", how))
     assert largest_partition(joined) < 0.4 * joined.count()
 
@@ -66,9 +61,9 @@ def test_positions_and_running_totals_across_slices(spark, like_large_data):
     assert_same_rows(with_running_totals(frame, ["key"], [F.desc("at")], ["n"]), totals)
 
 
-def test_top_k_cuts_groups_before_the_shuffle(spark, capsys):
+def test_top_k_cuts_groups_before_the_shuffle(spark):
     best = top_k(skewed_facts(spark), ["key"], [F.desc("row_id")], 2)
-    assert ", Partial" in plan_of(best, capsys).split("Exchange")[1]
+    assert ", Partial" in plan_of(best).split("Exchange")[1]
     assert_same_rows(best.where("key IS NULL"), [(29_999, None, 1), (29_996, None, 2)])
 
 
@@ -94,7 +89,7 @@ def test_partition_sums_are_merged_on_the_executors_when_they_are_large(spark, m
 
 
 @pytest.mark.parametrize("threshold, joins", [("10MB", (True, False)), ("1kb", (True, True)), ("-1", (False, True))])
-def test_feature_sums_do_not_depend_on_how_much_can_be_broadcast(spark, capsys, threshold, joins):
+def test_feature_sums_do_not_depend_on_how_much_can_be_broadcast(spark, threshold, joins):
     rng = random.Random(1)
     documents = [(n, [int(rng.paretovariate(0.5)) % 999 for _ in range(n % 12)]) for n in range(2000)]
     table = {feature: [1.0, float(feature)] for feature in range(2, 900)}
@@ -102,7 +97,7 @@ def test_feature_sums_do_not_depend_on_how_much_can_be_broadcast(spark, capsys,
     with session_settings(spark, {THRESHOLD: threshold}):
         weights = pin(spark.createDataFrame(table.items(), "feature long, weights array<double>"))
         summed = sum_feature_weights(spark.createDataFrame(documents, "id long, features array<long>"), weights, 2)
-        plan = plan_of(summed, capsys)
+        plan = plan_of(summed)
         assert ("BroadcastHashJoin" in plan, "SortMergeJoin" in plan) == joins
         assert_same_rows(
             summed, [(n, [sum((known[f][k] for f in features), 0.0) for k in (0, 1)]) for n, features in documents]

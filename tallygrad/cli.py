@@ -10,12 +10,16 @@ from pyspark.sql import SparkSession
 from tallygrad.errors import TallygradError
 from tallygrad.functions.text import TOPIC_PATTERN
 from tallygrad.jobs import bayes, factorization, ingest, logistic
+from tallygrad.operators.factorization.averaged import AveragingSettings
+from tallygrad.operators.factorization.recommend import recommend_movies
 from tallygrad.operators.factorization.settings import DescentSettings
 from tallygrad.operators.labels import LANGUAGES, LabelSet
 from tallygrad.operators.logistic.settings import RegressionSettings
 from tallygrad.plans.scratch import temporary_scratch
 from tallygrad.session import build_session
+from tallygrad.sources.filesystem import publish_table
 from tallygrad.sources.lines import stream_lines
+from tallygrad.sources.snapshots import read_model
 from tallygrad.streaming.base import StreamJob
 from tallygrad.streaming.bayes import CountTrainer
 from tallygrad.streaming.factorization import RatingLoader
@@ -95,11 +99,28 @@ def factorize_more(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def factorize_fit(spark: SparkSession, args: Namespace) -> None:
+    """Fit a stored factor model to a Parquet table of ratings by averaged descent, which suits the largest data."""
+    settings = AveragingSettings(rank=args.rank, seed=args.seed)
+    factorization.fit(spark.read.parquet(args.ratings), args.model, settings, args.iterations)
+
+
+def factorize_export(spark: SparkSession, args: Namespace) -> None:
+    """Write a stored factor model as dense W and H files."""
+    factorization.export_matrices(read_model(spark, args.model, "factors"), args.w, args.h)
+
+
 def factorize_import(spark: SparkSession, args: Namespace) -> None:
     """Turn dense W and H files into a stored factor model."""
     factorization.import_matrices(spark, args.w, args.h, args.model)
 
 
+def recommend(spark: SparkSession, args: Namespace) -> None:
+    """Write each user's best unrated movies under a stored factor model as a table."""
+    ratings, factors = spark.read.parquet(args.ratings), read_model(spark, args.model, "factors")
+    publish_table(recommend_movies(ratings, factors, args.top, exact=not args.approximate), args.output)
+
+
 def _follow(job: StreamJob, args: Namespace) -> None:
     trigger = {"processingTime": args.every} if args.every else {}
     job.start(stream_lines(job.spark, args.inbox), **trigger).awaitTermination()
@@ -168,8 +189,8 @@ def build_parser() -> ArgumentParser:
         blocks=(10, "blocks per side, which is also the number of parallel tasks"),
         step_exponent=(DescentSettings.step_exponent, "the step of update n is (100 + n) to minus this power"),
         regularization=(DescentSettings.regularization, "L2 strength"),
-        save_every=(factorization.SAVE_EVERY, "iterations between saves; with many blocks, about as many as those"),
     )
+    descent.add_argument("--save-every", type=int, help="iterations between saves, else at most 10")
 
     add(load_documents, "input output", strict)
     add(load_ratings, "input output", strict)
@@ -186,7 +207,14 @@ def build_parser() -> ArgumentParser:
     factorizing = add(factorize, "input w h", sizes, descent, seed, strict)
     factorizing.add_argument("--work", help="progress folder, else <w>-work")
     add(factorize_more, "ratings model output", _options(iterations=(10, "strata to train")), descent)
+    fitting = _options(
+        rank=(AveragingSettings.rank, "factors per vector"), iterations=(5, "times to train and average")
+    )
+    add(factorize_fit, "ratings model", fitting, seed)
+    add(factorize_export, "model w h")
     add(factorize_import, "w h model")
+    searching = _options(top=(10, "movies per user"), approximate=(False, "search shortlists, not the whole catalog"))
+    add(recommend, "ratings model output", searching)
     for follower in (
         add(stream_bayes, "inbox folder"),
         add(stream_logistic, "inbox folder", hashing, rates),

@@ -12,7 +12,7 @@ from tallygrad.sources.filesystem import Location, SharedPath, publishing
 from tallygrad.sources.labeled_text import parse_labeled_lines
 from tallygrad.sources.lines import read_lines
 from tallygrad.sources.quarantine import accepted, quarantine, read_parsed_lines, require_clean
-from tallygrad.sources.snapshots import SnapshotStore
+from tallygrad.sources.snapshots import SnapshotStore, holds_model, read_model
 
 
 def _screen(parsed: DataFrame, quarantine_folder: SharedPath, strict: bool) -> DataFrame:
@@ -47,9 +47,12 @@ def train(
 def classify_files(
     spark: SparkSession, counts_folder: Location, input_folder: Location, output_folder: Location, strict: bool = False
 ) -> None:
-    """Give each story the most probable topic under the count files, as the table `topics`."""
+    """Give each story its most probable topic, as the table `topics`. The counts are count files or a stored model."""
     with publishing(spark, output_folder) as staging:
-        counts = _screen(read_count_files(spark, counts_folder), staging / "quarantine" / "counts", strict)
+        if holds_model(spark, counts_folder):
+            counts = read_model(spark, counts_folder, "counts")
+        else:
+            counts = _screen(read_count_files(spark, counts_folder), staging / "quarantine" / "counts", strict)
         parsed = read_parsed_lines(spark, input_folder, parse_labeled_lines, strict)
         quarantine(parsed, staging / "quarantine" / "stories")
         stories = tokenize(accepted(parsed).select("file_name", "line_no", "body"))

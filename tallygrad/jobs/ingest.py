@@ -10,10 +10,10 @@ from tallygrad.plans.ranks import with_running_totals
 from tallygrad.sources.filesystem import Location, SharedPath, publishing
 from tallygrad.sources.labeled_text import parse_labeled_lines
 from tallygrad.sources.quarantine import OK, accepted, quarantine, read_parsed_lines, rejected
-from tallygrad.sources.ratings_csv import parse_rating_lines
+from tallygrad.sources.ratings_csv import parse_rating_lines, with_rating_ids
 
 DOCUMENT_SCHEMA = "doc_no bigint, file_name string, line_no bigint, label_field string, body string"
-RATING_SCHEMA = "file_name string, line_no bigint, user_id bigint, movie_id bigint, rating bigint"
+RATING_SCHEMA = "rating_id bigint, file_name string, line_no bigint, user_id bigint, movie_id bigint, rating bigint"
 
 _STRETCH_LINES = 4096
 
@@ -69,4 +69,4 @@ def load_ratings(spark: SparkSession, input_folder: Location, output_folder: Loc
     output = SharedPath(spark, output_folder)
     output.require_absent()
     parsed = read_parsed_lines(spark, input_folder, parse_rating_lines, strict)
-    return _load(parsed, accepted(parsed), "ratings", RATING_SCHEMA, output)
+    return _load(parsed, with_rating_ids(accepted(parsed)), "ratings", RATING_SCHEMA, output)

@@ -15,17 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygrad.operators.corpus import parse_example_lines, tokenize
 from tallygrad.operators.labels import LANGUAGES, LabelSet
-from tallygrad.operators.logistic.descent import (
-    LegacyRate,
-    Schedule,
-    run_pass,
-    shard_at_random,
-    shard_by_file,
-    steady_rates,
-)
+from tallygrad.operators.logistic.descent import run_pass
 from tallygrad.operators.logistic.passes import WeightMatrix
+from tallygrad.operators.logistic.schedules import LegacyRate, Schedule, steady_rates
 from tallygrad.operators.logistic.scoring import Regression, per_label
 from tallygrad.operators.logistic.settings import N_BUCKETS, RegressionSettings
+from tallygrad.operators.logistic.shards import shard_at_random, shard_by_file
 from tallygrad.plans.scratch import pin
 from tallygrad.sources.filesystem import Location, SharedPath
 from tallygrad.sources.labeled_text import parse_labeled_lines

@@ -1,27 +1,15 @@
-"""Creating, checking, applying and upserting factor tables."""
+"""Creating, checking and applying factor tables."""
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrad.errors import DivergenceError, SettingsError
 from tallygrad.functions.hashing import random_fraction
 from tallygrad.functions.vectors import all_finite, dot
-from tallygrad.operators.factorization.arrays import as_matrix, as_vectors
-from tallygrad.operators.factorization.matrix import MOVIES, USERS, attach, both_sides, complete_entries, entry_counts
-from tallygrad.plans.parallel import partitions_for
-from tallygrad.sources.quarantine import OK
+from tallygrad.operators.factorization.matrix import MOVIES, USERS, attach, complete_entries, entry_counts
 
 FACTOR_SCHEMA = "side string, id bigint, vec array<double>"
 
-_BUNDLE_SCHEMA = "part int, side string, id array<bigint>, model_no array<int>, vec array<array<double>>"
-_MIN_PART_NUMBERS, _MAX_PART_NUMBERS = 1 << 18, 1 << 22
-
 
 def stack_sides(users: DataFrame, movies: DataFrame) -> DataFrame:
     """One factor table from `(user_id, vec)` and `(movie_id, vec)`."""
@@ -49,35 +37,6 @@ def random_factors(ids: DataFrame, rank: int, seed: int) -> DataFrame:
     return ids.withColumn("vec", F.transform(factor_nos, lambda k: random_fraction(seed, "start", "side", "id", k)))
 
 
-def line_up(models: Sequence[DataFrame]) -> DataFrame:
-    """One factor table in which each `vec` holds those of all `models` end to end. They must share their ids.
-
-    Vectors are shuffled in bundles, because a row for each of them costs several times its content.
-    """
-    n_numbers = len(models) * (models[0].agg(F.sum(F.size("vec"))).first()[0] or 0)
-    n_parts = partitions_for(models[0].sparkSession, n_numbers, _MIN_PART_NUMBERS, _MAX_PART_NUMBERS)
-
-    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.sort_by("part")
-            parts, starts = np.unique(batch["part"], return_index=True)
-            offsets = np.append(starts, batch.num_rows).astype(np.int32)
-            lists = {name: pa.ListArray.from_arrays(offsets, batch[name]) for name in ("id", "model_no", "vec")}
-            yield pa.record_batch({"part": parts, "side": batch["side"].take(starts), **lists})
-
-    def merge(bundles: pa.Table) -> pa.Table:
-        ids, model_nos = (np.asarray(pc.list_flatten(bundles[name])) for name in ("id", "model_no"))
-        vectors, ids = as_matrix(pc.list_flatten(bundles["vec"]))[np.lexsort((model_nos, ids))], np.unique(ids)
-        side = pa.repeat(bundles["side"][0], len(ids))
-        return pa.table({"side": side, "id": ids, "vec": as_vectors(vectors.reshape(len(ids), -1))})
-
-    part = F.expr(f"int(pmod(xxhash64(id), {n_parts}) + if(side = '{USERS}', 0, {n_parts}))")
-    numbered = (model.selectExpr("side", "id", f"{number} AS model_no", "vec") for number, model in enumerate(models))
-    rows = reduce(DataFrame.union, numbered).withColumn("part", part).coalesce(n_parts)
-    bundles = rows.mapInArrow(bundle, _BUNDLE_SCHEMA)
-    return bundles.repartitionById(n_parts, "part").groupBy("part").applyInArrow(merge, FACTOR_SCHEMA)
-
-
 def require_finite(factors: DataFrame) -> None:
     """Fail, naming a vector, if training has diverged."""
     for side, identifier in factors.where(~all_finite("vec")).select("side", "id").orderBy("side", "id").take(1):
@@ -112,37 +71,3 @@ def predict_ratings(ratings: DataFrame, factors: DataFrame) -> DataFrame:
         "prediction",
         (F.col("rating") - F.col("prediction")).alias("residual"),
     )
-
-
-def update_status(rank: int) -> Column:
-    """`ok` for an update that can be applied, else the reason why not."""
-    return (
-        F.when(F.col("vec").isNull(), "no_vector")
-        .when(F.size("vec") != rank, "wrong_length")
-        .when(~all_finite("vec"), "not_finite")
-        .when(F.col("user_id").isNull() & F.col("movie_id").isNull(), "no_id")
-        .otherwise(OK)
-    )
-
-
-def unusable_updates(updates: DataFrame, rank: int) -> DataFrame:
-    """The updates that `merge_updates` ignores, with the `reason`."""
-    return updates.withColumn("reason", update_status(rank)).where(F.col("reason") != OK)
-
-
-def merge_updates(factors: DataFrame, updates: DataFrame, rank: int) -> DataFrame:
-    """Upsert `(update_id, round_no, user_id, movie_id, vec)` rows into a factor table.
-
-    The highest `round_no` wins, then the highest `update_id`. The result keeps both for each
-    winner, so that in a later merge a late or repeated update cannot displace a newer one.
-    `origin` tells whether a vector was `kept`, `replaced` or `added` by this merge.
-    """
-    usable = updates.where(update_status(rank) == OK).select(both_sides(), "vec", "round_no", "update_id")
-    stored = factors.drop("origin").withColumn("is_stored", F.lit(True))
-    candidates = stored.unionByName(usable.where(F.col("id").isNotNull()), allowMissingColumns=True)
-    winners = candidates.groupBy("side", "id").agg(
-        F.max(F.struct("round_no", "update_id", "is_stored", "vec")).alias("winner"),
-        F.max("is_stored").alias("was_stored"),
-    )
-    origin = F.when(F.col("winner.is_stored"), "kept").when(F.col("was_stored"), "replaced").otherwise("added")
-    return winners.select("side", "id", "winner.vec", "winner.round_no", "winner.update_id", origin.alias("origin"))

@@ -1,23 +1,21 @@
-"""Experiments that choose how, and how long, to train. The newest delivery is what is held out."""
+"""Experiments that choose the settings and the duration of stratified descent."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
-from itertools import islice
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrad.functions.numeric import finite_or_null, total
 from tallygrad.functions.vectors import literal_array
-from tallygrad.operators.factorization.averaged import AveragedDescent, AveragingSettings
 from tallygrad.operators.factorization.blocks import CyclicBlocks
-from tallygrad.operators.factorization.evaluation import predictions_of_models, rmse, squared_errors
-from tallygrad.operators.factorization.factors import known_entries, line_up, with_entry_counts, with_predictions
+from tallygrad.operators.factorization.evaluation import rmse, squared_errors
+from tallygrad.operators.factorization.factors import known_entries, with_entry_counts
+from tallygrad.operators.factorization.lineup import line_up, predictions_of_models
 from tallygrad.operators.factorization.matrix import complete_entries, newest_delivery
 from tallygrad.operators.factorization.settings import DescentSettings
 from tallygrad.operators.factorization.stratified import StratifiedDescent
-from tallygrad.plans.parallel import side_by_side
-from tallygrad.plans.scratch import pin, small_frame
+from tallygrad.plans.scratch import pin
 
 
 def _with_every_model(errors: DataFrame, n_models: int) -> DataFrame:
@@ -66,73 +64,3 @@ def settings_sweep(
     )
     tried = literal_array(map(asdict, candidates), "struct<step_exponent: double, regularization: double>")
     return per_model.withColumn("tried", tried[F.col("model_no")]).select("tried.*", "train_rmse", "holdout_rmse")
-
-
-@dataclass(frozen=True)
-class StoppedModel:
-    """The model after an iteration, counted from 1, and its held-out RMSE."""
-
-    factors: DataFrame
-    iteration: int
-    holdout_rmse: float | None
-
-
-class HoldoutExperiment:
-    """Models trained from a random start on the earlier deliveries, and judged on the newest."""
-
-    def __init__(self, ratings: DataFrame, seed: int = 0):
-        self._entries = complete_entries(ratings).withColumn("held_out", newest_delivery(ratings))
-        self._descent = AveragedDescent(self._entries.where(~F.col("held_out")), seed)
-
-    def train(self, settings: AveragingSettings, iterations: int) -> DataFrame:
-        """The factor table after a fixed number of iterations."""
-        return pin(next(islice(self._descent.models(settings), iterations - 1, None)))
-
-    def predict(self, factors: DataFrame) -> DataFrame:
-        """`(rating_id, known, prediction)` per held-out entry; the training mean for a new user or movie."""
-        return with_predictions(self._entries.where("held_out"), factors, "left").select(
-            "rating_id",
-            F.col("prediction").isNotNull().alias("known"),
-            F.coalesce("prediction", F.lit(self._descent.mean_rating)).alias("prediction"),
-        )
-
-    @staticmethod
-    def _rmses(entries: DataFrame, factors: DataFrame) -> dict[bool, float]:
-        """The RMSE over the entries with both vectors, by whether they are held out."""
-        errors = squared_errors(with_predictions(entries, factors), "held_out")
-        return dict(errors.select("held_out", rmse("squared_error", "n_entries")).collect())
-
-    def rank_sweep(self, ranks: Sequence[int], settings: AveragingSettings, iterations: int) -> DataFrame:
-        """`(rank, train_rmse, holdout_rmse, is_best)`; the lower rank wins a tie."""
-
-        def judge(rank: int) -> tuple:
-            errors = self._rmses(self._entries, self.train(replace(settings, rank=rank), iterations))
-            return rank, errors.get(False), errors.get(True)
-
-        spark = self._entries.sparkSession
-        rows = side_by_side(spark, judge, ranks)
-        _, best = min(((error, rank) for rank, _, error in rows if error is not None), default=(None, None))
-        return small_frame(
-            spark,
-            [(*row, row[0] == best) for row in rows],
-            "rank int, train_rmse double, holdout_rmse double, is_best boolean",
-        )
-
-    def train_until_no_gain(
-        self, settings: AveragingSettings, min_gain: float = 0.005, patience: int = 2, max_iterations: int = 50
-    ) -> StoppedModel:
-        """Train until `patience` iterations in a row fail to beat the best held-out RMSE by the share `min_gain`.
-
-        If no held-out entry can be predicted there is nothing to stop by, and one iteration is made.
-        """
-        held_out = self._entries.where("held_out")
-        models = (
-            StoppedModel(factors, iteration, self._rmses(held_out, factors).get(True))
-            for iteration, factors in zip(range(1, max_iterations + 1), map(pin, self._descent.models(settings)))
-        )
-        best, n_failures = next(models), 0
-        while best.holdout_rmse is not None and n_failures < patience and (model := next(models, None)):
-            n_failures = 0 if model.holdout_rmse < (1 - min_gain) * best.holdout_rmse else n_failures + 1
-            if model.holdout_rmse < best.holdout_rmse:
-                best = model
-        return best

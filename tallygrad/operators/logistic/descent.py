@@ -5,19 +5,14 @@ model is the mean of what they end with (McDonald, Hall and Mann, NAACL 2010). A
 through its task, so its size costs time but no memory.
 """
 
-import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallygrad.functions.hashing import random_bits
-from tallygrad.functions.vectors import literal_array
 from tallygrad.operators.labels import LabelSet
 from tallygrad.operators.logistic.passes import (
     Batches,
@@ -27,80 +22,10 @@ from tallygrad.operators.logistic.passes import (
     clipped_sigmoid,
     log_loss_sum,
     sum_over_examples,
-    with_hashes,
 )
+from tallygrad.operators.logistic.schedules import Schedule, SteadyRate, steady_rates
 from tallygrad.operators.logistic.settings import RegressionSettings
-from tallygrad.plans.joins import lookup
-from tallygrad.plans.parallel import partitions_for
-from tallygrad.plans.ranks import with_position
-from tallygrad.plans.scratch import pin, small_frame, upload
-
-SHARD_SIZE = 1000
-
-_MIN_TASK_EXAMPLES, _MAX_TASK_EXAMPLES = 500, 1_000_000
-_NEGLIGIBLE_RATE = 1e-300
-
-
-def _lay_out(examples: DataFrame, n_examples: int, order: Sequence) -> DataFrame:
-    n_tasks = partitions_for(examples.sparkSession, n_examples, _MIN_TASK_EXAMPLES, _MAX_TASK_EXAMPLES)
-    in_order = with_hashes(examples).repartitionById(n_tasks, "task").sortWithinPartitions("shard", *order)
-    return pin(in_order.select("shard", "shard_size", "hashes", "y"))
-
-
-def shard_at_random(
-    examples: DataFrame, example_id: Sequence[str], seed: int, shard_size: int = SHARD_SIZE
-) -> DataFrame:
-    """Deal the examples into shuffled shards of about `shard_size`, whatever files they came in.
-
-    The shards depend on the ids and the seed alone, so the model does not depend on the cluster.
-    """
-    n_examples = examples.count()
-    shard = F.pmod(random_bits(seed, "shard", *example_id), F.lit(max(1, n_examples // shard_size)))
-    dealt = examples.withColumns({"shard": shard, "shard_size": F.lit(shard_size), "task": (shard % 2**31).cast("int")})
-    return _lay_out(dealt, n_examples, [random_bits(seed, "order", *example_id), *example_id])
-
-
-def shard_by_file(examples: DataFrame, order: str) -> DataFrame:
-    """Make each `file_name` a shard, read in the order of the column `order`.
-
-    One file is one sequence of steps, so the largest file bounds the speed of a pass. Use
-    `shard_at_random` unless the files must be kept.
-    """
-    sizes = pin(examples.groupBy("file_name").agg(F.count("*").alias("shard_size")))
-    sized = lookup(examples, sizes, ["file_name"], order)
-    dealt = sized.withColumns({"shard": F.col("file_name"), "task": F.hash("file_name")})
-    return _lay_out(dealt, sizes.agg(F.sum("shard_size")).first()[0] or 0, [order])
-
-
-@dataclass(frozen=True)
-class SteadyRate:
-    """One rate for the whole pass, and one decay per example."""
-
-    rate: float
-    ticks_per_label = False
-
-    def next_rate(self, rate: float, step_no: int, shard_size: int) -> float:
-        return rate
-
-
-@dataclass(frozen=True)
-class LegacyRate:
-    """The legacy arithmetic, for reproducing models that were trained with it.
-
-    The rate is divided by the squared pass number at every example, not once per pass; a pass
-    begins one example early; and weights decay once per example and label. A shard holds all
-    its passes end to end, each of `pass_size` examples; by default it is a single pass.
-    """
-
-    rate: float
-    pass_size: int | None = None
-    ticks_per_label = True
-
-    def next_rate(self, rate: float, step_no: int, shard_size: int) -> float:
-        return rate / (1 + step_no // (self.pass_size or shard_size)) ** 2
-
-
-Schedule = SteadyRate | LegacyRate
+from tallygrad.plans.scratch import small_frame, upload
 
 
 def _train_shard(
@@ -162,11 +87,6 @@ def run_pass(
     return model.moved_to(sums.weights / sums.n_shards, sums.touches), sums.loss / sums.n_examples
 
 
-def steady_rates(settings: RegressionSettings) -> list[SteadyRate]:
-    """The schedule of each pass."""
-    return [SteadyRate(settings.rate_in_pass(pass_no)) for pass_no in range(1, settings.passes + 1)]
-
-
 def train(
     shards: DataFrame, labels: LabelSet, settings: RegressionSettings, schedules: Sequence[Schedule] = ()
 ) -> DataFrame:
@@ -213,24 +133,3 @@ def batch_step(
     )
     stepped = model.moved_to(decayed + settings.rate * sums.errors / sums.n_examples, sums.touches)
     return stepped, int(sums.n_examples), sums.loss / sums.n_examples
-
-
-def rate_schedule(examples: DataFrame, order: str, settings: RegressionSettings) -> DataFrame:
-    """For each example and pass: its `step_no` in its file, its `rate` and its `legacy_rate`."""
-    steps = with_position(examples.select("file_name", order), ["file_name"], [order])
-    steps = steps.withColumn("pass_no", F.explode(F.sequence(F.lit(1), F.lit(settings.passes))))
-    size = F.col("group_size")
-    step_no = (F.col("pass_no") - 1) * size + F.col("position") + 1
-
-    # By legacy pass t the rate has been divided by (t - 1)! ^ (2 size), and then by t^2 per step.
-    earlier = F.floor(step_no / size).cast("int")
-    factorials = literal_array((math.prod(range(1, n + 1), start=1.0) for n in range(settings.passes + 1)), "double")
-    legacy = settings.rate * F.pow(factorials[earlier], -2 * size) * F.pow(earlier + 1, -2 * (step_no % size + 1))
-    return steps.select(
-        order,
-        "pass_no",
-        "file_name",
-        step_no.alias("step_no"),
-        (settings.rate / F.pow("pass_no", 2)).alias("rate"),
-        F.when(legacy >= _NEGLIGIBLE_RATE, legacy).otherwise(0.0).alias("legacy_rate"),
-    )

@@ -10,6 +10,7 @@ from tallygrad.operators.factorization.averaged import AveragingSettings
 from tallygrad.operators.factorization.blocks import CyclicBlocks
 from tallygrad.operators.factorization.factors import one_row_per_factor
 from tallygrad.operators.factorization.gradients import entry_gradients
+from tallygrad.operators.factorization.holdout import HoldoutExperiment
 from tallygrad.operators.factorization.matrix import MOVIES, USERS, distinct_ids, one_side
 from tallygrad.operators.factorization.settings import DescentSettings
 from tallygrad.operators.factorization.stratified import stratum_updates
@@ -97,9 +98,8 @@ def exported_h(spark: SparkSession, folder: str) -> DataFrame:
 
 def imported_factors(spark: SparkSession, folder: str) -> DataFrame:
     """The stored model as a factor table again, after it was handed over as dense W and H files."""
-    files, model = scratch_path(spark, "matrices"), read_factors(spark, folder)
-    dense_csv.write_vectors_as_rows(one_side(model, USERS), STORED_RANK, files / USERS)
-    dense_csv.write_vectors_as_columns(one_side(model, MOVIES), STORED_RANK, files / MOVIES)
+    files = scratch_path(spark, "matrices")
+    jobs.export_matrices(read_factors(spark, folder), files / USERS, files / MOVIES)
     return one_row_per_factor(jobs.import_matrices(spark, files / USERS, files / MOVIES, files / "model"))
 
 
@@ -122,19 +122,19 @@ def settings_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The newest delivery as predicted by a stored rank-8 model of the earlier ones."""
-    experiment = selection.HoldoutExperiment(read_ratings(spark, folder), SEED)
+    experiment = HoldoutExperiment(read_ratings(spark, folder), SEED)
     return experiment.predict(stored(experiment.train(AveragingSettings(rank=8, seed=SEED), iterations=4), "factors"))
 
 
 def rank_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Training and held-out error at ranks 10 to 100, to choose the number of factors."""
-    experiment = selection.HoldoutExperiment(read_ratings(spark, folder), SEED)
+    experiment = HoldoutExperiment(read_ratings(spark, folder), SEED)
     return experiment.rank_sweep([10, 20, 50, 100], AveragingSettings(seed=SEED), iterations=4)
 
 
 def early_stopped_factors(spark: SparkSession, folder: str) -> DataFrame:
     """The stored model of the iteration at which the held-out error stopped falling, with that error."""
-    experiment = selection.HoldoutExperiment(read_ratings(spark, folder), SEED)
+    experiment = HoldoutExperiment(read_ratings(spark, folder), SEED)
     best = experiment.train_until_no_gain(AveragingSettings(seed=SEED))
     outcome = {"best_iteration": F.lit(best.iteration), "holdout_rmse": F.lit(best.holdout_rmse).cast("double")}
     return one_row_per_factor(stored(best.factors.withColumns(outcome), "factors"))

@@ -7,9 +7,10 @@ from tallygrad.jobs import logistic as jobs
 from tallygrad.operators.bayes.classifier import TIE_TOLERANCE, one_against_rest
 from tallygrad.operators.corpus import encode_targets
 from tallygrad.operators.labels import LabelSet
-from tallygrad.operators.logistic import descent, evaluation, optimum, updates
+from tallygrad.operators.logistic import descent, evaluation, optimum, schedules, updates
 from tallygrad.operators.logistic.scoring import Regression
 from tallygrad.operators.logistic.settings import N_BUCKETS, RegressionSettings
+from tallygrad.operators.logistic.shards import shard_by_file
 from tallygrad.plans.scratch import scratch_path
 from tallygrad.queries.inputs import (
     by_language,
@@ -75,7 +76,9 @@ def stored_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def rate_schedule(spark: SparkSession, folder: str) -> DataFrame:
     """The learning rate of every step in three passes, beside what the legacy arithmetic would use."""
-    return descent.rate_schedule(read_examples(spark, folder, read_languages(spark, folder)), "line_id", _THREE_PASSES)
+    return schedules.rate_schedule(
+        read_examples(spark, folder, read_languages(spark, folder)), "line_id", _THREE_PASSES
+    )
 
 
 def lazily_decayed_weights(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,29 +102,29 @@ def stepped_weights(spark: SparkSession, folder: str) -> DataFrame:
 def sharded_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The weights after three passes with each file as a shard, as a stored table."""
     languages = read_languages(spark, folder)
-    shards = descent.shard_by_file(read_examples(spark, folder, languages), "line_id")
+    shards = shard_by_file(read_examples(spark, folder, languages), "line_id")
     return by_language(stored(descent.train(shards, languages, _THREE_PASSES), "weights"))
 
 
 def loss_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Training loss and objective over 20 passes with each file as a shard."""
     languages = read_languages(spark, folder)
-    shards = descent.shard_by_file(read_examples(spark, folder, languages), "line_id")
+    shards = shard_by_file(read_examples(spark, folder, languages), "line_id")
     return by_language(descent.loss_curve(shards, languages, _SETTINGS))
 
 
 def legacy_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Test quality per language of the legacy arithmetic and of three regular passes, to judge a switch."""
     languages = read_languages(spark, folder)
-    shards = descent.shard_by_file(read_examples(spark, folder, languages), "line_id")
+    shards = shard_by_file(read_examples(spark, folder, languages), "line_id")
     test = _test_examples(spark, folder, languages)
 
-    def judge(method: str, schedules: list[descent.Schedule]) -> DataFrame:
-        model = Regression(descent.train(shards, languages, _SETTINGS, schedules), languages)
+    def judge(method: str, passes: list[schedules.Schedule]) -> DataFrame:
+        model = Regression(descent.train(shards, languages, _SETTINGS, passes), languages)
         return evaluation.confusion(model.predict(test)).select(F.lit(method).alias("method"), "*")
 
-    legacy = judge("legacy", [descent.LegacyRate(_SETTINGS.rate)])
-    return by_language(legacy.union(judge("regular", descent.steady_rates(_THREE_PASSES))))
+    legacy = judge("legacy", [schedules.LegacyRate(_SETTINGS.rate)])
+    return by_language(legacy.union(judge("regular", schedules.steady_rates(_THREE_PASSES))))
 
 
 def optimal_weights(spark: SparkSession, folder: str) -> DataFrame:

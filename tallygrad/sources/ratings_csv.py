@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygrad.functions.hashing import random_bits
 from tallygrad.sources.quarantine import OK
 
 _FIELDS = ("user_id", "movie_id", "rating")
@@ -33,3 +34,8 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
         .withColumns({name: F.when(is_entry, F.get("_numbers", k)) for k, name in enumerate(_FIELDS)})
         .drop("_numbers")
     )
+
+
+def with_rating_ids(entries: DataFrame, seed: int = 0) -> DataFrame:
+    """Add a `rating_id` hashed from file and line number. Training goes by that id, and so in shuffled order."""
+    return entries.withColumn("rating_id", random_bits(seed, "order", "file_name", "line_no"))

@@ -81,6 +81,12 @@ class SnapshotStore:
         return Snapshot(self._spark, folder, **manifest)
 
 
+def holds_model(spark: SparkSession, folder: Location) -> bool:
+    """Whether `read_model` can read the folder."""
+    names = SharedPath(spark, folder).children()
+    return any(name.startswith("version=") or name.endswith(".parquet") for name in names)
+
+
 def read_model(spark: SparkSession, folder: Location, table: str) -> DataFrame:
     """Read a model that is either a plain Parquet table, or `table` in the latest version of a store."""
     snapshot = SnapshotStore(spark, folder).latest()

@@ -7,15 +7,14 @@ from tallygrad.functions.numeric import utc_day
 from tallygrad.operators.factorization.evaluation import rmse
 from tallygrad.operators.factorization.factors import (
     known_entries,
-    merge_updates,
     rank_of,
     require_finite,
-    unusable_updates,
     with_predictions,
 )
 from tallygrad.operators.factorization.gradients import batch_step
 from tallygrad.operators.factorization.matrix import both_sides, large_sides
 from tallygrad.operators.factorization.settings import DescentSettings
+from tallygrad.operators.factorization.upserts import merge_updates, unusable_updates
 from tallygrad.plans.scratch import small_frame
 from tallygrad.sources.filesystem import Location
 from tallygrad.sources.quarantine import OK, accepted, rejected

@@ -17,6 +17,7 @@ from tallygrad.operators.factorization.factors import (
     random_factors,
     with_entry_counts,
 )
+from tallygrad.operators.factorization.holdout import HoldoutExperiment
 from tallygrad.operators.factorization.settings import DescentSettings
 from tallygrad.operators.factorization.stratified import StratifiedDescent, TaskLimits
 from tallygrad.queries import factorization
@@ -186,7 +187,7 @@ def planted_ratings(spark, scale: float = 1.0):
 @pytest.mark.parametrize("scale", [1.0, -20.0])
 def test_early_stopping_recovers_a_planted_matrix_on_any_rating_scale(spark, scale):
     ratings = planted_ratings(spark, scale)
-    experiment = selection.HoldoutExperiment(ratings)
+    experiment = HoldoutExperiment(ratings)
     best = experiment.train_until_no_gain(AveragingSettings(rank=3), min_gain=0.02)
     residuals = experiment.predict(best.factors).join(ratings, "rating_id").select(
         F.col("prediction") - F.col("rating")
@@ -214,7 +215,7 @@ def test_rank_sweep(spark, sample):
 
 
 def test_rank_sweep_reports_the_errors_of_its_models(spark, odd):
-    experiment, model = selection.HoldoutExperiment(read_ratings(spark, odd)), Factors(odd)
+    experiment, model = HoldoutExperiment(read_ratings(spark, odd)), Factors(odd)
     model.vectors = {row[:2]: np.array(row[2]) for row in rows_of(experiment.train(AveragingSettings(rank=60), 1))}
     known = [row for row in model.ratings if row["rating"] is not None and set(model.keys(row)) <= model.vectors.keys()]
     errors = [model.rmse([row for row in known if (row["batch_no"] == 11) == new]) for new in (False, True)]

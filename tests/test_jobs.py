@@ -82,8 +82,13 @@ def test_merged_shards_equal_the_model_of_the_whole_corpus(spark, tmp_path):
     assert reasons(spark, tmp_path / "merged" / "quarantine") == ["bad_count", "bad_key", "no_tab"]
 
 
-def test_count_files_classify_new_stories(spark, tmp_path):
-    counts = write_files(tmp_path / "counts", {"part": [f"{key}\t{n}" for key, n in COUNTS.items()]})
+@pytest.mark.parametrize("streamed", [False, True])
+def test_counts_classify_new_stories(spark, tmp_path, streamed):
+    if streamed:
+        assert run("stream-bayes", write_files(tmp_path / "inbox", {"a": STORIES}), tmp_path / "job") == 0
+        counts = tmp_path / "job" / "state"
+    else:
+        counts = write_files(tmp_path / "counts", {"part": [f"{key}\t{n}" for key, n in COUNTS.items()]})
     stories = write_files(tmp_path / "in", {"new.txt": ["\ta a a", "no tab", "CCAT\tb b unknown"]})
     assert run("bayes-classify", counts, stories, tmp_path / "out") == 0
     assert_same_rows(
@@ -221,6 +226,17 @@ def test_dense_files_from_elsewhere_become_a_stored_model(spark, tmp_path):
     assert_same_rows(read_model(spark, tmp_path / "model", "factors"), expected)
 
 
+def test_each_factor_command_reads_what_the_one_before_wrote(spark, tmp_path):
+    ratings = tmp_path / "loaded" / "ratings"
+    assert run("load-ratings", write_files(tmp_path / "in", {"a": RATING_LINES[1:]}), tmp_path / "loaded") == 0
+    assert run("factorize-fit", ratings, tmp_path / "fitted", "--rank", 2, "--iterations", 1) == 0
+    assert run("factorize-more", ratings, tmp_path / "fitted", tmp_path / "model", "--iterations", 1) == 0
+    assert run("factorize-export", tmp_path / "model", tmp_path / "w", tmp_path / "h") == 0
+    assert run("recommend", ratings, tmp_path / "model", tmp_path / "lists") == 0
+    w, h = (np.loadtxt(all_lines(tmp_path / side), delimiter=",") for side in "wh")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "lists")), [(1, 1, 1, (w @ h)[0, 0])])
+
+
 def test_continued_training_resumes_with_its_update_count(spark, tmp_path, odd):
     factorization.store_factors(read_factors(spark, odd), tmp_path / "start")
     command = "factorize-more", f"{odd}/ratings.parquet", tmp_path / "start", tmp_path / "out", "--iterations", 7

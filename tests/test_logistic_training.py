@@ -10,10 +10,11 @@ import pytest
 from tallygrad.errors import SettingsError
 from tallygrad.operators.corpus import labeled_examples
 from tallygrad.operators.labels import LANGUAGES, LabelSet
-from tallygrad.operators.logistic import descent, optimum, updates
+from tallygrad.operators.logistic import descent, optimum, schedules, updates
 from tallygrad.operators.logistic.passes import WeightMatrix
 from tallygrad.operators.logistic.scoring import Regression
 from tallygrad.operators.logistic.settings import RegressionSettings
+from tallygrad.operators.logistic.shards import shard_by_file
 from tallygrad.queries import logistic
 from tallygrad.queries.inputs import read_examples, read_languages
 from tallygrad.queries.text_sql import documents
@@ -46,13 +47,13 @@ def by_hand(de, fr):
     ],
 )
 def test_worked_example(spark, files, expected):
-    shards = descent.shard_by_file(two_examples(spark, files=files), "line_id")
+    shards = shard_by_file(two_examples(spark, files=files), "line_id")
     assert_same_rows(descent.train(shards, TWO_LABELS, ONE_PASS), expected, 1e-6)
 
 
 def test_worked_example_of_the_legacy_arithmetic(spark):
-    shards = descent.shard_by_file(two_examples(spark, LANGUAGES), "line_id")
-    model, _ = descent.run_pass(shards, WeightMatrix.zeros(LANGUAGES, 10), descent.LegacyRate(0.5), ONE_PASS)
+    shards = shard_by_file(two_examples(spark, LANGUAGES), "line_id")
+    model, _ = descent.run_pass(shards, WeightMatrix.zeros(LANGUAGES, 10), schedules.LegacyRate(0.5), ONE_PASS)
     rows = [row for row in rows_of(model.rows()) if row[0] in TWO_LABELS.names]
     assert_same_rows(rows, by_hand([0.258875, 0.079278, -0.050159], [0.279303, 0.185063, 0.045412]), 1e-6)
 
@@ -64,7 +65,7 @@ def test_table_steps_of_one_example_equal_the_sequential_descent(spark):
         weights = updates.minibatch_step(weights, example, "line_id", TWO_LABELS, ONE_PASS)
     finished = updates.finish_decay(weights, ONE_PASS).drop("last_step")
     assert_same_rows(
-        finished, descent.train(descent.shard_by_file(two_examples(spark), "line_id"), TWO_LABELS, ONE_PASS)
+        finished, descent.train(shard_by_file(two_examples(spark), "line_id"), TWO_LABELS, ONE_PASS)
     )
 
     asked = spark.createDataFrame([(1, ["a", "c"]), (2, []), (3, ["a"] * 99)], "id int, tokens array<string>")

@@ -1 +1 @@
-"""Column expressions. All of them run in the JVM."""
+"""Column expressions, which run in the JVM, and the array conversions that tasks share."""

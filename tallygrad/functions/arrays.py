@@ -4,8 +4,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallygrad.operators.factorization.matrix import ID_COLUMNS
-
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A writable array with one row for each of a non-empty column of equally long vectors."""
@@ -15,13 +13,3 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def as_vectors(matrix: np.ndarray) -> pa.Array:
     """The inverse of `as_matrix`."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
-
-
-def vector_rows(entries: pa.Table, vectors: pa.Table) -> list[np.ndarray]:
-    """For each entry, the rows of `vectors` that belong to its user and to its movie."""
-    ids, found = vectors["id"].to_numpy(), []
-    for side, column in ID_COLUMNS.items():
-        rows = np.flatnonzero(pc.equal(vectors["side"], side))
-        rows = rows[np.argsort(ids[rows])]
-        found.append(rows[np.searchsorted(ids[rows], entries[column].to_numpy())])
-    return found

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygrad.operators.corpus import parse_example_lines, tokenize
 from tallygrad.operators.labels import LANGUAGES, LabelSet
 from tallygrad.operators.logistic.descent import run_pass
-from tallygrad.operators.logistic.passes import WeightMatrix
+from tallygrad.operators.logistic.models import start_model
 from tallygrad.operators.logistic.schedules import LegacyRate, Schedule, steady_rates
 from tallygrad.operators.logistic.scoring import Regression, per_label
 from tallygrad.operators.logistic.settings import N_BUCKETS, RegressionSettings
@@ -67,11 +67,11 @@ def _train(
     store = SnapshotStore(parsed.sparkSession, output / "model")
     run = {**asdict(settings), "labels": astuple(labels), "schedule": repr(schedules[0]), "input": fingerprint(parsed)}
     saved = store.resume(run)
-    model = WeightMatrix.load(saved and saved.table("weights"), labels, settings.n_buckets)
+    model = start_model(parsed.sparkSession, labels, settings.n_buckets, saved and saved.table("weights"))
     n_done = saved.facts["passes"] if saved else 0
     shards = make_shards(tokenize(accepted(parsed)))
     for pass_no, schedule in enumerate(schedules[n_done:], n_done + 1):
-        model, _ = run_pass(shards, model, schedule, settings)
+        model = run_pass(shards, model, schedule, settings).model
         saved = store.commit({"weights": model.rows()}, {"run": run, "passes": pass_no})
         logger.info("finished pass %d of %d", pass_no, len(schedules))
     quarantine(parsed, output / "quarantine" / "training")

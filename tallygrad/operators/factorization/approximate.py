@@ -8,9 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygrad.functions.arrays import as_matrix, as_vectors
 from tallygrad.functions.hashing import random_below, random_bits
 from tallygrad.functions.vectors import literal_array
-from tallygrad.operators.factorization.arrays import as_matrix, as_vectors
 from tallygrad.operators.factorization.search import MAX_TILE_SIDE, best_matches, each_below, search_tiles, unit_vectors
 from tallygrad.operators.factorization.tile import MATCH_SCHEMA, ranked, search_tile
 from tallygrad.plans.joins import lookup

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrad.errors import SettingsError
-from tallygrad.operators.factorization.arrays import as_matrix, as_vectors
+from tallygrad.functions.arrays import as_matrix, as_vectors
 from tallygrad.operators.factorization.factors import rank_of
 from tallygrad.operators.factorization.matrix import MOVIES, USERS, complete_entries, one_side
 from tallygrad.plans.joins import lookup
@@ -28,8 +28,9 @@ def fold_in_users(ratings: DataFrame, factors: DataFrame, regularization: float)
     entries = lookup(marked.where("is_stored IS NULL"), movies, ["movie_id"], "rating_id")
 
     rows, columns = np.triu_indices(rank)
-    terms = [f"h[{i}] * h[{j}]" for i, j in zip(rows, columns)] + [f"h[{i}] * rating" for i in range(rank)] + ["1D"]
-    per_entry = entries.select(F.col("user_id").alias("id"), F.expr(f"array({', '.join(terms)})").alias("sums"))
+    upper_triangle = "flatten(transform(h, (x, i) -> transform(slice(h, i + 1, size(h)), y -> x * y)))"
+    terms = f"concat({upper_triangle}, transform(h, x -> x * rating), array(1D))"
+    per_entry = entries.selectExpr("user_id AS id", f"{terms} AS sums")
 
     @F.arrow_udf("array<double>")
     def solve(sums: pa.Array) -> pa.Array:
@@ -38,7 +39,7 @@ def fold_in_users(ratings: DataFrame, factors: DataFrame, regularization: float)
         grams[:, rows, columns] = grams[:, columns, rows] = products
         return as_vectors(np.linalg.solve(grams + regularization * np.eye(rank), targets[..., None])[..., 0])
 
-    return sum_vectors(per_entry, ["id"], "sums", len(terms)).select(
+    return sum_vectors(per_entry, ["id"], "sums", len(rows) + rank + 1).select(
         F.lit(USERS).alias("side"),
         "id",
         solve("sums").alias("vec"),

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallygrad.operators.factorization.arrays import as_matrix
+from tallygrad.functions.arrays import as_matrix
 
 MATCH_SCHEMA = "id bigint, place int, match_id bigint, score double"
 

@@ -8,128 +8,106 @@ through its task, so its size costs time but no memory.
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby, pairwise
-from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from tallygrad.operators.labels import LabelSet
-from tallygrad.operators.logistic.passes import (
-    Batches,
-    ExampleBatch,
-    Sums,
-    WeightMatrix,
-    clipped_sigmoid,
-    log_loss_sum,
-    sum_over_examples,
-)
+from tallygrad.operators.logistic.models import Model, Update, start_model
+from tallygrad.operators.logistic.passes import Batches, ExampleBatch, Sums, clipped_sigmoid, log_loss_sum
 from tallygrad.operators.logistic.schedules import Schedule, SteadyRate, steady_rates
 from tallygrad.operators.logistic.settings import RegressionSettings
-from tallygrad.plans.scratch import small_frame, upload
-
-
-def _train_shard(
-    examples: Iterator[tuple], start: np.ndarray, schedule: Schedule, settings: RegressionSettings
-) -> np.ndarray:
-    """One shard's weights. Decay is lazy, so an example costs time in proportion to its tokens."""
-    n_labels, n_buckets = start.shape
-    weights, last_step = start.T.copy(), np.zeros(n_buckets)
-    ticks = n_labels if schedule.ticks_per_label else 1
-    rate = schedule.rate
-    for step_no, (_, shard_size, buckets, tf, y) in enumerate(examples, 1):
-        rate = schedule.next_rate(rate, step_no, shard_size)
-        rows = weights.take(buckets, axis=0)
-        rows *= ((settings.decay(rate) ** ticks) ** (step_no - last_step[buckets]))[:, None]
-        rows += tf[:, None].dot((rate * (y - clipped_sigmoid(tf.dot(rows))))[None])
-        weights[buckets], last_step[buckets] = rows, step_no
-    decay = settings.decay(rate)
-    weights *= ((decay**ticks) ** (step_no - last_step))[:, None]
-    if schedule.ticks_per_label:
-        # Each label still owes the ticks of the labels after it.
-        weights *= decay ** np.arange(n_labels)[::-1]
-    return weights.T
-
-
-def _mix_shards(
+from tallygrad.plans.scratch import small_frame
+
+
+class _Example(NamedTuple):
+    shard: str | int
+    shard_size: int
+    buckets: np.ndarray
+    tf: np.ndarray
+    y: np.ndarray
+
+
+def _examples(batches: Batches, weights: np.ndarray, sums: Sums) -> Iterator[_Example]:
+    """The examples one by one. On the way, their loss under `weights` is added to `sums`."""
+    for rows in batches:
+        batch = ExampleBatch(rows, weights.shape[1])
+        sums.n_examples += batch.size
+        sums.loss += [log_loss_sum(batch.margins(label_weights), y) for label_weights, y in zip(weights, batch.y)]
+        shards = zip(rows["shard"].to_pylist(), rows["shard_size"].to_numpy().tolist())
+        for shard, (first, end), y in zip(shards, pairwise(batch.starts.tolist()), batch.y.T.copy()):
+            yield _Example(*shard, batch.buckets[first:end], batch.tf[first:end], y)
+
+
+def _train_shards(
     schedule: Schedule, settings: RegressionSettings, batches: Batches, start: np.ndarray, sums: Sums
 ) -> None:
-    def examples() -> Iterator[tuple]:
-        for rows in batches:
-            batch = ExampleBatch(rows, settings.n_buckets)
-            sums.n_examples += batch.size
-            sums.touches[batch.buckets] = 1
-            sums.loss += [log_loss_sum(batch.margins(weights), y) for weights, y in zip(start, batch.y)]
-            shards = zip(rows["shard"].to_pylist(), rows["shard_size"].to_numpy().tolist())
-            for shard, (first, end), y in zip(shards, pairwise(batch.starts.tolist()), batch.y.T.copy()):
-                yield *shard, batch.buckets[first:end], batch.tf[first:end], y
-
-    for _, shard_examples in groupby(examples(), itemgetter(0)):
-        sums.weights += _train_shard(shard_examples, start, schedule, settings)
-        sums.n_shards += 1
-
-
-def run_pass(
-    shards: DataFrame, model: WeightMatrix, schedule: Schedule, settings: RegressionSettings
-) -> tuple[WeightMatrix, np.ndarray | None]:
-    """The model after one pass, and each label's mean log loss before it (None without examples)."""
-    sums = sum_over_examples(
-        shards,
-        model.weights,
-        partial(_mix_shards, schedule, settings),
-        weights=model.weights.shape,
-        touches=settings.n_buckets,
-        loss=len(model.labels),
-        n_examples=(),
-        n_shards=(),
-    )
-    if not sums.n_examples:
-        return model, None
-    return model.moved_to(sums.weights / sums.n_shards, sums.touches), sums.loss / sums.n_examples
+    """Decay is lazy, so an example costs time in proportion to its tokens, and a shard to its buckets."""
+    weights, last_step = start.T.copy(), np.zeros(start.shape[1])
+    ticks = len(start) if schedule.ticks_per_label else 1
+    for _, shard in groupby(_examples(batches, start, sums), lambda example: example.shard):
+        rate = schedule.rate
+        for step_no, (_, shard_size, buckets, tf, y) in enumerate(shard, 1):
+            rate = schedule.next_rate(rate, step_no, shard_size)
+            decay = settings.decay(rate) ** ticks
+            rows = weights.take(buckets, axis=0)
+            rows *= (decay ** (step_no - last_step[buckets]))[:, None]
+            rows += tf[:, None].dot((rate * (y - clipped_sigmoid(tf.dot(rows))))[None])
+            weights[buckets], last_step[buckets] = rows, step_no
+
+        touched = np.flatnonzero(last_step)
+        ends = weights[touched] * (decay ** (step_no - last_step[touched]))[:, None]
+        # With a tick per label, each label still owes the ticks of the labels after it.
+        ends *= settings.decay(rate) ** np.arange(ticks)[::-1]
+        sums.kept += decay**step_no
+        sums.change[:, touched] += ends.T - decay**step_no * start[:, touched]
+        sums.divisor += 1
+        sums.touches[touched] = 1
+        weights[touched], last_step[touched] = start.T[touched], 0
+
+
+def run_pass(shards: DataFrame, model: Model, schedule: Schedule, settings: RegressionSettings) -> Update:
+    """One pass. Its losses are those of the model before it."""
+    return model.updated(shards, partial(_train_shards, schedule, settings))
 
 
 def train(
     shards: DataFrame, labels: LabelSet, settings: RegressionSettings, schedules: Sequence[Schedule] = ()
 ) -> DataFrame:
     """The weight table after one pass from zero per schedule, by default those of the settings."""
-    model = WeightMatrix.zeros(labels, settings.n_buckets)
+    model = start_model(shards.sparkSession, labels, settings.n_buckets)
     for schedule in schedules or steady_rates(settings):
-        model, _ = run_pass(shards, model, schedule, settings)
-    return upload(shards.sparkSession, model.rows())
+        model = run_pass(shards, model, schedule, settings).model
+    return model.table(shards.sparkSession)
 
 
 def loss_curve(shards: DataFrame, labels: LabelSet, settings: RegressionSettings) -> DataFrame:
     """`(pass_no, label, log_loss, objective)` on the training examples, from pass 0, the zero model."""
-    model, rows = WeightMatrix.zeros(labels, settings.n_buckets), []
+    model, rows = start_model(shards.sparkSession, labels, settings.n_buckets), []
     for pass_no in range(settings.passes + 1):
-        penalties = settings.regularization * (model.weights**2).sum(axis=1)
-        model, losses = run_pass(shards, model, SteadyRate(settings.rate_in_pass(pass_no + 1)), settings)
-        if losses is None:
+        update = run_pass(shards, model, SteadyRate(settings.rate_in_pass(pass_no + 1)), settings)
+        if not update.n_examples:
             break
-        rows += [(pass_no, *row) for row in zip(labels.names, losses.tolist(), (losses + penalties).tolist())]
+        objectives = update.losses + settings.regularization * model.squared_sums()
+        rows += [(pass_no, *row) for row in zip(labels.names, update.losses, objectives)]
+        model = update.model
     return small_frame(shards.sparkSession, rows, "pass_no int, label string, log_loss double, objective double")
 
 
-def _sum_errors(batches: Batches, model: np.ndarray, sums: Sums) -> None:
+def _sum_gradients(settings: RegressionSettings, batches: Batches, start: np.ndarray, sums: Sums) -> None:
     for rows in batches:
-        batch = ExampleBatch(rows, model.shape[1])
+        batch = ExampleBatch(rows, start.shape[1])
         sums.n_examples += batch.size
+        sums.divisor += batch.size
+        sums.kept += batch.size * settings.decay()
         sums.touches[batch.buckets] = 1
-        for label_no, (weights, y) in enumerate(zip(model, batch.y)):
-            margins = batch.margins(weights)
-            sums.errors[label_no] += batch.bucket_sums(y - clipped_sigmoid(margins))
+        for label_no, (weights, y) in enumerate(zip(start, batch.y)):
+            margins = settings.decay() * batch.margins(weights)
+            sums.change[label_no] += settings.rate * batch.bucket_sums(y - clipped_sigmoid(margins))
             sums.loss[label_no] += log_loss_sum(margins, y)
 
 
-def batch_step(
-    hashed: DataFrame, model: WeightMatrix, settings: RegressionSettings
-) -> tuple[WeightMatrix, int, np.ndarray]:
-    """Decay all weights, then step along the mean gradient of a non-empty set of hashed examples.
-
-    Also returns the number of examples and each label's mean log loss between decay and step.
-    """
-    decayed = model.weights * settings.decay()
-    sums = sum_over_examples(
-        hashed, decayed, _sum_errors, errors=decayed.shape, touches=settings.n_buckets, loss=len(decayed), n_examples=()
-    )
-    stepped = model.moved_to(decayed + settings.rate * sums.errors / sums.n_examples, sums.touches)
-    return stepped, int(sums.n_examples), sums.loss / sums.n_examples
+def batch_step(hashed: DataFrame, model: Model, settings: RegressionSettings) -> Update:
+    """Decay all weights, then step along the mean gradient. The losses are those between decay and step."""
+    return model.updated(hashed, partial(_sum_gradients, settings))

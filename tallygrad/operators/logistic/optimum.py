@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from tallygrad.errors import DivergenceError, SettingsError
 from tallygrad.operators.labels import LabelSet
 from tallygrad.operators.logistic.passes import (
+    MAX_BROADCAST_WEIGHTS,
     Batches,
     ExampleBatch,
     Sums,
     log_loss_sum,
-    require_broadcastable,
     sum_over_examples,
     weight_rows,
     with_hashes,
@@ -166,7 +166,8 @@ def _solve(
     """The finished searches, in groups that are small enough to be broadcast together."""
     if min(strengths) <= 0 or min(sizes) < 1:
         raise SettingsError(f"strengths {strengths} and dictionary sizes {sizes} must be positive")
-    require_broadcastable(1, sum(sizes))
+    if sum(sizes) > MAX_BROADCAST_WEIGHTS:
+        raise SettingsError(f"L-BFGS takes at most {MAX_BROADCAST_WEIGHTS} buckets; train larger models by descent")
     hashed = _prepare(examples)
     group: list[Search] = []
     for squared_tf, strength, label_no in product(_mean_squared_tf(hashed, sizes), strengths, range(n_labels)):

@@ -8,7 +8,6 @@ size. A pass therefore never shuffles an example.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
 from types import SimpleNamespace
 from typing import Any
 
@@ -17,10 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrad.errors import SettingsError
 from tallygrad.functions.hashing import word_hash
 from tallygrad.functions.numeric import MARGIN_LIMIT
-from tallygrad.operators.labels import LabelSet
 from tallygrad.plans.sums import sum_over_partitions
 
 # 128 MiB of doubles, or 14 labels of a million buckets each.
@@ -30,14 +27,6 @@ Batches = Iterator[pa.RecordBatch]
 Shape = int | tuple[int, ...]
 
 
-def require_broadcastable(n_labels: int, n_buckets: int) -> None:
-    if n_labels * n_buckets > MAX_BROADCAST_WEIGHTS:
-        raise SettingsError(
-            f"{n_labels} labels x {n_buckets} buckets is more than the {MAX_BROADCAST_WEIGHTS} weights that a task "
-            "may hold; use fewer buckets, train the labels in groups, or use minibatch_step, which has no limit"
-        )
-
-
 def with_hashes(examples: DataFrame) -> DataFrame:
     """Replace `tokens` by `hashes`, from which the buckets of any dictionary size follow."""
     return examples.withColumn("hashes", F.transform("tokens", word_hash)).drop("tokens")
@@ -85,11 +74,13 @@ class ExampleBatch:
 
 
 class Sums(SimpleNamespace):
-    """Named arrays that are views of one flat array, so that they travel and add up as one."""
+    """Named arrays, at first zeros, that are views of one array `flat`, so that they travel and add up as one."""
 
-    def __init__(self, flat: np.ndarray, shapes: dict[str, Shape]):
-        pieces = np.split(flat, np.cumsum([np.prod(shape, dtype=int) for shape in shapes.values()]))
-        super().__init__(**{name: piece.reshape(shape) for (name, shape), piece in zip(shapes.items(), pieces)})
+    def __init__(self, shapes: dict[str, Shape]):
+        ends = np.cumsum([np.prod(shape, dtype=int) for shape in shapes.values()])
+        self.flat = np.zeros(ends[-1])
+        for (name, shape), piece in zip(shapes.items(), np.split(self.flat, ends)):
+            setattr(self, name, piece.reshape(shape))
 
 
 def sum_over_examples(
@@ -97,20 +88,20 @@ def sum_over_examples(
 ) -> Sums:
     """Run `accumulate(batches, model, sums)` in every task, and add up the tasks' sums.
 
-    Each keyword names a sum and gives its shape. Sums start at zero.
+    Each keyword names a sum and gives its shape. The caller checks that the model is small.
     """
-    length = sum(int(np.prod(shape)) for shape in shapes.values())
-    shared = examples.sparkSession.sparkContext.broadcast(model)
+    shared, total = examples.sparkSession.sparkContext.broadcast(model), Sums(shapes)
 
     def summarize(batches: Batches) -> np.ndarray:
-        flat = np.zeros(length)
-        accumulate((batch for batch in batches if batch.num_rows), shared.value, Sums(flat, shapes))
-        return flat
+        sums = Sums(shapes)
+        accumulate((batch for batch in batches if batch.num_rows), shared.value, sums)
+        return sums.flat
 
     try:
-        return Sums(sum_over_partitions(examples, summarize, length), shapes)
+        total.flat += sum_over_partitions(examples, summarize, len(total.flat))
     finally:
         shared.destroy()
+    return total
 
 
 def weight_rows(labels: Sequence[str], buckets: np.ndarray, weights: np.ndarray) -> pa.Table:
@@ -119,35 +110,3 @@ def weight_rows(labels: Sequence[str], buckets: np.ndarray, weights: np.ndarray)
     return pa.table(
         {"label": names, "bucket_no": np.tile(buckets.astype(np.int32), len(labels)), "weight": weights.ravel()}
     )
-
-
-@dataclass(frozen=True)
-class WeightMatrix:
-    """A model as an array of labels x buckets, with the buckets that training has `touched`."""
-
-    labels: LabelSet
-    weights: np.ndarray
-    touched: np.ndarray
-
-    @classmethod
-    def zeros(cls, labels: LabelSet, n_buckets: int) -> WeightMatrix:
-        require_broadcastable(len(labels), n_buckets)
-        return cls(labels, np.zeros((len(labels), n_buckets)), np.zeros(n_buckets, bool))
-
-    @classmethod
-    def load(cls, table: DataFrame | None, labels: LabelSet, n_buckets: int) -> WeightMatrix:
-        """The inverse of `rows`; all zeros without a table."""
-        model = cls.zeros(labels, n_buckets)
-        if table is not None:
-            place = F.array_position(labels.as_array(), F.col("label")) - 1
-            places, buckets, weights = map(np.asarray, table.select(place, "bucket_no", "weight").toArrow().columns)
-            model.weights[places, buckets], model.touched[buckets] = weights, True
-        return model
-
-    def moved_to(self, weights: np.ndarray, touches: np.ndarray) -> WeightMatrix:
-        """The model after an update that touched the buckets where `touches` is positive."""
-        return WeightMatrix(self.labels, weights, self.touched | (touches > 0))
-
-    def rows(self) -> pa.Table:
-        """One row per label and touched bucket."""
-        return weight_rows(self.labels.names, np.flatnonzero(self.touched), self.weights[:, self.touched])

@@ -26,7 +26,7 @@ class SteadyRate:
 
 @dataclass(frozen=True)
 class LegacyRate:
-    """The legacy arithmetic, for reproducing models that were trained with it.
+    """The legacy arithmetic, for reproducing models that were trained with it, from zero.
 
     The rate is divided by the squared pass number at every example, not once per pass; a pass
     begins one example early; and weights decay once per example and label. A shard holds all

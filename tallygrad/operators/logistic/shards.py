@@ -45,3 +45,8 @@ def shard_by_file(examples: DataFrame, order: str) -> DataFrame:
     sized = lookup(examples, sizes, ["file_name"], order)
     dealt = sized.withColumns({"shard": F.col("file_name"), "task": F.hash("file_name")})
     return _lay_out(dealt, sizes.agg(F.sum("shard_size")).first()[0] or 0, [order])
+
+
+def shard_as_stored(hashed: DataFrame) -> DataFrame:
+    """Cut hashed examples into shards where they lie, for updates to which grouping and order make no difference."""
+    return pin(hashed.withColumn("shard", F.expr(f"monotonically_increasing_id() div {10 * SHARD_SIZE}")))

@@ -38,6 +38,7 @@ def decay_touched(weights: DataFrame, documents: DataFrame, settings: Regression
 
     The documents' deliveries, by ascending `batch_no`, are the steps after the model's clock.
     """
+    # This window sees one row per delivery.
     step = latest_step(weights) + F.row_number().over(Window.orderBy("batch_no")).cast("bigint")
     steps = pin(documents.select("batch_no").distinct().withColumn("step", step))
     last_seen = F.max("batch_no").alias("batch_no")

@@ -97,7 +97,7 @@ def exported_h(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def imported_factors(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored model as a factor table again, after it was handed over as dense W and H files."""
+    """What is left of the stored model after a round trip through dense W and H files, to check a handover."""
     files = scratch_path(spark, "matrices")
     jobs.export_matrices(read_factors(spark, folder), files / USERS, files / MOVIES)
     return one_row_per_factor(jobs.import_matrices(spark, files / USERS, files / MOVIES, files / "model"))

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygrad.operators.corpus import parse_example_lines, tokenize
 from tallygrad.operators.labels import LANGUAGES, LabelSet
 from tallygrad.operators.logistic.descent import batch_step
-from tallygrad.operators.logistic.passes import WeightMatrix, with_hashes
+from tallygrad.operators.logistic.models import start_model
+from tallygrad.operators.logistic.passes import with_hashes
 from tallygrad.operators.logistic.scoring import Regression
 from tallygrad.operators.logistic.settings import RegressionSettings
-from tallygrad.plans.scratch import upload
 from tallygrad.sources.filesystem import Location
 from tallygrad.sources.labeled_text import parse_labeled_lines
 from tallygrad.sources.quarantine import accepted, rejected
@@ -36,7 +36,7 @@ class OnlineRegression(SteppingJob):
         self._labels, self._settings = labels, settings
         self._run = {**asdict(settings), "labels": astuple(labels)}
         saved = self.store.resume(self._run)
-        self._model = WeightMatrix.load(saved and saved.table("weights"), labels, settings.n_buckets)
+        self._model = start_model(spark, labels, settings.n_buckets, saved and saved.table("weights"))
 
     def parse(self, batch: DataFrame) -> DataFrame:
         return parse_example_lines(batch, self._labels)
@@ -45,21 +45,21 @@ class OnlineRegression(SteppingJob):
         return with_hashes(tokenize(rows.select("batch_no", "y", "body")))
 
     def step(self, rows: DataFrame, facts: dict) -> None:
-        model, n_examples, losses = batch_step(rows, self._model, self._settings)
+        update = batch_step(rows, self._model, self._settings)
         figures = {
-            "batch_no": np.full(len(losses), facts["batch_no"], np.int32),
+            "batch_no": np.full(len(self._labels), facts["batch_no"], np.int32),
             "label": pa.array(self._labels.names, pa.string()),
-            "n_examples": np.full(len(losses), n_examples),
-            "log_loss": losses,
+            "n_examples": np.full(len(self._labels), update.n_examples),
+            "log_loss": update.losses,
         }
         self.append("losses", facts["n_steps"], pa.table(figures))
-        self.store.commit({"weights": model.rows()}, {**facts, "run": self._run})
-        self._model = model
+        self.store.commit({"weights": update.model.rows()}, {**facts, "run": self._run})
+        self._model = update.model
 
     def weights(self) -> DataFrame:
         """The weight table after the latest step."""
         snapshot = self.store.latest()
-        return snapshot.table("weights") if snapshot else upload(self.spark, self._model.rows())
+        return snapshot.table("weights") if snapshot else self._model.table(self.spark)
 
     def losses(self) -> DataFrame:
         return self.appended("losses", "batch_no int, label string, n_examples bigint, log_loss double")

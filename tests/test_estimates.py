@@ -8,8 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallygrad.functions.arrays import as_vectors
 from tallygrad.operators.factorization import approximate, search
-from tallygrad.operators.factorization.arrays import as_vectors
 from tallygrad.operators.factorization.tile import search_tile
 from tallygrad.queries import bayes, factorization, matrix
 from tallygrad.queries.text_sql import documents

@@ -12,11 +12,13 @@ from tallygrad.operators.factorization import selection, stratified
 from tallygrad.operators.factorization.averaged import AveragedDescent, AveragingSettings
 from tallygrad.operators.factorization.blocks import CyclicBlocks, RandomBlocks
 from tallygrad.operators.factorization.factors import (
+    FACTOR_SCHEMA,
     known_entries,
     one_row_per_factor,
     random_factors,
     with_entry_counts,
 )
+from tallygrad.operators.factorization.fold_in import fold_in_users
 from tallygrad.operators.factorization.holdout import HoldoutExperiment
 from tallygrad.operators.factorization.settings import DescentSettings
 from tallygrad.operators.factorization.stratified import StratifiedDescent, TaskLimits
@@ -43,7 +45,7 @@ def test_worked_example(spark):
         [(1, 1, 1, 5.0), (2, 1, 3, 3.0), (3, 2, 2, 4.0)], ENTRY_SCHEMA
     ).replace(3, 2, "movie_id")
     start = [("w", 1, [0.5, 0.5]), ("w", 2, [1.0, 0.0]), ("h", 1, [1.0, 0.5]), ("h", 2, [0.0, 1.0])]
-    factors = spark.createDataFrame(start, "side string, id long, vec array<double>")
+    factors = spark.createDataFrame(start, FACTOR_SCHEMA)
     trained, n_updates = descend(ratings, factors, CyclicBlocks(2), range(2), DescentSettings(step_exponent=0.5))
     ends = [[1.357032, 0.997333], [0.8, 0.8], [1.225, 0.825], [1.022635, 1.014053]]
     assert_same_rows(trained, [(*row[:2], k, x) for row, end in zip(start, ends) for k, x in enumerate(end)], 1e-6)
@@ -145,6 +147,15 @@ def test_fold_in_solves_each_new_users_ridge_regression(spark, odd, like_large_d
     assert_same_rows(factorization.folded_in_users(spark, odd), expected)
 
 
+def test_fold_in_at_a_high_rank(spark):
+    h = np.random.default_rng(0).random((3, 100))
+    factors = spark.createDataFrame([("h", n, vec) for n, vec in enumerate(h.tolist())], FACTOR_SCHEMA)
+    ratings = spark.createDataFrame([(n, 7, n, n + 1.0) for n in range(3)], ENTRY_SCHEMA)
+    ((_, user_id, vec, n_entries),) = rows_of(fold_in_users(ratings, factors, 0.5))
+    assert (user_id, n_entries) == (7, 3)
+    assert vec == pytest.approx(np.linalg.solve(h.T @ h + 0.5 * np.eye(100), h.T @ [1, 2, 3]))
+
+
 def test_holdout_predictions_beat_the_mean(spark, medium):
     entries = [
         row for row in table_rows(medium, "ratings") if None not in (row["user_id"], row["movie_id"], row["rating"])

@@ -6,12 +6,12 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallygrad.errors import SettingsError
 from tallygrad.operators.corpus import labeled_examples
 from tallygrad.operators.labels import LANGUAGES, LabelSet
-from tallygrad.operators.logistic import descent, optimum, schedules, updates
-from tallygrad.operators.logistic.passes import WeightMatrix
+from tallygrad.operators.logistic import descent, models, optimum, schedules, updates
 from tallygrad.operators.logistic.scoring import Regression
 from tallygrad.operators.logistic.settings import RegressionSettings
 from tallygrad.operators.logistic.shards import shard_by_file
@@ -20,7 +20,7 @@ from tallygrad.queries.inputs import read_examples, read_languages
 from tallygrad.queries.text_sql import documents
 from tests import brute_force
 from tests.brute_force import Corpus
-from tests.helpers import assert_same_rows, rows_of, run_sql
+from tests.helpers import assert_same_rows, rows_of, run_sql, session_settings
 
 ONE_PASS = RegressionSettings(n_buckets=10, passes=1)
 TWO_LABELS = LabelSet.of("de", "fr")
@@ -53,8 +53,8 @@ def test_worked_example(spark, files, expected):
 
 def test_worked_example_of_the_legacy_arithmetic(spark):
     shards = shard_by_file(two_examples(spark, LANGUAGES), "line_id")
-    model, _ = descent.run_pass(shards, WeightMatrix.zeros(LANGUAGES, 10), schedules.LegacyRate(0.5), ONE_PASS)
-    rows = [row for row in rows_of(model.rows()) if row[0] in TWO_LABELS.names]
+    weights = descent.train(shards, LANGUAGES, ONE_PASS, [schedules.LegacyRate(0.5)])
+    rows = [row for row in rows_of(weights) if row[0] in TWO_LABELS.names]
     assert_same_rows(rows, by_hand([0.258875, 0.079278, -0.050159], [0.279303, 0.185063, 0.045412]), 1e-6)
 
 
@@ -202,6 +202,24 @@ def test_unsound_settings_are_refused(settings):
         RegressionSettings(**settings)
 
 
-def test_a_model_too_large_to_broadcast_is_refused():
-    with pytest.raises(SettingsError, match="minibatch_step"):
-        WeightMatrix.zeros(LANGUAGES, 10**8)
+def test_a_model_too_large_to_broadcast_trains_to_the_same_result(spark, odd, like_large_data, monkeypatch):
+    monkeypatch.setattr(models, "MAX_BROADCAST_WEIGHTS", 0)
+    corpus, labels = Corpus(odd), read_languages(spark, odd)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        trained = logistic.sharded_weights(spark, odd)
+    assert_same_rows(trained, corpus.weight_rows(brute_force.sharded_models(corpus, 3)[-1]))
+    assert_same_rows(
+        logistic.streamed_weights(spark, odd), corpus.weight_rows(brute_force.online_regression(corpus)[0])
+    )
+
+    shards = shard_by_file(read_examples(spark, odd, labels), "line_id")
+    curve = descent.loss_curve(shards, labels, RegressionSettings(passes=1)).where("pass_no = 1")
+    expected = corpus.objective(brute_force.sharded_models(corpus, 1)[-1], 0.1)
+    assert_same_rows(curve.select("label", "objective"), zip(corpus.labels, expected))
+
+
+def test_a_billion_buckets_and_a_shard_without_tokens(spark):
+    examples = two_examples(spark).unionByName(two_examples(spark, files="bb").withColumn("tokens", F.array()))
+    trained = descent.train(shard_by_file(examples, "line_id"), TWO_LABELS, RegressionSettings(10**9, passes=1))
+    expected = by_hand([0.45, -0.053007, -0.278007], [0.45, 0.446993, 0.221993])
+    assert_same_rows(trained, [(label, 90 + bucket, weight / 2) for label, bucket, weight in expected], 1e-6)

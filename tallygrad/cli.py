@@ -16,6 +16,7 @@ from tallygrad.operators.factorization.settings import DescentSettings
 from tallygrad.operators.labels import LANGUAGES, LabelSet
 from tallygrad.operators.logistic.settings import RegressionSettings
 from tallygrad.plans.scratch import temporary_scratch
+from tallygrad.queries.catalog import analyses
 from tallygrad.session import build_session
 from tallygrad.sources.filesystem import publish_table
 from tallygrad.sources.lines import stream_lines
@@ -142,6 +143,15 @@ def stream_ratings(spark: SparkSession, args: Namespace) -> None:
     _follow(RatingLoader(spark, args.folder), args)
 
 
+def analyze(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made analysis of a folder of Parquet tables, and show or store its result."""
+    result = analyses()[args.analysis](spark, args.tables)
+    if args.output:
+        publish_table(result, args.output)
+    else:
+        result.show(truncate=60)
+
+
 def _label_set(text: str) -> LabelSet:
     return LabelSet.of(*text.split(","))
 
@@ -223,6 +233,12 @@ def build_parser() -> ArgumentParser:
         follower.add_argument(
             "--every", help="keep running and look this often, such as '1 minute'; else stop when caught up"
         )
+    choices = add(analyze, "").add_subparsers(required=True, dest="analysis", metavar="analysis")
+    for name, analysis in analyses().items():
+        purpose = analysis.__doc__.splitlines()[0]
+        choice = choices.add_parser(name, help=purpose.replace("%", "%%"), description=purpose)
+        choice.add_argument("tables")
+        choice.add_argument("output", nargs="?", help="folder for the result as a table, else its first rows are shown")
     return parser
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygrad.errors import SettingsError
 from tallygrad.functions.text import TOPIC_PATTERN
 from tallygrad.operators.bayes.classifier import TopicModel, classify
-from tallygrad.operators.bayes.counts import add_counts, merge_counts, merge_runs, train_counts
+from tallygrad.operators.bayes.counts import add_counts, empty_counts, merge_counts, merge_runs, train_counts
 from tallygrad.operators.corpus import match_topics, tokenize
 from tallygrad.sources.count_files import read_count_files, write_count_files
 from tallygrad.sources.filesystem import Location, SharedPath, publishing
@@ -99,7 +99,7 @@ def update(
     applied, stored = model.facts["deliveries"], model.table("counts")
     new = sorted(set(stories.numbered_children("batch_no")) - set(applied))
     if not new:
-        return add_counts(stored, stored.limit(0))
+        return add_counts(stored, stored.limit(0) if applied else empty_counts(spark))
     parsed = parse_labeled_lines(read_lines(spark, stories, new))
     delivered = _screen(parsed, quarantines / f"{len(new)}_deliveries_from_{new[0]}", strict)
     updated = add_counts(stored, _count(delivered, topic_pattern))

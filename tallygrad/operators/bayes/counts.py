@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrad.functions.numeric import total
+from tallygrad.plans.scratch import small_frame
 from tallygrad.sources.count_files import CORPUS, DOCS, TOKENS, WORD
 
 COUNT_KEYS = ("kind", "topic", "word")
@@ -49,6 +50,11 @@ def train_counts(stories: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def empty_counts(spark: SparkSession) -> DataFrame:
+    """The model of no stories."""
+    return small_frame(spark, [(CORPUS, None, None, 0)], "kind string, topic string, word string, n bigint")
+
+
 def word_counts(counts: DataFrame) -> DataFrame:
     """`(topic, word, n)`: the word rows of a count table."""
     return counts.where(F.col("kind") == WORD).drop("kind")

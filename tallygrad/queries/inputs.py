@@ -1,5 +1,6 @@
 """The tables in the shapes that the operators take."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from tallygrad.sources.filesystem import publish_table
 from tallygrad.sources.labeled_text import labeled_documents
 from tallygrad.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 SEED = 0
 STORED_RANK = 8
 
@@ -65,4 +68,6 @@ def read_factors(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored(result: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a result as a new table in the scratch folder, and return it as read back."""
-    return publish_table(result, scratch_path(result.sparkSession, name), partition_by)
+    path = scratch_path(result.sparkSession, name)
+    logger.info("writing %s", path)
+    return publish_table(result, path, partition_by)

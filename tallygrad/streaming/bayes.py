@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tallygrad.functions.numeric import utc_day
 from tallygrad.operators.bayes.classifier import TopicModel, classify
-from tallygrad.operators.bayes.counts import merge_counts, train_counts
+from tallygrad.operators.bayes.counts import empty_counts, merge_counts, train_counts
 from tallygrad.operators.corpus import match_topics, tokenize
 from tallygrad.plans.scratch import small_frame
-from tallygrad.sources.count_files import CORPUS
 from tallygrad.sources.filesystem import Location, staging_beside
 from tallygrad.sources.labeled_text import labeled_documents, parse_labeled_lines
 from tallygrad.sources.quarantine import accepted, rejected
@@ -21,7 +20,7 @@ class CountTrainer(FoldingJob):
     table = "counts"
 
     def initial(self) -> DataFrame:
-        return small_frame(self.spark, [(CORPUS, None, None, 0)], "kind string, topic string, word string, n bigint")
+        return empty_counts(self.spark)
 
     def fold(self, state: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
         parsed = parse_labeled_lines(batch)

@@ -28,6 +28,13 @@ def test_topics_without_any_word(spark, tmp_path):
     assert_same_rows(bayes.topic_log_odds(spark, folder), run_sql(folder, bayes_sql.TOPIC_LOG_ODDS))
 
 
+def test_the_corpus_count_is_there_without_any_story(spark, tmp_path):
+    folder = corpus(tmp_path, [], [])
+    assert rows_of(bayes.trained_count_files(spark, folder)) == [("Y=*", 0)]
+    assert rows_of(bayes.streamed_counts(spark, folder)) == [("Y=*", 0)]
+    assert rows_of(bayes.updated_model(spark, folder)) == [("Y=*", None, 0, 0)]
+
+
 @pytest.mark.parametrize(
     "query, sql",
     [

@@ -277,3 +277,11 @@ def test_the_dictionaries_lead_back_from_a_recoded_matrix(spark, tmp_path, odd):
     )
     decoded = [(rating_id, users[user], movies[movie], rating) for rating_id, user, movie, rating in recoded]
     assert_same_rows(read_entries(spark, odd).select("rating_id", "user_id", "movie_id", "rating"), decoded)
+
+
+def test_analyses_run_from_the_command_line(spark, tmp_path, odd, capsys):
+    with pytest.raises(SystemExit):
+        run("analyze", "--help")
+    assert "bayes.frequent_words" in capsys.readouterr().out
+    assert run("analyze", "matrix.shape", odd, tmp_path / "shape") == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path / "shape")), run_sql(odd, matrix_sql.SHAPE))

@@ -61,6 +61,14 @@ def test_positions_and_running_totals_across_slices(spark, like_large_data):
     assert_same_rows(with_running_totals(frame, ["key"], [F.desc("at")], ["n"]), totals)
 
 
+def test_positions_survive_the_loss_of_all_shuffle_output(spark, like_large_data):
+    numbered = with_position(skewed_facts(spark).dropna(), ["key"], ["row_id"])
+    before = sorted(numbered.collect())
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(numbered.collect()) == before
+
+
 def test_top_k_cuts_groups_before_the_shuffle(spark):
     best = top_k(skewed_facts(spark), ["key"], [F.desc("row_id")], 2)
     assert ", Partial" in plan_of(best).split("Exchange")[1]

@@ -37,7 +37,6 @@ logger = logging.getLogger(__name__)
 MAX_PASSES = 1000
 
 _HISTORY = 20
-_WEIGHTS_AT_ONCE = 1 << 21
 _MIN_TASK_TOKENS, _MAX_TASK_TOKENS = 100_000, 20_000_000
 
 
@@ -171,7 +170,7 @@ def _solve(
     hashed = _prepare(examples)
     group: list[Search] = []
     for squared_tf, strength, label_no in product(_mean_squared_tf(hashed, sizes), strengths, range(n_labels)):
-        if group and sum(search.n_buckets for search in group) + len(squared_tf) > _WEIGHTS_AT_ONCE:
+        if group and sum(search.n_buckets for search in group) + len(squared_tf) > MAX_BROADCAST_WEIGHTS:
             yield _finish(hashed, group)
             group = []
         group.append(Search(label_no, strength, squared_tf, tolerance))

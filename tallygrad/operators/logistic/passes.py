@@ -1,8 +1,8 @@
 """One pass over the training examples with the model in every task.
 
-Hashing fixes a model's size at labels x buckets, however large the corpus. The iterative
-trainers use that: they broadcast the weights, and every task returns sums of the same fixed
-size. A pass therefore never shuffles an example.
+Hashing fixes a model's size at labels x buckets, however large the corpus. While that is small,
+the iterative trainers broadcast the weights, and every task returns sums of the same fixed size.
+Such a pass never shuffles an example.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from tallygrad.functions.hashing import word_hash
 from tallygrad.functions.numeric import MARGIN_LIMIT
 from tallygrad.plans.sums import sum_over_partitions
 
-# 128 MiB of doubles, or 14 labels of a million buckets each.
-MAX_BROADCAST_WEIGHTS = 1 << 24
+# 16 MiB of doubles, or 14 labels of 150,000 buckets each. Every task returns as much again.
+MAX_BROADCAST_WEIGHTS = 1 << 21
 
 Batches = Iterator[pa.RecordBatch]
 Shape = int | tuple[int, ...]

@@ -132,7 +132,7 @@ def test_fit_reaches_the_optimum(spark, folder):
 def test_labels_that_do_not_fit_together_are_fitted_in_groups(spark, odd, monkeypatch):
     labels = read_languages(spark, odd)
     together = optimum.fit(read_examples(spark, odd, labels), labels, 100, 0.1)
-    monkeypatch.setattr(optimum, "_WEIGHTS_AT_ONCE", 200)
+    monkeypatch.setattr(optimum, "MAX_BROADCAST_WEIGHTS", 200)
     in_groups = optimum.fit(read_examples(spark, odd, labels), labels, 100, 0.1)
     assert_same_rows(in_groups.weights, together.weights)
     assert_same_rows(in_groups.report, together.report)

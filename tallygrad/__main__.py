@@ -1,3 +1,5 @@
+"""The entry point of `python -m tallygrad` and of spark-submit."""
+
 from tallygrad.cli import main
 
 if __name__ == "__main__":

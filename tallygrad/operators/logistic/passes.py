@@ -33,10 +33,12 @@ def with_hashes(examples: DataFrame) -> DataFrame:
 
 
 def clipped_sigmoid(margins: np.ndarray) -> np.ndarray:
+    """`functions.numeric.sigmoid` for arrays."""
     return 1 / (1 + np.exp(-np.minimum(np.maximum(margins, -MARGIN_LIMIT), MARGIN_LIMIT)))
 
 
 def log_loss_sum(margins: np.ndarray, y: np.ndarray, clip: bool = True) -> float:
+    """The summed log loss of margins for their 0/1 targets."""
     if clip:
         margins = margins.clip(-MARGIN_LIMIT, MARGIN_LIMIT)
     return float((np.logaddexp(0, margins) - y * margins).sum())

@@ -37,6 +37,7 @@ def read_stories(spark: SparkSession, folder: str, table: str = "news_lines") ->
 
 
 def read_languages(spark: SparkSession, folder: str) -> LabelSet:
+    """The labels of the regressions."""
     return LabelSet.from_table(read_table(spark, folder, "language_codes"))
 
 
@@ -46,6 +47,7 @@ def read_examples(spark: SparkSession, folder: str, languages: LabelSet, table:
 
 
 def read_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored regression model."""
     return read_table(spark, folder, "lr_weights").withColumnRenamed("lang_code", "label")
 
 
@@ -55,14 +57,17 @@ def by_language(result: DataFrame) -> DataFrame:
 
 
 def read_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole rating log, incomplete rows included."""
     return read_table(spark, folder, "ratings")
 
 
 def read_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """The ratings that have a user, a movie and a value."""
     return complete_entries(read_ratings(spark, folder))
 
 
 def read_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored factor model."""
     return stack_sides(read_table(spark, folder, "user_factors"), read_table(spark, folder, "movie_factors"))
 
 

@@ -51,7 +51,9 @@ def read_lines(spark: SparkSession, folder: Location, deliveries: list[int] | No
 
 def stream_lines(spark: SparkSession, folder: Location, **options: str) -> DataFrame:
     """`read_lines` as a stream of the files that arrive below `folder`."""
-    return _describe(spark.readStream.options(**options).text(str(folder), recursiveFileLookup=True), folder)
+    # By default Spark silently skips files that are a week older than the newest it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d").options(**options)
+    return _describe(reader.text(str(folder), recursiveFileLookup=True), folder)
 
 
 def read_numbered_lines(

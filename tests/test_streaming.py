@@ -1,5 +1,7 @@
 """Streaming jobs lose no row and count none twice when they are stopped and resumed. All input is made up."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,3 +151,12 @@ def test_a_delivery_sent_again_makes_no_second_step(spark, tmp_path):
     job = OnlineRegression(spark, tmp_path / "job", LabelSet.of("de"))
     assert rows_of(job.weights()) == [("de", 97, 0.25)]
     assert quarantined(job) == {"past_delivery": 1, "no_delivery": 1}
+
+
+def test_a_file_written_long_ago_still_counts_when_it_arrives(spark, tmp_path):
+    command = ["stream-ratings", write_files(tmp_path / "inbox", {"new.csv": ["1,2,3"]}), str(tmp_path / "job")]
+    assert main(command) == 0
+    write_files(tmp_path / "inbox", {"old.csv": ["1,5,3"]})
+    os.utime(tmp_path / "inbox" / "old.csv", (86_400, 86_400))
+    assert main(command) == 0
+    assert_same_rows(RatingLoader(spark, tmp_path / "job").ratings().select("file_name"), [("new.csv",), ("old.csv",)])

@@ -1,11 +1,13 @@
 """Creating, checking and applying factor tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrad.errors import DivergenceError, SettingsError
 from tallygrad.functions.hashing import random_fraction
-from tallygrad.functions.vectors import all_finite, dot
+from tallygrad.functions.vectors import MAX_UNROLLED, all_finite, dot
 from tallygrad.operators.factorization.matrix import MOVIES, USERS, attach, complete_entries, entry_counts
 
 FACTOR_SCHEMA = "side string, id bigint, vec array<double>"
@@ -33,8 +35,10 @@ def random_factors(ids: DataFrame, rank: int, seed: int) -> DataFrame:
     """Add to `(side, id)` a `vec` of independent uniform draws from [0, 1)."""
     if rank < 1:
         raise SettingsError(f"the rank must be at least 1, not {rank}")
-    factor_nos = F.sequence(F.lit(0), F.lit(rank - 1))
-    return ids.withColumn("vec", F.transform(factor_nos, lambda k: random_fraction(seed, "start", "side", "id", k)))
+    draw = partial(random_fraction, seed, "start", "side", "id")
+    if rank <= MAX_UNROLLED:
+        return ids.withColumn("vec", F.array(*(draw(F.lit(k)) for k in range(rank))))
+    return ids.withColumn("vec", F.transform(F.sequence(F.lit(0), F.lit(rank - 1)), lambda k: draw(k)))
 
 
 def require_finite(factors: DataFrame) -> None:

@@ -6,6 +6,7 @@ from tallygrad.jobs import factorization as jobs
 from tallygrad.jobs import ingest
 from tallygrad.operators.factorization import blocks, matrix
 from tallygrad.operators.factorization.settings import DescentSettings
+from tallygrad.plans.parallel import spread
 from tallygrad.plans.scratch import scratch_path
 from tallygrad.queries.inputs import SEED, read_entries, read_ratings, stored
 from tallygrad.sources.archive import archived_line_ids, restore_files
@@ -80,4 +81,5 @@ def block_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 def visit_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How often 50 iterations on random strata would visit the entries, to see how many they would miss."""
-    return blocks.visit_counts(read_entries(spark, folder), blocks.RandomBlocks(N_BLOCKS, SEED), 50)
+    entries = matrix.complete_entries(spread(read_ratings(spark, folder), "rating_id"))
+    return blocks.visit_counts(entries, blocks.RandomBlocks(N_BLOCKS, SEED), 50)

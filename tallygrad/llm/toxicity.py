@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrad.errors import SettingsError
@@ -20,7 +20,6 @@ from tallygrad.llm.words import (
     LETTERS_OR_DIGITS,
     Words,
     bounded_batches,
-    distinct_pairs,
     lower_case,
     mix,
     owners,
@@ -29,10 +28,12 @@ from tallygrad.llm.words import (
 )
 from tallygrad.plans.ranks import top_k
 
-# A word's stem is its first bytes. It lets the forms of a word share what was learned about any of them.
-_STEM_BYTES = 5
-# Features whose association with toxicity has a lower chi-square than this (p = 0.01) are not offered to the model.
-_MIN_CHI_SQUARE = 6.63
+# A word's stems are its first bytes. They let the forms of a word share what was learned about any of them.
+_STEM_BYTES = (4, 6)
+# Features whose association with toxicity has a lower G statistic than this (p = 0.001) are not offered to the model.
+_MIN_ASSOCIATION = 10.83
+# A word has up to three terms, so batches are smaller than for words alone.
+_BATCH_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -53,18 +54,31 @@ class FitSettings:
             raise SettingsError("a fit needs two grades, an example and a feature at least, and no negative penalty")
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """Every word and every stem of the texts in lower case: the index of its text, and its hash."""
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Every word and every stem of the texts in lower case: the index of its text, and an even hash."""
     words = Words.split([lower_case(without_wide_punctuation(text)) for text in raw_texts(texts)], LETTERS_OR_DIGITS)
-    owner, has_stem = owners(words.counts), words.lengths > _STEM_BYTES
-    hashes = np.append(words.hashes(), mix(words.heads(_STEM_BYTES)[has_stem]))
-    return np.append(owner, owner[has_stem]), pa.array(hashes.view(np.int64))
+    owner = owners(words.counts)
+    stems = [(owner[words.lengths > n], mix(words.heads(n)[words.lengths > n])) for n in _STEM_BYTES]
+    owner, hashes = map(np.concatenate, zip((owner, words.hashes()), *stems))
+    return owner, hashes.view(np.int64) & ~1
 
 
-def _select(owner: np.ndarray, hashes: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and an index into `features`."""
-    indexes = pc.index_in(hashes, pa.array(features, pa.int64())).fill_null(-1).to_numpy()
-    return distinct_pairs(owner[indexes >= 0], indexes[indexes >= 0])
+def _features(owner: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text by text, the features: the hash of each term that it holds, and that hash plus 1 if it repeats the term."""
+    coded = pa.array(terms).dictionary_encode()
+    pairs, counts = np.unique(owner << 32 | coded.indices.to_numpy(), return_counts=True)
+    pairs = np.repeat(pairs, np.minimum(counts, 2))
+    return pairs >> 32, coded.dictionary.to_numpy()[pairs & 0xFFFFFFFF] + (np.diff(pairs, prepend=-1) == 0)
+
+
+def _select(owner: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the values that is among the `wanted`, its owner and its index there."""
+    indexes = pc.index_in(values, pa.array(wanted, pa.int64())).fill_null(-1).to_numpy()
+    return owner[indexes >= 0], indexes[indexes >= 0]
+
+
+def _by_row(owner: np.ndarray, values: np.ndarray, n_rows: int) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(n_rows + 1)), values)
 
 
 @dataclass(frozen=True)
@@ -102,20 +116,13 @@ class _Sample:
 
 def _draw_sample(docs: DataFrame, grades: DataFrame, n_grades: int, settings: FitSettings) -> _Sample:
     def featurize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches):
-            owner, hashes = _features(batch["text"])
-            coded = hashes.dictionary_encode()
-            owner, codes = distinct_pairs(owner, coded.indices.to_numpy())
-            offsets = np.searchsorted(owner, np.arange(batch.num_rows + 1))
-            features = pa.ListArray.from_arrays(offsets, coded.dictionary.take(codes))
-            yield pa.record_batch({"doc": batch["doc"], "grade": batch["grade"], "features": features})
+        for batch in bounded_batches(batches, _BATCH_BYTES):
+            yield batch.set_column(2, "features", _by_row(*_features(*_terms(batch["text"])), batch.num_rows))
 
     def narrow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owner = pc.list_parent_indices(batch["features"]).to_numpy()
-            owner, columns = _select(owner, batch["features"].flatten(), features)
-            offsets = np.searchsorted(owner, np.arange(batch.num_rows + 1))
-            yield batch.set_column(2, "columns", pa.ListArray.from_arrays(offsets, columns.astype(np.int32)))
+            held = pc.list_parent_indices(batch["features"]).to_numpy(), batch["features"].flatten().to_numpy()
+            yield batch.set_column(2, "columns", _by_row(*_select(*held, features), batch.num_rows))
 
     usable = grades.select("doc_id", F.col("grade").cast("int")).where(F.col("grade").between(0, n_grades - 1))
     usable = usable.groupBy("doc_id").agg(F.max("grade").alias("grade"))
@@ -139,14 +146,17 @@ def _draw_sample(docs: DataFrame, grades: DataFrame, n_grades: int, settings: Fi
 
 
 def _telling_features(sample: DataFrame, n_all: int, n_harmless: int, limit: int) -> np.ndarray:
-    """The features that toxic examples hold more often than harmless ones, by descending chi-square."""
+    """The features that toxic examples hold more often than harmless ones, by descending G statistic."""
     held = sample.select(F.explode("features").alias("feature"), "grade").groupBy("feature")
     held = held.agg(F.count("*").alias("n"), F.count_if(F.col("grade") == 0).alias("n_harmless"))
-    n, share = F.col("n"), n_harmless / max(1, n_all)
-    excess = n * share - F.col("n_harmless")
-    chi_square = F.try_divide(excess**2, n * share * (1 - share) * (1 - n / max(1, n_all)))
-    telling = held.where((excess > 0) & (n > 1) & (chi_square >= _MIN_CHI_SQUARE))
-    return telling.orderBy(chi_square.desc(), "feature").limit(limit).toArrow()["feature"].to_numpy()
+
+    def surprise(observed: Column, n_examples: int) -> Column:
+        expected = F.col("n") * n_examples / max(1, n_all)
+        return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0.0)
+
+    association = surprise(F.col("n_harmless"), n_harmless) + surprise(F.expr("n - n_harmless"), n_all - n_harmless)
+    telling = held.where((F.col("n_harmless") * n_all < F.col("n") * n_harmless) & (association >= _MIN_ASSOCIATION))
+    return telling.orderBy(association.desc(), "feature").limit(limit).toArrow()["feature"].to_numpy()
 
 
 def fit_severity(docs: DataFrame, grades: DataFrame, settings: FitSettings = FitSettings()) -> SeverityModel:
@@ -176,11 +186,13 @@ def fit_severity_to_flags(docs: DataFrame, labels: DataFrame, settings: FitSetti
 
 def _score(docs: DataFrame, model: SeverityModel) -> DataFrame:
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches):
-            owner, columns = _select(*_features(batch["text"]), model.features)
+        terms = np.unique(model.features & ~1)
+        for batch in bounded_batches(batches, _BATCH_BYTES):
+            owner, known = _select(*_terms(batch["text"]), terms)
+            owner, columns = _select(*_features(owner, terms[known]), model.features)
             above = ordinal.exceedance(np.bincount(owner, model.weights[columns], batch.num_rows), model.thresholds)
-            grade = (above > 0.5).sum(axis=1, dtype=np.int32)
-            yield pa.record_batch({"doc": batch["doc"], "p_toxic": above[:, 0], "grade": grade, "severity": above.sum(1)})
+            grade, severity = (above > 0.5).sum(axis=1, dtype=np.int32), above.sum(axis=1)
+            yield pa.record_batch({"doc": batch["doc"], "p_toxic": above[:, 0], "grade": grade, "severity": severity})
 
     schema = f"doc {DOC_KEY_TYPE}, p_toxic double, grade int, severity double"
     return docs.select(doc_key(), "text").mapInArrow(score, schema)

@@ -43,7 +43,8 @@ def _local_minima(values: Column, radius: int) -> Column:
     def is_minimum(value: Column, i: Column) -> Column:
         before = F.array_min(F.array(*(F.get(values, i - step) for step in range(1, radius + 1))))
         after = F.array_min(F.array(*(F.get(values, i + step) for step in range(1, radius + 1))))
-        return F.struct(value.alias("value"), F.coalesce((value < before) & (value <= after), F.lit(False)).alias("low"))
+        is_low = F.coalesce((value < before) & (value <= after), F.lit(False))
+        return F.struct(value.alias("value"), is_low.alias("low"))
 
     return F.transform(values, is_minimum)
 
@@ -62,32 +63,35 @@ def _chunk_spans(docs: DataFrame, radius: int, store: Store) -> DataFrame:
     n_lines = F.size("lows") + 1
     edges = F.concat(F.array(F.lit(0), n_lines), F.coalesce("unique", F.expr(_NO_NUMBERS)))
     minima = F.filter(one_to(F.size("lows")), lambda i: F.col("lows")[i - 1])
-    # A minimum next to another cut would split off a single line, which could then never be removed.
-    crowded = F.flatten(F.transform(edges, lambda edge: F.array(edge - 1, edge + 1)))
+    # Near the edge of a passage, whether a break is a minimum would depend on the lines around the passage.
+    crowded = F.flatten(F.transform(edges, lambda edge: F.sequence(edge - radius, edge + radius)))
     cuts = F.sort_array(F.array_union(edges, F.array_except(minima, crowded)))
 
-    def between(cuts: Column) -> Column:
-        spans = F.transform(one_to(F.size(cuts) - 1), lambda i: F.struct(cuts[i - 1].alias("after"), cuts[i].alias("last")))
+    def between(ends: Column) -> Column:
+        spans = F.transform(ends, lambda end, i: F.struct(F.get(ends, i - 1).alias("after"), end.alias("last")))
         return F.filter(spans, lambda span: span["last"] - span["after"] > 1)
 
     texts = breaks.where(F.size("lows") > 0).select("doc", "lows").distinct().join(unique, "doc", "left")
     return store(texts.where(F.size(edges) <= n_lines).select("doc", bind(cuts, between).alias("spans")))
 
 
+def _cut(lines: Column) -> Column:
+    """Each of the `spans` with its lines."""
+
+    def chunk(span: Column) -> Column:
+        own_lines = F.slice(lines, span["after"] + 1, span["last"] - span["after"])
+        return F.struct(span.alias("span"), own_lines.alias("lines"))
+
+    return F.transform("spans", chunk)
+
+
 def _repeats(docs: DataFrame, radius: int, min_lines: int) -> DataFrame:
     """(doc, spans) of the chunks that equal an earlier one."""
     if radius < 1 or min_lines < 2:
         raise SettingsError("the radius must be at least 1, and a chunk needs at least two lines")
     with workspace() as store:
         texts = docs.select(doc_key(), "text").join(_chunk_spans(docs, radius, store), "doc")
-
-        def cut(lines: Column) -> Column:
-            def chunk(span: Column) -> Column:
-                return F.struct(span.alias("span"), F.slice(lines, span["after"] + 1, span["last"] - span["after"]).alias("lines"))
-
-            return F.transform("spans", chunk)
-
-        chunks = texts.select("doc", F.inline_outer(bind(_lines(), cut)))
+        chunks = texts.select("doc", F.inline_outer(bind(_lines(), _cut)))
         chunks = chunks.where(F.size(F.filter("lines", lambda line: line.rlike(r"\S"))) >= min_lines)
         chunks = store(chunks.select("doc", "span", F.array_join("lines", "\n").alias("bytes")))
         first = F.min(F.struct(F.isnull("doc.doc_id"), "doc", "span")).alias("first")

@@ -123,10 +123,8 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
     `turns_sha256` is over role, line feed, text and line feed of every turn of the last example.
     `loss_sha256` is over the trainable texts of all examples in order, and `loss_chars` their length.
     """
-    turns = F.when(F.col("is_last"), template.parse(F.col("text")))
-    read = examples.select(
-        "conv_id", "n_turns", turns.alias("turns"), trained_text(template).alias("reply"), F.length("text").alias("size")
-    )
+    turns, reply = F.when(F.col("is_last"), template.parse(F.col("text"))), trained_text(template)
+    read = examples.withColumns({"turns": turns, "reply": reply, "size": F.length("text")})
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     replies = F.array_join(F.sort_array(F.collect_list(F.struct("n_turns", "reply")))["reply"], "")
     return read.groupBy("conv_id").agg(

@@ -104,7 +104,8 @@ class Curriculum:
         self._sizes = lookup(sizes, self._sources.select("source_key", "source_size", "target"), ["source_key"], "doc")
 
         n_epochs = F.least(F.ceil(F.col("target") / F.col("source_size")), F.lit(settings.max_epochs)).cast("int")
-        copies = self._sizes.where("size > 0").select("source_key", "doc", "size", F.explode(one_to(n_epochs)).alias("epoch"))
+        epoch = F.explode(one_to(n_epochs)).alias("epoch")
+        copies = self._sizes.where("size > 0").select("source_key", "doc", "size", epoch)
         copies = copies.withColumn("draw", F.xxhash64("doc", "epoch", F.lit(settings.seed)))
         lined_up = with_running_totals(copies, ["source_key"], ["epoch", "draw", "doc"], ["size"])
         middle = F.col("running_size") - F.col("size") / 2

@@ -90,8 +90,10 @@ def score_documents(
         blocks = store(blocks)
         counted_words = F.when(is_reference == has_reference, F.col("n_words"))
         n_blocks, n_counted = blocks.agg(F.count("*"), F.coalesce(F.sum(counted_words), F.lit(0))).first()
-        tallies = {n: partial(_tally, n=n, has_reference=has_reference) for n in range(1, order + 1)}
-        tables = [store(corpus_counts(blocks, n_blocks, tally)).withColumn("n", F.lit(n)) for n, tally in tallies.items()]
+        tables = []
+        for n in range(1, order + 1):
+            totals = corpus_counts(blocks, n_blocks, partial(_tally, n=n, has_reference=has_reference))
+            tables.append(store(totals).withColumn("n", F.lit(n)))
         joined = reduce(DataFrame.unionByName, tables).where(F.col("sender") >= 0)
         both = blocks.where(~is_reference).groupBy("block_id").cogroup(joined.groupBy("sender"))
         scores = materialize(both.applyInArrow(score, _SCORES))

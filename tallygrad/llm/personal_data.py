@@ -199,10 +199,14 @@ def find_spans(
         for rank, recognizer in enumerate(recognizers):
             by_cue.setdefault(recognizer.cue, []).append(_spans_of(whole, recognizer, rank))
         none = F.array().cast(_SPANS)
-        return F.concat(none, *(F.when(whole.rlike(cue), F.concat(*each)).otherwise(none) for cue, each in by_cue.items()))
+        cued = (F.when(whole.rlike(cue), F.concat(*spans)).otherwise(none) for cue, spans in by_cue.items())
+        return F.concat(none, *cued)
 
-    kept = F.sort_array(F.filter(bind(or_empty(text), search), lambda span: span["score"] >= min_score))
-    return F.transform(kept, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end", "score"))))
+    def without_rank(span: Column) -> Column:
+        return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end", "score")))
+
+    kept = F.filter(bind(or_empty(text), search), lambda span: span["score"] >= min_score)
+    return F.transform(F.sort_array(kept), without_rank)
 
 
 def redact(text: Column, spans: Column) -> Column:
@@ -215,8 +219,11 @@ def redact(text: Column, spans: Column) -> Column:
             end = F.greatest(done["end"], span["end"])
             return F.struct(F.concat(done["text"], or_empty(piece)).alias("text"), end.alias("end"))
 
+        def add_rest(done: Column) -> Column:
+            return F.concat(done["text"], F.substr(text, done["end"] + 1))
+
         nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-        return F.aggregate(found, nothing, add_span, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
+        return F.aggregate(found, nothing, add_span, add_rest)
 
     return bind(spans, rewrite)
 

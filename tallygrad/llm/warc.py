@@ -95,8 +95,8 @@ def write_archives(
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         compressor = zstandard.ZstdCompressor(settings.level, shared, write_checksum=True)
         for batch in batches:
-            for page, original, payload in zip(batch["page"].to_pylist(), batch["original"].to_pylist(), batch["payload"]):
-                yield compressor.compress(build_record(page, original, payload.as_py(), date))
+            for row, content in zip(batch.drop_columns("payload").to_pylist(), batch["payload"]):
+                yield compressor.compress(build_record(row["page"], row["original"], content.as_py(), date))
 
     def fill_archives(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frames = compress(batches)
@@ -135,7 +135,7 @@ def read_archives(spark: SparkSession, folder: Location, with_payloads: bool = T
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 for frames in batched(read_frames(memoryview(content.as_buffer())), _RECORDS_PER_BATCH):
-                    rows = [{"path": path, "offset": at, "length": n} | parse_record(record) for at, n, record in frames]
+                    rows = [{"path": path, "offset": at, "length": n} | parse_record(data) for at, n, data in frames]
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{_SUFFIX}").load(str(folder))

@@ -42,7 +42,7 @@ class MatchRules:
     min_literals: int = 4
     min_consistency: float = 0.9
     min_coverage: float = 0.6
-    min_tokens: int = 20
+    min_tokens: int = 13
 
     def __post_init__(self):
         if not 1 <= self.min_literals <= self.window:

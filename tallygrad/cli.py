@@ -10,17 +10,18 @@ from pyspark.sql import SparkSession
 from tallygrad.errors import TallygradError
 from tallygrad.functions.text import TOPIC_PATTERN
 from tallygrad.jobs import bayes, factorization, ingest, logistic
-from tallygrad.operators.factorization.averaged import AveragingSettings
+from tallygrad.operators.factorization.averaged import GROUP_SIZE, AveragingSettings
 from tallygrad.operators.factorization.recommend import recommend_movies
 from tallygrad.operators.factorization.settings import DescentSettings
 from tallygrad.operators.labels import LANGUAGES, LabelSet
 from tallygrad.operators.logistic.settings import RegressionSettings
 from tallygrad.plans.scratch import temporary_scratch
 from tallygrad.queries.catalog import analyses
+from tallygrad.queries.inputs import keeping_tables
 from tallygrad.session import build_session
 from tallygrad.sources.filesystem import publish_table
 from tallygrad.sources.lines import stream_lines
-from tallygrad.sources.snapshots import read_model
+from tallygrad.sources.snapshots import SnapshotStore, read_model
 from tallygrad.streaming.base import StreamJob
 from tallygrad.streaming.bayes import CountTrainer
 from tallygrad.streaming.factorization import RatingLoader
@@ -54,15 +55,16 @@ def bayes_update(spark: SparkSession, args: Namespace) -> None:
 
 def bayes_classify(spark: SparkSession, args: Namespace) -> None:
     """Give each story of some text files its most probable topic."""
-    bayes.classify_files(spark, args.counts, args.input, args.output, args.strict)
+    bayes.classify_files(spark, args.counts, args.input, args.output, args.strict, args.skip_empty_topics)
 
 
 def logistic_train(spark: SparkSession, args: Namespace) -> None:
     """Train one regression per label on text files, and score test files."""
-    settings = RegressionSettings(args.buckets, args.rate, args.regularization, args.passes, args.seed)
+    settings = RegressionSettings(args.buckets, args.rate, args.regularization, args.passes, args.seed, args.shard_size)
     common = spark, args.training, args.test, args.output, settings, args.labels, args.strict
     if args.legacy:
-        logistic.train_and_score_legacy(*common, pass_size=args.pass_size)
+        pass_sizes = spark.read.parquet(args.pass_sizes) if args.pass_sizes else None
+        logistic.train_and_score_legacy(*common, pass_size=args.pass_size, pass_sizes=pass_sizes)
     else:
         logistic.train_and_score(*common)
 
@@ -96,14 +98,14 @@ def factorize_more(spark: SparkSession, args: Namespace) -> None:
     """Train a stored factor model further on a Parquet table of ratings."""
     ratings, settings = spark.read.parquet(args.ratings), DescentSettings(args.step_exponent, args.regularization)
     factorization.continue_training(
-        ratings, args.model, args.output, args.blocks, args.iterations, settings, args.save_every
+        ratings, args.model, args.output, args.blocks, args.iterations, settings, args.save_every, args.deal_seed
     )
 
 
 def factorize_fit(spark: SparkSession, args: Namespace) -> None:
     """Fit a stored factor model to a Parquet table of ratings by averaged descent, which suits the largest data."""
     settings = AveragingSettings(rank=args.rank, seed=args.seed)
-    factorization.fit(spark.read.parquet(args.ratings), args.model, settings, args.iterations)
+    factorization.fit(spark.read.parquet(args.ratings), args.model, settings, args.iterations, args.group_size)
 
 
 def factorize_export(spark: SparkSession, args: Namespace) -> None:
@@ -143,9 +145,16 @@ def stream_ratings(spark: SparkSession, args: Namespace) -> None:
     _follow(RatingLoader(spark, args.folder), args)
 
 
+def old_versions(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of a stored model's versions that no job needs any more, for a cleanup to remove."""
+    for folder in SnapshotStore(spark, args.model, args.keep).superseded():
+        print(folder)
+
+
 def analyze(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made analysis of a folder of Parquet tables, and show or store its result."""
-    result = analyses()[args.analysis](spark, args.tables)
+    with keeping_tables(args.keep):
+        result = analyses()[args.analysis](spark, args.tables)
     if args.output:
         publish_table(result, args.output)
     else:
@@ -193,6 +202,7 @@ def build_parser() -> ArgumentParser:
     )
     passes = _options(
         passes=(RegressionSettings.passes, "passes over the examples"),
+        shard_size=(RegressionSettings.shard_size, "examples that one sequence of steps takes before averaging"),
         legacy=(False, "use the legacy arithmetic: one model per file, each file read once"),
     )
     descent = _options(
@@ -207,18 +217,23 @@ def build_parser() -> ArgumentParser:
     add(bayes_train, "input output", topics, strict).add_argument("files", type=int, help="number of count files")
     add(bayes_merge, "runs output", strict)
     add(bayes_update, "runs stories model", topics, strict)
-    add(bayes_classify, "counts input output", strict)
+    skipping = _options(skip_empty_topics=(False, "leave out the topics that have no documents or no tokens"))
+    add(bayes_classify, "counts input output", skipping, strict)
     training = add(logistic_train, "training test output", hashing, rates, passes, seed, strict)
     training.add_argument(
         "--pass-size", type=int, help="with --legacy: examples per pass, if a file holds several passes"
     )
+    training.add_argument("--pass-sizes", help="with --legacy: a Parquet table of file_name and pass_size")
     add(logistic_score, "model test output", hashing, strict)
     sizes = _options(rank=(100, "factors per vector"), iterations=(50, "strata to train"))
     factorizing = add(factorize, "input w h", sizes, descent, seed, strict)
     factorizing.add_argument("--work", help="progress folder, else <w>-work")
-    add(factorize_more, "ratings model output", _options(iterations=(10, "strata to train")), descent)
+    more = add(factorize_more, "ratings model output", _options(iterations=(10, "strata to train")), descent)
+    more.add_argument("--deal-seed", type=int, help="deal equal random blocks for every iteration, else go by id")
     fitting = _options(
-        rank=(AveragingSettings.rank, "factors per vector"), iterations=(5, "times to train and average")
+        rank=(AveragingSettings.rank, "factors per vector"),
+        iterations=(5, "times to train and average"),
+        group_size=(GROUP_SIZE, "entries that train together before averaging"),
     )
     add(factorize_fit, "ratings model", fitting, seed)
     add(factorize_export, "model w h")
@@ -233,12 +248,14 @@ def build_parser() -> ArgumentParser:
         follower.add_argument(
             "--every", help="keep running and look this often, such as '1 minute'; else stop when caught up"
         )
+    add(old_versions, "model", _options(keep=(3, "newest versions to leave out")))
     choices = add(analyze, "").add_subparsers(required=True, dest="analysis", metavar="analysis")
     for name, analysis in analyses().items():
         purpose = analysis.__doc__.splitlines()[0]
         choice = choices.add_parser(name, help=purpose.replace("%", "%%"), description=purpose)
         choice.add_argument("tables")
         choice.add_argument("output", nargs="?", help="folder for the result as a table, else its first rows are shown")
+        choice.add_argument("--keep", help="folder for the models, reports and summaries that the analysis stores")
     return parser
 
 

@@ -5,7 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygrad.errors import SettingsError
 from tallygrad.functions.text import TOPIC_PATTERN
 from tallygrad.operators.bayes.classifier import TopicModel, classify
-from tallygrad.operators.bayes.counts import add_counts, empty_counts, merge_counts, merge_runs, train_counts
+from tallygrad.operators.bayes.counts import (
+    add_counts,
+    empty_counts,
+    merge_counts,
+    merge_runs,
+    train_counts,
+    usable_counts,
+)
 from tallygrad.operators.corpus import match_topics, tokenize
 from tallygrad.sources.count_files import read_count_files, write_count_files
 from tallygrad.sources.filesystem import Location, SharedPath, publishing
@@ -45,9 +52,18 @@ def train(
 
 
 def classify_files(
-    spark: SparkSession, counts_folder: Location, input_folder: Location, output_folder: Location, strict: bool = False
-) -> None:
-    """Give each story its most probable topic, as the table `topics`. The counts are count files or a stored model."""
+    spark: SparkSession,
+    counts_folder: Location,
+    input_folder: Location,
+    output_folder: Location,
+    strict: bool = False,
+    skip_empty_topics: bool = False,
+) -> DataFrame:
+    """Give each story its most probable topic, as the table `topics`, and return that.
+
+    The counts are a stored model, or the count files of any number of runs. `skip_empty_topics` leaves
+    out the topics that lack documents or tokens, and their words.
+    """
     with publishing(spark, output_folder) as staging:
         if holds_model(spark, counts_folder):
             counts = read_model(spark, counts_folder, "counts")
@@ -56,7 +72,11 @@ def classify_files(
         parsed = read_parsed_lines(spark, input_folder, parse_labeled_lines, strict)
         quarantine(parsed, staging / "quarantine" / "stories")
         stories = tokenize(accepted(parsed).select("file_name", "line_no", "body"))
-        classify(stories, TopicModel.from_counts(merge_counts(counts))).write.parquet(str(staging / "topics"))
+        counts = usable_counts(merge_counts(counts)) if skip_empty_topics else merge_counts(counts)
+        topics = classify(stories, TopicModel.from_counts(counts), count_tokens=True)
+        topics = topics.select("file_name", "line_no", "topic", "score", "n_tokens", "n_unknown")
+        topics.write.parquet(str(staging / "topics"))
+    return spark.read.schema(topics.schema).parquet(f"{output_folder}/topics")
 
 
 def merge(spark: SparkSession, runs_folder: Location, output_folder: Location, strict: bool = False) -> DataFrame:

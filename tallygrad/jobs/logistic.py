@@ -62,10 +62,12 @@ def _train(
     labels: LabelSet,
     settings: RegressionSettings,
     output: SharedPath,
+    *other_inputs: DataFrame,
 ) -> Regression:
     """Make one pass per schedule, storing the model after each and skipping those stored already."""
     store = SnapshotStore(parsed.sparkSession, output / "model")
-    run = {**asdict(settings), "labels": astuple(labels), "schedule": repr(schedules[0]), "input": fingerprint(parsed)}
+    run = {**asdict(settings), "labels": astuple(labels), "schedule": repr(schedules[0])}
+    run["input"] = fingerprint(parsed, *other_inputs)
     saved = store.resume(run)
     model = start_model(parsed.sparkSession, labels, settings.n_buckets, saved and saved.table("weights"))
     n_done = saved.facts["passes"] if saved else 0
@@ -91,7 +93,7 @@ def train_and_score(
     """Train by stochastic gradient descent on shuffled shards, then score. Resumes after the last finished pass."""
     output = _unfinished_output(spark, output_folder)
     training, test = _read_training(spark, training_folder, labels, strict), _read_test(spark, test_folder, strict)
-    make_shards = partial(shard_at_random, example_id=_LINE, seed=settings.seed)
+    make_shards = partial(shard_at_random, example_id=_LINE, seed=settings.seed, shard_size=settings.shard_size)
     schedules = steady_rates(settings)
     return _score(_train(training, make_shards, schedules, labels, settings, output), test, output, line_ids)
 
@@ -106,15 +108,18 @@ def train_and_score_legacy(
     strict: bool = False,
     line_ids: DataFrame | None = None,
     pass_size: int | None = None,
+    pass_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Train one model per file with the legacy arithmetic, average them, then score.
 
-    Each file is read once, in order, so `settings.passes` has no effect; see `LegacyRate`.
+    Each file is read once, in order, so `settings.passes` has no effect; see `LegacyRate`. If files hold
+    several passes end to end, give one `pass_size` for all, or `pass_sizes` as `(file_name, pass_size)`.
     """
     output = _unfinished_output(spark, output_folder)
     training, test = _read_training(spark, training_folder, labels, strict), _read_test(spark, test_folder, strict)
-    make_shards, schedules = partial(shard_by_file, order="line_no"), [LegacyRate(settings.rate, pass_size)]
-    return _score(_train(training, make_shards, schedules, labels, settings, output), test, output, line_ids)
+    make_shards = partial(shard_by_file, order="line_no", pass_sizes=pass_sizes)
+    schedules, stated = [LegacyRate(settings.rate, pass_size)], [] if pass_sizes is None else [pass_sizes]
+    return _score(_train(training, make_shards, schedules, labels, settings, output, *stated), test, output, line_ids)
 
 
 def load_model(

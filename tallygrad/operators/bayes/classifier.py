@@ -3,21 +3,23 @@
 A topic's score is its log prior plus, per known token, ln((n + a) / (N + a V)), where n is the
 word's count under the topic, N the topic's tokens, V the vocabulary and a the smoothing. That
 term equals ln(1 + n/a) - ln(N/a + V). The first part depends on the word and is summed by one
-join for all topics at once; the second only needs the number of known tokens.
+join for a whole group of topics; the second only needs the number of known tokens.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallygrad.functions.numeric import total
 from tallygrad.functions.vectors import array_of, literal_array
 from tallygrad.operators.bayes.counts import topic_totals, word_counts
-from tallygrad.operators.labels import LabelSet, collect_per_label, pivot_labels
+from tallygrad.operators.labels import LabelSet, label_groups, pivot_labels, union_of_groups
 from tallygrad.operators.linear import sum_feature_weights
 from tallygrad.plans.scratch import pin
 from tallygrad.plans.sums import sum_vectors
@@ -27,27 +29,61 @@ TIE_TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
-class TopicModel:
-    """A count table arranged for scoring: totals per topic, and a table of per-word count arrays."""
+class TopicGroup:
+    """Some topics with their totals, and a table that has every known word's array of counts `n` under them."""
 
     topics: list[str]
-    n_docs: list[int]
-    n_tokens: list[int]
-    vocabulary: int
+    n_docs: Column
+    n_tokens: Column
     words: DataFrame
 
     @classmethod
-    def from_counts(cls, counts: DataFrame) -> TopicModel:
-        """Rows of `counts` with the same key add up. Topics come in byte order."""
-        counts = pin(counts)
-        totals = collect_per_label(topic_totals(counts))
+    def of(cls, totals: list[Row], counts: DataFrame) -> TopicGroup:
         topics = [row.topic for row in totals]
-        words = pin(pivot_labels(word_counts(counts), ["word"], "topic", "n", topics))
-        return cls(topics, [row.n_docs for row in totals], [row.n_tokens for row in totals], words.count(), words)
+        n_docs, n_tokens = (literal_array((row[name] for row in totals), "bigint") for name in ("n_docs", "n_tokens"))
+        return cls(topics, n_docs, n_tokens, pin(pivot_labels(word_counts(counts), ["word"], "topic", "n", topics)))
 
-    def scores(self, evidence: Column, n_known: Column, alpha: Column) -> Column:
-        n_docs, n_tokens = literal_array(self.n_docs, "bigint"), literal_array(self.n_tokens, "bigint")
-        return topic_scores(evidence, n_known, n_docs, n_tokens, F.lit(self.vocabulary), alpha)
+
+@dataclass(frozen=True)
+class TopicModel:
+    """A count table arranged for scoring. Its topics come in byte order and in groups, of which the first is kept."""
+
+    counts: DataFrame
+    n_topics: int
+    n_docs: int
+    vocabulary: int
+    first_group: TopicGroup
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame) -> TopicModel:
+        """Rows of `counts` with the same key add up."""
+        counts = pin(counts)
+        group = TopicGroup.of(next(label_groups(topic_totals(counts))), counts)
+        n_topics, n_docs = topic_totals(counts).agg(F.count("*"), total("n_docs")).first()
+        return cls(counts, n_topics, n_docs, group.words.count(), group)
+
+    def groups(self) -> Iterator[TopicGroup]:
+        yield self.first_group
+        for totals in islice(label_groups(topic_totals(self.counts)), 1, None):
+            yield TopicGroup.of(totals, self.counts)
+
+    def scores(self, group: TopicGroup, evidence: Column, alpha: Column) -> Column:
+        return topic_scores(evidence, F.col("n_known"), group.n_docs, group.n_tokens, F.lit(self.vocabulary), alpha)
+
+    def best_topics(self, score: Callable[[TopicGroup], DataFrame]) -> DataFrame:
+        """Each story's winning `topic` and its `score`, both null without topics.
+
+        `score` gives the stories with their array of `scores` for one group. All other columns identify a story.
+        """
+        if self.n_topics == len(self.first_group.topics):
+            leading = _with_leaders(score(self.first_group), self.first_group.topics)
+        else:
+            leading = union_of_groups(_with_leaders(score(group), group.topics) for group in self.groups())
+            leading = leading.groupBy(*leading.drop("_highest", "_leaders").columns).agg(
+                F.max("_highest").alias("_highest"), F.flatten(F.collect_list("_leaders")).alias("_leaders")
+            )
+        best = F.array_min(F.filter("_leaders", lambda leader: leader["score"] >= F.col("_highest") - TIE_TOLERANCE))
+        return leading.withColumn("_best", best).select("*", "_best.*").drop("_highest", "_leaders", "_best")
 
 
 def word_evidence(n_topics: int, alpha: float) -> Column:
@@ -77,24 +113,34 @@ def topic_scores(
     return F.transform(evidence, score)
 
 
-def with_best_topic(scored: DataFrame, topics: list[str]) -> DataFrame:
-    """Replace the array `scores` by the winning `topic` and its `score`, both null without topics."""
-    candidates = F.arrays_zip(literal_array(topics, "string").alias("topic"), F.col("scores").alias("score"))
-    best = F.get(F.filter(candidates, lambda item: item["score"] >= F.col("_highest") - TIE_TOLERANCE), 0)
-    return (
-        scored.withColumn("_highest", F.array_max("scores"))
-        .withColumn("_best", best)
-        .select("*", "_best.*")
-        .drop("scores", "_highest", "_best")
-    )
+def _with_leaders(scored: DataFrame, topics: list[str]) -> DataFrame:
+    """Replace `scores` by the `_highest` and the `_leaders`: each score that ties with it, and its first topic."""
+
+    def leader(score: Column) -> Column:
+        topic = F.element_at(literal_array(topics, "string"), F.array_position("scores", score).cast("int"))
+        return F.struct(topic.alias("topic"), score.alias("score"))
+
+    tying = F.array_distinct(F.filter("scores", lambda score: score >= F.col("_highest") - TIE_TOLERANCE))
+    leading = scored.withColumn("_highest", F.array_max("scores")).withColumn("_leaders", F.transform(tying, leader))
+    return leading.drop("scores")
+
+
+def classify(stories: DataFrame, model: TopicModel, alpha: float = 1.0, count_tokens: bool = False) -> DataFrame:
+    """Replace each story's `tokens` by its most probable `topic` and that topic's `score`.
+
+    `count_tokens` adds `n_tokens`, and `n_unknown` for those among them that the model has never seen.
+    """
+    if count_tokens:
+        stories = stories.withColumn("n_tokens", F.size("tokens").cast("bigint"))
 
+    def score(group: TopicGroup) -> DataFrame:
+        sums = sum_evidence(stories, group.words, word_evidence(len(group.topics), alpha), len(group.topics))
+        return sums.withColumn("scores", model.scores(group, F.col("evidence"), F.lit(alpha))).drop("evidence")
 
-def classify(stories: DataFrame, model: TopicModel, alpha: float = 1.0) -> DataFrame:
-    """Replace each story's `tokens` by its most probable `topic` and that topic's `score`."""
-    sums = sum_evidence(stories, model.words, word_evidence(len(model.topics), alpha), len(model.topics))
-    scored = sums.withColumn("scores", model.scores(F.col("evidence"), F.col("n_known"), F.lit(alpha)))
-    best = with_best_topic(scored.drop("evidence", "n_known"), model.topics)
-    return best.withColumn("score", F.col("score") - math.log(max(sum(model.n_docs), 1)))
+    best = model.best_topics(score).withColumn("score", F.col("score") - math.log(max(model.n_docs, 1)))
+    if count_tokens:
+        best = best.withColumn("n_unknown", F.col("n_tokens") - F.col("n_known").cast("bigint"))
+    return best.drop("n_known")
 
 
 def one_against_rest(examples: DataFrame, stories: DataFrame, topics: LabelSet) -> DataFrame:

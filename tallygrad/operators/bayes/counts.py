@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrad.functions.numeric import total
-from tallygrad.plans.scratch import small_frame
+from tallygrad.plans.joins import lookup
+from tallygrad.plans.scratch import pin, small_frame
 from tallygrad.sources.count_files import CORPUS, DOCS, TOKENS, WORD
 
 COUNT_KEYS = ("kind", "topic", "word")
@@ -69,6 +70,13 @@ def topic_totals(counts: DataFrame) -> DataFrame:
     )
 
 
+def usable_counts(counts: DataFrame) -> DataFrame:
+    """The positive counts of the topics that have both documents and tokens, as a damaged model's may not."""
+    counts = pin(counts.where(F.col("n") > 0))
+    topics = pin(topic_totals(counts).where("n_docs > 0 AND n_tokens > 0").select("topic"))
+    return lookup(counts, topics, ["topic"], "word")
+
+
 def merge_counts(*tables: DataFrame) -> DataFrame:
     """Add count tables up. The result equals the model of all their stories together."""
     rows = reduce(DataFrame.union, (table.select(*COUNT_KEYS, "n") for table in tables))

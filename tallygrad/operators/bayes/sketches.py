@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallygrad.functions.hashing import random_below
 from tallygrad.functions.numeric import total
 from tallygrad.functions.vectors import literal_array
-from tallygrad.operators.labels import collect_per_label, pivot_labels
+from tallygrad.operators.labels import label_groups, pivot_labels, union_of_groups
 from tallygrad.plans.sums import HLL_BITS, task_team
 
 ALL_TOPICS = "*"
@@ -87,7 +87,10 @@ class CountMinSketch:
 
     def estimate(self, summary: DataFrame, words: DataFrame) -> DataFrame:
         """`(topic, word, approx_n)` for every topic of the summary and each of the distinct `words`."""
-        topics = [row.topic for row in collect_per_label(summary.select("topic").distinct())]
+        groups = label_groups(summary.select("topic").distinct())
+        return union_of_groups(self._estimate_for([row.topic for row in rows], summary, words) for rows in groups)
+
+    def _estimate_for(self, topics: list[str], summary: DataFrame, words: DataFrame) -> DataFrame:
         counters = pivot_labels(summary, ["cell"], "topic", "n", topics)
         each_topic = F.posexplode(literal_array(topics, "string")).alias("at", "topic")
         return (

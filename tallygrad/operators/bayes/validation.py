@@ -2,23 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrad.functions.vectors import literal_array
 from tallygrad.operators.bayes.classifier import (
+    TopicGroup,
     TopicModel,
     classify,
     sum_evidence,
     topic_scores,
-    with_best_topic,
     word_evidence,
 )
-from tallygrad.operators.bayes.counts import train_counts
+from tallygrad.operators.bayes.counts import train_counts, word_counts
 from tallygrad.operators.labels import pivot_labels
 from tallygrad.plans.joins import lookup
 from tallygrad.plans.scratch import pin
-from tallygrad.sources.count_files import CORPUS, DOCS, TOKENS, WORD
+from tallygrad.sources.count_files import CORPUS, DOCS, TOKENS
 
 
 def _with_topics(stories: DataFrame) -> DataFrame:
@@ -52,13 +52,16 @@ def precision_and_recall(stories: DataFrame, model: TopicModel) -> DataFrame:
 
 def smoothing_sweep(stories: DataFrame, model: TopicModel, alphas: Sequence[float]) -> DataFrame:
     """Accuracy for each smoothing constant. One pass over the stories serves all of them."""
-    width = len(model.topics)
     each_alpha = F.posexplode(literal_array(map(float, alphas), "double")).alias("at", "alpha")
-    evidence = F.concat(*(word_evidence(width, alpha) for alpha in alphas))
-    sums = sum_evidence(_with_topics(stories), model.words, evidence, width * len(alphas)).select("*", each_alpha)
-    own_evidence = F.slice("evidence", F.col("at") * width + 1, width)
-    scored = sums.withColumn("scores", model.scores(own_evidence, F.col("n_known"), F.col("alpha")))
-    guesses = with_best_topic(scored, model.topics).select("alpha", "topics", "topic")
+
+    def score(group: TopicGroup) -> DataFrame:
+        width = len(group.topics)
+        evidence = F.concat(*(word_evidence(width, alpha) for alpha in alphas))
+        sums = sum_evidence(_with_topics(stories), group.words, evidence, width * len(alphas)).select("*", each_alpha)
+        own_evidence = F.slice("evidence", F.col("at") * width + 1, width)
+        return sums.withColumn("scores", model.scores(group, own_evidence, F.col("alpha"))).drop("evidence")
+
+    guesses = model.best_topics(score).select("alpha", "topics", "topic")
     every_alpha = stories.sparkSession.range(1).select(each_alpha).drop("at")
     return _accuracy(guesses.unionByName(every_alpha, allowMissingColumns=True), "alpha")
 
@@ -71,31 +74,28 @@ def cross_validate(stories: DataFrame, fold: str, story_id: str) -> DataFrame:
     """
     counts = pin(train_counts(stories, by=[fold]).where(F.col("kind") != CORPUS))
     whole = TopicModel.from_counts(counts.drop(fold))
-    own = pivot_labels(counts, [fold, "kind", "word"], "topic", "n", whole.topics).withColumnRenamed("n", "own")
-    overall = (
-        F.when(F.col("kind") == DOCS, literal_array(whole.n_docs, "bigint"))
-        .when(F.col("kind") == TOKENS, literal_array(whole.n_tokens, "bigint"))
-        .otherwise(F.col("n"))
-    )
-    # A word has one row per fold here, so this join has no hot key.
-    others = pin(
-        own.join(whole.words, "word", "left").select(
-            fold, "kind", "word", F.zip_with(overall, "own", lambda everywhere, here: everywhere - here).alias("n")
-        )
-    )
-    is_word, is_known = F.col("kind") == WORD, F.array_max("n") > 0
+    # A word has one row per fold here, so neither this window nor the joins on words have a hot key.
+    in_folds = word_counts(counts).select(fold, "word").distinct()
+    in_folds = in_folds.withColumn("is_known", F.count("*").over(Window.partitionBy("word")) > 1)
+    held_out = _with_topics(stories).select(story_id, fold, "topics", "tokens")
 
     def totals(kind: str) -> Column:
         return F.get(F.collect_list(F.when(F.col("kind") == kind, F.col("n"))), 0)
 
-    models = others.groupBy(fold).agg(
-        totals(DOCS).alias("n_docs"),
-        totals(TOKENS).alias("n_tokens"),
-        (whole.vocabulary - F.count_if(is_word & ~is_known)).alias("vocabulary"),
-    )
-    held_out = _with_topics(stories).select(story_id, fold, "topics", "tokens")
-    width = len(whole.topics)
-    sums = sum_evidence(held_out, others.where(is_word & is_known), word_evidence(width, 1.0), width, [fold])
-    scores = topic_scores(*map(F.col, ("evidence", "n_known", "n_docs", "n_tokens", "vocabulary")), F.lit(1.0))
-    scored = lookup(sums, pin(models), [fold], story_id).withColumn("scores", scores)
-    return _accuracy(with_best_topic(scored, whole.topics), fold)
+    def score(group: TopicGroup) -> DataFrame:
+        own = pivot_labels(counts, [fold, "kind", "word"], "topic", "n", group.topics).withColumnRenamed("n", "own")
+        kind, width = F.col("kind"), len(group.topics)
+        overall = F.when(kind == DOCS, group.n_docs).when(kind == TOKENS, group.n_tokens).otherwise(F.col("n"))
+        elsewhere = F.zip_with(overall, "own", lambda everywhere, here: everywhere - here)
+        others = own.join(group.words, "word", "left").join(in_folds, [fold, "word"], "left")
+        others = pin(others.select(fold, "kind", "word", "is_known", elsewhere.alias("n")))
+        models = others.groupBy(fold).agg(
+            totals(DOCS).alias("n_docs"),
+            totals(TOKENS).alias("n_tokens"),
+            (whole.vocabulary - F.count_if(~F.col("is_known"))).alias("vocabulary"),
+        )
+        sums = sum_evidence(held_out, others.where("is_known"), word_evidence(width, 1.0), width, [fold])
+        scores = topic_scores(*map(F.col, ("evidence", "n_known", "n_docs", "n_tokens", "vocabulary")), F.lit(1.0))
+        return lookup(sums, pin(models), [fold], story_id).select(story_id, fold, "topics", scores.alias("scores"))
+
+    return _accuracy(whole.best_topics(score), fold)

@@ -1,6 +1,12 @@
-"""Approximate top-k searches that compare each vector with few others. Results are as in `search`."""
+"""Approximate top-k searches that compare each vector with few others. Results are as in `search`.
+
+How few is enough depends on the vectors. Each search therefore first answers a seeded sample of its
+queries exactly, and takes the least effort that finds the wanted share of those answers. Vectors without
+any structure, such as random ones of a high rank, may leave nothing cheaper than the exact search.
+"""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,33 +23,70 @@ from tallygrad.plans.joins import lookup
 from tallygrad.plans.parallel import partitions_for
 from tallygrad.plans.ranks import with_position
 from tallygrad.plans.scratch import pin
+from tallygrad.plans.sums import sum_over_partitions
 
 _MIN_TASK_VECTORS, _MAX_TASK_VECTORS = 500, 50_000
 _MIN_PROBES, _MAX_PROBES = 32, 1000
 _MAX_CURVE_AXES = 12
+_N_TEST_QUERIES = 400
+_SCORES_AT_ONCE = 1 << 22
+
+
+def _draw(vectors: DataFrame, n: int, seed: int, purpose: str) -> DataFrame:
+    return pin(vectors.select("id", "vec").orderBy(random_bits(seed, purpose, "id")).limit(n))
+
+
+def _among(vectors: DataFrame, ids: np.ndarray) -> DataFrame:
+    return vectors.where(f"id IN ({', '.join(f'{identifier}L' for identifier in np.unique(ids)) or 'NULL'})")
+
+
+def _needed_shortlist(
+    tests: DataFrame, directions: np.ndarray, candidates: DataFrame, banned: DataFrame, k: int, recall: float
+) -> int:
+    """How long the probes' shortlists must be to hold the share `recall` of the test queries' best matches."""
+    asked = tests.toArrow().sort_by("id")
+    answers = best_matches(tests, candidates, _among(banned, asked["id"]), k).toArrow()
+    if not answers.num_rows:
+        return 0
+    matches = _among(candidates, answers["match_id"]).toArrow().sort_by("id")
+    probe_nos = (as_matrix(asked["vec"]) @ directions.T).argmax(axis=1)[np.searchsorted(asked["id"], answers["id"])]
+    match_vecs = as_matrix(matches["vec"])[np.searchsorted(matches["id"], answers["match_id"])]
+    bars = np.vecdot(match_vecs, directions[probe_nos])
+
+    def count_ahead(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        counts, step = np.zeros(len(bars)), _SCORES_AT_ONCE // len(bars)
+        for vectors in (as_matrix(batch["vec"]) for batch in batches if batch.num_rows):
+            for first in range(0, len(vectors), step):
+                counts += ((vectors[first : first + step] @ directions.T)[:, probe_nos] >= bars).sum(axis=0)
+        return counts
 
+    return 1 + math.ceil(np.quantile(sum_over_partitions(candidates.select("vec"), count_ahead, len(bars)), recall))
 
-def shortlist_matches(queries: DataFrame, candidates: DataFrame, banned: DataFrame, k: int, seed: int = 0) -> DataFrame:
-    """Nearly `best_matches`, at a cost per query that grows at most with the root of the candidates.
+
+def shortlist_matches(
+    queries: DataFrame, candidates: DataFrame, banned: DataFrame, k: int, recall: float = 0.96, seed: int = 0
+) -> DataFrame:
+    """About the share `recall` of `best_matches`, and the next best that are found in place of the others.
 
     A query's ranking depends only on its direction. A few queries are drawn as probes and get an
     exact shortlist; every query then searches the shortlist of the probe closest in direction.
     Queries for which the bans leave fewer than `k` there get the exact search.
     """
-    effort = min(math.isqrt(candidates.count()) // 2, _MAX_PROBES)
-    n_probes, shortlist = max(effort, _MIN_PROBES), max(effort, 20 * k)
-    drawn = pin(unit_vectors(queries).orderBy(random_bits(seed, "probe", "id")).limit(n_probes))
+    n_queries, n_candidates, units = queries.count(), candidates.count(), unit_vectors(queries)
+    drawn = _draw(units, min(max(math.isqrt(n_queries) // 4, _MIN_PROBES), _MAX_PROBES), seed, "probe")
     probes = drawn.toArrow().sort_by("id")
     if not probes.num_rows:
         return best_matches(queries, candidates, banned, k)
-    directions = as_matrix(probes["vec"])
+    directions, tests = as_matrix(probes["vec"]), _draw(units, _N_TEST_QUERIES, seed, "test")
+    shortlist = max(20 * k, _needed_shortlist(tests, directions, candidates, banned, k, recall))
+    if shortlist > max(20 * k, min(n_candidates // 2, MAX_TILE_SIDE)):
+        return best_matches(queries, candidates, banned, k)
 
     @F.arrow_udf("int")
     def closest_probe(vectors: pa.Array) -> pa.Array:
         return pa.array((as_matrix(vectors) @ directions.T).argmax(axis=1), pa.int32())
 
     # Each probe has this many tiles, enough even if it is the closest to all queries.
-    n_queries = queries.count()
     n_parts = math.ceil(n_queries / MAX_TILE_SIDE)
     tile = closest_probe("vec") * n_parts + random_below(n_parts, seed, "part", "id")
     placed = pin(queries.select("id", "vec", tile.alias("tile")))
@@ -82,14 +125,32 @@ def _curve_keys(units: np.ndarray, n_curves: int, seed: int) -> np.ndarray:
     return keys.T
 
 
+def _closest_others(units: DataFrame, others: DataFrame, k: int) -> DataFrame:
+    return best_matches(units, others, units.select("id", F.col("id").alias("match_id")), k)
+
+
+def _enough_runs(units: DataFrame, placed: DataFrame, n_runs: int, k: int, recall: float, seed: int) -> int:
+    """The most runs, up to `n_runs`, in which the share `recall` of some test vectors' neighbours meets them."""
+    answers = _closest_others(_draw(units, _N_TEST_QUERIES, seed, "test"), units, k).toArrow()
+    ids, pairs = np.unique([answers["id"], answers["match_id"]], return_inverse=True)
+    places = _among(placed, ids).select("id", "curve", "along").toArrow()
+    along = places["along"].to_numpy()[np.lexsort((places["curve"], places["id"]))].reshape(len(ids), -1)[pairs]
+    # Copies of a vector lie side by side on every curve, and any of them is as good as those that the answer names.
+    is_copy = np.isclose(answers["score"], 1, rtol=0, atol=1e-12)
+    while n_runs > 1 and np.mean(is_copy | np.equal(*np.floor(along * n_runs)).any(axis=1)) < recall:
+        n_runs = n_runs * 3 // 4
+    return n_runs
+
+
 def nearby_neighbours(
-    vectors: DataFrame, k: int, n_curves: int = 5, run_length: int = 1024, seed: int = 0
+    vectors: DataFrame, k: int, n_curves: int = 5, run_length: int = 1024, recall: float = 0.9, seed: int = 0
 ) -> DataFrame:
-    """Nearly each vector's `k` closest others by cosine.
+    """About the share `recall` of each vector's `k` closest others by cosine, and the next best found for the rest.
 
     The vectors are sorted along a space-filling curve and cut into runs of equal length, which are
     searched exactly. Neighbours that one curve separates meet on another. Runs follow the density
-    of the data, so a dense region or a mass of copies makes more runs, not larger ones.
+    of the data, so a dense region or a mass of copies makes more runs, not larger ones. They are
+    `run_length` long, or as much longer as the recall needs.
     """
 
     @F.arrow_udf("array<bigint>")
@@ -107,12 +168,16 @@ def nearby_neighbours(
 
     keyed = pin(unit_vectors(vectors).withColumn("keys", curve_keys("vec")))
     n_vectors = keyed.count()
-    n_runs = max(1, n_vectors // max(run_length, 2 * k))
     n_tasks = partitions_for(vectors.sparkSession, n_vectors, _MIN_TASK_VECTORS, _MAX_TASK_VECTORS)
     on_curves = keyed.select("id", "vec", F.posexplode("keys").alias("curve", "key"))
+    placed = with_position(on_curves, ["curve"], ["key", "id"]).withColumn("along", F.expr("position / group_size"))
+    n_runs = most_runs = max(1, n_vectors // max(run_length, 2 * k))
+    if most_runs > 1:
+        n_runs = _enough_runs(keyed, placed, most_runs, k, recall, seed)
+    if n_runs < most_runs and (n_runs <= n_curves or n_vectors > n_runs * MAX_TILE_SIDE):
+        return _closest_others(keyed, keyed, k)
     return (
-        with_position(on_curves, ["curve"], ["key", "id"])
-        .selectExpr("id", "vec", f"int(curve * {n_runs} + floor(position / group_size * {n_runs})) AS run")
+        placed.selectExpr("id", "vec", f"int(curve * {n_runs} + floor(along * {n_runs})) AS run")
         .repartitionById(n_tasks, "run")
         .groupBy("run")
         .applyInArrow(search, "id bigint, match_id array<bigint>, score array<double>")

@@ -60,9 +60,11 @@ def with_entry_counts(factors: DataFrame, entries: DataFrame) -> DataFrame:
     return factors.join(entry_counts(entries), ["side", "id"], "left").fillna(0, "n")
 
 
-def with_predictions(ratings: DataFrame, factors: DataFrame, how: str = "inner") -> DataFrame:
-    """Add `prediction`, and each column of `factors` beside its key as `user_<c>` and `movie_<c>`."""
-    return attach(ratings, factors, how).withColumn("prediction", dot("user_vec", "movie_vec", rank_of(factors)))
+def with_predictions(
+    ratings: DataFrame, factors: DataFrame, how: str = "inner", large: set[str] | None = None
+) -> DataFrame:
+    """Add `prediction`, and each column of `factors` beside its key as `user_<c>` and `movie_<c>`; see `attach`."""
+    return attach(ratings, factors, how, large).withColumn("prediction", dot("user_vec", "movie_vec", rank_of(factors)))
 
 
 def predict_ratings(ratings: DataFrame, factors: DataFrame) -> DataFrame:

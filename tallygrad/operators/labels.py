@@ -2,32 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallygrad.errors import SettingsError
-from tallygrad.functions.vectors import array_of, literal_array
+from tallygrad.functions.vectors import MAX_UNROLLED, array_of, literal_array
+from tallygrad.plans.scratch import ScratchTable
 from tallygrad.plans.sums import sum_vectors
 
-# Every document gets a score for every label, so the label set is part of a model's shape.
-MAX_LABELS = 10_000
+# A document gets its scores for a group of labels as one array. More labels than this make several groups.
+LABELS_AT_ONCE = 1000
 
 
-def collect_per_label(frame: DataFrame) -> list[Row]:
-    """Fetch a table with one row per label, after checking that it is that small."""
-    rows = frame.orderBy(frame.columns[0]).take(MAX_LABELS + 1)
-    if len(rows) > MAX_LABELS:
-        raise SettingsError(f"more than {MAX_LABELS} distinct labels; is the label field or pattern right?")
-    return rows
+def label_groups(frame: DataFrame) -> Iterator[list[Row]]:
+    """Fetch a table with one row per label in groups, by its first column. No rows make one empty group."""
+    label, rest = F.col(frame.columns[0]), frame
+    while len(rows := rest.orderBy(label).take(LABELS_AT_ONCE + 1)) > LABELS_AT_ONCE:
+        yield rows[:-1]
+        rest = frame.where(label >= rows[-1][0])
+    yield rows
 
 
-def pivot_labels(frame: DataFrame, keys: list[str], label: str, value: str, labels: list[str]) -> DataFrame:
-    """One row per key, in which `value` is an array of its sums for each of `labels`."""
+def union_of_groups(results: Iterable[DataFrame]) -> DataFrame:
+    """The results of all groups of labels. Several are stored in turn, so that no plan ever holds all labels."""
+    results = iter(results)
+    first, second = next(results), next(results, None)
+    if second is None:
+        return first
+    return reduce(DataFrame.unionByName, (ScratchTable(result).read() for result in chain([first, second], results)))
+
+
+def pivot_labels(frame: DataFrame, keys: list[str], label: str, value: str, labels: Sequence[str]) -> DataFrame:
+    """One row per key, in which `value` is an array of its sums for each of `labels`. Other labels add nothing."""
     placed = frame.select(*keys, value, F.array_position(literal_array(labels, "string"), F.col(label)).alias("_place"))
-    one_hot = array_of(len(labels), f"if(_place = {{k}} + 1, {value}, 0)")
-    return sum_vectors(placed.select(*keys, one_hot.alias(value)), keys, value, len(labels))
+    if len(labels) <= MAX_UNROLLED:
+        one_hot = array_of(len(labels), f"if(_place = {{k}} + 1, {value}, 0)")
+        return sum_vectors(placed.select(*keys, one_hot.alias(value)), keys, value, len(labels))
+    sums = placed.groupBy(*keys, "_place").agg(F.sum(value).alias(value))
+    sums = sums.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_place", value))).alias("_sums"))
+    return sums.select(*keys, array_of(len(labels), "nvl(try_element_at(_sums, {k} + 1L), 0)").alias(value))
 
 
 @dataclass(frozen=True)
@@ -47,15 +65,16 @@ class LabelSet:
 
     @classmethod
     def from_table(cls, codes: DataFrame) -> LabelSet:
-        """From a table `(lang_code, train_pos, print_pos)`."""
-        rows = collect_per_label(codes.select("train_pos", "print_pos", "lang_code"))
+        """From a table of settings `(lang_code, train_pos, print_pos)`."""
+        rows = codes.orderBy("train_pos").collect()
         printed = sorted(rows, key=lambda row: row.print_pos)
         return cls(tuple(row.lang_code for row in rows), tuple(row.lang_code for row in printed))
 
     @classmethod
-    def found_in(cls, documents: DataFrame, listed: str) -> LabelSet:
-        """The distinct items of an array column, in byte order."""
-        return cls.of(*(row[0] for row in collect_per_label(documents.select(F.explode(listed)).distinct())))
+    def groups_in(cls, documents: DataFrame, listed: str) -> Iterator[LabelSet]:
+        """The distinct items of an array column, in byte order and in groups."""
+        for rows in label_groups(documents.select(F.explode(listed)).distinct()):
+            yield cls.of(*(row[0] for row in rows))
 
     def __str__(self) -> str:
         return ",".join(self.names)

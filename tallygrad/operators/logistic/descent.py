@@ -2,15 +2,16 @@
 
 In each pass all shards start from the same model and take their examples one by one; the next
 model is the mean of what they end with (McDonald, Hall and Mann, NAACL 2010). A shard streams
-through its task, so its size costs time but no memory.
+through its task, so its size costs time but no memory. The shards of one Arrow batch are independent,
+and take their steps together.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
-from itertools import groupby, pairwise
-from typing import NamedTuple
+from itertools import pairwise
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallygrad.operators.labels import LabelSet
@@ -21,55 +22,120 @@ from tallygrad.operators.logistic.settings import RegressionSettings
 from tallygrad.plans.scratch import small_frame
 
 
-class _Example(NamedTuple):
-    shard: str | int
-    shard_size: int
-    buckets: np.ndarray
-    tf: np.ndarray
-    y: np.ndarray
-
-
-def _examples(batches: Batches, weights: np.ndarray, sums: Sums) -> Iterator[_Example]:
-    """The examples one by one. On the way, their loss under `weights` is added to `sums`."""
-    for rows in batches:
-        batch = ExampleBatch(rows, weights.shape[1])
-        sums.n_examples += batch.size
-        sums.loss += [log_loss_sum(batch.margins(label_weights), y) for label_weights, y in zip(weights, batch.y)]
-        shards = zip(rows["shard"].to_pylist(), rows["shard_size"].to_numpy().tolist())
-        for shard, (first, end), y in zip(shards, pairwise(batch.starts.tolist()), batch.y.T.copy()):
-            yield _Example(*shard, batch.buckets[first:end], batch.tf[first:end], y)
+class _Shard:
+    """A shard's copy of the weights of the `buckets` that it has touched so far.
+
+    Decay is lazy, so an example costs time in proportion to its tokens, and a shard to its buckets.
+    """
+
+    def __init__(self, name: str | int, size: int, start: np.ndarray, schedule: Schedule, settings: RegressionSettings):
+        self.name, self._size, self._start, self._schedule, self._settings = name, size, start, schedule, settings
+        self._ticks = len(start) if schedule.ticks_per_label else 1
+        self._n_steps, self._rate = 0, schedule.rate
+        self._buckets, self._last_steps = np.zeros(0, int), np.zeros(0, int)
+        self.weights = np.zeros((0, len(start)))
+
+    def plan(self, n_examples: int, examples: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Take on the next examples, given as pairs of an example from 0 and a bucket.
+
+        Returns for each pair its row of `weights`, the decay that is due on that row, and the learning rate.
+        """
+        step_nos = self._n_steps + 1 + np.arange(n_examples)
+        rates = self._schedule.rates(self._rate, step_nos, self._size)
+        self._n_steps, self._rate = step_nos[-1], rates[-1]
+
+        n_known = len(self._buckets)
+        touches, steps = np.append(self._buckets, buckets), np.append(self._last_steps, step_nos[examples])
+        order = np.argsort(touches << 32 | np.arange(len(touches)))
+        is_first = np.diff(touches[order], prepend=-1) != 0
+        rows, waits = np.empty_like(order), np.empty_like(order)
+        rows[order] = np.cumsum(is_first) - 1
+        waits[order] = np.where(is_first, steps[order], np.diff(steps[order], prepend=0))
+
+        self._buckets, self._last_steps = touches[order[is_first]], steps[order[np.roll(is_first, -1)]]
+        known, self.weights = self.weights, self._start.T[self._buckets]
+        self.weights[rows[:n_known]] = known
+        decays = self._settings.decay(rates) ** self._ticks
+        return rows[n_known:], decays[examples] ** waits[n_known:], rates[examples]
+
+    def finish(self, sums: Sums) -> None:
+        """Apply the decay that is still due, and add the shard's model to the sums."""
+        tick = self._settings.decay(self._rate)
+        decay = tick**self._ticks
+        ends = self.weights * (decay ** (self._n_steps - self._last_steps))[:, None]
+        # With a tick per label, each label still owes the ticks of the labels after it.
+        ends *= tick ** np.arange(self._ticks)[::-1]
+        sums.kept += decay**self._n_steps
+        sums.change[:, self._buckets] += ends.T - decay**self._n_steps * self._start[:, self._buckets]
+        sums.divisor += 1
+        sums.touches[self._buckets] = 1
+
+
+def _step_together(shards: Sequence[_Shard], bounds: Sequence[int], batch: ExampleBatch) -> None:
+    """Shard i has the examples from `bounds[i]`. All take their first one at once, then their second, and so on."""
+    plans, row_ends = [], [0]
+    for shard, (first, end) in zip(shards, pairwise(bounds)):
+        own = slice(batch.starts[first], batch.starts[end])
+        rows, decays, rates = shard.plan(end - first, turns := batch.examples[own] - first, batch.buckets[own])
+        plans.append((turns, rows + row_ends[-1], decays, rates))
+        row_ends.append(row_ends[-1] + len(shard.weights))
+    weights = np.concatenate([shard.weights for shard in shards])
+    turns, rows, decays, rates = map(np.concatenate, zip(*plans))
+
+    order = np.argsort(turns, kind="stable")
+    rows, decays, tf, gains = rows[order], decays[order, None], batch.tf[order, None], (rates * batch.tf)[order, None]
+    starts = np.flatnonzero(np.diff(batch.examples[order], prepend=-1))
+    lengths, targets = np.diff(starts, append=len(order)), batch.y.T[batch.examples[order[starts]]]
+    turn_starts, cell_starts = np.flatnonzero(np.diff(turns[order[starts]], prepend=-1)), [*starts.tolist(), len(order)]
+    for first, end in pairwise([*turn_starts.tolist(), len(starts)]):
+        cells = slice(cell_starts[first], cell_starts[end])
+        touched = weights.take(rows[cells], axis=0) * decays[cells]
+        margins = np.add.reduceat(touched * tf[cells], starts[first:end] - cells.start)
+        errors = targets[first:end] - clipped_sigmoid(margins)
+        weights[rows[cells]] = touched + gains[cells] * errors.repeat(lengths[first:end], axis=0)
+    for shard, (first, end) in zip(shards, pairwise(row_ends)):
+        shard.weights = weights[first:end]
+
+
+def _add_losses(batch: ExampleBatch, weights: np.ndarray, sums: Sums) -> None:
+    sums.loss += [log_loss_sum(batch.margins(label_weights), y) for label_weights, y in zip(weights, batch.y)]
 
 
 def _train_shards(
-    schedule: Schedule, settings: RegressionSettings, batches: Batches, start: np.ndarray, sums: Sums
+    schedule: Schedule, settings: RegressionSettings, with_losses: bool, batches: Batches, start: np.ndarray, sums: Sums
 ) -> None:
-    """Decay is lazy, so an example costs time in proportion to its tokens, and a shard to its buckets."""
-    weights, last_step = start.T.copy(), np.zeros(start.shape[1])
-    ticks = len(start) if schedule.ticks_per_label else 1
-    for _, shard in groupby(_examples(batches, start, sums), lambda example: example.shard):
-        rate = schedule.rate
-        for step_no, (_, shard_size, buckets, tf, y) in enumerate(shard, 1):
-            rate = schedule.next_rate(rate, step_no, shard_size)
-            decay = settings.decay(rate) ** ticks
-            rows = weights.take(buckets, axis=0)
-            rows *= (decay ** (step_no - last_step[buckets]))[:, None]
-            rows += tf[:, None].dot((rate * (y - clipped_sigmoid(tf.dot(rows))))[None])
-            weights[buckets], last_step[buckets] = rows, step_no
-
-        touched = np.flatnonzero(last_step)
-        ends = weights[touched] * (decay ** (step_no - last_step[touched]))[:, None]
-        # With a tick per label, each label still owes the ticks of the labels after it.
-        ends *= settings.decay(rate) ** np.arange(ticks)[::-1]
-        sums.kept += decay**step_no
-        sums.change[:, touched] += ends.T - decay**step_no * start[:, touched]
+    shards: list[_Shard] = []
+    for rows in batches:
+        batch = ExampleBatch(rows, start.shape[1])
+        sums.n_examples += batch.size
+        if with_losses:
+            _add_losses(batch, start, sums)
+        firsts = np.flatnonzero(np.diff(pc.dictionary_encode(rows["shard"]).indices, prepend=-1))
+        for name, size in zip(rows["shard"].take(firsts).to_pylist(), rows["shard_size"].take(firsts).to_pylist()):
+            if not shards or shards[-1].name != name:
+                shards.append(_Shard(name, size, start, schedule, settings))
+        _step_together(shards[-len(firsts) :], [*firsts, batch.size], batch)
+        # Only the last shard can go on in the next batch.
+        while len(shards) > 1:
+            shards.pop(0).finish(sums)
+    for shard in shards:
+        shard.finish(sums)
+
+
+def _measure_losses(batches: Batches, start: np.ndarray, sums: Sums) -> None:
+    """A learner that leaves the model as it is."""
+    for rows in batches:
+        _add_losses(ExampleBatch(rows, start.shape[1]), start, sums)
+        sums.n_examples += rows.num_rows
+        sums.kept += 1
         sums.divisor += 1
-        sums.touches[touched] = 1
-        weights[touched], last_step[touched] = start.T[touched], 0
 
 
-def run_pass(shards: DataFrame, model: Model, schedule: Schedule, settings: RegressionSettings) -> Update:
-    """One pass. Its losses are those of the model before it."""
-    return model.updated(shards, partial(_train_shards, schedule, settings))
+def run_pass(
+    shards: DataFrame, model: Model, schedule: Schedule, settings: RegressionSettings, with_losses: bool = False
+) -> Update:
+    """One pass. If asked for, its losses are those of the model before it."""
+    return model.updated(shards, partial(_train_shards, schedule, settings, with_losses))
 
 
 def train(
@@ -86,7 +152,10 @@ def loss_curve(shards: DataFrame, labels: LabelSet, settings: RegressionSettings
     """`(pass_no, label, log_loss, objective)` on the training examples, from pass 0, the zero model."""
     model, rows = start_model(shards.sparkSession, labels, settings.n_buckets), []
     for pass_no in range(settings.passes + 1):
-        update = run_pass(shards, model, SteadyRate(settings.rate_in_pass(pass_no + 1)), settings)
+        if pass_no < settings.passes:
+            update = run_pass(shards, model, SteadyRate(settings.rate_in_pass(pass_no + 1)), settings, with_losses=True)
+        else:
+            update = model.updated(shards, _measure_losses)
         if not update.n_examples:
             break
         objectives = update.losses + settings.regularization * model.squared_sums()

@@ -1,7 +1,8 @@
 """Training to the optimum with L-BFGS, and the sweeps built on it.
 
 Every combination of label, dictionary size and strength is a problem of its own, but one pass
-over the examples evaluates the next point of all problems that are still open.
+over the examples evaluates the next point of all problems that are still open. Dictionaries too
+large to broadcast are left to `conjugate`, which reaches the same optimum.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrad.errors import DivergenceError, SettingsError
+from tallygrad.functions.numeric import log_loss
 from tallygrad.operators.labels import LabelSet
+from tallygrad.operators.logistic import conjugate
 from tallygrad.operators.logistic.passes import (
     MAX_BROADCAST_WEIGHTS,
     Batches,
@@ -29,6 +32,7 @@ from tallygrad.operators.logistic.passes import (
     weight_rows,
     with_hashes,
 )
+from tallygrad.operators.logistic.scoring import Regression
 from tallygrad.plans.parallel import partitions_for
 from tallygrad.plans.scratch import pin, small_frame, upload
 
@@ -37,6 +41,7 @@ logger = logging.getLogger(__name__)
 MAX_PASSES = 1000
 
 _HISTORY = 20
+_REPORT_SCHEMA = "label string, n_passes int, objective double, max_gap double"
 _MIN_TASK_TOKENS, _MAX_TASK_TOKENS = 100_000, 20_000_000
 
 
@@ -159,14 +164,17 @@ def _finish(hashed: DataFrame, searches: list[Search]) -> list[Search]:
     raise DivergenceError(f"no optimum within {MAX_PASSES} passes; raise the strength or the tolerance")
 
 
+def _require_positive(sizes: Sequence[int], strengths: Sequence[float]) -> None:
+    if min(strengths) <= 0 or min(sizes) < 1:
+        raise SettingsError(f"strengths {strengths} and dictionary sizes {sizes} must be positive")
+
+
 def _solve(
     examples: DataFrame, n_labels: int, sizes: Sequence[int], strengths: Sequence[float], tolerance: float
 ) -> Iterator[list[Search]]:
     """The finished searches, in groups that are small enough to be broadcast together."""
-    if min(strengths) <= 0 or min(sizes) < 1:
-        raise SettingsError(f"strengths {strengths} and dictionary sizes {sizes} must be positive")
-    if sum(sizes) > MAX_BROADCAST_WEIGHTS:
-        raise SettingsError(f"L-BFGS takes at most {MAX_BROADCAST_WEIGHTS} buckets; train larger models by descent")
+    if not sizes:
+        return
     hashed = _prepare(examples)
     group: list[Search] = []
     for squared_tf, strength, label_no in product(_mean_squared_tf(hashed, sizes), strengths, range(n_labels)):
@@ -188,7 +196,12 @@ class Fit:
 
 def fit(examples: DataFrame, labels: LabelSet, n_buckets: int, strength: float, tolerance: float = 5e-5) -> Fit:
     """Weights whose mean log loss plus `strength` times their squares is within `tolerance` of its minimum."""
+    _require_positive([n_buckets], [strength])
     spark = examples.sparkSession
+    if n_buckets > MAX_BROADCAST_WEIGHTS:
+        found = conjugate.solve(examples, labels, n_buckets, strength, tolerance, MAX_PASSES)
+        report = [(name, found.n_passes, *rest) for name, *rest in zip(labels.names, found.objectives, found.gaps)]
+        return Fit(found.weights, small_frame(spark, report, _REPORT_SCHEMA))
     tables, report = [], []
     for group in _solve(examples, len(labels), [n_buckets], [strength], tolerance):
         names = [labels.names[search.label_no] for search in group]
@@ -196,7 +209,7 @@ def fit(examples: DataFrame, labels: LabelSet, n_buckets: int, strength: float,
         tables.append(upload(spark, weight_rows(names, group[0].buckets, solutions)))
         report += [(name, search.n_passes, search.objective, search.gap) for name, search in zip(names, group)]
     weights = reduce(DataFrame.union, tables) if tables else upload(spark, weight_rows([], np.zeros(0), np.zeros(0)))
-    return Fit(weights, small_frame(spark, report, "label string, n_passes int, objective double, max_gap double"))
+    return Fit(weights, small_frame(spark, report, _REPORT_SCHEMA))
 
 
 def sweep(
@@ -214,7 +227,16 @@ def sweep(
     """
     losses, buckets_used, n_pairs = defaultdict(float), dict.fromkeys(sizes, 0), 0
     test = with_hashes(test_examples.select("tokens", "y"))
-    for group in _solve(examples, len(labels), sizes, strengths, tolerance):
+    small_sizes = [size for size in sizes if size <= MAX_BROADCAST_WEIGHTS]
+    for size, strength in product(set(sizes) - set(small_sizes), strengths):
+        weights = fit(examples, labels, size, strength, tolerance).weights
+        buckets_used[size] = weights.select("bucket_no").distinct().count()
+        numbered = pin(test_examples.select(F.monotonically_increasing_id().alias("id"), "y", "tokens"))
+        pairs = Regression(weights, labels, size).predict(numbered)
+        n_pairs, loss = pairs.agg(F.count("*"), F.avg(log_loss(pairs.y, pairs.probability))).first()
+        if n_pairs:
+            losses[size, strength] = loss
+    for group in _solve(examples, len(labels), small_sizes, strengths, tolerance):
         n_examples, label_losses, _ = _evaluate(test, group, training=False)
         n_pairs = n_examples * len(labels)
         for search, loss in zip(group, label_losses.tolist()):

@@ -3,6 +3,7 @@
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +21,9 @@ class SteadyRate:
     rate: float
     ticks_per_label = False
 
-    def next_rate(self, rate: float, step_no: int, shard_size: int) -> float:
-        return rate
+    def rates(self, last_rate: float, step_nos: np.ndarray, shard_size: int) -> np.ndarray:
+        """The rates of a shard's next steps."""
+        return np.full(len(step_nos), self.rate)
 
 
 @dataclass(frozen=True)
@@ -37,8 +39,9 @@ class LegacyRate:
     pass_size: int | None = None
     ticks_per_label = True
 
-    def next_rate(self, rate: float, step_no: int, shard_size: int) -> float:
-        return rate / (1 + step_no // (self.pass_size or shard_size)) ** 2
+    def rates(self, last_rate: float, step_nos: np.ndarray, shard_size: int) -> np.ndarray:
+        """The rates of a shard's next steps."""
+        return np.divide.accumulate(np.append(last_rate, (1.0 + step_nos // (self.pass_size or shard_size)) ** 2))[1:]
 
 
 Schedule = SteadyRate | LegacyRate

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrad.functions.numeric import sigmoid
-from tallygrad.functions.vectors import literal_array
+from tallygrad.functions.vectors import array_of, literal_array
 from tallygrad.operators.corpus import with_buckets
 from tallygrad.operators.labels import LabelSet, pivot_labels
 from tallygrad.operators.linear import sum_feature_weights
 from tallygrad.operators.logistic.settings import N_BUCKETS
 from tallygrad.plans.scratch import pin
 
-# Weights are rounded to one such step, about 6e-14. Their sums are then exact, so a margin does not
-# depend on the order of the tokens, and equal documents tie.
-_GRID_STEPS = 1 << 44
+# A weight is summed in two parts: a multiple of one such step, and the rest. Each has few enough digits to add
+# up without rounding, so a margin does not depend on the order of the tokens, and weights that cancel give 0.
+_GRID_STEPS = 1 << 32
 
 
 class Regression:
@@ -24,13 +24,17 @@ class Regression:
 
     def __init__(self, weights: DataFrame, labels: LabelSet, n_buckets: int = N_BUCKETS):
         self.labels, self.n_buckets = labels, n_buckets
-        on_grid = weights.withColumn("weight", F.rint(F.col("weight") * _GRID_STEPS) / _GRID_STEPS)
-        vectors = pivot_labels(on_grid, ["bucket_no"], "label", "weight", labels.names)
-        self._vectors = pin(vectors.toDF("feature", "weights"))
+        vectors = pivot_labels(weights, ["bucket_no"], "label", "weight", labels.names)
+        on_grid = f"rint(weight[{{k}}] * {_GRID_STEPS}) / {_GRID_STEPS}"
+        parts = F.concat(array_of(len(labels), on_grid), array_of(len(labels), f"weight[{{k}}] - {on_grid}"))
+        self._vectors = pin(vectors.select(F.col("bucket_no").alias("feature"), parts.alias("weights")))
 
     def bucket_margins(self, documents: DataFrame) -> DataFrame:
         """`margins` for documents whose tokens are already hashed into `features`."""
-        return sum_feature_weights(documents, self._vectors, len(self.labels)).withColumnRenamed("weights", "margins")
+        width = len(self.labels)
+        sums = sum_feature_weights(documents, self._vectors, 2 * width)
+        margins = F.zip_with(F.slice("weights", 1, width), F.slice("weights", width + 1, width), lambda a, b: a + b)
+        return sums.withColumn("margins", margins).drop("weights")
 
     def margins(self, documents: DataFrame) -> DataFrame:
         """Replace `tokens` by `margins`: per label, the sum of the weights of the tokens' buckets."""

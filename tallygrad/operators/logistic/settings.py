@@ -5,21 +5,26 @@ from dataclasses import dataclass
 from tallygrad.errors import SettingsError
 
 N_BUCKETS = 10_000
+SHARD_SIZE = 1000
 
 
 @dataclass(frozen=True)
 class RegressionSettings:
-    """Training minimizes the mean log loss plus `regularization` times the sum of squared weights."""
+    """Training minimizes the mean log loss plus `regularization` times the sum of squared weights.
+
+    Where examples are dealt at random, each shard gets between one and two times `shard_size` of them.
+    """
 
     n_buckets: int = N_BUCKETS
     rate: float = 0.5
     regularization: float = 0.1
     passes: int = 20
     seed: int = 0
+    shard_size: int = SHARD_SIZE
 
     def __post_init__(self):
-        if self.n_buckets < 1 or self.passes < 1:
-            raise SettingsError(f"buckets and passes must be at least 1, not {self.n_buckets} and {self.passes}")
+        if min(self.n_buckets, self.passes, self.shard_size) < 1:
+            raise SettingsError(f"buckets, passes and shard size must be at least 1: {self}")
         if self.rate < 0 or not 0 <= 2 * self.rate * self.regularization < 1:
             raise SettingsError(
                 f"rate {self.rate} and regularization {self.regularization} would flip or grow the weights: "

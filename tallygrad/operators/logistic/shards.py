@@ -1,23 +1,39 @@
 """Laying examples out for descent: hashed, with each shard in one partition and in its order, and pinned."""
 
+import heapq
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrad.functions.hashing import random_bits
+from tallygrad.functions.vectors import literal_array
 from tallygrad.operators.logistic.passes import with_hashes
+from tallygrad.operators.logistic.settings import SHARD_SIZE
 from tallygrad.plans.joins import lookup
 from tallygrad.plans.parallel import partitions_for
 from tallygrad.plans.scratch import pin
 
-SHARD_SIZE = 1000
-
 _MIN_TASK_EXAMPLES, _MAX_TASK_EXAMPLES = 500, 1_000_000
+# This many of the largest files are dealt to tasks by size. The others are small or many enough for a hash.
+_N_PLACED_FILES = 1000
+
+
+def _n_tasks(examples: DataFrame, n_examples: int) -> int:
+    return partitions_for(examples.sparkSession, n_examples, _MIN_TASK_EXAMPLES, _MAX_TASK_EXAMPLES)
+
+
+def _task_by_size(files: DataFrame, n_tasks: int) -> Column:
+    """Each file's task. From the largest down, a file goes to the task that has the fewest examples so far."""
+    loads, tasks = [(0, task) for task in range(n_tasks)], {}
+    for name, n_examples in files.select("file_name", "n").orderBy(F.desc("n"), "file_name").take(_N_PLACED_FILES):
+        load, tasks[name] = loads[0]
+        heapq.heapreplace(loads, (load + n_examples, tasks[name]))
+    placed = F.map_from_arrays(literal_array(tasks, "string"), literal_array(tasks.values(), "int"))
+    return F.coalesce(F.try_element_at(placed, F.col("file_name")), F.hash("file_name"))
 
 
-def _lay_out(examples: DataFrame, n_examples: int, order: Sequence) -> DataFrame:
-    n_tasks = partitions_for(examples.sparkSession, n_examples, _MIN_TASK_EXAMPLES, _MAX_TASK_EXAMPLES)
+def _lay_out(examples: DataFrame, n_tasks: int, order: Sequence) -> DataFrame:
     in_order = with_hashes(examples).repartitionById(n_tasks, "task").sortWithinPartitions("shard", *order)
     return pin(in_order.select("shard", "shard_size", "hashes", "y"))
 
@@ -30,21 +46,29 @@ def shard_at_random(
     The shards depend on the ids and the seed alone, so the model does not depend on the cluster.
     """
     n_examples = examples.count()
-    shard = F.pmod(random_bits(seed, "shard", *example_id), F.lit(max(1, n_examples // shard_size)))
+    n_shards = max(1, n_examples // shard_size)
+    shard = F.pmod(random_bits(seed, "shard", *example_id), F.lit(n_shards))
     dealt = examples.withColumns({"shard": shard, "shard_size": F.lit(shard_size), "task": (shard % 2**31).cast("int")})
-    return _lay_out(dealt, n_examples, [random_bits(seed, "order", *example_id), *example_id])
+    n_tasks = min(n_shards, _n_tasks(examples, n_examples))
+    return _lay_out(dealt, n_tasks, [random_bits(seed, "order", *example_id), *example_id])
 
 
-def shard_by_file(examples: DataFrame, order: str) -> DataFrame:
+def shard_by_file(examples: DataFrame, order: str, pass_sizes: DataFrame | None = None) -> DataFrame:
     """Make each `file_name` a shard, read in the order of the column `order`.
 
     One file is one sequence of steps, so the largest file bounds the speed of a pass. Use
-    `shard_at_random` unless the files must be kept.
+    `shard_at_random` unless the files must be kept. A file is one pass, unless `pass_sizes` has rows
+    `(file_name, pass_size)` for it; the largest of those, and at least 1, is then its `shard_size`.
     """
-    sizes = pin(examples.groupBy("file_name").agg(F.count("*").alias("shard_size")))
-    sized = lookup(examples, sizes, ["file_name"], order)
-    dealt = sized.withColumns({"shard": F.col("file_name"), "task": F.hash("file_name")})
-    return _lay_out(dealt, sizes.agg(F.sum("shard_size")).first()[0] or 0, [order])
+    files = examples.groupBy("file_name").agg(F.count("*").alias("n")).withColumn("shard_size", F.col("n"))
+    if pass_sizes is not None:
+        stated = pass_sizes.groupBy("file_name").agg(F.greatest(F.max("pass_size"), F.lit(1)).alias("stated"))
+        files = files.join(stated, "file_name", "left").withColumn("shard_size", F.coalesce("stated", "n"))
+    files = pin(files)
+    n_tasks = _n_tasks(examples, files.agg(F.sum("n")).first()[0] or 0)
+    files = files.select("file_name", "shard_size", _task_by_size(files, n_tasks).alias("task"))
+    dealt = lookup(examples, files, ["file_name"], order).withColumn("shard", F.col("file_name"))
+    return _lay_out(dealt, n_tasks, [order])
 
 
 def shard_as_stored(hashed: DataFrame) -> DataFrame:

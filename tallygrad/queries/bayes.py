@@ -7,11 +7,11 @@ from tallygrad.functions.text import tokens
 from tallygrad.jobs import bayes as jobs
 from tallygrad.operators.bayes import classifier, counts, reports, self_training, sketches, validation
 from tallygrad.operators.corpus import encode_targets, word_totals
-from tallygrad.operators.labels import LabelSet
+from tallygrad.operators.labels import LabelSet, union_of_groups
 from tallygrad.plans.parallel import spread
 from tallygrad.plans.scratch import scratch_path
 from tallygrad.queries.inputs import read_stories, stored
-from tallygrad.sources.archive import restore_files
+from tallygrad.sources.archive import archived_line_ids, restore_files
 from tallygrad.sources.count_files import count_key, parse_count_lines, read_count_files
 from tallygrad.sources.filesystem import SharedPath
 from tallygrad.sources.quarantine import accepted
@@ -93,6 +93,14 @@ def classified_stories(spark: SparkSession, folder: str) -> DataFrame:
     return classifier.classify(_test_stories(spark, folder), _news_model(spark, folder))
 
 
+def stories_classified_by_count_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Classify the test story files with the count files of earlier runs, without any training text."""
+    test, output = read_table(spark, folder, "news_test_lines"), scratch_path(spark, "topics")
+    found = jobs.classify_files(spark, _count_files(spark, folder), restore_files(test), output, skip_empty_topics=True)
+    identified = found.join(archived_line_ids(test), ["file_name", "line_no"])
+    return identified.select("line_id", "topic", "score", "n_tokens", "n_unknown")
+
+
 def precision_and_recall(spark: SparkSession, folder: str) -> DataFrame:
     """The classifier's precision and recall per topic on the test stories."""
     return validation.precision_and_recall(_test_stories(spark, folder, "topics"), _news_model(spark, folder))
@@ -100,9 +108,11 @@ def precision_and_recall(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_log_odds(spark: SparkSession, folder: str) -> DataFrame:
     """Each topic scored against the rest, so that a test story can get several topics or none."""
-    stories = read_stories(spark, folder)
-    topics = LabelSet.found_in(stories, "topics")
-    return classifier.one_against_rest(encode_targets(stories, "topics", topics), _test_stories(spark, folder), topics)
+    stories, test_stories = read_stories(spark, folder), _test_stories(spark, folder)
+    return union_of_groups(
+        classifier.one_against_rest(encode_targets(stories, "topics", topics), test_stories, topics)
+        for topics in LabelSet.groups_in(stories, "topics")
+    )
 
 
 def cross_validation(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,6 +90,27 @@ MERGED_RUNS = f"""
     SELECT count_key, kind, topic, word, sum(n)::BIGINT AS n, count(DISTINCT run_name) AS n_runs
     FROM {_COUNT_LINES} GROUP BY ALL"""
 
+STORIES_CLASSIFIED_BY_COUNT_FILES = f"""
+    WITH {_TEST}, model AS MATERIALIZED ({MERGED_RUNS}),
+    topics AS (
+        SELECT topic, docs.n / sum(docs.n) OVER () AS prior, sizes.n AS size
+        FROM model AS docs JOIN model AS sizes USING (topic)
+        WHERE docs.kind = 'docs' AND sizes.kind = 'tokens' AND docs.n > 0 AND sizes.n > 0),
+    seen AS (SELECT topic, word, n FROM model JOIN topics USING (topic) WHERE kind = 'word' AND n > 0),
+    known AS (
+        SELECT line_id, word, v FROM (SELECT line_id, unnest(tokens) AS word FROM test)
+        JOIN (SELECT word, count(*) OVER () AS v FROM seen GROUP BY word) USING (word)),
+    evidence AS (
+        SELECT line_id, topic, count(*) AS n_known, fsum(ln((coalesce(n, 0) + 1) / (size + v))) AS evidence
+        FROM (FROM known, topics) LEFT JOIN seen USING (topic, word) GROUP BY ALL),
+    leaders AS (
+        SELECT line_id, topic, n_known, ln(prior) + coalesce(evidence, 0) AS score
+        FROM (SELECT line_id, topic, prior FROM test, topics) LEFT JOIN evidence USING (line_id, topic)
+        QUALIFY score >= max(score) OVER (PARTITION BY line_id) - 1e-9)
+    SELECT line_id, min(topic) AS topic, arg_min(score, topic) AS score, max(len(tokens)) AS n_tokens,
+           n_tokens - coalesce(max(n_known), 0) AS n_unknown
+    FROM test LEFT JOIN leaders USING (line_id) GROUP BY line_id"""
+
 UPDATED_MODEL = f"""
     SELECT count_key, stored.n AS n_before, added.n AS n_added, coalesce(stored.n, 0) + coalesce(added.n, 0) AS n_after
     FROM ({MERGED_RUNS}) AS stored FULL JOIN ({NEWS_COUNTS}) AS added USING (count_key)"""

@@ -11,11 +11,11 @@ from tallygrad.operators.factorization.blocks import CyclicBlocks
 from tallygrad.operators.factorization.factors import one_row_per_factor
 from tallygrad.operators.factorization.gradients import entry_gradients
 from tallygrad.operators.factorization.holdout import HoldoutExperiment
-from tallygrad.operators.factorization.matrix import MOVIES, USERS, distinct_ids, one_side
+from tallygrad.operators.factorization.matrix import MOVIES, USERS, distinct_ids
 from tallygrad.operators.factorization.settings import DescentSettings
 from tallygrad.operators.factorization.stratified import stratum_updates
 from tallygrad.plans.scratch import scratch_path
-from tallygrad.queries.inputs import SEED, STORED_RANK, read_entries, read_factors, read_ratings, stored
+from tallygrad.queries.inputs import SEED, STORED_RANK, read_entries, read_factors, read_ratings, read_vectors, stored
 from tallygrad.sources import dense_csv
 from tallygrad.sources.archive import restore_files
 from tallygrad.sources.filesystem import SharedPath
@@ -42,21 +42,30 @@ def factorized_matrices(spark: SparkSession, folder: str) -> DataFrame:
     files, output = restore_files(read_table(spark, folder, "rating_lines")), scratch_path(spark, "factorization")
     jobs.factorize(spark, files, output / USERS, output / MOVIES, seed=SEED)
 
-    def read_back(side: str, identifier: str, factor: str) -> DataFrame:
-        return dense_csv.read_matrix(spark, output / side).select(
+    def by_factor(cells: DataFrame, side: str, identifier: str, factor: str) -> DataFrame:
+        return cells.select(
             F.lit(side).alias("side"),
             F.col(identifier).alias("id"),
             (F.col(factor) - 1).cast("int").alias("factor_no"),
             F.col("cell").alias("factor_value"),
         )
 
-    return read_back(USERS, "line_no", "field_no").union(read_back(MOVIES, "field_no", "line_no"))
+    w, h = dense_csv.read_matrix(spark, output / USERS), dense_csv.read_wide_matrix(spark, output / MOVIES)
+    return by_factor(w, USERS, "line_no", "field_no").union(by_factor(h, MOVIES, "field_no", "line_no"))
 
 
 def swept_factors(spark: SparkSession, folder: str) -> DataFrame:
     """The stored model after one more sweep over all ten strata."""
     trained = jobs.continue_training(*_ratings_and_model(spark, folder), scratch_path(spark, "factors"))
-    return one_row_per_factor(trained)
+    return one_row_per_factor(trained.drop("n"))
+
+
+def factors_from_dealt_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """The vectors with entries after 50 iterations on freshly dealt blocks of equal size, with those blocks."""
+    output = scratch_path(spark, "factors")
+    trained = jobs.continue_training(*_ratings_and_model(spark, folder), output, iterations=50, deal_seed=SEED)
+    columns = "side", "id", "vec", "n AS n_entries", "array_join(blocks, '') AS blocks"
+    return one_row_per_factor(trained.where("n > 0").selectExpr(*columns))
 
 
 def starting_factors(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,15 +94,15 @@ def merged_factors(spark: SparkSession, folder: str) -> DataFrame:
 def exported_w(spark: SparkSession, folder: str) -> DataFrame:
     """The user vectors, written as the dense W and read back."""
     output = scratch_path(spark, "w")
-    dense_csv.write_vectors_as_rows(one_side(read_factors(spark, folder), USERS), STORED_RANK, output)
+    dense_csv.write_vectors_as_rows(read_vectors(spark, folder, "user_factors"), STORED_RANK, output)
     return dense_csv.read_matrix(spark, output)
 
 
 def exported_h(spark: SparkSession, folder: str) -> DataFrame:
     """The movie vectors, written as the columns of the dense H and read back."""
     output = scratch_path(spark, "h")
-    dense_csv.write_vectors_as_columns(one_side(read_factors(spark, folder), MOVIES), STORED_RANK, output)
-    return dense_csv.read_matrix(spark, output)
+    dense_csv.write_vectors_as_columns(read_vectors(spark, folder, "movie_factors"), STORED_RANK, output)
+    return dense_csv.read_wide_matrix(spark, output)
 
 
 def imported_factors(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,13 +186,13 @@ def ranking_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Each movie's ten nearest movies by cosine."""
-    neighbours = recommend.nearest_neighbours(one_side(read_factors(spark, folder), MOVIES), 10)
+    neighbours = recommend.nearest_neighbours(read_vectors(spark, folder, "movie_factors"), 10)
     return neighbours.withColumnsRenamed({"id": "movie_id", "other_id": "other_movie_id"})
 
 
 def similar_users(spark: SparkSession, folder: str) -> DataFrame:
     """Ten near users per user by cosine, found without comparing all pairs."""
-    neighbours = recommend.nearest_neighbours(one_side(read_factors(spark, folder), USERS), 10, exact=False)
+    neighbours = recommend.nearest_neighbours(read_vectors(spark, folder, "user_factors"), 10, exact=False)
     return neighbours.withColumnsRenamed({"id": "user_id", "other_id": "other_user_id"})
 
 

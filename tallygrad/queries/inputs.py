@@ -1,7 +1,9 @@
 """The tables in the shapes that the operators take."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +13,7 @@ from tallygrad.operators.factorization.matrix import complete_entries
 from tallygrad.operators.labels import LabelSet
 from tallygrad.plans.parallel import spread
 from tallygrad.plans.scratch import scratch_path
-from tallygrad.sources.filesystem import publish_table
+from tallygrad.sources.filesystem import Location, SharedPath, publish_table
 from tallygrad.sources.labeled_text import labeled_documents
 from tallygrad.sources.tables import read_table
 
@@ -20,6 +22,8 @@ logger = logging.getLogger(__name__)
 SEED = 0
 STORED_RANK = 8
 
+_kept_in: ContextVar[Location | None] = ContextVar("kept_in", default=None)
+
 
 def read_corpus_lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A table of lines, in enough partitions for the work of tokenizing it."""
@@ -71,8 +75,24 @@ def read_factors(spark: SparkSession, folder: str) -> DataFrame:
     return stack_sides(read_table(spark, folder, "user_factors"), read_table(spark, folder, "movie_factors"))
 
 
+def read_vectors(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """One side of the stored factor model, as `(id, vec)`."""
+    return read_table(spark, folder, table).toDF("id", "vec")
+
+
+@contextmanager
+def keeping_tables(folder: Location | None) -> Iterator[None]:
+    """Have the analyses in this block write their models, reports and summaries to named subfolders of `folder`."""
+    token = _kept_in.set(folder)
+    try:
+        yield
+    finally:
+        _kept_in.reset(token)
+
+
 def stored(result: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a result as a new table in the scratch folder, and return it as read back."""
-    path = scratch_path(result.sparkSession, name)
+    """Write a result as a new table, and return it as read back. It is scratch unless `keeping_tables` applies."""
+    spark, folder = result.sparkSession, _kept_in.get()
+    path = SharedPath(spark, folder) / name if folder else scratch_path(spark, name)
     logger.info("writing %s", path)
     return publish_table(result, path, partition_by)

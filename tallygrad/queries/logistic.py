@@ -1,17 +1,19 @@
 """Logistic regression on the abstracts: which languages will an article be translated into?"""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrad.jobs import logistic as jobs
 from tallygrad.operators.bayes.classifier import TIE_TOLERANCE, one_against_rest
 from tallygrad.operators.corpus import encode_targets
-from tallygrad.operators.labels import LabelSet
+from tallygrad.operators.labels import LabelSet, union_of_groups
 from tallygrad.operators.logistic import descent, evaluation, optimum, schedules, updates
 from tallygrad.operators.logistic.scoring import Regression
 from tallygrad.operators.logistic.settings import N_BUCKETS, RegressionSettings
 from tallygrad.operators.logistic.shards import shard_by_file
-from tallygrad.plans.scratch import scratch_path
+from tallygrad.plans.scratch import pin, scratch_path
 from tallygrad.queries.inputs import (
     by_language,
     read_documents,
@@ -43,8 +45,8 @@ def _test_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return model.predict(_test_examples(spark, folder, model.labels))
 
 
-def _run_training_job(job, spark: SparkSession, folder: str) -> DataFrame:
-    training, test = read_table(spark, folder, "abstract_lines"), read_table(spark, folder, "abstract_test_lines")
+def _run_training_job(job, spark: SparkSession, folder: str, table: str = "abstract_lines") -> DataFrame:
+    training, test = read_table(spark, folder, table), read_table(spark, folder, "abstract_test_lines")
     scores = job(
         spark,
         restore_files(training),
@@ -66,6 +68,13 @@ def legacy_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _run_training_job(jobs.train_and_score_legacy, spark, folder)
 
 
+def legacy_pass_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `legacy_scores`, on files that hold several passes end to end, over which the legacy rate compounds."""
+    pass_sizes = read_table(spark, folder, "abstract_pass_lines").select("file_name", "pass_size").distinct()
+    job = partial(jobs.train_and_score_legacy, pass_sizes=pass_sizes)
+    return _run_training_job(job, spark, folder, "abstract_pass_lines")
+
+
 def stored_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score the test files with the stored model, and write score files in line order."""
     test = read_table(spark, folder, "abstract_test_lines")
@@ -163,11 +172,16 @@ def topic_probabilities(spark: SparkSession, folder: str) -> DataFrame:
         read_stories(spark, folder, table).withColumn("tokens", F.array_distinct("tokens"))
         for table in ("news_lines", "news_test_lines")
     )
-    topics = LabelSet.found_in(stories, "topics")
-    fit = optimum.fit(encode_targets(stories, "topics", topics), topics, n_buckets, strength, tolerance=1e-3)
-    stored(fit.report, "labels")
-    model = Regression(stored(fit.weights, "weights"), topics, n_buckets)
-    predictions = model.predict(test_stories.select("line_id", "tokens"))
+    fits = []
+
+    def fit_and_predict(topics: LabelSet) -> DataFrame:
+        fit = optimum.fit(encode_targets(stories, "topics", topics), topics, n_buckets, strength, tolerance=1e-3)
+        fits.append({"labels": pin(fit.report), "weights": fit.weights})
+        return Regression(fit.weights, topics, n_buckets).predict(test_stories.select("line_id", "tokens"))
+
+    predictions = union_of_groups(map(fit_and_predict, LabelSet.groups_in(stories, "topics")))
+    for name in ("labels", "weights"):
+        stored(reduce(DataFrame.union, (fit[name] for fit in fits)), name)
     return predictions.select("line_id", F.col("label").alias("topic"), "probability")
 
 

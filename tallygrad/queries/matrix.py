@@ -10,6 +10,7 @@ from tallygrad.plans.parallel import spread
 from tallygrad.plans.scratch import scratch_path
 from tallygrad.queries.inputs import SEED, read_entries, read_ratings, stored
 from tallygrad.sources.archive import archived_line_ids, restore_files
+from tallygrad.sources.quarantine import accepted
 from tallygrad.sources.tables import read_table
 from tallygrad.streaming.factorization import RatingLoader
 from tallygrad.streaming.replay import replay_lines
@@ -80,6 +81,6 @@ def block_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def visit_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """How often 50 iterations on random strata would visit the entries, to see how many they would miss."""
-    entries = matrix.complete_entries(spread(read_ratings(spark, folder), "rating_id"))
+    """How often the factorization of the rating CSV files visits each entry, to see how many it never trains on."""
+    entries = accepted(jobs.parse_entries(spread(read_table(spark, folder, "rating_lines"), "line_id")))
     return blocks.visit_counts(entries, blocks.RandomBlocks(N_BLOCKS, SEED), 50)

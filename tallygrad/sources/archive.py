@@ -4,12 +4,24 @@ An archive has one row per line: `line_id` (ascending within a file), `file_name
 (the delivery) and `raw_line`. Restoring it is how a job is run again on past deliveries.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrad.plans.ranks import with_position
 from tallygrad.plans.scratch import scratch_path
 from tallygrad.sources.filesystem import SharedPath
+from tallygrad.sources.lines import EMPTY_NAME, is_made_of_empty_names
+
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
+
+def _protect_marks(parts: DataFrame, layout: list[str]) -> DataFrame:
+    """Text readers drop a byte order mark at the start of a part, so a first line that has one gets a second."""
+    n_parts = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts.withColumn("part", F.spark_partition_id()).repartitionById(n_parts, "part")
+    line, is_first = F.col("raw_line"), F.row_number().over(Window.partitionBy("part", *layout).orderBy("line_id")) == 1
+    mark = F.when(is_first & line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
+    return parts.withColumn("raw_line", F.concat(mark, line))
 
 
 def restore_files(archive: DataFrame, by_delivery: bool = False) -> SharedPath:
@@ -23,8 +35,12 @@ def restore_files(archive: DataFrame, by_delivery: bool = False) -> SharedPath:
     text = F.coalesce("raw_line", F.lit(""))
     for line_break in "\r\n":
         text = F.replace(text, F.lit(line_break), F.lit(" "))
-    ordered = archive.repartitionByRange(*layout, "line_id").sortWithinPartitions(*layout, "line_id")
-    ordered.select(*layout, text).write.partitionBy(*layout).text(str(folder))
+    name = F.concat(F.when(is_made_of_empty_names(), EMPTY_NAME).otherwise(""), "file_name")
+    parts = archive.repartitionByRange(*layout, "line_id").withColumns({"file_name": name, "raw_line": text})
+    if not archive.where(F.col("raw_line").startswith(_BYTE_ORDER_MARK)).isEmpty():
+        parts = _protect_marks(parts, layout)
+    ordered = parts.sortWithinPartitions(*layout, "line_id")
+    ordered.select(*layout, "raw_line").write.partitionBy(*layout).text(str(folder))
     return folder
 
 

@@ -56,8 +56,8 @@ def parse_count_lines(lines: DataFrame) -> DataFrame:
 
 def read_count_files(spark: SparkSession, folder: Location) -> DataFrame:
     """Parse all count files below `folder`. Each file or subfolder directly in it is one `run_name`."""
-    lines = read_lines(spark, folder).drop("batch_no")
-    return parse_count_lines(lines.withColumn("run_name", F.substring_index("file_name", "/", 1)))
+    lines = read_lines(spark, folder, top_level=True).drop("batch_no")
+    return parse_count_lines(lines.withColumn("run_name", F.col("file_name")))
 
 
 def write_count_files(counts: DataFrame, folder: Location, n_files: int) -> None:

@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrad.errors import SparseIdsError
+from tallygrad.errors import MalformedInputError, SparseIdsError
 from tallygrad.plans.joins import lookup
 from tallygrad.plans.parallel import partitions_for
 from tallygrad.plans.ranks import with_running_totals
 from tallygrad.plans.scratch import pin
-from tallygrad.sources.filesystem import Location, SharedPath, publishing
+from tallygrad.sources.filesystem import Location, SharedPath, publishing, write_pieces
 from tallygrad.sources.lines import read_numbered_lines
 
 logger = logging.getLogger(__name__)
@@ -21,9 +21,6 @@ logger = logging.getLogger(__name__)
 NUMBER_FORMAT = "%.18e"
 LEFT_OUT = "_left_out"
 
-# About 50 MB per line. A wider matrix is cut into panels of columns.
-MAX_LINE_FIELDS = 1 << 21
-
 # Ids are too sparse if there would be over a million vectors and under 1% of them real.
 _ALWAYS_DENSE_IDS, _MIN_FILL = 1_000_000, 0.01
 _MIN_FILE_NUMBERS, _MAX_FILE_NUMBERS = 20_000, 10_000_000
@@ -61,7 +58,12 @@ def densify(vectors: DataFrame, rank: int, n_ids: int) -> DataFrame:
 
 
 def _as_text(numbers: Column | str) -> Column:
-    return F.array_join(F.transform(numbers, lambda number: F.format_string(NUMBER_FORMAT, number)), ",")
+    """Formatting is slow, and is spared for the zeros that fill gaps between ids."""
+
+    def formatted(number: Column) -> Column:
+        return F.when(number == 0, NUMBER_FORMAT % 0).otherwise(F.format_string(NUMBER_FORMAT, number))
+
+    return F.array_join(F.transform(numbers, formatted), ",")
 
 
 def _in_files(lines: DataFrame, n_lines: int, n_numbers: int) -> DataFrame:
@@ -89,55 +91,68 @@ def write_vectors_as_rows(vectors: DataFrame, rank: int, folder: Location) -> De
     return export
 
 
-def write_vectors_as_columns(
-    vectors: DataFrame, rank: int, folder: Location, max_fields: int = MAX_LINE_FIELDS
-) -> DenseExport:
+def write_vectors_as_columns(vectors: DataFrame, rank: int, folder: Location) -> DenseExport:
     """Write H: one line per factor, in which field j belongs to id j.
 
-    Lines are put together from pieces that are formatted in parallel. If they would have more
-    than `max_fields` fields, each panel of that many columns goes into a subfolder
-    `first_field=<j>`, so that no task ever holds a line of unbounded length.
+    The pieces of a line are formatted in parallel and streamed into its file, so no task holds a whole line.
     """
     export = check_density(vectors)
-    dense = densify(vectors, rank, export.n_ids)
-    n_panels = math.ceil(export.n_ids / max_fields)
-    runs = dense.groupBy(
-        F.expr(f"(id - 1) div {max_fields}").alias("panel"), F.expr(f"(id - 1) div {_PIECE_FIELDS}").alias("piece_no")
-    ).agg(F.sort_array(F.collect_list(F.struct("id", "vec")))["vec"].alias("vecs"))
+    runs = densify(vectors, rank, export.n_ids).groupBy(F.expr(f"(id - 1) div {_PIECE_FIELDS}").alias("piece_no"))
+    runs = runs.agg(F.sort_array(F.collect_list(F.struct("id", "vec")))["vec"].alias("vecs"))
+    ending = F.when(F.col("piece_no") == (export.n_ids - 1) // _PIECE_FIELDS, "\n").otherwise(",")
     per_factor = F.transform(
-        F.sequence(F.lit(0), F.lit(rank - 1)), lambda factor: _as_text(F.transform("vecs", lambda vec: vec[factor]))
+        F.sequence(F.lit(0), F.lit(rank - 1)),
+        lambda factor: F.concat(_as_text(F.transform("vecs", lambda vec: vec[factor])), ending),
     )
-    pieces = runs.select("panel", "piece_no", F.posexplode(per_factor).alias("factor", "piece"))
-    pieces = pieces.withColumn("line", F.col("panel") * rank + F.col("factor"))
-    lines = (
-        _in_files(pieces, n_panels * rank, export.n_ids * rank)
-        .groupBy("file_no", (F.col("panel") * max_fields + 1).alias("first_field"), "line")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("piece_no", "piece")))["piece"], ",").alias("text"))
-        .sortWithinPartitions("first_field", "line")
-    )
-    layout = ["first_field"] if n_panels > 1 else []
+    pieces = runs.select("piece_no", F.posexplode_outer(per_factor).alias("line", "piece"))
+    pieces = _in_files(pieces, rank, export.n_ids * rank).sortWithinPartitions("line", "piece_no")
     with publishing(vectors.sparkSession, folder) as staging:
-        lines.select(*layout, "text").write.partitionBy(*layout).text(str(staging))
+        write_pieces(pieces.select("file_no", "piece"), staging)
         _report_left_out(vectors, export, staging, folder)
     return export
 
 
+def _across_files(cells: DataFrame, files: DataFrame) -> DataFrame:
+    """Add the columns of `files` to its cells, and `lines_before`, the sum of the `lines` of earlier files."""
+    offsets = with_running_totals(files, [], ["file_name"], ["lines"])
+    offsets = offsets.select(*files.columns, (F.col("running_lines") - F.col("lines")).alias("lines_before"))
+    return lookup(cells, pin(offsets), ["file_name"], "line_no")
+
+
 def read_matrix(spark: SparkSession, folder: Location) -> DataFrame:
-    """`(line_no, field_no, cell)` for every number of a written matrix, both counted from 1."""
+    """`(line_no, field_no, cell)` for every number of a matrix with short lines, such as W, both counted from 1."""
     lines = read_numbered_lines(spark, folder)
-    first_field = F.regexp_extract("file_name", r"^first_field=(\d+)/", 1).try_cast("bigint")
-    panel = F.coalesce(first_field, F.lit(1)).alias("first_field")
-    files = lines.groupBy("file_name").agg(F.count("*").alias("lines"), panel)
-    offsets = with_running_totals(files, ["first_field"], ["file_name"], ["lines"]).select(
-        "file_name", "first_field", (F.col("running_lines") - F.col("lines")).alias("lines_before")
-    )
-    cells = lookup(lines, pin(offsets), ["file_name"], "line_no").select(
+    cells = _across_files(lines, lines.groupBy("file_name").agg(F.count("*").alias("lines"))).select(
         (F.col("lines_before") + F.col("line_no")).alias("line_no"),
-        "first_field",
         F.posexplode(F.split("raw_line", ",")).alias("position", "text"),
     )
-    field_no = F.col("first_field") + F.col("position")
-    return cells.select("line_no", field_no.alias("field_no"), F.col("text").cast("double").alias("cell"))
+    return cells.selectExpr("line_no", "position + 1L AS field_no", "double(text) AS cell")
+
+
+def read_wide_matrix(spark: SparkSession, folder: Location) -> DataFrame:
+    """`read_matrix` for lines of any length, such as those of H. All lines must have as many fields.
+
+    Files are cut at commas, so many tasks read one line. A piece with a line break in it holds the last
+    number of one line and the first of the next.
+    """
+    pieces = read_numbered_lines(spark, folder, separator=",").withColumn("commas_before", F.col("line_no") - 1)
+    pieces = pieces.withColumn("numbers", F.array_remove(F.split("raw_line", "\n"), ""))
+    at_break = F.when(F.size("numbers") > 1, F.col("commas_before"))
+    files = pieces.groupBy("file_name").agg(
+        (F.sum(F.size("numbers") - 1) + 1).alias("lines"),
+        F.coalesce(F.min(at_break), F.max("commas_before")).alias("commas"),
+        (F.coalesce(F.sum(at_break), F.lit(0)) + F.max("commas_before")).alias("line_ends"),
+    )
+    files = pin(files)
+    for file in files.where("2 * line_ends != commas * lines * (lines + 1)").take(1):
+        raise MalformedInputError(f"{file.file_name}: the lines of the matrix differ in their numbers of fields")
+    cells = _across_files(pieces, files).select("*", F.posexplode_outer("numbers").alias("place", "text"))
+    cells = cells.withColumn("line", F.expr("greatest(commas_before - 1, 0) div greatest(commas, 1)"))
+    return cells.where("text IS NOT NULL").selectExpr(
+        "lines_before + line + place + 1 AS line_no",
+        "if(place > 0, 1, commas_before - line * commas + 1) AS field_no",
+        "double(text) AS cell",
+    )
 
 
 def vectors_from_cells(cells: DataFrame, identifier: str, factor: str) -> DataFrame:

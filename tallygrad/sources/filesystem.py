@@ -6,9 +6,11 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -51,6 +53,11 @@ class SharedPath:
         """The number of names between the file system's root and this path, its own included."""
         return self._system.makeQualified(self._path).depth()
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with its file system."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -139,6 +146,30 @@ def write_table(table: DataFrame | pa.Table, folder: SharedPath) -> StructType:
     return from_arrow_schema(table.schema)
 
 
+def write_pieces(pieces: DataFrame, folder: SharedPath) -> None:
+    """Write the rows `(file_no, piece)` of each partition as one text file, with nothing between the pieces.
+
+    Spark's own writers end every row with a separator, so they need a whole line in memory. Here each
+    attempt of a task streams to a file of its own, and the files of those that succeeded are moved in.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, attempts_path = FileSystem.from_uri(attempts_uri)
+        if first := next((batch for batch in batches if batch.num_rows), None):
+            name = uuid.uuid4().hex
+            with system.open_output_stream(f"{attempts_path}/{name}", buffer_size=1 << 20) as file:
+                for batch in chain([first], batches):
+                    file.writelines(piece.as_buffer() for piece in batch["piece"])
+            yield pa.record_batch({"file_no": first["file_no"][:1], "name": [name]})
+
+    folder.make_folder()
+    with staging_beside(folder) as attempts:
+        attempts.make_folder()
+        attempts_uri = attempts.uri
+        for file_no, name in pieces.mapInArrow(write, "file_no int, name string").collect():
+            (attempts / name).move_to(folder / f"part-{file_no:05d}.txt")
+
+
 def publish_table(frame: DataFrame, folder: Location, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table, all or nothing, and return it as read back."""
     spark = frame.sparkSession

@@ -14,6 +14,14 @@ from tallygrad.plans.joins import lookup
 from tallygrad.plans.scratch import ScratchTable, pin
 from tallygrad.sources.filesystem import Location, SharedPath
 
+# Spark gives this name to the folder of an empty value. A name made up only of it is stored with one more.
+EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+
+
+def is_made_of_empty_names() -> Column:
+    """Whether `file_name` is `EMPTY_NAME` any number of times, which includes the empty name."""
+    return F.replace("file_name", F.lit(EMPTY_NAME)) == ""
+
 
 def _unescaped(text: str) -> Column:
     return F.expr(f"if(contains({text}, '%'), url_decode(replace({text}, '+', '%2B')), {text})")
@@ -24,29 +32,38 @@ def _folder_value(path: str, key: str) -> str:
     return f"if(contains({path}, '/{key}='), substring_index(substring_index({path}, '/{key}=', -1), '/', 1), null)"
 
 
-def _with_file_name(rows: DataFrame, folder: Location) -> DataFrame:
+def _with_file_name(rows: DataFrame, folder: Location, top_level: bool = False) -> DataFrame:
     """Derive `file_name` from `uri`. This can run for every line, so it avoids regular expressions."""
     depth = SharedPath(rows.sparkSession, folder).depth
     below = f"substr(uri, length(substring_index(uri, '/', {depth} + if(contains(uri, '://'), 3, 1))) + 2)"
+    if top_level:
+        below = f"substring_index({below}, '/', 1)"
     name = F.expr(f"coalesce({_folder_value('uri', 'file_name')}, nullif({below}, ''), substring_index(uri, '/', -1))")
     # A folder's value is escaped twice: by the writer of the folder, and again in the URI.
     in_parts = F.col("uri").contains("/file_name=")
+    is_marked, unmarked = in_parts & is_made_of_empty_names(), F.substr("file_name", F.lit(len(EMPTY_NAME) + 1))
     return (
         rows.withColumn("file_name", name)
         .withColumn("file_name", _unescaped("file_name"))
         .withColumn("file_name", F.when(in_parts, _unescaped("file_name")).otherwise(F.col("file_name")))
+        .withColumn("file_name", F.when(is_marked, unmarked).otherwise(F.col("file_name")))
     )
 
 
-def _describe(text: DataFrame, folder: Location) -> DataFrame:
-    lines = _with_file_name(text.selectExpr("_metadata.file_path AS uri", "value AS raw_line"), folder)
+def _describe(text: DataFrame, folder: Location, top_level: bool = False) -> DataFrame:
+    lines = _with_file_name(text.selectExpr("_metadata.file_path AS uri", "value AS raw_line"), folder, top_level)
     return lines.selectExpr("file_name", f"try_cast({_folder_value('uri', 'batch_no')} AS int) AS batch_no", "raw_line")
 
 
-def read_lines(spark: SparkSession, folder: Location, deliveries: list[int] | None = None) -> DataFrame:
-    """`(file_name, batch_no, raw_line)` for all files below `folder`, or those of some deliveries."""
+def read_lines(
+    spark: SparkSession, folder: Location, deliveries: list[int] | None = None, top_level: bool = False
+) -> DataFrame:
+    """`(file_name, batch_no, raw_line)` for all files below `folder`, or those of some deliveries.
+
+    With `top_level`, the files in a subfolder all go by the subfolder's name.
+    """
     paths = [str(folder)] if deliveries is None else [f"{folder}/batch_no={number}" for number in deliveries]
-    return _describe(spark.read.text(paths, recursiveFileLookup=True), folder)
+    return _describe(spark.read.text(paths, recursiveFileLookup=True), folder, top_level)
 
 
 def stream_lines(spark: SparkSession, folder: Location, **options: str) -> DataFrame:
@@ -57,16 +74,19 @@ def stream_lines(spark: SparkSession, folder: Location, **options: str) -> DataF
 
 
 def read_numbered_lines(
-    spark: SparkSession, folder: Location, parse: Callable[[DataFrame], DataFrame] = lambda lines: lines
+    spark: SparkSession,
+    folder: Location,
+    parse: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+    separator: str | None = None,
 ) -> DataFrame:
     """`(file_name, line_no, raw_line)`, with lines numbered from 1 within their file.
 
     The text is not shuffled and a large file is still read by many tasks: every split numbers
     its own lines, and is then shifted by the number of lines in the file's earlier splits.
     `parse` may add or change columns but must keep every row. It runs once, however often the
-    result is used.
+    result is used. With a `separator`, lines end at that string rather than at line breaks.
     """
-    scan = spark.read.text(str(folder), recursiveFileLookup=True).selectExpr(
+    scan = spark.read.text(str(folder), lineSep=separator, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS row_no",

@@ -5,7 +5,6 @@ facts, such as the last delivery applied. It appears by one rename. One writer a
 """
 
 import json
-from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -26,6 +25,7 @@ class Snapshot:
 
     spark: SparkSession
     folder: SharedPath
+    version: int
     facts: dict
     schemas: dict
 
@@ -36,22 +36,31 @@ class Snapshot:
 class SnapshotStore:
     """The versions of one model in one folder.
 
-    Of the versions that this object commits, only the newest `keep` stay. Versions written by
-    earlier runs are never removed.
+    Of the versions that this object commits, only the newest `keep` stay, and the one that the latest
+    names in its fact `base`. Versions written by earlier runs are never removed; see `superseded`.
     """
 
     def __init__(self, spark: SparkSession, folder: Location, keep: int = 3):
+        if keep < 1:
+            raise SettingsError(f"at least one version must be kept, not {keep}")
         self._spark = spark
         self._folder = SharedPath(spark, folder)
         self._keep = keep
-        self._committed: deque[SharedPath] = deque()
+        self._committed: list[int] = []
 
     def latest(self) -> Snapshot | None:
         versions = self._folder.numbered_children("version")
-        if not versions:
-            return None
-        folder = self._folder / f"version={versions[-1]}"
-        return Snapshot(self._spark, folder, **json.loads((folder / _MANIFEST).read_bytes()))
+        return self.at(versions[-1]) if versions else None
+
+    def at(self, version: int) -> Snapshot:
+        folder = self._folder / f"version={version}"
+        return Snapshot(self._spark, folder, version, **json.loads((folder / _MANIFEST).read_bytes()))
+
+    def superseded(self) -> list[SharedPath]:
+        """The folders of all but the newest `keep` versions, whichever run wrote them, that no job needs any more."""
+        versions = self._folder.numbered_children("version")
+        base = self.at(versions[-1]).facts.get("base") if versions else None
+        return [self._folder / f"version={version}" for version in versions[: -self._keep] if version != base]
 
     def resume(self, run: dict) -> Snapshot | None:
         """The latest version, provided that it was committed with the same `run` fact."""
@@ -74,11 +83,12 @@ class SnapshotStore:
             manifest = {"facts": facts, "schemas": schemas}
             (staging / _MANIFEST).write_bytes(json.dumps(manifest).encode())
             if check:
-                check(Snapshot(self._spark, staging, **manifest))
-        self._committed.append(folder)
-        if len(self._committed) > self._keep:
-            self._committed.popleft().remove()
-        return Snapshot(self._spark, folder, **manifest)
+                check(Snapshot(self._spark, staging, version, **manifest))
+        self._committed.append(version)
+        for old in set(self._committed[: -self._keep]) - {facts.get("base")}:
+            self._committed.remove(old)
+            (self._folder / f"version={old}").remove()
+        return Snapshot(self._spark, folder, version, **manifest)
 
 
 def holds_model(spark: SparkSession, folder: Location) -> bool:

@@ -10,6 +10,7 @@ SCHEMAS = {
     "news_test_lines": _DATED_LINES,
     "abstract_lines": _LINES,
     "abstract_test_lines": _LINES,
+    "abstract_pass_lines": "line_id bigint, file_name string, pass_size int, raw_line string",
     "rating_lines": _LINES,
     "count_lines": "line_id bigint, run_name string, raw_line string",
     "documents": "doc_id bigint, text string, lang string",

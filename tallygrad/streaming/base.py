@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tallygrad.plans.scratch import ScratchTable, small_frame
 from tallygrad.sources.filesystem import Location, SharedPath, publishing, write_table
 from tallygrad.sources.quarantine import OK
-from tallygrad.sources.snapshots import SnapshotStore
+from tallygrad.sources.snapshots import Snapshot, SnapshotStore
 
 
 class StreamJob(ABC):
@@ -80,8 +80,9 @@ class FoldingJob(StreamJob):
 class SteppingJob(StreamJob):
     """Makes one training step per delivery, by ascending `batch_no`, however deliveries fall into micro-batches.
 
-    A delivery must arrive whole, so move its folder into place and set no per-trigger limit. Rows
-    that come after their turn, such as a delivery sent again, go to `quarantine`.
+    The newest delivery stays open. Its rows are stored with the model, and when more of them arrive, its
+    step is made anew from the model before it. A delivery is closed once a later one has been learned;
+    rows that come after that go to `quarantine`.
     """
 
     @abstractmethod
@@ -93,19 +94,38 @@ class SteppingJob(StreamJob):
         """Reduce the accepted rows to `batch_no` and what `step` needs."""
 
     @abstractmethod
-    def step(self, rows: DataFrame, facts: dict) -> None:
-        """Learn from one non-empty delivery and commit the model with `facts`: `batch_no` and `n_steps`."""
+    def step(self, before: Snapshot | None, rows: DataFrame, facts: dict, tables: dict[str, DataFrame]) -> None:
+        """Learn one non-empty delivery, starting from the model `before`, and commit with `facts` and `tables` added.
+
+        Among the facts are `batch_no`, `n_steps`, and `n_commits`, which also counts the steps that were made anew.
+        """
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        snapshot = self.store.latest()
-        last, n_steps = (snapshot.facts["batch_no"], snapshot.facts["n_steps"]) if snapshot else (None, 0)
+        latest = self.store.latest()
+        # A replayed micro-batch has nothing to add to the delivery that it committed last.
+        first_open = latest and latest.facts["batch_no"] + (latest.facts["batch_id"] == batch_id)
         delivery = F.col("batch_no")
-        status = F.when(delivery.isNull(), "no_delivery").when(delivery <= F.lit(last), "past_delivery")
+        status = F.when(delivery.isNull(), "no_delivery").when(delivery < F.lit(first_open), "past_delivery")
         parsed = self.parse(batch).withColumn("status", status.otherwise(F.col("status")))
         rejects = parsed.where(F.col("status") != OK).select(*batch.columns, F.col("status").alias("reason"))
         self.append("quarantine", batch_id, rejects.hint("rebalance"))
 
         deliveries = ScratchTable(self.prepare(parsed.where(F.col("status") == OK)), ["batch_no"])
-        for n_steps, batch_no in enumerate(deliveries.partitions("batch_no"), n_steps + 1):
-            self.step(deliveries.read(batch_no=batch_no), {"batch_no": batch_no, "n_steps": n_steps})
+        numbers = deliveries.partitions("batch_no")
+        for batch_no in numbers:
+            self._learn(deliveries.read(batch_no=batch_no), batch_no, batch_id, stays_open=batch_no == numbers[-1])
         deliveries.drop()
+
+    def _learn(self, rows: DataFrame, batch_no: int, batch_id: int, stays_open: bool) -> None:
+        before = latest = self.store.latest()
+        if latest and latest.facts["batch_no"] == batch_no:
+            rows = latest.table("delivery").unionByName(rows)
+            before = None if latest.facts["base"] is None else self.store.at(latest.facts["base"])
+        facts = {
+            "batch_no": batch_no,
+            "batch_id": batch_id,
+            "base": before and before.version,
+            "n_steps": before.facts["n_steps"] + 1 if before else 1,
+            "n_commits": latest.facts["n_commits"] + 1 if latest else 1,
+        }
+        self.step(before, rows, facts, {"delivery": rows} if stays_open else {})

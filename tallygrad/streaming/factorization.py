@@ -19,6 +19,7 @@ from tallygrad.plans.scratch import small_frame
 from tallygrad.sources.filesystem import Location
 from tallygrad.sources.quarantine import OK, accepted, rejected
 from tallygrad.sources.ratings_csv import parse_rating_lines
+from tallygrad.sources.snapshots import Snapshot
 from tallygrad.streaming.base import FoldingJob, SteppingJob
 
 _RATING_SCHEMA = "file_name string, batch_no int, user_id bigint, movie_id bigint, rating bigint"
@@ -75,7 +76,7 @@ class ErrorMonitor(FoldingJob):
 
     def __init__(self, spark: SparkSession, folder: Location, factors: DataFrame):
         super().__init__(spark, folder)
-        self._factors = factors
+        self._factors, self._large = factors, large_sides(factors)
 
     def initial(self) -> DataFrame:
         return small_frame(
@@ -84,7 +85,7 @@ class ErrorMonitor(FoldingJob):
 
     def fold(self, state: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
         error = F.col("rating") - F.col("prediction")
-        rows = with_predictions(batch.dropna(subset=["rating", "rated_at"]), self._factors, "left").select(
+        rows = with_predictions(batch.dropna(subset=["rating", "rated_at"]), self._factors, "left", self._large).select(
             utc_day("rated_at"), F.lit(1), error.isNotNull().cast("int"), error * error
         )
         sums = [F.sum(name).alias(name) for name in ("n_ratings", "n_scored", "squared_error")]
@@ -108,12 +109,14 @@ class OnlineFactorization(SteppingJob):
     def prepare(self, rows: DataFrame) -> DataFrame:
         return known_entries(rows, self._start).select("batch_no", "rating_id", "user_id", "movie_id", "rating")
 
-    def step(self, rows: DataFrame, facts: dict) -> None:
-        step_size = self._settings.step_size(facts["n_steps"] - 1)
-        factors = batch_step(self.factors(), rows, self._rank, step_size, self._settings.regularization, self._large)
-        self.store.commit({"factors": factors}, facts, lambda staged: require_finite(staged.table("factors")))
+    def step(self, before: Snapshot | None, rows: DataFrame, facts: dict, tables: dict[str, DataFrame]) -> None:
+        step_size, strength = self._settings.step_size(facts["n_steps"] - 1), self._settings.regularization
+        factors = batch_step(self._factors_of(before), rows, self._rank, step_size, strength, self._large)
+        self.store.commit({"factors": factors, **tables}, facts, lambda staged: require_finite(staged.table("factors")))
+
+    def _factors_of(self, snapshot: Snapshot | None) -> DataFrame:
+        return snapshot.table("factors") if snapshot else self._start.withColumn("n", F.lit(0).cast("bigint"))
 
     def factors(self) -> DataFrame:
         """`(side, id, vec, n)` after the latest step, where `n` counts the vector's entries so far."""
-        snapshot = self.store.latest()
-        return snapshot.table("factors") if snapshot else self._start.withColumn("n", F.lit(0).cast("bigint"))
+        return self._factors_of(self.store.latest())

@@ -5,17 +5,19 @@ from dataclasses import asdict, astuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallygrad.operators.corpus import parse_example_lines, tokenize
 from tallygrad.operators.labels import LANGUAGES, LabelSet
 from tallygrad.operators.logistic.descent import batch_step
-from tallygrad.operators.logistic.models import start_model
+from tallygrad.operators.logistic.models import Model, start_model
 from tallygrad.operators.logistic.passes import with_hashes
 from tallygrad.operators.logistic.scoring import Regression
 from tallygrad.operators.logistic.settings import RegressionSettings
 from tallygrad.sources.filesystem import Location
 from tallygrad.sources.labeled_text import parse_labeled_lines
 from tallygrad.sources.quarantine import accepted, rejected
+from tallygrad.sources.snapshots import Snapshot
 from tallygrad.streaming.base import SteppingJob, StreamJob
 
 
@@ -35,8 +37,13 @@ class OnlineRegression(SteppingJob):
         super().__init__(spark, folder)
         self._labels, self._settings = labels, settings
         self._run = {**asdict(settings), "labels": astuple(labels)}
-        saved = self.store.resume(self._run)
-        self._model = start_model(spark, labels, settings.n_buckets, saved and saved.table("weights"))
+        self.store.resume(self._run)
+        self._last_model: dict[int, Model] = {}
+
+    def _model_of(self, snapshot: Snapshot | None) -> Model:
+        if snapshot and snapshot.version in self._last_model:
+            return self._last_model[snapshot.version]
+        return start_model(self.spark, self._labels, self._settings.n_buckets, snapshot and snapshot.table("weights"))
 
     def parse(self, batch: DataFrame) -> DataFrame:
         return parse_example_lines(batch, self._labels)
@@ -44,25 +51,29 @@ class OnlineRegression(SteppingJob):
     def prepare(self, rows: DataFrame) -> DataFrame:
         return with_hashes(tokenize(rows.select("batch_no", "y", "body")))
 
-    def step(self, rows: DataFrame, facts: dict) -> None:
-        update = batch_step(rows, self._model, self._settings)
+    def step(self, before: Snapshot | None, rows: DataFrame, facts: dict, tables: dict[str, DataFrame]) -> None:
+        update = batch_step(rows, self._model_of(before), self._settings)
         figures = {
             "batch_no": np.full(len(self._labels), facts["batch_no"], np.int32),
             "label": pa.array(self._labels.names, pa.string()),
             "n_examples": np.full(len(self._labels), update.n_examples),
             "log_loss": update.losses,
         }
-        self.append("losses", facts["n_steps"], pa.table(figures))
-        self.store.commit({"weights": update.model.rows()}, {**facts, "run": self._run})
-        self._model = update.model
+        self.append("losses", facts["n_commits"], pa.table(figures))
+        snapshot = self.store.commit({"weights": update.model.rows(), **tables}, {**facts, "run": self._run})
+        self._last_model = {snapshot.version: update.model}
 
     def weights(self) -> DataFrame:
         """The weight table after the latest step."""
         snapshot = self.store.latest()
-        return snapshot.table("weights") if snapshot else self._model.table(self.spark)
+        return snapshot.table("weights") if snapshot else self._model_of(None).table(self.spark)
 
     def losses(self) -> DataFrame:
-        return self.appended("losses", "batch_no int, label string, n_examples bigint, log_loss double")
+        """One row per delivery and label. Of a delivery that came in parts, the loss over all of them."""
+        measured = self.appended("losses", "batch_no int, label string, n_examples bigint, log_loss double")
+        return measured.groupBy("batch_no", "label").agg(
+            F.max("n_examples").alias("n_examples"), F.max_by("log_loss", "n_examples").alias("log_loss")
+        )
 
 
 class LabelTagger(StreamJob):

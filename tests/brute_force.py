@@ -89,8 +89,9 @@ def legacy_model(corpus: Corpus, pass_size: int | None = None) -> np.ndarray:
     ends, n_labels = [], len(corpus.labels)
     for members in corpus.groups("file_name").values():
         weights, clocks, rate = corpus.zeros(), corpus.zeros(), 0.5
+        stated = max(1, *(corpus.rows[member].get("pass_size", len(members)) for member in members))
         for n, (x, y) in enumerate(zip(corpus.x[members], corpus.y[members]), 1):
-            rate /= (1 + n // (pass_size or len(members))) ** 2
+            rate /= (1 + n // (pass_size or stated)) ** 2
             now = np.where(x[:, None] > 0, n_labels * (n - 1) + np.arange(n_labels) + 1, clocks)
             weights, clocks = weights * (1 - 0.2 * rate) ** (now - clocks), now
             weights += rate * np.outer(x, y - sigmoid(x @ weights))

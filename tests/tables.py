@@ -101,7 +101,7 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
     ]
     damaged = [None, [], [1.0], [1.0] * 9, [None] + [1.0] * 7, [float("nan")] * 8, [float("-inf")] + [0.0] * 7]
     topics, languages = ["A1,ACAT", "BCAT", "ACAT,CCAT"], ["de", "fr,de", "fr"]
-    return {
+    tables = {
         "news_lines": lines(corpus(30, topics, ODD_TOPICS) + ["EMPTYCAT\t???"], dated=True),
         "news_test_lines": lines(corpus(9, topics, ODD_TOPICS) + ["NEWCAT\tunseen words"], dated=True),
         "abstract_lines": lines(corpus(30, languages, ODD_LANGUAGES)),
@@ -143,6 +143,9 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
             *[(60 + n, 50, 1, None, vec) for n, vec in enumerate(damaged)],
         ],
     }
+    sizes = dict(zip(FILE_NAMES, ([20, 25], [1], [500], [0, -3])))
+    passes = lines(corpus(12, languages, ODD_LANGUAGES) * 3)
+    return tables | {"abstract_pass_lines": [(i, name, rng.choice(sizes[name]), text) for i, name, _, text in passes]}
 
 
 def barren_rows() -> dict[str, list[tuple]]:

@@ -1,10 +1,12 @@
 """Naive Bayes in the corners that the sample tables do not reach."""
 
+import math
 import random
 
 import pytest
 
-from tallygrad.queries import bayes, bayes_sql
+from tallygrad.operators import labels
+from tallygrad.queries import bayes, bayes_sql, logistic
 from tests import tables
 from tests.helpers import assert_same_rows, rows_of, run_sql
 
@@ -53,3 +55,26 @@ def test_hundreds_of_topics(spark, tmp_path, query, sql):
 
     folder = corpus(tmp_path, [story(n % 250) for n in range(700)], [story(n) for n in range(9)])
     assert_same_rows(query(spark, folder), run_sql(folder, sql))
+
+
+def test_more_than_ten_thousand_topics(spark, tmp_path):
+    training = [f"T{n:05d}CAT\tcommon {'rare' if n in (7777, 10_000) else 'plain'}" for n in range(10_001)]
+    result = bayes.classified_stories(spark, corpus(tmp_path, training, ["\trare", "\tcommon"]))
+    assert_same_rows(result, [(0, "T07777CAT", math.log(0.4 / 10_001)), (1, "T00000CAT", math.log(0.4 / 10_001))])
+
+
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (bayes.topic_log_odds, bayes_sql.TOPIC_LOG_ODDS),
+        (bayes.cross_validation, bayes_sql.CROSS_VALIDATION),
+        (bayes.smoothing_sweep, bayes_sql.SMOOTHING_SWEEP),
+        (bayes.sketched_word_counts, None),
+        (logistic.topic_probabilities, None),
+    ],
+    ids=["log_odds", "cross_validation", "smoothing", "sketch", "regressions"],
+)
+def test_topics_in_groups_give_the_same_result(spark, odd, monkeypatch, query, sql):
+    expected = rows_of(run_sql(odd, sql) if sql else query(spark, odd))
+    monkeypatch.setattr(labels, "LABELS_AT_ONCE", 3)
+    assert_same_rows(query(spark, odd), expected)

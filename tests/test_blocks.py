@@ -70,5 +70,11 @@ def test_visit_counts_are_those_of_the_strata_that_training_uses(spark, odd):
     entries = read_entries(spark, odd)
     visits = Counter(row[0] for row in rows_of(blocks.RandomBlocks(10, seed=0).assign(entries, range(50))))
     expected = Counter(visits[row[0]] for row in rows_of(entries))
-    assert dict(rows_of(matrix.visit_counts(spark, odd))) == expected
+    assert dict(rows_of(blocks.visit_counts(entries, blocks.RandomBlocks(10, seed=0), 50))) == expected
     assert 4 < visits.total() / expected.total() < 6
+
+
+def test_visits_are_counted_for_the_entries_that_the_factorization_reads(spark, odd):
+    lines = rows_of(run_sql(odd, matrix_sql.LOADED_RATINGS))
+    n_entries = sum(status == "ok" and min(user, movie) >= 1 for _, status, user, movie, _ in lines)
+    assert sum(n for _, n in rows_of(matrix.visit_counts(spark, odd))) == n_entries

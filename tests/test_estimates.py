@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tallygrad.functions.arrays import as_vectors
 from tallygrad.operators.factorization import approximate, search
 from tallygrad.operators.factorization.tile import search_tile
+from tallygrad.plans.scratch import upload
 from tallygrad.queries import bayes, factorization, matrix
 from tallygrad.queries.text_sql import documents
 from tests.brute_force import Factors
@@ -141,6 +142,28 @@ def test_neighbours_in_many_runs_when_a_third_of_the_vectors_are_copies(spark, l
     assert share_of_hits(rows_of(found), *cosines(np.arange(3000), vectors)) > 0.85
 
 
+def as_frame(spark, vectors: np.ndarray):
+    return upload(spark, pa.table({"id": np.arange(len(vectors)), "vec": as_vectors(vectors)}))
+
+
+@pytest.mark.parametrize("rank, unit_length", [(8, False), (8, True), (20, False), (100, True)])
+def test_shortlists_grow_until_they_serve_signed_vectors(spark, rank, unit_length):
+    queries, candidates = np.split(np.random.default_rng(rank).normal(size=(21_000, rank)), [1000])
+    candidates /= np.linalg.norm(candidates, axis=1, keepdims=True) if unit_length else 1
+    no_bans = spark.range(0).selectExpr("id", "id AS match_id")
+    found = approximate.shortlist_matches(as_frame(spark, queries), as_frame(spark, candidates), no_bans, 10)
+    assert share_of_hits(rows_of(found), range(1000), np.arange(20_000), queries @ candidates.T) > 0.9
+
+
+@pytest.mark.parametrize("rank", [8, 20, 100])
+def test_runs_grow_until_they_serve_any_rank(spark, rank):
+    vectors = np.random.default_rng(rank).random((20_000, rank))
+    found = approximate.nearby_neighbours(as_frame(spark, vectors), 10).where("id < 500")
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    scores = np.where(np.eye(500, 20_000), -np.inf, units[:500] @ units.T)
+    assert share_of_hits(rows_of(found), range(500), np.arange(20_000), scores) > 0.85
+
+
 @pytest.mark.parametrize("tolerance", [0.0, 1e-12])
 def test_exact_search_over_many_tiles_with_masses_of_ties(spark, tolerance):
     random = np.random.default_rng(2)

@@ -97,6 +97,23 @@ def test_random_blocks_at_a_high_rank(spark, odd):
     assert_same_rows(descend(read_ratings(spark, odd), factors, blocks, range(4))[0], model.factor_rows())
 
 
+def test_dealt_blocks(spark, odd):
+    rows, model = rows_of(factorization.factors_from_dealt_blocks(spark, odd)), Factors(odd)
+    deals, counts = {row[:2]: row[5] for row in rows}, model.counts(model.entries)
+    assert deals.keys() == counts.keys() and len(set(deals.values())) == len(deals)
+    for iteration in range(50):
+        for side in "wh":
+            dealt = [int(blocks[iteration]) for key, blocks in deals.items() if key[0] == side]
+            assert np.ptp(np.bincount(dealt, minlength=10)) <= 1
+        stratum = defaultdict(list)
+        for entry in model.entries:
+            user_block, movie_block = (deals[key][iteration] for key in model.keys(entry))
+            if user_block == movie_block:
+                stratum[user_block].append(entry)
+        model.train_blocks(list(stratum.values()), counts)
+    assert_same_rows(rows, [(*row, counts[row[:2]], deals[row[:2]]) for row in model.factor_rows() if row[:2] in deals])
+
+
 def test_loss_curve(spark, odd):
     model, expected = Factors(odd), []
     for iteration in range(21):
@@ -217,6 +234,12 @@ def test_averaged_descent_splits_hot_keys_and_ignores_partitioning(spark):
     assert models[0] == models[1]
 
 
+def test_averaging_many_groups_recovers_a_planted_matrix(spark):
+    experiment = HoldoutExperiment(planted_ratings(spark), group_size=2000)
+    ((_, _, holdout_rmse, _),) = rows_of(experiment.rank_sweep([3], AveragingSettings(), iterations=4))
+    assert holdout_rmse < 0.45
+
+
 def test_rank_sweep(spark, sample):
     rows = rows_of(factorization.rank_sweep(spark, sample))
     spread = np.std([row["rating"] for row in table_rows(sample, "ratings") if row["rating"] is not None])

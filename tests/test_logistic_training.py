@@ -14,7 +14,7 @@ from tallygrad.operators.labels import LANGUAGES, LabelSet
 from tallygrad.operators.logistic import descent, models, optimum, schedules, updates
 from tallygrad.operators.logistic.scoring import Regression
 from tallygrad.operators.logistic.settings import RegressionSettings
-from tallygrad.operators.logistic.shards import shard_by_file
+from tallygrad.operators.logistic.shards import shard_at_random, shard_by_file
 from tallygrad.queries import logistic
 from tallygrad.queries.inputs import read_examples, read_languages
 from tallygrad.queries.text_sql import documents
@@ -97,6 +97,30 @@ def test_legacy_scores(spark, folder):
     assert_same_rows(logistic.legacy_scores(spark, folder), test.score_rows(brute_force.legacy_model(corpus)))
 
 
+def test_legacy_scores_on_files_of_several_passes(spark, folder):
+    corpus = Corpus(folder, "abstract_pass_lines")
+    test = Corpus(folder, "abstract_test_lines", buckets=corpus.buckets, any_labels=True)
+    assert_same_rows(logistic.legacy_pass_scores(spark, folder), test.score_rows(brute_force.legacy_model(corpus)))
+
+
+def test_shards_that_share_batches_and_span_several_step_as_if_alone(spark, odd):
+    corpus, labels = Corpus(odd), read_languages(spark, odd)
+    shards = shard_by_file(read_examples(spark, odd, labels), "line_id")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "9"}):
+        trained = descent.train(shards, labels, RegressionSettings(), [schedules.LegacyRate(0.5, pass_size=11)])
+    assert_same_rows(trained, corpus.weight_rows(brute_force.legacy_model(corpus, pass_size=11)))
+
+
+def test_the_mean_of_many_random_shards_comes_close_to_the_optimum(spark, medium):
+    corpus, labels = Corpus(medium), read_languages(spark, medium)
+    shards = shard_at_random(read_examples(spark, medium, labels), ["line_id"], seed=0, shard_size=150)
+    assert shards.select("shard").distinct().count() > 5
+    found = {row[:2]: row[2] for row in rows_of(descent.train(shards, labels, RegressionSettings()))}
+    weights = np.array([[found[label, bucket] for label in corpus.labels] for bucket in corpus.buckets])
+    scores, exact = (brute_force.sigmoid(corpus.x @ w) for w in (weights, brute_force.exact_minimizer(corpus, 0.1)))
+    assert np.abs(scores - exact).mean() < 0.025
+
+
 def test_legacy_comparison(spark, odd):
     corpus = Corpus(odd)
     test = Corpus(odd, "abstract_test_lines", buckets=corpus.buckets)
@@ -144,6 +168,13 @@ def exact_test_loss(folder, n_buckets, strength):
     return len(corpus.buckets), test.y.size, test.log_loss(brute_force.exact_minimizer(corpus, strength)).mean()
 
 
+def test_a_dictionary_too_large_to_broadcast_reaches_the_same_optimum(spark, odd):
+    labels = read_languages(spark, odd)
+    examples, test = (read_examples(spark, odd, labels, name) for name in ("abstract_lines", "abstract_test_lines"))
+    ((*_, n_used, n_pairs, loss, _),) = rows_of(optimum.sweep(examples, test, labels, [1 << 22], [0.1]))
+    assert (n_used, n_pairs, loss) == pytest.approx(exact_test_loss(odd, 1 << 22, 0.1), rel=0.003)
+
+
 def test_regularization_sweep(spark, folder):
     rows = rows_of(logistic.regularization_sweep(spark, folder))
     assert [row[0] for row in rows] == [0.001, 0.01, 0.1, 1.0]

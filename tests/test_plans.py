@@ -131,8 +131,9 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
         scratch_path(cluster, "x")
 
 
-def test_a_runaway_label_set_is_not_collected(spark, monkeypatch):
-    monkeypatch.setattr(labels, "MAX_LABELS", 5)
-    assert len(rows_of(labels.collect_per_label(spark.range(5)))) == 5
-    with pytest.raises(SettingsError, match="distinct labels"):
-        labels.collect_per_label(spark.range(6))
+@pytest.mark.parametrize("n_labels, sizes", [(0, [0]), (5, [5]), (11, [5, 5, 1])])
+def test_labels_are_collected_in_bounded_groups(spark, monkeypatch, n_labels, sizes):
+    monkeypatch.setattr(labels, "LABELS_AT_ONCE", 5)
+    groups = list(labels.label_groups(spark.range(n_labels)))
+    assert list(map(len, groups)) == sizes
+    assert [row.id for group in groups for row in group] == list(range(n_labels))

@@ -29,6 +29,7 @@ STATED = {
     bayes.top_words: bayes_sql.TOP_WORDS,
     bayes.pruned_model: bayes_sql.PRUNED_MODEL,
     bayes.classified_stories: bayes_sql.CLASSIFIED_STORIES,
+    bayes.stories_classified_by_count_files: bayes_sql.STORIES_CLASSIFIED_BY_COUNT_FILES,
     bayes.precision_and_recall: bayes_sql.PRECISION_AND_RECALL,
     bayes.topic_log_odds: bayes_sql.TOPIC_LOG_ODDS,
     bayes.cross_validation: bayes_sql.CROSS_VALIDATION,

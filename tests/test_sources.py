@@ -5,9 +5,12 @@ import re
 import numpy as np
 import pytest
 
+from tallygrad.cli import main
 from tallygrad.errors import MalformedInputError, OutputExistsError, SparseIdsError
 from tallygrad.jobs import ingest
 from tallygrad.sources import dense_csv
+from tallygrad.sources.archive import restore_files
+from tallygrad.sources.count_files import read_count_files
 from tallygrad.sources.filesystem import publish_table
 from tallygrad.sources.lines import read_lines, read_numbered_lines
 from tallygrad.sources.snapshots import SnapshotStore, fingerprint, read_model
@@ -68,12 +71,38 @@ def test_h_has_a_field_per_id(spark, tmp_path, monkeypatch):
     assert np.loadtxt(all_lines(tmp_path / "h"), delimiter=",").T.tolist() == DENSE
 
 
-def test_a_very_wide_h_is_cut_into_panels(spark, tmp_path):
-    dense_csv.write_vectors_as_columns(spark.createDataFrame(VECTORS, VECTOR_SCHEMA), 2, tmp_path / "h", max_fields=3)
-    panels = [np.loadtxt(all_lines(tmp_path / "h" / f"first_field={first}"), delimiter=",") for first in (1, 4)]
-    assert np.hstack(panels).T.tolist() == DENSE
-    cells = [(j + 1, i + 1, float(cell)) for (i, j), cell in np.ndenumerate(DENSE)]
-    assert_same_rows(dense_csv.read_matrix(spark, tmp_path / "h"), cells, tolerance=0)
+def test_h_keeps_one_line_per_factor_with_millions_of_ids(spark, tmp_path):
+    vectors = spark.range(1, 2_100_002, 50).selectExpr("id", "array(double(id), 0.5D) AS vec")
+    dense_csv.write_vectors_as_columns(vectors, 2, tmp_path / "h ü")
+    lines = [line.split(",") for line in all_lines(tmp_path / "h ü")]
+    assert [(len(fields), float(fields[-1])) for fields in lines] == [(2_100_001, 2_100_001), (2_100_001, 0.5)]
+    assert list(map(float, lines[0][::50])) == list(range(1, 2_100_002, 50))
+
+
+@pytest.mark.parametrize("n_fields, ending", [(1, "\n"), (2, "\r\n"), (40, "\n")])
+def test_wide_lines_are_read_by_many_tasks(spark, tmp_path, n_fields, ending):
+    matrix = np.arange(6.0 * n_fields).reshape(6, -1)
+    for name, lines in (("a", matrix[:3]), ("b", matrix[3:4])):
+        np.savetxt(tmp_path / name, lines, delimiter=",", newline=ending)
+    (tmp_path / "c").write_text("\n".join(",".join(map(str, line)) for line in matrix[4:]))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
+        cells = dense_csv.read_wide_matrix(spark, tmp_path)
+    assert_same_rows(cells, [(i + 1, j + 1, float(cell)) for (i, j), cell in np.ndenumerate(matrix)], tolerance=0)
+
+
+def test_wide_lines_of_unequal_length_are_refused(spark, tmp_path):
+    with pytest.raises(MalformedInputError, match="differ"):
+        dense_csv.read_wide_matrix(spark, write_files(tmp_path, {"h": ["1,2,3", "4,5"]}))
+
+
+@pytest.mark.parametrize("n_parts", ["1", "4"])
+def test_restored_files_keep_byte_order_marks_and_any_name(spark, like_large_data, n_parts):
+    names = ["", "__HIVE_DEFAULT_PARTITION__", "2024/a", "2024/b"]
+    lines = [(name, n, "\N{BYTE ORDER MARK}1,2,3") for name in names for n in range(1, 13 if name else 30)]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": n_parts}):
+        folder = restore_files(spark.createDataFrame(lines, "file_name string, line_id long, raw_line string"))
+    assert_same_rows(read_numbered_lines(spark, folder), lines)
+    assert {row.run_name for row in read_count_files(spark, folder).collect()} == set(names)
 
 
 @pytest.mark.parametrize("write", [dense_csv.write_vectors_as_rows, dense_csv.write_vectors_as_columns])
@@ -106,5 +135,12 @@ def test_a_store_shows_only_checked_versions_and_prunes_only_its_own(spark, tmp_
     assert (store.latest().facts, read_model(spark, tmp_path, "numbers").count()) == ({"size": 3}, 3)
 
 
+def test_versions_of_earlier_runs_are_listed_for_cleanup(spark, tmp_path, capsys):
+    for _ in range(4):
+        SnapshotStore(spark, tmp_path).commit({}, {"base": 1})
+    assert main(["old-versions", str(tmp_path), "--keep", "1"]) == 0
+    assert capsys.readouterr().out.split() == [f"{tmp_path}/version=0", f"{tmp_path}/version=2"]
+
+
 def test_fingerprints_follow_the_rows_only(spark):
     assert fingerprint(spark.range(9)) == fingerprint(spark.range(9).repartition(5)) != fingerprint(spark.range(1, 10))

@@ -150,9 +150,35 @@ def test_a_delivery_sent_again_makes_no_second_step(spark, tmp_path):
         assert main(command) == 0
     job = OnlineRegression(spark, tmp_path / "job", LabelSet.of("de"))
     assert rows_of(job.weights()) == [("de", 97, 0.25)]
+    assert job.store.latest().facts["n_steps"] == 1
+
+    for files in ({"batch_no=5/a.txt": ["de\tb"]}, {"batch_no=4/too_late.txt": ["de\tc"]}):
+        write_files(tmp_path / "inbox", files)
+        assert main(command) == 0
+    assert_same_rows(job.weights(), [("de", 97, 0.225), ("de", 98, 0.25)])
     assert quarantined(job) == {"past_delivery": 1, "no_delivery": 1}
 
 
+def test_the_regression_learns_a_delivery_that_comes_in_parts_as_a_whole(spark, odd, tmp_path):
+    job = OnlineRegression(spark, tmp_path, inputs.read_languages(spark, odd))
+    lines, corpus = read_table(spark, odd, "abstract_lines"), brute_force.Corpus(odd)
+    parts = ["batch_no = 2", *(f"batch_no = 3 AND pmod(line_id, 5) = {n}" for n in range(4))]
+    for batch_id, part in enumerate([*parts, f"NOT ({' OR '.join(parts)})"]):
+        job.process(lines.where(part), batch_id)
+    weights, losses = brute_force.online_regression(corpus)
+    assert_same_rows(job.weights(), corpus.weight_rows(weights))
+    assert_same_rows(job.losses(), losses)
+
+
+def test_the_factorization_learns_a_delivery_that_comes_in_parts_as_a_whole(spark, odd, with_stops):
+    start, model = inputs.read_factors(spark, odd), brute_force.Factors(odd)
+    first_part = "batch_no = 1 AND rating_id % 2 = 0"
+    job = with_stops(lambda folder: OnlineFactorization(spark, folder, start), "ratings", first_part, publications=3)
+    model.train_online()
+    assert_same_rows(one_row_per_factor(job.factors().drop("n")), model.factor_rows())
+    assert quarantined(job) == {}
+
+
 def test_a_file_written_long_ago_still_counts_when_it_arrives(spark, tmp_path):
     command = ["stream-ratings", write_files(tmp_path / "inbox", {"new.csv": ["1,2,3"]}), str(tmp_path / "job")]
     assert main(command) == 0

@@ -11,9 +11,12 @@ DEFAULTS = {
     # Recording a Python call site for every column doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Saves about 0.1 s in every stage that runs Python. Cluster managers' folder names can be too long for a socket.
+LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true"}
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("tallygrad").config(map=DEFAULTS | (settings or {}))
+    defaults = DEFAULTS | (LOCAL_DEFAULTS if master and master.startswith("local[") else {})
+    builder = SparkSession.builder.appName("tallygrad").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

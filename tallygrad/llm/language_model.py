@@ -21,11 +21,11 @@ from tallygrad.llm.words import ngram_hashes, owners, places
 _SCORES = "doc_id bigint, n_words bigint, n_backoffs bigint, log_score double"
 
 
-def _tally(block: Block, n: int, has_reference: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Reference blocks have negative ids. If there are any, the others only ask for counts and add none."""
+def _tally(block: Block, n: int, has_training: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Training blocks have negative ids. If there are any, the others only ask for counts and add none."""
     grams = ngram_hashes(block.words, block.counts, n)[places(block.counts) >= n - 1]
     hashes, counts = np.unique(grams, return_counts=True)
-    return hashes, counts * (block.block_id < 0 or not has_reference)
+    return hashes, counts * (block.block_id < 0 or not has_training)
 
 
 def _counts_by_word(block: Block, n: int, totals: np.ndarray, leave_own_out: bool) -> np.ndarray:
@@ -41,7 +41,7 @@ def _counts_by_word(block: Block, n: int, totals: np.ndarray, leave_own_out: boo
 
 
 def score_documents(
-    docs: DataFrame, reference: DataFrame | None = None, order: int = 3, backoff: float = 0.4
+    docs: DataFrame, training: DataFrame | None = None, order: int = 3, backoff: float = 0.4
 ) -> DataFrame:
     """One row (doc_id, n_words, n_backoffs, log_score, perplexity) for each row (doc_id, text) of `docs`.
 
@@ -51,7 +51,7 @@ def score_documents(
     all counted words. `log_score` sums the natural logarithms. Scores are not probabilities, so
     `perplexity` only ranks documents: the higher, the less like the counted text.
 
-    Counts come from all of `reference`, which has the same columns. Without one, each row is scored
+    Counts come from all of `training`, which has the same columns. Without one, each row is scored
     against all other rows of `docs`; its own n-grams are left out, or nothing would ever back off.
 
     Words lie between ASCII white space, with A-Z in lower case, and are compared by 64-bit hashes.
@@ -60,19 +60,19 @@ def score_documents(
     """
     if order < 1 or not 0 < backoff <= 1:
         raise SettingsError("the order must be at least 1, and the backoff factor in (0, 1]")
-    has_reference = reference is not None
+    has_training = training is not None
     blocks = word_blocks(docs)
-    if has_reference:
-        blocks = blocks.unionByName(word_blocks(reference).withColumn("block_id", -1 - F.col("block_id")))
-    is_reference = F.col("block_id") < 0
+    if has_training:
+        blocks = blocks.unionByName(word_blocks(training).withColumn("block_id", -1 - F.col("block_id")))
+    is_training = F.col("block_id") < 0
 
     def score(rows: pa.Table, totals: pa.Table) -> pa.Table:
         block = Block.from_row(rows)
         owner, place = owners(block.counts), places(block.counts)
-        contexts = np.maximum(1, n_counted - block.counts * (not has_reference))[owner]
+        contexts = np.maximum(1, n_counted - block.counts * (not has_training))[owner]
         ratios, backoffs = 1 / contexts, np.zeros(len(owner), np.int64)
         for n in range(1, order + 1):
-            counts = _counts_by_word(block, n, read_totals(totals.filter(pc.field("n") == n)), not has_reference)
+            counts = _counts_by_word(block, n, read_totals(totals.filter(pc.field("n") == n)), not has_training)
             np.divide(counts, np.maximum(contexts, counts), out=ratios, where=counts > 0)
             backoffs = np.where(counts > 0, 0, backoffs + (place >= n - 1))
             contexts = np.roll(counts, 1)
@@ -88,13 +88,13 @@ def score_documents(
 
     with workspace() as store:
         blocks = store(blocks)
-        counted_words = F.when(is_reference == has_reference, F.col("n_words"))
+        counted_words = F.when(is_training == has_training, F.col("n_words"))
         n_blocks, n_counted = blocks.agg(F.count("*"), F.coalesce(F.sum(counted_words), F.lit(0))).first()
         tables = []
         for n in range(1, order + 1):
-            totals = corpus_counts(blocks, n_blocks, partial(_tally, n=n, has_reference=has_reference))
+            totals = corpus_counts(blocks, n_blocks, partial(_tally, n=n, has_training=has_training))
             tables.append(store(totals).withColumn("n", F.lit(n)))
         joined = reduce(DataFrame.unionByName, tables).where(F.col("sender") >= 0)
-        both = blocks.where(~is_reference).groupBy("block_id").cogroup(joined.groupBy("sender"))
+        both = blocks.where(~is_training).groupBy("block_id").cogroup(joined.groupBy("sender"))
         scores = materialize(both.applyInArrow(score, _SCORES))
     return scores.withColumn("perplexity", F.exp(F.try_divide(-F.col("log_score"), F.col("n_words"))))

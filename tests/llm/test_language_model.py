@@ -45,7 +45,7 @@ def test_each_document_is_scored_against_all_others(spark, monkeypatch, rows, fa
     assert_same_rows(score_documents(frame(spark, rows, n_partitions=5), order=order), expected)
 
 
-def test_a_hand_worked_score_against_a_reference(spark):
+def test_a_hand_worked_score_against_a_training_corpus(spark):
     scores = score_documents(frame(spark, [(1, "a b c b z")]), frame(spark, [(1, "a b c a b d")]))
     by_word = [2 / 6, 2 / 2, 1 / 2, 0.4**2 * 2 / 6, 0.4**3 / 6]
     assert_same_rows(scores, [(1, 5, 5, math.log(math.prod(by_word)), math.prod(by_word) ** -0.2)])

@@ -225,6 +225,7 @@ def sweep(
     Columns: `n_buckets`, `strength`, `buckets_used`, `n_pairs` (test examples x labels),
     `test_log_loss`, and `is_best` for the lowest loss, the simpler model winning a tie.
     """
+    _require_positive(sizes, strengths)
     losses, buckets_used, n_pairs = defaultdict(float), dict.fromkeys(sizes, 0), 0
     test = with_hashes(test_examples.select("tokens", "y"))
     small_sizes = [size for size in sizes if size <= MAX_BROADCAST_WEIGHTS]

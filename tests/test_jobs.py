@@ -93,7 +93,10 @@ def test_counts_classify_new_stories(spark, tmp_path, streamed):
     assert run("bayes-classify", counts, stories, tmp_path / "out") == 0
     assert_same_rows(
         spark.read.parquet(str(tmp_path / "out" / "topics")),
-        [("new.txt", 1, "CCAT", np.log(2 / 6 * (3 / 8) ** 3)), ("new.txt", 3, "ECAT", np.log(3 / 6 * (4 / 7) ** 2))],
+        [
+            ("new.txt", 1, "CCAT", np.log(2 / 6 * (3 / 8) ** 3), 3, 0),
+            ("new.txt", 3, "ECAT", np.log(3 / 6 * (4 / 7) ** 2), 3, 1),
+        ],
     )
 
 

@@ -32,6 +32,14 @@ def _unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def shuffle_join(rows: DataFrame, facts: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the corpus, alike at every size.
+
+    Spark would broadcast `facts` on the size of its files, although those compress tenfold and more.
+    """
+    return rows.join(facts.hint("merge"), keys, how)
+
+
 def apply_decisions(
     docs: DataFrame,
     decisions: DataFrame,
@@ -52,7 +60,7 @@ def apply_decisions(
         others = F.to_json(F.struct(*(_quoted(name) for name in docs.columns if name not in content)))
         place = F.row_number().over(Window.partitionBy(key).orderBy(others))
         keyed = keyed.withColumn(decision, place).where(F.col(decision) == 1).drop(decision)
-    joined = keyed.join(decisions.select(F.col("doc").alias(key), F.struct("*").alias(decision)), key, how)
+    joined = shuffle_join(keyed, decisions.select(F.col("doc").alias(key), F.struct("*").alias(decision)), key, how)
     if keep:
         joined = joined.where(keep(F.col(decision)))
     return (joined.withColumns(changes(F.col(decision))) if changes else joined).drop(key, decision)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallygrad.errors import SettingsError
 from tallygrad.llm.expressions import bind, one_to
-from tallygrad.llm.frames import Store, apply_decisions, doc_key, materialize, workspace
+from tallygrad.llm.frames import Store, apply_decisions, doc_key, materialize, shuffle_join, workspace
 
 RADIUS = 2
 MIN_LINES = 2
@@ -71,7 +71,7 @@ def _chunk_spans(docs: DataFrame, radius: int, store: Store) -> DataFrame:
         spans = F.transform(ends, lambda end, i: F.struct(F.get(ends, i - 1).alias("after"), end.alias("last")))
         return F.filter(spans, lambda span: span["last"] - span["after"] > 1)
 
-    texts = breaks.where(F.size("lows") > 0).select("doc", "lows").distinct().join(unique, "doc", "left")
+    texts = shuffle_join(breaks.where(F.size("lows") > 0).select("doc", "lows").distinct(), unique, "doc", "left")
     return store(texts.where(F.size(edges) <= n_lines).select("doc", bind(cuts, between).alias("spans")))
 
 
@@ -90,13 +90,13 @@ def _repeats(docs: DataFrame, radius: int, min_lines: int) -> DataFrame:
     if radius < 1 or min_lines < 2:
         raise SettingsError("the radius must be at least 1, and a chunk needs at least two lines")
     with workspace() as store:
-        texts = docs.select(doc_key(), "text").join(_chunk_spans(docs, radius, store), "doc")
+        texts = shuffle_join(docs.select(doc_key(), "text"), _chunk_spans(docs, radius, store), "doc")
         chunks = texts.select("doc", F.inline_outer(bind(_lines(), _cut)))
         chunks = chunks.where(F.size(F.filter("lines", lambda line: line.rlike(r"\S"))) >= min_lines)
         chunks = store(chunks.select("doc", "span", F.array_join("lines", "\n").alias("bytes")))
         first = F.min(F.struct(F.isnull("doc.doc_id"), "doc", "span")).alias("first")
         firsts = chunks.groupBy(F.xxhash64("bytes"), "bytes").agg(first).select("first.doc", "first.span")
-        repeats = chunks.select("doc", "span").join(firsts, ["doc", "span"], "left_anti")
+        repeats = shuffle_join(chunks.select("doc", "span"), firsts, ["doc", "span"], "left_anti")
         return materialize(repeats.groupBy("doc").agg(F.collect_set("span").alias("spans")))
 
 
@@ -126,7 +126,7 @@ def remove_repeated_chunks(docs: DataFrame, radius: int = RADIUS, min_lines: int
     Rows that repeat both id and text are one document, and come back alike.
     """
     spans = F.col("spans")
-    texts = docs.select(doc_key(), "text").join(_repeats(docs, radius, min_lines), "doc", "left")
+    texts = shuffle_join(docs.select(doc_key(), "text"), _repeats(docs, radius, min_lines), "doc", "left")
     return texts.select(
         "doc.doc_id",
         F.coalesce(F.array_size(spans), F.lit(0)).alias("n_chunks_removed"),

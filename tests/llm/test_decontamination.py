@@ -24,7 +24,7 @@ def benchmark(spark, items=ITEMS):
 
 
 @pytest.fixture(scope="module")
-def verdicts(spark) -> dict:
+def flags_by_case(spark) -> dict:
     rng = random.Random(5)
     other_values = QUESTION.format("Émile Roux", "Li", "1,200.5", "twenty-one", "km")
     texts = {
@@ -46,18 +46,18 @@ def verdicts(spark) -> dict:
 
 
 @pytest.mark.parametrize("case", ["verbatim", "shouted", "at the very end"])
-def test_copies_are_found(verdicts, case):
-    assert verdicts[case] == (True, 1, 7, 1.0, False)
+def test_copies_are_found(flags_by_case, case):
+    assert flags_by_case[case] == (True, 1, 7, 1.0, False)
 
 
 @pytest.mark.parametrize("case, item_id", [("other values", 7), ("two variants", 7), ("short", 8)])
-def test_questions_with_other_values_are_found(verdicts, case, item_id):
-    assert verdicts[case] == (True, 1, item_id, 1.0, True)
+def test_questions_with_other_values_are_found(flags_by_case, case, item_id):
+    assert flags_by_case[case] == (True, 1, item_id, 1.0, True)
 
 
 @pytest.mark.parametrize("case", ["inconsistent", "one name for two", "a phrase of it", "generic", "null", "empty"])
-def test_other_documents_are_clean(verdicts, case):
-    assert verdicts[case] == (False, 0, None, 0.0, False)
+def test_other_documents_are_clean(flags_by_case, case):
+    assert flags_by_case[case] == (False, 0, None, 0.0, False)
 
 
 def test_dropping_goes_by_text_where_ids_are_null_or_repeated(spark, like_large_data):

@@ -16,7 +16,7 @@ from tallygrad.plans import sums
 from tallygrad.plans.joins import fits_broadcast, lookup
 from tallygrad.plans.ranks import top_k, with_position, with_running_totals
 from tallygrad.plans.scratch import ScratchTable, pin, scratch_path, temporary_scratch
-from tests.helpers import assert_same_rows, plan_of, rows_of, session_settings
+from tests.helpers import assert_same_rows, plan_of, session_settings
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 

@@ -14,7 +14,8 @@ def spark():
     settings = {"spark.sql.shuffle.partitions": "4", "spark.sql.session.timeZone": "Asia/Tokyo"}
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
-    return session
+    yield session
+    session.stop()
 
 
 @pytest.fixture(scope="session")

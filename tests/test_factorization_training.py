@@ -5,11 +5,14 @@ from collections import defaultdict
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallygrad.functions.arrays import as_matrix, as_vectors
 from tallygrad.operators.factorization import selection, stratified
 from tallygrad.operators.factorization.averaged import AveragedDescent, AveragingSettings
+from tallygrad.operators.factorization.block_descent import train_block
 from tallygrad.operators.factorization.blocks import CyclicBlocks, RandomBlocks
 from tallygrad.operators.factorization.factors import (
     FACTOR_SCHEMA,
@@ -52,6 +55,23 @@ def test_worked_example(spark):
     assert n_updates == 3
 
 
+@pytest.mark.parametrize("hot_users, hot_movies", [(0, 0), (0, 0.5), (0.5, 0), (0.3, 0.4)])
+def test_waves_and_chains_follow_the_sequential_recurrence(hot_users, hot_movies):
+    random, settings = np.random.default_rng(4), [DescentSettings(0.8, 1.0), DescentSettings(0.6, 0.1)]
+    users, movies = (random.integers(0, 900, 3000) * (random.random(3000) > hot) for hot in (hot_users, hot_movies))
+    ratings, counts, vectors = random.uniform(1, 5, 3000), random.integers(1, 9, 1800), random.random((1800, 2, 5))
+    entries = pa.table({"rating_id": np.arange(3000), "user_id": users, "movie_id": movies, "rating": ratings})
+    keys = {"side": np.repeat(["w", "h"], 900), "id": np.arange(1800) % 900}
+    factors = pa.table({**keys, "vec": as_vectors(vectors.reshape(1800, 10)), "n": counts})
+    trained = train_block(settings, 7, entries, factors)
+    for model, one in zip(vectors.transpose(1, 0, 2), settings):
+        for update_no, (user, movie, rating) in enumerate(zip(users, 900 + movies, ratings), 7):
+            pair, penalties = model[[user, movie]], one.regularization / counts[[user, movie], None]
+            gradients = 2 * (penalties * pair - (rating - np.dot(*pair)) * pair[::-1])
+            model[[user, movie]] -= one.step_size(update_no) * gradients
+    assert np.abs(as_matrix(trained["vec"]) - vectors.reshape(1800, 10)).max() < 1e-11
+
+
 def test_one_stratum(spark, folder):
     model = Factors(folder)
     touches = model.counts(model.train_stratum(model.entries, 0))

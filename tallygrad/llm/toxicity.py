@@ -6,6 +6,7 @@ of graded documents, and then scores every document in one pass without a shuffl
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -114,6 +115,17 @@ class _Sample:
         return SeverityModel(self.features[weights != 0], weights[weights != 0], thresholds), weights
 
 
+def _choose(graded: DataFrame, n_graded: dict[int, int], limit: int) -> DataFrame:
+    """Of each grade, the `limit` ids with the lowest hashes. Hashes far too high to be among them are never sorted."""
+    draw = F.xxhash64("doc_id")
+
+    def lowest(grade: int, n: int) -> DataFrame:
+        contenders = graded.where((F.col("grade") == grade) & (draw / 2.0**64 + 0.5 <= (2 * limit + 50) / n))
+        return contenders.orderBy(draw, "doc_id").limit(limit)
+
+    return reduce(DataFrame.union, (lowest(grade, n) for grade, n in n_graded.items()), graded.limit(0))
+
+
 def _draw_sample(docs: DataFrame, grades: DataFrame, n_grades: int, settings: FitSettings) -> _Sample:
     def featurize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, _BATCH_BYTES):
@@ -129,7 +141,7 @@ def _draw_sample(docs: DataFrame, grades: DataFrame, n_grades: int, settings: Fi
     with workspace() as store:
         usable = store(usable.join(docs.select("doc_id"), "doc_id", "left_semi"))
         n_graded = dict(usable.groupBy("grade").count().collect())
-        chosen = store(top_k(usable, ["grade"], [F.xxhash64("doc_id"), "doc_id"], settings.max_examples_per_grade))
+        chosen = store(_choose(usable, n_graded, settings.max_examples_per_grade))
         graded = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(doc_key(), "grade", "text")
         sample = graded.mapInArrow(featurize, f"doc {DOC_KEY_TYPE}, grade int, features array<bigint>")
         sample = store(top_k(sample, ["doc.doc_id"], ["doc.content"], 1).drop("place"))

@@ -5,6 +5,7 @@ A text is cut at the breaks whose value is a local minimum, and at those whose v
 else in the corpus. Both rules look only at nearby lines, so a passage is cut alike wherever it
 stands. The second one starts a chunk at a passage's very first line, however short the passage.
 Chunks of several lines are then grouped by their bytes, and all but the first of a group go.
+A line as long as a passage, which is how unwrapped text holds a paragraph, is also a chunk by itself.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from tallygrad.llm.frames import Store, apply_decisions, doc_key, materialize, s
 
 RADIUS = 2
 MIN_LINES = 2
+PASSAGE_WORDS = 50
 
 _NO_NUMBERS = "cast(array() as array<int>)"
 
@@ -49,16 +51,43 @@ def _local_minima(values: Column, radius: int) -> Column:
     return F.transform(values, is_minimum)
 
 
-def _chunk_spans(docs: DataFrame, radius: int, store: Store) -> DataFrame:
-    """(doc, spans) for the documents that have chunks of several lines. A span (after, last) counts lines from 1."""
-    marked = bind(_rolling_hashes(_lines()), lambda values: _local_minima(values, radius))
-    breaks = docs.select(doc_key(), marked.alias("breaks"))
-    breaks = store(breaks.select("doc", F.col("breaks.value").alias("values"), F.col("breaks.low").alias("lows")))
+def _long_lines(lines: Column, passage_words: int) -> Column:
+    """(place, value): the number, from 1, and the hash of each line of more than `passage_words` words."""
+    is_long = rf"^\s*+(?:\S++\s++){{{passage_words}}}+\S"
+    places = F.filter(one_to(F.size(lines)), lambda i: lines[i - 1].rlike(is_long))
+    return F.transform(places, lambda i: F.struct(i.alias("place"), F.xxhash64(lines[i - 1]).alias("value")))
+
+
+def _unique_places(values: DataFrame, name: str) -> DataFrame:
+    """From rows (doc, place, value), each document's array of the places whose value occurs nowhere else."""
     # A value that occurs once names its own place, so nothing is joined on a value, and frequent ones cost nothing.
-    places = breaks.select("doc.*", F.posexplode("values")).groupBy("col")
-    places = places.agg(F.count("*").alias("n"), *(F.max(name).alias(name) for name in ("doc_id", "content", "pos")))
+    places = values.select("doc.*", "place", "value").groupBy("value")
+    places = places.agg(F.count("*").alias("n"), *(F.max(part).alias(part) for part in ("doc_id", "content", "place")))
     unique = places.where("n = 1").groupBy(F.struct("doc_id", "content").alias("doc"))
-    unique = unique.agg(F.collect_list(F.col("pos") + 1).alias("unique"))
+    return unique.agg(F.collect_list("place").alias(name))
+
+
+def _spans_of_one_line(numbers: Column) -> Column:
+    return F.transform(numbers, lambda number: F.struct((number - 1).alias("after"), number.alias("last")))
+
+
+def _has_several_lines(span: Column) -> Column:
+    return span["last"] - span["after"] > 1
+
+
+def _chunk_spans(docs: DataFrame, radius: int, passage_words: int, store: Store) -> DataFrame:
+    """(doc, spans) for the documents that have chunks which may be repeats. A span (after, last) counts from 1."""
+
+    def hashed(lines: Column) -> Column:
+        marked = bind(_rolling_hashes(lines), lambda values: _local_minima(values, radius))
+        return F.array(F.struct(marked.alias("breaks"), _long_lines(lines, passage_words).alias("long")))
+
+    breaks = docs.select(doc_key(), F.inline_outer(bind(_lines(), hashed)))
+    breaks = store(breaks.selectExpr("doc", "breaks.value AS values", "breaks.low AS lows", "long"))
+    values = breaks.select("doc", F.posexplode("values")).selectExpr("doc", "pos + 1 AS place", "col AS value")
+    texts = breaks.where("size(lows) + size(long) > 0").selectExpr("doc", "lows", "long.place AS long").distinct()
+    texts = shuffle_join(texts, _unique_places(values, "unique"), "doc", "left")
+    texts = shuffle_join(texts, _unique_places(breaks.select("doc", F.inline("long")), "unique_long"), "doc", "left")
 
     n_lines = F.size("lows") + 1
     edges = F.concat(F.array(F.lit(0), n_lines), F.coalesce("unique", F.expr(_NO_NUMBERS)))
@@ -69,10 +98,11 @@ def _chunk_spans(docs: DataFrame, radius: int, store: Store) -> DataFrame:
 
     def between(ends: Column) -> Column:
         spans = F.transform(ends, lambda end, i: F.struct(F.get(ends, i - 1).alias("after"), end.alias("last")))
-        return F.filter(spans, lambda span: span["last"] - span["after"] > 1)
+        return F.filter(spans, _has_several_lines)
 
-    texts = shuffle_join(breaks.where(F.size("lows") > 0).select("doc", "lows").distinct(), unique, "doc", "left")
-    return store(texts.where(F.size(edges) <= n_lines).select("doc", bind(cuts, between).alias("spans")))
+    paragraphs = F.array_except("long", F.coalesce("unique_long", F.expr(_NO_NUMBERS)))
+    spans = F.concat(bind(cuts, between), _spans_of_one_line(paragraphs))
+    return store(texts.where((F.size(edges) <= n_lines) | (F.size(paragraphs) > 0)).select("doc", spans.alias("spans")))
 
 
 def _cut(lines: Column) -> Column:
@@ -85,19 +115,27 @@ def _cut(lines: Column) -> Column:
     return F.transform("spans", chunk)
 
 
-def _repeats(docs: DataFrame, radius: int, min_lines: int) -> DataFrame:
-    """(doc, spans) of the chunks that equal an earlier one."""
-    if radius < 1 or min_lines < 2:
-        raise SettingsError("the radius must be at least 1, and a chunk needs at least two lines")
+def _outermost(spans: Column) -> Column:
+    """The spans, without those of one line that lie within another."""
+    wide = F.filter(spans, _has_several_lines)
+    return F.concat(wide, _spans_of_one_line(F.array_except(spans["last"], _line_numbers(wide))))
+
+
+def _repeats(docs: DataFrame, radius: int, min_lines: int, passage_words: int) -> DataFrame:
+    """(doc, spans) of the chunks that equal an earlier one. A document's spans do not overlap."""
+    if radius < 1 or passage_words < 1 or min_lines < 2:
+        raise SettingsError("radius and passage_words must be at least 1, and min_lines at least 2")
     with workspace() as store:
-        texts = shuffle_join(docs.select(doc_key(), "text"), _chunk_spans(docs, radius, store), "doc")
+        texts = shuffle_join(docs.select(doc_key(), "text"), _chunk_spans(docs, radius, passage_words, store), "doc")
         chunks = texts.select("doc", F.inline_outer(bind(_lines(), _cut)))
-        chunks = chunks.where(F.size(F.filter("lines", lambda line: line.rlike(r"\S"))) >= min_lines)
+        n_filled = F.size(F.filter("lines", lambda line: line.rlike(r"\S")))
+        chunks = chunks.where((F.size("lines") == 1) | (n_filled >= min_lines))
         chunks = store(chunks.select("doc", "span", F.array_join("lines", "\n").alias("bytes")))
         first = F.min(F.struct(F.isnull("doc.doc_id"), "doc", "span")).alias("first")
         firsts = chunks.groupBy(F.xxhash64("bytes"), "bytes").agg(first).select("first.doc", "first.span")
         repeats = shuffle_join(chunks.select("doc", "span"), firsts, ["doc", "span"], "left_anti")
-        return materialize(repeats.groupBy("doc").agg(F.collect_set("span").alias("spans")))
+        repeats = repeats.groupBy("doc").agg(F.collect_set("span").alias("spans"))
+        return materialize(repeats.withColumn("spans", _outermost(F.col("spans"))))
 
 
 def _line_numbers(spans: Column) -> Column:
@@ -114,19 +152,22 @@ def _without(spans: Column) -> Column:
     return F.when(spans.isNull(), F.col("text")).otherwise(bind(_lines(), rest))
 
 
-def remove_repeated_chunks(docs: DataFrame, radius: int = RADIUS, min_lines: int = MIN_LINES) -> DataFrame:
+def remove_repeated_chunks(
+    docs: DataFrame, radius: int = RADIUS, min_lines: int = MIN_LINES, passage_words: int = PASSAGE_WORDS
+) -> DataFrame:
     """One row (doc_id, n_chunks_removed, n_lines_removed, text) for each row (doc_id, text) of `docs`.
 
     Lines end at line feeds, and are compared byte by byte. Within a repeated passage, a chunk has
-    about `2 * radius + 1` lines. Only chunks with `min_lines` lines that are not blank can go, so a
-    single line stays however common it is. Of equal chunks, the one with the smallest doc_id stays,
-    and within a text the first. Null ids come last, and equal ids go by a hash of the text.
+    about `2 * radius + 1` lines. Only chunks with `min_lines` lines that are not blank can go, and
+    lines of more than `passage_words` words, so a shorter line by itself stays however common it is.
+    Of equal chunks, the one with the smallest doc_id stays, and within a text the first.
+    Null ids come last, and equal ids go by a hash of the text.
 
     Null and empty texts come back as they are, and texts of any length are searched whole.
     Rows that repeat both id and text are one document, and come back alike.
     """
-    spans = F.col("spans")
-    texts = shuffle_join(docs.select(doc_key(), "text"), _repeats(docs, radius, min_lines), "doc", "left")
+    spans, repeats = F.col("spans"), _repeats(docs, radius, min_lines, passage_words)
+    texts = shuffle_join(docs.select(doc_key(), "text"), repeats, "doc", "left")
     return texts.select(
         "doc.doc_id",
         F.coalesce(F.array_size(spans), F.lit(0)).alias("n_chunks_removed"),
@@ -136,13 +177,17 @@ def remove_repeated_chunks(docs: DataFrame, radius: int = RADIUS, min_lines: int
 
 
 def drop_repeated_chunks(
-    docs: DataFrame, radius: int = RADIUS, min_lines: int = MIN_LINES, length_column: str | None = None
+    docs: DataFrame,
+    radius: int = RADIUS,
+    min_lines: int = MIN_LINES,
+    passage_words: int = PASSAGE_WORDS,
+    length_column: str | None = None,
 ) -> DataFrame:
     """`docs` with all their columns and the texts of `remove_repeated_chunks`. Rows that lose every line go.
 
     In rows that lose some, `length_column` gets the new number of characters.
     """
-    repeats = _repeats(docs, radius, min_lines)
+    repeats = _repeats(docs, radius, min_lines, passage_words)
 
     def shortened(repeat: Column) -> dict[str, Column]:
         changes = {"text": _without(repeat["spans"])}

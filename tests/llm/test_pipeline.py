@@ -24,6 +24,7 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     texts |= {doc_id: f"{texts[doc_id]} blorp" for doc_id in range(10)}
     texts |= {20: texts[20] + footer, 21: texts[21] + footer, 40: texts[22], 41: texts[23] + " again"}
     texts |= {24: f"{texts[24]} {question}", 42: None, 43: "", None: prose(rng, 20_000)}
+    texts |= dict.fromkeys([44, 45], prose(rng, 40))
     sources = ["web", "books", None]
     rows = [(doc_id, text, None, rng.choice(sources), len(text or "")) for doc_id, text in texts.items()]
     labels = [(doc_id, None, int(doc_id < 10)) for doc_id in range(2, 30)]
@@ -31,7 +32,7 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
 
     docs = given = frame(spark, [*rows, rows[30]], SCHEMAS["documents"])
     expected = texts
-    for (_, stage), removed in zip(corpus_pipeline.STAGES, [range(10), [], [40, 41], [24]]):
+    for (_, stage), removed in zip(corpus_pipeline.STAGES, [range(10), [40], [41, 45], [24]]):
         docs = materialize(stage(spark, docs, folder))
         expected = {doc_id: text for doc_id, text in expected.items() if doc_id not in removed}
         if stage is corpus_pipeline.drop_repeated_lines:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallygrad.functions.numeric import total
 from tallygrad.functions.vectors import literal_array
 from tallygrad.operators.factorization.approximate import nearby_neighbours, shortlist_matches
+from tallygrad.operators.factorization.cells import exact_neighbours
 from tallygrad.operators.factorization.factors import known_entries
 from tallygrad.operators.factorization.matrix import MOVIES, USERS, newest_delivery, one_side
 from tallygrad.operators.factorization.search import best_matches, unit_vectors
@@ -38,8 +39,7 @@ def movie_audiences(ratings: DataFrame, factors: DataFrame, k: int) -> DataFrame
 def nearest_neighbours(vectors: DataFrame, k: int, exact: bool = True) -> DataFrame:
     """`(id, place, other_id, cosine)`: the `k` closest others of each non-zero vector `(id, vec)`."""
     if exact:
-        units = pin(unit_vectors(vectors))
-        found = best_matches(units, units, units.select("id", F.col("id").alias("match_id")), k, COSINE_TOLERANCE)
+        found = exact_neighbours(pin(unit_vectors(vectors)), k, COSINE_TOLERANCE)
     else:
         found = nearby_neighbours(vectors, k)
     return found.toDF("id", "place", "other_id", "cosine")

@@ -21,9 +21,9 @@ from tallygrad.plans.parallel import apply_to_pairs, partitions_for
 from tallygrad.plans.ranks import top_k
 
 MAX_TILE_SIDE = 1 << 16
+MAX_TASK_TILES = 4
 
 _MIN_TILE_SIDE = 2048
-_MAX_TASK_TILES = 4
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -81,12 +81,15 @@ def best_matches(
         in_tiles(queries.select("id", "vec"), own_row, each_below(n_columns)),
         in_tiles(candidates.select("id", "vec"), each_below(n_rows), random_below(n_columns, 0, "column", "id")),
         in_tiles(banned.distinct(), own_row, random_below(n_columns, 0, "column", "match_id")),
-        partitions_for(spark, n_rows * n_columns, 1, _MAX_TASK_TILES),
+        partitions_for(spark, n_rows * n_columns, 1, MAX_TASK_TILES),
         k,
         tolerance,
     )
-    if n_columns == 1:
-        return found
+    return found if n_columns == 1 else merge_matches(found, k, tolerance)
+
+
+def merge_matches(found: DataFrame, k: int, tolerance: float) -> DataFrame:
+    """Each query's best `k` of the matches that its tiles have found."""
     order = [F.desc("score"), "match_id"]
     if tolerance:
         by_score = Window.partitionBy("id").orderBy(*order)

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallygrad.functions.arrays import as_vectors
-from tallygrad.operators.factorization import approximate, search
+from tallygrad.operators.factorization import approximate, cells, search
 from tallygrad.operators.factorization.tile import search_tile
 from tallygrad.plans.scratch import upload
 from tallygrad.queries import bayes, factorization, matrix
@@ -181,6 +181,19 @@ def test_exact_search_over_many_tiles_with_masses_of_ties(spark, tolerance):
     assert_same_rows(search.best_matches(*sides, bans, 3, tolerance, max_side=80), expected)
 
 
+@pytest.mark.parametrize(("rank", "cell_size", "skips_cells"), [(3, 30, True), (2, 8, True), (40, 30, False)])
+def test_skipping_distant_cells_loses_no_neighbour(spark, monkeypatch, rank, cell_size, skips_cells):
+    vectors = np.random.default_rng(rank).normal(size=(1200, rank))
+    vectors[::3] = vectors[0]
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = np.where(np.eye(len(units)), -np.inf, sum(np.outer(axis, axis) for axis in units.T))
+    best = np.argsort(-cosines, axis=1, kind="stable")[:, :3]
+    expected = [(own, at + 1, int(other), float(cosines[own, other])) for (own, at), other in np.ndenumerate(best)]
+    if skips_cells:
+        monkeypatch.setattr(cells, "best_matches", lambda *_: pytest.fail("every pair was scored"))
+    assert_same_rows(cells.exact_neighbours(as_frame(spark, units), 3, 1e-12, cell_size, max_side=150), expected)
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(seed=st.integers(0, 10**6), k=st.integers(1, 5), n_candidates=st.integers(0, 300), ban_share=st.floats(0, 1))
 def test_skipping_short_candidates_loses_no_match(seed, k, n_candidates, ban_share):

@@ -1,5 +1,6 @@
 """Keeping all cores busy when an input or a job alone would not."""
 
+import gc
 import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -39,6 +40,17 @@ def partitions_for(spark: SparkSession, n_rows: int, fewest: int, most: int) ->
     return max(1, min(spark.sparkContext.defaultParallelism, n_rows // fewest), math.ceil(n_rows / most))
 
 
+def freeze_imports() -> None:
+    """Exempt what this Python worker has loaded from garbage collection, once in its life.
+
+    A worker collects after every task, and walking the objects of NumPy, pandas and Arrow takes longer
+    than many a step of an iterative trainer. Whatever later tasks allocate is collected as usual.
+    """
+    if not gc.get_freeze_count():
+        gc.collect()
+        gc.freeze()
+
+
 def apply_to_pairs(
     left: DataFrame,
     right: DataFrame,
@@ -52,9 +64,14 @@ def apply_to_pairs(
     Consecutive keys go to different tasks. Hashing a handful of heavy groups would put several in
     one task and leave others idle.
     """
+
+    def run(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
+        freeze_imports()
+        return work(left_rows, right_rows)
+
     # Renaming gives the columns new identities, which a cogroup needs if its sides have a common source.
     first, second = (side.toDF(*side.columns).repartitionById(n_tasks, key).groupBy(key) for side in (left, right))
-    return first.cogroup(second).applyInArrow(lambda left_rows, right_rows: work(left_rows, right_rows), schema)
+    return first.cogroup(second).applyInArrow(run, schema)
 
 
 def side_by_side(spark: SparkSession, work: Callable, items: Sequence) -> list:

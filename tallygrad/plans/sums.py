@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygrad.plans.parallel import freeze_imports
+
 # Each element gets its own aggregate. Wider vectors are summed in chunks, to stay in generated code.
 _MAX_SUM_COLUMNS = 48
 
@@ -53,6 +55,7 @@ def sum_over_partitions(
     """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        freeze_imports()
         slices = np.array_split(summarize(batches), math.ceil(length / _SLICE_LENGTH))
         slice_nos = pa.array(range(len(slices)), pa.int32())
         yield pa.record_batch({"slice_no": slice_nos, "data": [piece.tobytes() for piece in slices]})

@@ -25,7 +25,8 @@ from tallygrad.sources.snapshots import SnapshotStore, holds_model, read_model
 def _screen(parsed: DataFrame, quarantine_folder: SharedPath, strict: bool) -> DataFrame:
     if strict:
         require_clean(parsed)
-    quarantine(parsed, quarantine_folder)
+    # An input that has been found clean need not be read again for its rejected lines.
+    quarantine(parsed.limit(0) if strict else parsed, quarantine_folder)
     return accepted(parsed)
 
 

@@ -17,6 +17,7 @@ CONTEXT_CHARS = 40
 SUPPORT_BONUS = 0.35
 DOUBT_PENALTY = 0.25
 
+_PAGE_CHARS = 256
 _SPANS = "array<struct<start: int, rank: int, end: int, kind: string, score: double>>"
 
 
@@ -209,23 +210,34 @@ def find_spans(
     return F.transform(F.sort_array(kept), without_rank)
 
 
+def _excerpt(pages: Column, start: Column, end: Column) -> Column:
+    """Code points `start` up to `end` of a text in pages. In one string, each search would begin at its first byte."""
+    first, last = ((position / _PAGE_CHARS).cast("int") for position in (start, end))
+    around = F.array_join(F.transform(F.sequence(first, last), lambda i: F.get(pages, i)), "")
+    return F.substr(around, start % _PAGE_CHARS + 1, end - start)
+
+
 def redact(text: Column, spans: Column) -> Column:
-    """The text with `<kind>` in place of each span; overlapping spans become one. A null text stays null."""
+    """The text with `<kind>` in place of each span; overlapping spans become one. A null text stays null.
+
+    `spans` are in order of start. The time grows with the text plus its spans, not with their product.
+    """
 
-    def rewrite(found: Column) -> Column:
-        def add_span(done: Column, span: Column) -> Column:
-            kept = F.substr(text, done["end"] + 1, span["start"] - done["end"])
-            piece = F.when(span["start"] >= done["end"], F.concat(kept, F.lit("<"), span["kind"], F.lit(">")))
-            end = F.greatest(done["end"], span["end"])
-            return F.struct(F.concat(done["text"], or_empty(piece)).alias("text"), end.alias("end"))
+    def rewrite(found: Column, ends: Column, pages: Column) -> Column:
+        # With the ends sorted on their own, a span overlaps no earlier one exactly if as many have ended as began.
+        def up_to(span: Column, i: Column) -> Column:
+            marked = F.concat(_excerpt(pages, ends[i], span["start"]), F.lit("<"), span["kind"], F.lit(">"))
+            return F.when(span["start"] >= ends[i], marked)
 
-        def add_rest(done: Column) -> Column:
-            return F.concat(done["text"], F.substr(text, done["end"] + 1))
+        return F.concat(F.array_join(F.transform(found, up_to), ""), F.substr(text, F.element_at(ends, -1) + 1))
 
-        nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-        return F.aggregate(found, nothing, add_span, add_rest)
+    def with_spans(found: Column) -> Column:
+        sorted_ends = F.sort_array(F.array_append(found["end"], 0))
+        paged = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}+"), 0)
+        rewritten = bind(sorted_ends, lambda ends: bind(paged, lambda pages: rewrite(found, ends, pages)))
+        return F.when(F.size(found) > 0, rewritten).otherwise(text)
 
-    return bind(spans, rewrite)
+    return bind(spans, with_spans)
 
 
 def find_personal_data(

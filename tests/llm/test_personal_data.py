@@ -3,8 +3,10 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from tallygrad.llm import queries
-from tallygrad.llm.personal_data import find_personal_data
+from tallygrad.llm.personal_data import find_personal_data, redact
 from tests.helpers import assert_same_rows, plan_of, table_rows
 from tests.llm.corpora import frame
 
@@ -92,3 +94,27 @@ def test_the_sample_corpus_without_python(spark, sample):
         assert row.spans == ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert row[1:5] == tuple(sum(span[0] == kind for span in spans) for kind in PLAIN_RULES)
     assert not texts
+
+
+def test_redaction_of_nested_touching_and_distant_spans_equals_a_plain_scan(spark):
+    rng, rows, expected = random.Random(5), [], {}
+    for doc_id in range(40):
+        text = "".join(rng.choices("ab\né😀", k=rng.choice([1, 256, 512, 1500])))
+        starts = sorted(rng.choices(range(len(text)), k=rng.randrange(12)))
+        spans = [(f"k{at}", at, min(len(text), at + rng.choice([1, 5, 300]))) for at in starts]
+        pieces, done = [], 0
+        for kind, start, end in spans:
+            if start >= done:
+                pieces.append(f"{text[done:start]}<{kind}>")
+            done = max(done, end)
+        rows.append((doc_id, text, spans))
+        expected[doc_id] = "".join(pieces) + text[done:]
+    rows += [(40, "abcd", [("x", 0, 2), ("y", 2, 4)]), (41, None, [])]
+    schema = "doc_id int, text string, spans array<struct<kind: string, start: int, end: int>>"
+    redacted = spark.createDataFrame(rows, schema).select("doc_id", redact(F.col("text"), F.col("spans")))
+    assert dict(redacted.collect()) == expected | {40: "<x><y>", 41: None}
+
+
+def test_a_long_list_of_addresses_is_redacted_whole(spark):
+    docs = spark.createDataFrame([(1, "é ann@mail.test\n" * 50_000)], "doc_id bigint, text string")
+    assert find_personal_data(docs).select("redacted").first()[0] == "é <email>\n" * 50_000

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tallygrad.functions.numeric import finite_or_null, total
 from tallygrad.functions.vectors import literal_array
 from tallygrad.operators.factorization.blocks import CyclicBlocks
-from tallygrad.operators.factorization.evaluation import rmse, squared_errors
+from tallygrad.operators.factorization.evaluation import rmse
 from tallygrad.operators.factorization.factors import known_entries, with_entry_counts
-from tallygrad.operators.factorization.lineup import line_up, predictions_of_models
-from tallygrad.operators.factorization.matrix import complete_entries, newest_delivery
+from tallygrad.operators.factorization.lineup import errors_of_models, line_up
+from tallygrad.operators.factorization.matrix import entry_counts, newest_delivery
 from tallygrad.operators.factorization.settings import DescentSettings
 from tallygrad.operators.factorization.stratified import StratifiedDescent
 from tallygrad.plans.scratch import pin
@@ -34,8 +34,8 @@ def loss_curve(
         trained, n_updates = descent.run(models[-1], range(iteration, iteration + 1), clocks[-1], settings)
         models.append(pin(trained))
         clocks.append(n_updates)
-    predicted = predictions_of_models(complete_entries(ratings), pin(line_up(models)), len(models))
-    errors = squared_errors(predicted, "model_no")
+    descent.drop()
+    errors = errors_of_models(entries, models[0], pin(line_up(models)), len(models))
     sums = _with_every_model(errors, len(models)).groupBy("model_no")
     return sums.agg(total("n_entries").alias("n_entries"), total("squared_error").alias("squared_error")).select(
         F.col("model_no").alias("iteration"),
@@ -55,8 +55,9 @@ def settings_sweep(
     start, sweep = pin(with_entry_counts(copies, training)), range(blocks.count)
     models, _ = StratifiedDescent(training, start, blocks, sweep).run(start, sweep, 0, *candidates)
 
-    predicted = predictions_of_models(complete_entries(ratings), pin(models.drop("n")), len(candidates))
-    errors = _with_every_model(squared_errors(predicted, "model_no", held_out.alias("held_out")), len(candidates))
+    entries = known_entries(ratings, factors)
+    errors = errors_of_models(entries, pin(entry_counts(entries)), pin(models.drop("n")), len(candidates), held_out)
+    errors = _with_every_model(errors, len(candidates))
     error = finite_or_null(rmse("squared_error", "n_entries"))
     per_model = errors.groupBy("model_no").agg(
         F.max(F.when(~F.col("held_out"), error)).alias("train_rmse"),

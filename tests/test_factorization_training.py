@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallygrad.functions.arrays import as_matrix, as_vectors
-from tallygrad.operators.factorization import selection, stratified
+from tallygrad.operators.factorization import lineup, selection, stratified
 from tallygrad.operators.factorization.averaged import AveragedDescent, AveragingSettings
 from tallygrad.operators.factorization.block_descent import train_block
 from tallygrad.operators.factorization.blocks import CyclicBlocks, RandomBlocks
@@ -23,6 +23,7 @@ from tallygrad.operators.factorization.factors import (
 )
 from tallygrad.operators.factorization.fold_in import fold_in_users
 from tallygrad.operators.factorization.holdout import HoldoutExperiment
+from tallygrad.operators.factorization.matrix import entry_counts
 from tallygrad.operators.factorization.settings import DescentSettings
 from tallygrad.operators.factorization.stratified import StratifiedDescent, TaskLimits
 from tallygrad.queries import factorization
@@ -142,6 +143,24 @@ def test_loss_curve(spark, odd):
     assert_same_rows(factorization.loss_curve(spark, odd), expected)
 
 
+def test_errors_summed_over_many_groups_with_a_hot_user_and_movie_are_exact(spark, monkeypatch, like_large_data):
+    monkeypatch.setattr(lineup, "_MAX_PART_NUMBERS", 6 * 40)
+    rng = np.random.default_rng(3)
+    vectors = {side: rng.normal(size=(30, 3, 2)) for side in "wh"}
+    users, movies = rng.integers(30, size=(2, 400)) * (rng.random((2, 400)) > 1 / 3)
+    ratings = rng.integers(1, 6, 400)
+    columns = {"rating_id": np.arange(400), "user_id": users, "movie_id": movies, "rating": ratings}
+    entries = spark.createDataFrame(pa.table(columns))
+    rows = [(side, i, vec.ravel().tolist()) for side in vectors for i, vec in enumerate(vectors[side])]
+    models = spark.createDataFrame(rows, FACTOR_SCHEMA)
+
+    squares = (np.vecdot(vectors["w"][users], vectors["h"][movies]) - ratings[:, None]) ** 2
+    parts = {True: squares[:50], False: squares[50:]}
+    expected = [(k, flag, len(part), float(part[:, k].sum())) for flag, part in parts.items() for k in range(3)]
+    errors = lineup.errors_of_models(entries, entry_counts(entries), models, 3, F.col("rating_id") < 50)
+    assert_same_rows(errors, expected)
+
+
 def test_settings_sweep(spark, odd):
     expected = []
     for beta in (0.6, 0.8, 0.9):

@@ -2,10 +2,12 @@
 
 A hash rolls over the hashes of a text's lines, two at a time, and gives each line break a value.
 A text is cut at the breaks whose value is a local minimum, and at those whose value occurs nowhere
-else in the corpus. Both rules look only at nearby lines, so a passage is cut alike wherever it
-stands. The second one starts a chunk at a passage's very first line, however short the passage.
-Chunks of several lines are then grouped by their bytes, and all but the first of a group go.
+else in the corpus. Chunks of several lines are then grouped by their bytes, and all but the first of a group go.
 A line as long as a passage, which is how unwrapped text holds a paragraph, is also a chunk by itself.
+
+Where the break beside a passage occurs elsewhere too, the passage shares a chunk with its neighbours.
+So between unique breaks, every window of the fewest lines that may go is compared by its bytes as well.
+A repeated passage is covered by repeated windows, whatever stands around it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -75,8 +77,15 @@ def _has_several_lines(span: Column) -> Column:
     return span["last"] - span["after"] > 1
 
 
+def _is_filled(line: Column) -> Column:
+    return line.rlike(r"\S")
+
+
 def _chunk_spans(docs: DataFrame, radius: int, passage_words: int, store: Store) -> DataFrame:
-    """(doc, spans) for the documents that have chunks which may be repeats. A span (after, last) counts from 1."""
+    """(doc, spans, stretches) for the documents that have chunks which may be repeats.
+
+    A span (after, last) counts from 1. `spans` are those of the chunks, and `stretches` those between unique breaks.
+    """
 
     def hashed(lines: Column) -> Column:
         marked = bind(_rolling_hashes(lines), lambda values: _local_minima(values, radius))
@@ -102,40 +111,75 @@ def _chunk_spans(docs: DataFrame, radius: int, passage_words: int, store: Store)
 
     paragraphs = F.array_except("long", F.coalesce("unique_long", F.expr(_NO_NUMBERS)))
     spans = F.concat(bind(cuts, between), _spans_of_one_line(paragraphs))
-    return store(texts.where((F.size(edges) <= n_lines) | (F.size(paragraphs) > 0)).select("doc", spans.alias("spans")))
+    texts = texts.where((F.size(edges) <= n_lines) | (F.size(paragraphs) > 0))
+    return store(texts.select("doc", spans.alias("spans"), bind(F.sort_array(edges), between).alias("stretches")))
+
+
+def _windows(lines: Column, min_lines: int) -> Column:
+    """Within the `stretches`, every shortest span that has `min_lines` lines which are not blank."""
+
+    def slide(filled: Column) -> Column:
+        def window(i: Column) -> Column:
+            return F.struct((filled[i - 1] - 1).alias("after"), filled[i + min_lines - 2].alias("last"))
 
+        return F.transform(one_to(F.size(filled) - min_lines + 1), window)
 
-def _cut(lines: Column) -> Column:
-    """Each of the `spans` with its lines."""
+    def within(stretch: Column) -> Column:
+        numbers = F.sequence(stretch["after"] + 1, stretch["last"])
+        return bind(F.filter(numbers, lambda i: _is_filled(lines[i - 1])), slide)
 
-    def chunk(span: Column) -> Column:
-        own_lines = F.slice(lines, span["after"] + 1, span["last"] - span["after"])
-        return F.struct(span.alias("span"), own_lines.alias("lines"))
+    return F.flatten(F.transform("stretches", within))
 
-    return F.transform("spans", chunk)
 
+def _cut(lines: Column, min_lines: int) -> Column:
+    """Each of the `spans` and each window, with its lines."""
 
-def _outermost(spans: Column) -> Column:
-    """The spans, without those of one line that lie within another."""
-    wide = F.filter(spans, _has_several_lines)
-    return F.concat(wide, _spans_of_one_line(F.array_except(spans["last"], _line_numbers(wide))))
+    def pieces(spans: Column, is_window: bool) -> Column:
+        def piece(span: Column) -> Column:
+            own_lines = F.slice(lines, span["after"] + 1, span["last"] - span["after"])
+            return F.struct(span.alias("span"), F.lit(is_window).alias("is_window"), own_lines.alias("lines"))
+
+        return F.transform(spans, piece)
+
+    return F.concat(pieces(F.col("spans"), False), pieces(_windows(lines, min_lines), True))
+
+
+def _disjoint(chunks: Column, windows: Column) -> Column:
+    """Spans with each line once: chunks of several lines, the runs that windows add, and then chunks of one line."""
+
+    def as_spans(numbers: Column) -> Column:
+        firsts = F.array_except(numbers, F.transform(numbers, lambda number: number + 1))
+        lasts = F.array_except(numbers, F.transform(numbers, lambda number: number - 1))
+        return F.zip_with(firsts, lasts, lambda first, last: F.struct((first - 1).alias("after"), last.alias("last")))
+
+    wide = F.filter(chunks, _has_several_lines)
+    rest = F.sort_array(F.array_except(_line_numbers(windows), _line_numbers(wide)))
+    alone = F.array_except(chunks["last"], _line_numbers(F.concat(wide, windows)))
+    return F.concat(wide, bind(rest, as_spans), _spans_of_one_line(alone))
 
 
 def _repeats(docs: DataFrame, radius: int, min_lines: int, passage_words: int) -> DataFrame:
-    """(doc, spans) of the chunks that equal an earlier one. A document's spans do not overlap."""
+    """(doc, spans) of the lines in chunks and windows that equal an earlier one. A document's spans do not overlap."""
     if radius < 1 or passage_words < 1 or min_lines < 2:
         raise SettingsError("radius and passage_words must be at least 1, and min_lines at least 2")
     with workspace() as store:
         texts = shuffle_join(docs.select(doc_key(), "text"), _chunk_spans(docs, radius, passage_words, store), "doc")
-        chunks = texts.select("doc", F.inline_outer(bind(_lines(), _cut)))
-        n_filled = F.size(F.filter("lines", lambda line: line.rlike(r"\S")))
-        chunks = chunks.where((F.size("lines") == 1) | (n_filled >= min_lines))
-        chunks = store(chunks.select("doc", "span", F.array_join("lines", "\n").alias("bytes")))
+        pieces = texts.select("doc", F.inline_outer(bind(_lines(), lambda lines: _cut(lines, min_lines))))
+        pieces = pieces.where((F.size("lines") == 1) | (F.size(F.filter("lines", _is_filled)) >= min_lines))
+        pieces = store(pieces.select("doc", "span", "is_window", F.array_join("lines", "\n").alias("bytes")))
         first = F.min(F.struct(F.isnull("doc.doc_id"), "doc", "span")).alias("first")
-        firsts = chunks.groupBy(F.xxhash64("bytes"), "bytes").agg(first).select("first.doc", "first.span")
-        repeats = shuffle_join(chunks.select("doc", "span"), firsts, ["doc", "span"], "left_anti")
-        repeats = repeats.groupBy("doc").agg(F.collect_set("span").alias("spans"))
-        return materialize(repeats.withColumn("spans", _outermost(F.col("spans"))))
+        firsts = pieces.groupBy(F.xxhash64("bytes"), "bytes").agg(first).select("first.doc", "first.span", "bytes")
+
+        # Equal windows can overlap, as in three equal lines. One is a repeat only if it starts after the first ends.
+        key = F.struct("doc", F.unhex(F.md5("bytes")).alias("digest"))
+        firsts = firsts.select(key.alias("first_key"), F.col("span.last").alias("first_end"))
+        stays = (F.col("key") == F.col("first_key")) & (F.col("span.after") < F.col("first_end"))
+        repeats = pieces.select(key.alias("key"), "span", "is_window").join(firsts.hint("merge"), stays, "left_anti")
+        repeats = repeats.groupBy(F.col("key.doc").alias("doc")).agg(
+            F.collect_set(F.when(~F.col("is_window"), F.col("span"))).alias("chunks"),
+            F.collect_set(F.when(F.col("is_window"), F.col("span"))).alias("windows"),
+        )
+        return materialize(repeats.select("doc", _disjoint(F.col("chunks"), F.col("windows")).alias("spans")))
 
 
 def _line_numbers(spans: Column) -> Column:
@@ -158,9 +202,10 @@ def remove_repeated_chunks(
     """One row (doc_id, n_chunks_removed, n_lines_removed, text) for each row (doc_id, text) of `docs`.
 
     Lines end at line feeds, and are compared byte by byte. Within a repeated passage, a chunk has
-    about `2 * radius + 1` lines. Only chunks with `min_lines` lines that are not blank can go, and
-    lines of more than `passage_words` words, so a shorter line by itself stays however common it is.
-    Of equal chunks, the one with the smallest doc_id stays, and within a text the first.
+    about `2 * radius + 1` lines, and a run of removed lines outside such chunks counts as one more.
+    Every passage with `min_lines` lines that are not blank goes if it stood earlier, and so does every
+    line of more than `passage_words` words. A shorter line by itself stays however common it is.
+    Earlier means under a smaller doc_id or further up in the text, so no line goes where it first stands.
     Null ids come last, and equal ids go by a hash of the text.
 
     Null and empty texts come back as they are, and texts of any length are searched whole.

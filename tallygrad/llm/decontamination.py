@@ -3,6 +3,7 @@
 Both sides become templates, whose windows are hashed and joined. The windows that match at one
 offset are one occurrence. It counts only if its slots are filled consistently: where the question
 repeats a value the document must repeat one too, and the other way round.
+A whole copy of a question is also found by its plain words, however few they are.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallygrad.errors import SettingsError
 from tallygrad.llm.frames import apply_decisions, doc_key, materialize, workspace
-from tallygrad.llm.templates import LITERAL, canonicalize
+from tallygrad.llm.templates import LITERAL, READINGS, VERBATIM, Templates, canonicalize
 from tallygrad.llm.words import bounded_batches, mix, ngram_hashes
 from tallygrad.plans.joins import fits_broadcast
 
@@ -33,7 +34,7 @@ class MatchRules:
     """When a document counts as holding a benchmark item.
 
     Windows have `window` tokens; a shorter item is one window. A window with fewer than
-    `min_literals` words besides its placeholders is too generic to be evidence. An occurrence
+    `min_literals` words besides its placeholders matches only with the item's own values. An occurrence
     needs `min_consistency`, the share of its pairs of slot values that map one to one. Together,
     occurrences must cover `min_coverage` of the item's tokens, or `min_tokens` of a long item.
     """
@@ -49,24 +50,41 @@ class MatchRules:
             raise SettingsError("min_literals must lie between 1 and the length of a window")
 
 
-def _windows(texts: DataFrame, window: int, short_widths: Sequence[int], screen: Broadcast | None) -> DataFrame:
+def _hashed_windows(templates: Templates, width: int, min_literals: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each token, the hash of the window that ends with it, and whether that window may take other values."""
+    is_literal = templates.kinds == LITERAL
+    n_literals = np.cumsum(is_literal)
+    n_literals[width:] = n_literals[width:] - n_literals[:-width]
+    is_open = n_literals >= min_literals
+    # A generic window is hashed with its values, or it would be joined to every list of numbers in the corpus.
+    hashes = ngram_hashes(templates.values, templates.counts, width)
+    if not is_literal.all():
+        hashes = np.where(is_open, ngram_hashes(templates.symbols, templates.counts, width), hashes)
+    return hashes, is_open
+
+
+def _windows(
+    texts: DataFrame, shapes: Sequence[tuple[int, int]], min_literals: int, screen: Broadcast | None
+) -> DataFrame:
     """The template windows of rows (id, text). `slots` has the hash of each placeholder's value, and 0 for literals.
 
-    With a `screen`, only the windows whose bit is set in it become rows.
+    `shapes` are pairs of a reading and a width. With a `screen`, only the windows whose bit is set in it become rows.
     """
 
     def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches) if screen else bounded_batches(batches, _BENCHMARK_BATCH_BYTES):
             for reading, templates in enumerate(canonicalize(batch["text"])):
-                symbols, text_ends = templates.symbols, np.cumsum(templates.counts)
-                for width in (window, *short_widths):
-                    hashes = mix(ngram_hashes(symbols, templates.counts, width) + np.uint64(reading)).view(np.int64)
+                text_ends = np.cumsum(templates.counts)
+                for width in (width for of_reading, width in shapes if of_reading == reading):
+                    hashes, is_open = _hashed_windows(templates, width, min_literals)
+                    hashes = mix(hashes + np.uint64(reading)).view(np.int64)
                     lasts = np.flatnonzero(_passes(screen.value, hashes)) if screen else np.arange(len(hashes))
                     owner = np.searchsorted(text_ends, lasts, side="right")
                     starts = lasts - width + 1 - (text_ends - templates.counts)[owner]
                     lasts, owner, starts = (column[starts >= 0] for column in (lasts, owner, starts))
                     tokens = (lasts[:, None] + np.arange(1 - width, 1)).ravel()
-                    slots = templates.values[tokens].view(np.int64) * (templates.kinds[tokens] != LITERAL)
+                    is_slot = (templates.kinds[tokens] != LITERAL) & np.repeat(is_open[lasts], width)
+                    slots = templates.values[tokens].view(np.int64) * is_slot
                     yield pa.record_batch(
                         {
                             "id": batch["id"].take(owner),
@@ -128,15 +146,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchR
     """
     items = benchmark.select(F.struct("item_id", F.xxhash64("text").alias("content")).alias("id"), "text").distinct()
     with workspace() as store:
-        width, n_literals = F.size("slots"), F.size(F.filter("slots", lambda slot: slot == 0))
-        wanted = _windows(items, rules.window, range(rules.min_literals, rules.window), None)
-        is_evidence = (width == F.least("n_tokens", F.lit(rules.window))) & (n_literals >= rules.min_literals)
-        wanted = store(wanted.where(is_evidence))
-        n_windows, widths = wanted.agg(F.count("*"), F.collect_set(F.when(width < rules.window, width))).first()
+        shapes = [(reading, width) for reading in READINGS for width in range(1, rules.window + 1)]
+        wanted, width = _windows(items, shapes, rules.min_literals, None), F.size("slots")
+        wanted = store(wanted.where(width == F.least("n_tokens", F.lit(rules.window))))
+        n_windows, shapes = wanted.agg(F.count("*"), F.collect_set(F.struct("reading", width))).first()
         screen = docs.sparkSession.sparkContext.broadcast(_screen(wanted, n_windows))
 
-        found = _windows(docs.select(doc_key().alias("id"), "text"), rules.window, widths, screen)
-        consistent = _occurrences(found, wanted).where(F.col("consistency") >= rules.min_consistency)
+        found = _windows(docs.select(doc_key().alias("id"), "text"), shapes, rules.min_literals, screen)
+        # Tokens of the verbatim reading can be single characters, so that only a whole item is evidence there.
+        occurrences = _occurrences(found, wanted)
+        occurrences = occurrences.where((F.col("reading") != VERBATIM) | (F.size("covered") == F.col("n_tokens")))
+        consistent = occurrences.where(F.col("consistency") >= rules.min_consistency)
         covered = consistent.withColumn("token", F.explode("covered")).groupBy("doc", "item", "reading", "n_tokens")
         covered = covered.agg(F.count_distinct("token").alias("n_covered"), F.max("changed").alias("changed"))
         coverage = F.col("n_covered") / F.col("n_tokens")
@@ -154,8 +174,9 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules
     The last three describe the item that the document covers best, the smallest item_id among equals.
     It is `reparameterized` if a number, name or unit differs. Clean documents have null, 0 and false.
 
-    Null and empty texts are clean, and as items match nothing; nor do items with too few literal
-    words. Texts of any length are searched whole. Ids may be null or repeated. Repeated documents
+    Null and empty texts are clean, and as items match nothing; nor do items of punctuation alone.
+    Every other item is found wherever its words stand verbatim, even if it is a single word.
+    Texts of any length are searched whole. Ids may be null or repeated. Repeated documents
     get equal rows, and repeated items count once. With an empty benchmark every document is clean.
     """
     best = F.min(F.struct((-F.col("coverage")).alias("rank"), "item_id", "coverage", "reparameterized"))

@@ -1,5 +1,6 @@
 """Texts as templates, in which numbers, names and units are typed placeholders. For use inside tasks."""
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,6 +10,15 @@ import pyarrow.compute as pc
 from tallygrad.llm.words import LETTERS_OR_DIGITS, Words, lower_case, mix, owners, raw_texts, without_wide_punctuation
 
 LITERAL, NUMBER, NAME, UNIT = range(4)
+READINGS = NAMED, CASELESS, VERBATIM = range(3)
+
+# Thai, Lao, Burmese, Khmer, Chinese and Japanese, which put no spaces between words, and symbols and emoji.
+_UNSPACED = re.compile(
+    r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\u9FFF\uF900-\uFAFF\uFF00-\uFFEF"
+    r"\u00D7\u00F7\u2190-\u2BFF\uFE00-\uFE6F\U0001F000-\U0003FFFF]+"
+)
+# CJK brackets and full-width punctuation.
+_UNSPACED_PUNCTUATION = re.compile(r"[\u3008-\u301F\uFF01-\uFF0F\uFF1A-\uFF20\uFF3B-\uFF40\uFF5B-\uFF65]")
 
 # English numerals.
 NUMBER_WORDS = """
@@ -39,6 +49,14 @@ def _is_among(hashes: np.ndarray, word_list: str) -> np.ndarray:
     return pc.is_in(pa.array(hashes), known).to_numpy(zero_copy_only=False)
 
 
+def _spaced(text: bytes) -> bytes:
+    """The text with every character of a script without spaces as a word of its own."""
+    if text.isascii():
+        return text
+    characters = _UNSPACED_PUNCTUATION.sub(" ", text.decode(errors="replace"))
+    return _UNSPACED.sub(lambda run: f" {' '.join(run[0])} ", characters).encode()
+
+
 @dataclass(frozen=True)
 class Templates:
     """The tokens of several texts end to end: each one's kind, and a hash of its words in lower case."""
@@ -53,7 +71,9 @@ class Templates:
         opens = np.ones(len(kinds), bool)
         opens[1:] = (kinds[1:] == LITERAL) | (kinds[1:] != kinds[:-1]) | (owner[1:] != owner[:-1])
         values, later = hashes[opens], np.flatnonzero(~opens)
-        np.add.at(values, later - np.arange(1, len(later) + 1), mix(hashes[later]))
+        slots = later - np.arange(1, len(later) + 1)
+        # A word's place in its slot is hashed too, so that `1 2 3` and `1 3 2` are different values.
+        np.add.at(values, slots, mix(hashes[later] + (later - np.flatnonzero(opens)[slots]).view(np.uint64)))
         return cls(kinds[opens], values, np.bincount(owner[opens], minlength=n_texts))
 
     @property
@@ -62,16 +82,23 @@ class Templates:
         return np.where(self.kinds == LITERAL, self.values, mix(np.arange(4, dtype=np.uint64))[self.kinds])
 
 
-def canonicalize(texts: pa.Array) -> tuple[Templates, Templates]:
-    """Two readings of the texts, both without case and punctuation.
+def canonicalize(texts: pa.Array) -> tuple[Templates, Templates, Templates]:
+    """The three `READINGS` of the texts, all without case and punctuation.
 
     In the first, capitalized words are names. The second has no names, so that a copy whose case was
-    changed still matches its original.
+    changed still matches its original. The third has no placeholders, and reads scripts without spaces
+    by the character, so that the ends of a copy do not merge with the text around it.
     """
     written = [without_wide_punctuation(text) for text in raw_texts(texts)]
-    words = Words.split([lower_case(text) for text in written], LETTERS_OR_DIGITS)
+    lowered = [lower_case(text) for text in written]
+    words = Words.split(lowered, LETTERS_OR_DIGITS)
     hashes, heads, owner = words.hashes(), words.heads(4), owners(words.counts)
 
+    spaced = [_spaced(text) for text in lowered]
+    plain = words if spaced == lowered else Words.split(spaced, LETTERS_OR_DIGITS)
+    values = hashes if plain is words else plain.hashes()
+    verbatim = Templates(np.full(len(values), LITERAL, np.uint8), values, plain.counts)
+
     is_number = (heads.astype(np.uint8) - np.uint8(ord("0")) < 10) | _is_among(hashes, NUMBER_WORDS)
     kinds = is_number * np.uint8(NUMBER)
     after_number = np.flatnonzero(is_number[:-1] & (owner[:-1] == owner[1:])) + 1
@@ -80,4 +107,4 @@ def canonicalize(texts: pa.Array) -> tuple[Templates, Templates]:
 
     capitalized = np.flatnonzero((Words.split(written, LETTERS_OR_DIGITS).heads(4) != heads) & (kinds == LITERAL))
     kinds[capitalized[~_is_among(hashes[capitalized], SENTENCE_OPENERS)]] = NAME
-    return Templates.of_words(kinds, hashes, owner, len(texts)), caseless
+    return Templates.of_words(kinds, hashes, owner, len(texts)), caseless, verbatim

@@ -60,6 +60,27 @@ def test_other_documents_are_clean(flags_by_case, case):
     assert flags_by_case[case] == (False, 0, None, 0.0, False)
 
 
+def test_items_with_few_literal_words_are_found_with_their_own_values(spark):
+    measures = "3 km 4 kg 5 ml 6 hours 7 cm 8 mg 9 miles"
+    items = ["What is 17 times 23?", measures, "日本の首都はどこですか？", "水的沸点是多少？", "2, 3, 5, 8", "Quokka"]
+    cases = [
+        ("Quiz 1. What is 17 times 23? 391, of course.", 0, 1.0),
+        (f"Row 12: {measures} in all", 1, 1.0),
+        ("It was 3 km 4 kg 5 ml 6 hours 7 cm in all", 1, 10 / 14),
+        ("問題：日本の首都はどこですか？答えは東京です。", 2, 1.0),
+        ("请问水的沸点是多少?一百度", 3, 1.0),
+        ("1, 1, 2, 3, 5, 8, 13", 4, 1.0),
+        ("a quokka smiles", 5, 1.0),
+        ("What is 18 times 23?", None, 0.0),
+        ("1 km 2 kg 3 ml 4 hours 5 cm 6 mg 7 miles", None, 0.0),
+        ("中国の首都はどこですか？", None, 0.0),
+        ("2, 8, 5, 3", None, 0.0),
+    ]
+    docs = frame(spark, enumerate(text for text, _, _ in cases))
+    flags = flag_contamination(docs, benchmark(spark, enumerate(items))).drop("contaminated", "n_items")
+    assert_same_rows(flags, [(doc_id, *case[1:], False) for doc_id, case in enumerate(cases)])
+
+
 def test_dropping_goes_by_text_where_ids_are_null_or_repeated(spark, like_large_data):
     clean = [(1, "fine"), (1, "fine"), (None, "fine too"), (2, None)]
     docs = frame(spark, [*clean, (1, ORIGINAL), (None, SHORT), (None, SHORT)])

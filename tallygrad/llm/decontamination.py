@@ -12,12 +12,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrad.errors import SettingsError
+from tallygrad.llm.expressions import bind
 from tallygrad.llm.frames import apply_decisions, doc_key, materialize, workspace
-from tallygrad.llm.templates import LITERAL, READINGS, VERBATIM, Templates, canonicalize
+from tallygrad.llm.templates import CASELESS, LITERAL, NAME, NAMED, READINGS, VERBATIM, Templates, canonicalize
 from tallygrad.llm.words import bounded_batches, mix, ngram_hashes
 from tallygrad.plans.joins import fits_broadcast
 
@@ -26,6 +27,8 @@ _SCREEN_BITS_PER_WINDOW = 1 << 10
 _MAX_SCREEN_BITS = 1 << 28
 # All windows of the benchmark become rows, so it is read in small batches.
 _BENCHMARK_BATCH_BYTES = 1 << 18
+# The lowest bits of a slot hold its kind.
+_KIND_BITS = 3
 _WINDOW_COLUMNS = "reading int, n_tokens bigint, hash bigint, start bigint, slots array<bigint>"
 
 
@@ -37,6 +40,10 @@ class MatchRules:
     `min_literals` words besides its placeholders matches only with the item's own values. An occurrence
     needs `min_consistency`, the share of its pairs of slot values that map one to one. Together,
     occurrences must cover `min_coverage` of the item's tokens, or `min_tokens` of a long item.
+
+    Values can be equal by chance, so an occurrence below `min_consistency` still counts with its
+    consistent windows, if they cover `min_tokens`. With several mismatches and a name among them it
+    tells another story, and only unbroken runs of `min_tokens` with the item's own names count.
     """
 
     window: int = 8
@@ -84,7 +91,7 @@ def _windows(
                     lasts, owner, starts = (column[starts >= 0] for column in (lasts, owner, starts))
                     tokens = (lasts[:, None] + np.arange(1 - width, 1)).ravel()
                     is_slot = (templates.kinds[tokens] != LITERAL) & np.repeat(is_open[lasts], width)
-                    slots = templates.values[tokens].view(np.int64) * is_slot
+                    slots = (templates.values[tokens].view(np.int64) & ~_KIND_BITS | templates.kinds[tokens]) * is_slot
                     yield pa.record_batch(
                         {
                             "id": batch["id"].take(owner),
@@ -113,10 +120,32 @@ def _passes(screen: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return screen[(hashes >> 6) & (len(screen) - 1)] >> (hashes & 63) & 1
 
 
-def _occurrences(found: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Per document, item and offset: the item's `covered` tokens, and how the slots among them were filled."""
+def _n_mismatches(fillings: Column) -> Column:
+    """How many of the distinct pairs (old, new) are too many for a map one to one."""
+    return F.size(fillings) - F.least(*(F.size(F.array_distinct(fillings[side])) for side in ("old", "new")))
+
+
+def _is_consistent(fillings: Column, rules: MatchRules) -> Column:
+    share = F.try_divide(F.size(fillings) - _n_mismatches(fillings), F.size(fillings))
+    return F.coalesce(share, F.lit(1.0)) >= rules.min_consistency
+
+
+def _in_runs(numbers: Column, length: int) -> Column:
+    """Those of the distinct numbers that are among `length` consecutive ones."""
+
+    def firsts(ordered: Column) -> Column:
+        return F.filter(ordered, lambda number, i: F.get(ordered, i + length - 1) == number + length - 1)
+
+    runs = F.transform(bind(F.sort_array(numbers), firsts), lambda first: F.sequence(first, first + length - 1))
+    return F.array_distinct(F.flatten(runs))
+
+
+def _occurrences(found: DataFrame, wanted: DataFrame, rules: MatchRules) -> DataFrame:
+    """Per document, item and offset: the item's `covered` tokens that count, or null, and whether a slot `changed`."""
     items = wanted.select("hash", F.struct("id", "n_tokens", "start", "slots").alias("item"))
     hits = found.join(items.hint("broadcast" if fits_broadcast(wanted) else "shuffle_hash"), "hash")
+    pairs = F.zip_with("item.slots", "slots", lambda old, new: F.struct(old.alias("old"), new.alias("new")))
+    in_window = F.array_distinct(F.filter(pairs, lambda pair: pair["old"] != 0))
     tokens = hits.select(
         F.col("id").alias("doc"),
         F.col("item.id").alias("item"),
@@ -124,19 +153,26 @@ def _occurrences(found: DataFrame, wanted: DataFrame) -> DataFrame:
         "item.n_tokens",
         "item.start",
         (F.col("start") - F.col("item.start")).alias("offset"),
-        F.posexplode(F.zip_with("item.slots", "slots", lambda old, new: F.struct(old.alias("old"), new.alias("new")))),
-    )
+        bind(in_window, lambda fillings: _is_consistent(fillings, rules)).alias("is_sound"),
+        pairs.alias("pairs"),
+    ).select("*", F.posexplode("pairs"))
+    token, fillings = F.col("start") + F.col("pos"), F.col("fillings")
     grouped = tokens.groupBy("doc", "item", "reading", "n_tokens", "offset").agg(
-        F.collect_set(F.col("start") + F.col("pos")).alias("covered"),
+        F.collect_set(token).alias("matched"),
+        F.collect_set(F.when(F.col("is_sound"), token)).alias("sound"),
         F.collect_set(F.when(F.col("col.old") != 0, F.col("col"))).alias("fillings"),
     )
-    n_one_to_one = F.least(*(F.size(F.array_distinct(f"fillings.{side}")) for side in ("old", "new")))
-    return grouped.withColumns(
-        {
-            "consistency": F.coalesce(F.try_divide(n_one_to_one, F.size("fillings")), F.lit(1.0)),
-            "changed": F.exists("fillings", lambda filling: filling["old"] != filling["new"]),
-        }
+    names = F.filter(fillings, lambda filling: filling["old"].bitwiseAND(_KIND_BITS) == NAME)
+    by_chance = (F.col("reading") == NAMED) & ((_n_mismatches(names) == 0) | (_n_mismatches(fillings) == 1))
+    # Tokens of the verbatim reading can be single characters, so that only a whole item is evidence there.
+    covered = (
+        F.when(F.col("reading") == VERBATIM, F.when(F.size("matched") == F.col("n_tokens"), F.col("matched")))
+        .when(_is_consistent(fillings, rules), F.col("matched"))
+        .when(by_chance & (F.size("sound") >= rules.min_tokens), F.col("sound"))
+        .when(F.col("reading") == CASELESS, _in_runs(F.col("sound"), rules.min_tokens))
     )
+    changed = F.exists(fillings, lambda filling: filling["old"] != filling["new"])
+    return grouped.withColumns({"covered": covered, "changed": changed})
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
@@ -153,11 +189,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchR
         screen = docs.sparkSession.sparkContext.broadcast(_screen(wanted, n_windows))
 
         found = _windows(docs.select(doc_key().alias("id"), "text"), shapes, rules.min_literals, screen)
-        # Tokens of the verbatim reading can be single characters, so that only a whole item is evidence there.
-        occurrences = _occurrences(found, wanted)
-        occurrences = occurrences.where((F.col("reading") != VERBATIM) | (F.size("covered") == F.col("n_tokens")))
-        consistent = occurrences.where(F.col("consistency") >= rules.min_consistency)
-        covered = consistent.withColumn("token", F.explode("covered")).groupBy("doc", "item", "reading", "n_tokens")
+        occurrences = _occurrences(found, wanted, rules)
+        covered = occurrences.withColumn("token", F.explode("covered")).groupBy("doc", "item", "reading", "n_tokens")
         covered = covered.agg(F.count_distinct("token").alias("n_covered"), F.max("changed").alias("changed"))
         coverage = F.col("n_covered") / F.col("n_tokens")
         leaks = covered.where((coverage >= rules.min_coverage) | (F.col("n_covered") >= rules.min_tokens))

@@ -44,9 +44,20 @@ SENTENCE_OPENERS = """
 """
 
 
+def _hashes_of(word_list: str) -> np.ndarray:
+    return Words.split([word_list.encode()], LETTERS_OR_DIGITS).hashes()
+
+
 def _is_among(hashes: np.ndarray, word_list: str) -> np.ndarray:
-    known = pa.array(Words.split([word_list.encode()], LETTERS_OR_DIGITS).hashes())
-    return pc.is_in(pa.array(hashes), known).to_numpy(zero_copy_only=False)
+    return pc.is_in(pa.array(hashes), pa.array(_hashes_of(word_list))).to_numpy(zero_copy_only=False)
+
+
+def _singular(hashes: np.ndarray) -> np.ndarray:
+    """For the hashes of units, those of their singulars."""
+    units = UNIT_WORDS.split()
+    singulars = {f"{unit}s": unit for unit in units if len(unit) > 1} | {"feet": "foot", "inches": "inch"}
+    places = pc.index_in(pa.array(hashes), pa.array(_hashes_of(UNIT_WORDS))).to_numpy()
+    return _hashes_of(" ".join(singulars.get(unit, unit) for unit in units))[places]
 
 
 def _spaced(text: bytes) -> bytes:
@@ -96,13 +107,14 @@ def canonicalize(texts: pa.Array) -> tuple[Templates, Templates, Templates]:
 
     spaced = [_spaced(text) for text in lowered]
     plain = words if spaced == lowered else Words.split(spaced, LETTERS_OR_DIGITS)
-    values = hashes if plain is words else plain.hashes()
+    values = hashes.copy() if plain is words else plain.hashes()
     verbatim = Templates(np.full(len(values), LITERAL, np.uint8), values, plain.counts)
 
     is_number = (heads.astype(np.uint8) - np.uint8(ord("0")) < 10) | _is_among(hashes, NUMBER_WORDS)
     kinds = is_number * np.uint8(NUMBER)
     after_number = np.flatnonzero(is_number[:-1] & (owner[:-1] == owner[1:])) + 1
-    kinds[after_number[_is_among(hashes[after_number], UNIT_WORDS)]] = UNIT
+    units = after_number[_is_among(hashes[after_number], UNIT_WORDS)]
+    kinds[units], hashes[units] = UNIT, _singular(hashes[units])
     caseless = Templates.of_words(kinds, hashes, owner, len(texts))
 
     capitalized = np.flatnonzero((Words.split(written, LETTERS_OR_DIGITS).heads(4) != heads) & (kinds == LITERAL))

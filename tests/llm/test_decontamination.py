@@ -81,6 +81,22 @@ def test_items_with_few_literal_words_are_found_with_their_own_values(spark):
     assert_same_rows(flags, [(doc_id, *case[1:], False) for doc_id, case in enumerate(cases)])
 
 
+def test_plurals_and_values_that_are_equal_by_chance_hide_no_question(spark):
+    pump = "A pump fills it in {} and drains it in {}"
+    shop = "A shop sells {} apples in the morning and then a further {} pears in the evening, so how many are sold"
+    cases = [
+        (pump.format("2 hours", "5 hours"), 0, 1.0),
+        (shop.format(4, 9), 1, 1.0),
+        (QUESTION.format("Bo", "Cy", 4, 4, "feet"), 2, 1.0),
+        # Every window that reaches beyond the 21st token holds both names.
+        (QUESTION.format("Bo", "Bo", 4, 6, "feet"), 2, 21 / 29),
+        (QUESTION.format("Tom", "Ann", 3, 3, "miles").lower(), 2, 1.0),
+    ]
+    items = benchmark(spark, enumerate([pump.format("1 hour", "3 hours"), shop.format(6, 6), ORIGINAL]))
+    flags = flag_contamination(frame(spark, enumerate(text for text, _, _ in cases)), items)
+    assert_same_rows(flags, [(doc_id, True, 1, *case[1:], True) for doc_id, case in enumerate(cases)])
+
+
 def test_dropping_goes_by_text_where_ids_are_null_or_repeated(spark, like_large_data):
     clean = [(1, "fine"), (1, "fine"), (None, "fine too"), (2, None)]
     docs = frame(spark, [*clean, (1, ORIGINAL), (None, SHORT), (None, SHORT)])

@@ -1,3 +1,5 @@
+import uuid
+from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -47,6 +49,26 @@ def session_settings(spark, settings: dict[str, str]):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def traffic(spark):
+    """Yield a counter that, after the block, holds what its jobs have shuffled and written."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for stage_id in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        # Spark forgets skipped stages first.
+        if tracker.getStageInfo(stage_id):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
+            totals["shuffled_rows"] += stage.shuffleWriteRecords()
+            totals["shuffled_bytes"] += stage.shuffleWriteBytes()
+            totals["moved_bytes"] += stage.shuffleWriteBytes() + stage.outputBytes()
+
+
 def rows_of(result) -> list[tuple]:
     """A DataFrame, an Arrow table or any rows as a list of tuples."""
     if isinstance(result, DataFrame):

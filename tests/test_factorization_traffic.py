@@ -2,11 +2,19 @@
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from tallygrad.operators.factorization import averaged
+from tallygrad.functions.hashing import random_bits
+from tallygrad.operators.factorization import averaged, dealing
 from tallygrad.operators.factorization.averaged import AveragedDescent, AveragingSettings
+from tallygrad.operators.factorization.blocks import DealtBlocks
+from tallygrad.operators.factorization.factors import one_row_per_factor, random_factors
 from tallygrad.operators.factorization.holdout import HoldoutExperiment
-from tests.helpers import rows_of, traffic
+from tallygrad.operators.factorization.matrix import attach, distinct_ids, entry_counts
+from tallygrad.operators.factorization.settings import DescentSettings
+from tallygrad.operators.factorization.stratified import StratifiedDescent, TaskLimits
+from tallygrad.plans.scratch import pin
+from tests.helpers import assert_same_rows, rows_of, traffic
 
 N_USERS, N_MOVIES = 3000, 12
 
@@ -39,3 +47,28 @@ def test_joined_averages_give_the_same_model_as_broadcast_ones(spark, monkeypatc
     expected = sorted(rows_of(descent.train(settings, 2)))
     monkeypatch.setattr(averaged, "_MAX_BROADCAST_NUMBERS", 0)
     assert sorted(rows_of(descent.train(settings, 2))) == expected
+
+
+def test_deals_follow_the_ranks_of_their_draws_without_a_row_for_each(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "_MAX_DRAWS", 2000)
+    ids = pin(distinct_ids(sparse_ratings(spark)))
+    with traffic(spark) as totals:
+        deals = sorted(rows_of(DealtBlocks(7, seed=3).deal(ids, 10)))
+    draws = (random_bits(3, "deal", F.lit(iteration), "side", "id") for iteration in range(10))
+    draws = sorted(rows_of(ids.select("side", "id", F.array(*draws))))
+    assert [row[:2] for row in deals] == [row[:2] for row in draws]
+    for side in "wh":
+        dealt, drawn = (np.array([row[2] for row in rows if row[0] == side]) for rows in (deals, draws))
+        assert (dealt == drawn.argsort(axis=0).argsort(axis=0) % 7).all()
+    assert 0 < totals["shuffled_rows"] < 3 * N_USERS
+
+
+def test_a_large_model_carries_its_dealt_blocks(spark):
+    ratings, blocks, results = sparse_ratings(spark), DealtBlocks(3), []
+    deals = pin(blocks.deal(distinct_ids(ratings), 2))
+    start = pin(random_factors(entry_counts(ratings), 1, 0).join(deals, ["side", "id"]))
+    for limits in (TaskLimits(), TaskLimits(numbers=200)):
+        descent = StratifiedDescent(attach(ratings, deals), start, blocks, range(2), limits)
+        results.append(rows_of(one_row_per_factor(descent.run(start, range(2), 0, DescentSettings())[0])))
+        descent.drop()
+    assert_same_rows(*results)

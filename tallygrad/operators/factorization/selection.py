@@ -12,8 +12,8 @@ from tallygrad.operators.factorization.blocks import CyclicBlocks
 from tallygrad.operators.factorization.evaluation import rmse
 from tallygrad.operators.factorization.factors import known_entries, with_entry_counts
 from tallygrad.operators.factorization.lineup import errors_of_models, line_up
-from tallygrad.operators.factorization.matrix import entry_counts, newest_delivery
-from tallygrad.operators.factorization.settings import DescentSettings
+from tallygrad.operators.factorization.matrix import complete_entries, entry_counts, newest_delivery
+from tallygrad.operators.factorization.settings import DescentSettings, TaskLimits
 from tallygrad.operators.factorization.stratified import StratifiedDescent
 from tallygrad.plans.scratch import pin
 
@@ -46,17 +46,23 @@ def loss_curve(
 
 
 def settings_sweep(
-    ratings: DataFrame, factors: DataFrame, blocks: CyclicBlocks, candidates: Sequence[DescentSettings]
+    ratings: DataFrame,
+    factors: DataFrame,
+    blocks: CyclicBlocks,
+    candidates: Sequence[DescentSettings],
+    limits: TaskLimits = TaskLimits(),
 ) -> DataFrame:
     """Training and held-out RMSE after one stratified sweep with each candidate; null if it diverges."""
     held_out = newest_delivery(ratings)
     training = known_entries(ratings.where(~held_out), factors)
-    copies = factors.withColumn("vec", F.flatten(F.array_repeat("vec", len(candidates))))
-    start, sweep = pin(with_entry_counts(copies, training)), range(blocks.count)
-    models, _ = StratifiedDescent(training, start, blocks, sweep).run(start, sweep, 0, *candidates)
+    start, sweep = pin(with_entry_counts(factors.select("side", "id", "vec"), training)), range(blocks.count)
+    copies = start.withColumn("vec", F.flatten(F.array_repeat("vec", len(candidates))))
+    descent = StratifiedDescent(training, copies, blocks, sweep, limits)
+    models, _ = descent.run(copies, sweep, 0, *candidates)
 
-    entries = known_entries(ratings, factors)
-    errors = errors_of_models(entries, pin(entry_counts(entries)), pin(models.drop("n")), len(candidates), held_out)
+    entries, models = complete_entries(ratings), models if descent.stores_results else pin(models)
+    errors = pin(errors_of_models(entries, entry_counts(entries), models, len(candidates), held_out))
+    descent.drop()
     errors = _with_every_model(errors, len(candidates))
     error = finite_or_null(rmse("squared_error", "n_entries"))
     per_model = errors.groupBy("model_no").agg(

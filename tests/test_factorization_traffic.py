@@ -5,9 +5,9 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tallygrad.functions.hashing import random_bits
-from tallygrad.operators.factorization import averaged, dealing
+from tallygrad.operators.factorization import averaged, dealing, selection
 from tallygrad.operators.factorization.averaged import AveragedDescent, AveragingSettings
-from tallygrad.operators.factorization.blocks import DealtBlocks
+from tallygrad.operators.factorization.blocks import CyclicBlocks, DealtBlocks
 from tallygrad.operators.factorization.factors import one_row_per_factor, random_factors
 from tallygrad.operators.factorization.holdout import HoldoutExperiment
 from tallygrad.operators.factorization.matrix import attach, distinct_ids, entry_counts
@@ -72,3 +72,12 @@ def test_a_large_model_carries_its_dealt_blocks(spark):
         results.append(rows_of(one_row_per_factor(descent.run(start, range(2), 0, DescentSettings())[0])))
         descent.drop()
     assert_same_rows(*results)
+
+
+def test_a_sweep_of_a_large_model_moves_a_vector_only_when_it_is_used(spark):
+    ratings, candidates = sparse_ratings(spark), [DescentSettings(exponent) for exponent in (1.1, 1.2, 1.3, 1.4)]
+    sweep = ratings, pin(random_factors(distinct_ids(ratings), 16, 0)), CyclicBlocks(4), candidates
+    with traffic(spark) as totals:
+        errors = rows_of(selection.settings_sweep(*sweep, TaskLimits(numbers=10_000)))
+    assert_same_rows(errors, selection.settings_sweep(*sweep))
+    assert 0 < totals["moved_bytes"] < 3.5 * model_bytes(4 * 16)

@@ -11,7 +11,7 @@ from tallygrad.functions.vectors import literal_array
 from tallygrad.operators.factorization.blocks import CyclicBlocks
 from tallygrad.operators.factorization.evaluation import rmse
 from tallygrad.operators.factorization.factors import known_entries, with_entry_counts
-from tallygrad.operators.factorization.lineup import errors_of_models, line_up
+from tallygrad.operators.factorization.lineup import errors_of_models
 from tallygrad.operators.factorization.matrix import complete_entries, entry_counts, newest_delivery
 from tallygrad.operators.factorization.settings import DescentSettings, TaskLimits
 from tallygrad.operators.factorization.stratified import StratifiedDescent
@@ -24,19 +24,21 @@ def _with_every_model(errors: DataFrame, n_models: int) -> DataFrame:
 
 
 def loss_curve(
-    ratings: DataFrame, factors: DataFrame, blocks: CyclicBlocks, iterations: int, settings: DescentSettings
+    ratings: DataFrame,
+    factors: DataFrame,
+    blocks: CyclicBlocks,
+    iterations: int,
+    settings: DescentSettings,
+    limits: TaskLimits = TaskLimits(),
 ) -> DataFrame:
     """The error on all entries after each iteration of stratified descent, from 0, the given model."""
-    entries = known_entries(ratings, factors)
-    models, clocks = [pin(with_entry_counts(factors, entries))], [0]
-    descent = StratifiedDescent(entries, models[0], blocks, range(iterations))
-    for iteration in range(iterations):
-        trained, n_updates = descent.run(models[-1], range(iteration, iteration + 1), clocks[-1], settings)
-        models.append(pin(trained))
-        clocks.append(n_updates)
+    training, entries = known_entries(ratings, factors), complete_entries(ratings)
+    start = pin(with_entry_counts(factors.select("side", "id", "vec"), training))
+    descent = StratifiedDescent(training, start, blocks, range(iterations), limits)
+    versions, clocks = descent.history(start, range(iterations), settings)
+    errors = pin(errors_of_models(entries, entry_counts(entries), versions, len(clocks)))
     descent.drop()
-    errors = errors_of_models(entries, models[0], pin(line_up(models)), len(models))
-    sums = _with_every_model(errors, len(models)).groupBy("model_no")
+    sums = _with_every_model(errors, len(clocks)).groupBy("model_no")
     return sums.agg(total("n_entries").alias("n_entries"), total("squared_error").alias("squared_error")).select(
         F.col("model_no").alias("iteration"),
         literal_array(clocks, "bigint")[F.col("model_no")].alias("n_updates"),

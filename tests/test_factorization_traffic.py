@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tallygrad.functions.hashing import random_bits
-from tallygrad.operators.factorization import averaged, dealing, selection
+from tallygrad.operators.factorization import averaged, dealing, selection, stratified
 from tallygrad.operators.factorization.averaged import AveragedDescent, AveragingSettings
 from tallygrad.operators.factorization.blocks import CyclicBlocks, DealtBlocks
 from tallygrad.operators.factorization.factors import one_row_per_factor, random_factors
@@ -81,3 +81,14 @@ def test_a_sweep_of_a_large_model_moves_a_vector_only_when_it_is_used(spark):
         errors = rows_of(selection.settings_sweep(*sweep, TaskLimits(numbers=10_000)))
     assert_same_rows(errors, selection.settings_sweep(*sweep))
     assert 0 < totals["moved_bytes"] < 3.5 * model_bytes(4 * 16)
+
+
+def test_the_loss_curve_of_a_large_model_stores_only_changed_vectors(spark, monkeypatch):
+    monkeypatch.setattr(stratified, "_PARTS_PER_LEVEL", 5)
+    ratings = sparse_ratings(spark)
+    run = ratings, pin(random_factors(distinct_ids(ratings), 40, 0)), CyclicBlocks(4), 6, DescentSettings(1.2)
+    with traffic(spark) as totals:
+        curve = rows_of(selection.loss_curve(*run, TaskLimits(numbers=10_000)))
+    assert_same_rows(curve, selection.loss_curve(*run))
+    # Moving the whole model once to train and once to judge each iteration would take this much.
+    assert 0 < totals["moved_bytes"] < 2 * 6 * model_bytes(40)

@@ -51,11 +51,11 @@ def ranking_quality(ratings: DataFrame, factors: DataFrame, k: int, liked: int =
     A movie is relevant to a user who rated it at least `liked` in that delivery and never before.
     """
     is_new = newest_delivery(ratings)
-    cells = _rated(ratings.where(~is_new), "user_id", "movie_id").distinct()
+    cells = _rated(ratings.where(~is_new), "user_id", "movie_id")
     likes = known_entries(ratings.where(is_new & (F.col("rating") >= liked)), factors)
     relevant = pin(_rated(likes, "user_id", "movie_id").distinct().join(cells, ["id", "match_id"], "anti"))
     users = pin(one_side(factors, USERS).join(relevant.select("id").distinct(), "id", "semi"))
-    lists = best_matches(users, one_side(factors, MOVIES), cells, k)
+    lists = best_matches(users, one_side(factors, MOVIES), cells.join(users, "id", "semi"), k)
 
     per_user = (
         relevant.join(lists, ["id", "match_id"], "left")

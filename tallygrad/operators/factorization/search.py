@@ -24,6 +24,7 @@ MAX_TILE_SIDE = 1 << 16
 MAX_TASK_TILES = 4
 
 _MIN_TILE_SIDE = 2048
+_MAX_TILE_BANS = 1 << 17
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -71,6 +72,8 @@ def best_matches(
     per_core = math.ceil(max(sizes) / spark.sparkContext.defaultParallelism)
     side = min(max(per_core, _MIN_TILE_SIDE), max_side)
     n_rows, n_columns = (max(1, math.ceil(size / side)) for size in sizes)
+    # Bans take memory too, and a few queries with long histories can have many.
+    n_rows = max(n_rows, min(sizes[0], math.ceil(banned.count() / (n_columns * _MAX_TILE_BANS))))
 
     def in_tiles(frame: DataFrame, row: Column, column: Column) -> DataFrame:
         placed = frame.withColumn("row", row).withColumn("column", column)

@@ -2,10 +2,11 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tallygrad.functions.hashing import random_bits
-from tallygrad.operators.factorization import averaged, dealing, selection, stratified
+from tallygrad.operators.factorization import averaged, dealing, recommend, search, selection, stratified
 from tallygrad.operators.factorization.averaged import AveragedDescent, AveragingSettings
 from tallygrad.operators.factorization.blocks import CyclicBlocks, DealtBlocks
 from tallygrad.operators.factorization.factors import one_row_per_factor, random_factors
@@ -92,3 +93,27 @@ def test_the_loss_curve_of_a_large_model_stores_only_changed_vectors(spark, monk
     assert_same_rows(curve, selection.loss_curve(*run))
     # Moving the whole model once to train and once to judge each iteration would take this much.
     assert 0 < totals["moved_bytes"] < 2 * 6 * model_bytes(40)
+
+
+@pytest.fixture
+def largest_tile(monkeypatch) -> dict[str, int]:
+    """Gets the most queries and the most bans that the last search gave one tile."""
+    sizes, search_tiles = {}, search.search_tiles
+
+    def measuring(queries, candidates, banned, *others):
+        for name, rows in (("queries", queries), ("bans", banned)):
+            sizes[name] = max(size for _, size in rows.groupBy("tile").count().collect())
+        return search_tiles(queries, candidates, banned, *others)
+
+    monkeypatch.setattr(search, "search_tiles", measuring)
+    return sizes
+
+
+def test_long_histories_are_spread_over_more_tiles(spark, monkeypatch, largest_tile):
+    ratings = sparse_ratings(spark, 4)
+    model = pin(random_factors(distinct_ids(ratings), 3, 0))
+    expected = rows_of(recommend.ranking_quality(ratings, model, 3))
+    assert largest_tile["bans"] <= 3 * expected[0][0]
+    monkeypatch.setattr(search, "_MAX_TILE_BANS", 200)
+    assert_same_rows(recommend.ranking_quality(ratings, model, 3), expected)
+    assert largest_tile["bans"] < 300

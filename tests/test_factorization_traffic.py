@@ -1,13 +1,17 @@
 """How much the factorization moves, stores and holds at once. All ratings and vectors are made up for the tests."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallygrad.functions.arrays import as_vectors
 from tallygrad.functions.hashing import random_bits
 from tallygrad.operators.factorization import averaged, dealing, recommend, search, selection, stratified
 from tallygrad.operators.factorization.averaged import AveragedDescent, AveragingSettings
+from tallygrad.operators.factorization.block_descent import train_block
 from tallygrad.operators.factorization.blocks import CyclicBlocks, DealtBlocks
 from tallygrad.operators.factorization.factors import one_row_per_factor, random_factors
 from tallygrad.operators.factorization.holdout import HoldoutExperiment
@@ -117,3 +121,18 @@ def test_long_histories_are_spread_over_more_tiles(spark, monkeypatch, largest_t
     monkeypatch.setattr(search, "_MAX_TILE_BANS", 200)
     assert_same_rows(recommend.ranking_quality(ratings, model, 3), expected)
     assert largest_tile["bans"] < 300
+
+
+def test_a_block_with_two_hot_movies_is_not_held_as_python_objects():
+    users = np.arange(30_000)
+    entries = pa.table({"rating_id": users, "user_id": users, "movie_id": users % 2, "rating": users % 5 + 1.0})
+    keys = {"side": ["w"] * len(users) + ["h"] * 2, "id": np.append(users, [0, 1])}
+    vectors = np.random.default_rng(0).random((len(users) + 2, 8))
+    factors = pa.table({**keys, "vec": as_vectors(vectors), "n": np.full(len(vectors), 9)})
+    tracemalloc.start()
+    try:
+        train_block([DescentSettings()], 0, entries, factors)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 400 * len(users)

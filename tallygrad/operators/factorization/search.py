@@ -25,6 +25,7 @@ MAX_TASK_TILES = 4
 
 _MIN_TILE_SIDE = 2048
 _MAX_TILE_BANS = 1 << 17
+_MAX_TILE_MATCHES = 1 << 17
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -72,6 +73,8 @@ def best_matches(
     per_core = math.ceil(max(sizes) / spark.sparkContext.defaultParallelism)
     side = min(max(per_core, _MIN_TILE_SIDE), max_side)
     n_rows, n_columns = (max(1, math.ceil(size / side)) for size in sizes)
+    # A tile holds `k` matches per query. Many queries to a tile pay off only if they spare copies of many candidates.
+    n_rows = max(n_rows, math.ceil(sizes[0] / max(1, _MAX_TILE_MATCHES // max(1, k), sizes[1])))
     # Bans take memory too, and a few queries with long histories can have many.
     n_rows = max(n_rows, min(sizes[0], math.ceil(banned.count() / (n_columns * _MAX_TILE_BANS))))
 

@@ -136,3 +136,12 @@ def test_a_block_with_two_hot_movies_is_not_held_as_python_objects():
     finally:
         tracemalloc.stop()
     assert peak < 400 * len(users)
+
+
+def test_many_users_of_a_small_catalog_are_spread_over_more_tiles(spark, monkeypatch, largest_tile):
+    ratings = sparse_ratings(spark)
+    model = pin(random_factors(distinct_ids(ratings), 3, 0))
+    expected = sorted(rows_of(recommend.recommend_movies(ratings, model, 5)))
+    monkeypatch.setattr(search, "_MAX_TILE_MATCHES", 1000)
+    assert sorted(rows_of(recommend.recommend_movies(ratings, model, 5))) == expected
+    assert largest_tile["queries"] < 300

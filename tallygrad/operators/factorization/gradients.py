@@ -1,11 +1,15 @@
 """Gradients of the regularized squared error, and one batch step along them."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrad.functions.vectors import array_of, dot
+from tallygrad.functions.arrays import as_matrix, as_vectors
+from tallygrad.functions.vectors import array_of
 from tallygrad.operators.factorization.factors import known_entries, with_entry_counts, with_predictions
-from tallygrad.operators.factorization.matrix import attach, both_sides, complete_entries
+from tallygrad.operators.factorization.matrix import complete_entries, entry_counts
+from tallygrad.operators.factorization.user_groups import UserGroups, known_rows
 from tallygrad.plans.scratch import pin
 from tallygrad.plans.sums import sum_vectors
 
@@ -29,26 +33,43 @@ def entry_gradients(ratings: DataFrame, factors: DataFrame, regularization: floa
     )
 
 
-def batch_step(
-    factors: DataFrame,
-    entries: DataFrame,
-    rank: int,
-    step_size: float,
-    regularization: float,
-    large: set[str] | None = None,
-) -> DataFrame:
+def _pulls(entries: pa.Table, vectors: pa.Table, rank: int) -> np.ndarray:
+    """Per vector, the sum of its entries' gradients of the squared error, and then the number of those entries."""
+    entries, rows = known_rows(entries, vectors)
+    pulls = np.zeros((vectors.num_rows, rank + 1))
+    if entries.num_rows:
+        by_factor = as_matrix(vectors["vec"]).T
+        with np.errstate(over="ignore", invalid="ignore"):
+            slopes = -2 * (entries["rating"].to_numpy() - sum(values[rows].prod(axis=0) for values in by_factor))
+            for factor_no, values in enumerate(by_factor):
+                pulls[:, factor_no] = np.bincount(rows.ravel(), (slopes * values[rows[::-1]]).ravel(), len(pulls))
+        pulls[:, rank] = np.bincount(rows.ravel(), minlength=len(pulls))
+    return pulls
+
+
+def batch_step(factors: DataFrame, entries: DataFrame, rank: int, step_size: float, regularization: float) -> DataFrame:
     """Move each vector that the entries touch against the mean of its gradients.
 
     `factors` carries `n`, each vector's entries so far, and comes back with these entries added.
-    For `large`, see `attach`.
+    A user's gradients are summed in the task that has the user's vector, so the model is shuffled once.
     """
-    joined = attach(entries, factors.drop("n"), large=large)
-    joined = joined.withColumn("slope", _error_slope(dot("user_vec", "movie_vec", rank)))
-    # A trailing 1 counts the entries in the same sum.
-    pull = array_of(rank + 1, "nvl(slope * get(other, {k}), 1D)").alias("pull")
-    pulls = joined.select("slope", both_sides(other=("movie_vec", "user_vec"))).select("side", "id", pull)
-    pulled = factors.join(sum_vectors(pulls, ["side", "id"], "pull", rank + 1), ["side", "id"], "left")
+
+    def of_sole(group: pa.Table, vectors: pa.Table) -> pa.Table:
+        pulls = as_vectors(_pulls(group, vectors, rank))
+        return vectors.select(columns).append_column("pull", pulls).filter(~vectors["is_shared"].to_numpy())
+
+    def of_shared(group: pa.Table, vectors: pa.Table) -> pa.Table:
+        pulls = _pulls(group, vectors, rank)
+        is_pulled = vectors["is_shared"].to_numpy() & (pulls[:, rank] > 0)
+        return vectors.select(keys).append_column("pull", as_vectors(pulls)).filter(is_pulled)
+
+    factors = factors.selectExpr("side", "bigint(id) AS id", "cast(vec AS array<double>) AS vec", "bigint(n) AS n")
+    entries = entries.selectExpr("rating_id", "user_id", "movie_id", "double(rating) AS rating")
+    groups, keys, columns = UserGroups(entries, entry_counts(entries), factors), ["side", "id"], factors.columns
+    sole = groups.apply(of_sole, "side string, id bigint, vec array<double>, n bigint, pull array<double>")
+    sums = sum_vectors(groups.apply(of_shared, "side string, id bigint, pull array<double>"), keys, "pull", rank + 1)
+    pulled = sole.unionByName(groups.shared.join(sums, keys, "left"))
     gradient = f"pull[{{k}}] / pull[{rank}] + {2.0 * regularization}D * vec[{{k}}] / n"
-    moved = array_of(rank, f"vec[{{k}}] - if(pull IS NULL, 0D, {float(step_size)}D * ({gradient}))")
+    moved = array_of(rank, f"vec[{{k}}] - if(nvl(pull[{rank}], 0) = 0, 0D, {float(step_size)}D * ({gradient}))")
     counted = pulled.withColumn("n", F.expr(f"n + nvl(bigint(pull[{rank}]), 0)"))
     return counted.select("side", "id", moved.alias("vec"), "n")

@@ -101,7 +101,6 @@ class OnlineFactorization(SteppingJob):
     ):
         super().__init__(spark, folder)
         self._start, self._rank, self._settings = factors.select("side", "id", "vec"), rank_of(factors), settings
-        self._large = large_sides(self._start)
 
     def parse(self, batch: DataFrame) -> DataFrame:
         return batch.withColumn("status", F.lit(OK))
@@ -111,7 +110,7 @@ class OnlineFactorization(SteppingJob):
 
     def step(self, before: Snapshot | None, rows: DataFrame, facts: dict, tables: dict[str, DataFrame]) -> None:
         step_size, strength = self._settings.step_size(facts["n_steps"] - 1), self._settings.regularization
-        factors = batch_step(self._factors_of(before), rows, self._rank, step_size, strength, self._large)
+        factors = batch_step(self._factors_of(before), rows, self._rank, step_size, strength)
         self.store.commit({"factors": factors, **tables}, facts, lambda staged: require_finite(staged.table("factors")))
 
     def _factors_of(self, snapshot: Snapshot | None) -> DataFrame:

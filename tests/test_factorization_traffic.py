@@ -14,6 +14,7 @@ from tallygrad.operators.factorization.averaged import AveragedDescent, Averagin
 from tallygrad.operators.factorization.block_descent import train_block
 from tallygrad.operators.factorization.blocks import CyclicBlocks, DealtBlocks
 from tallygrad.operators.factorization.factors import one_row_per_factor, random_factors
+from tallygrad.operators.factorization.gradients import batch_step
 from tallygrad.operators.factorization.holdout import HoldoutExperiment
 from tallygrad.operators.factorization.matrix import attach, distinct_ids, entry_counts
 from tallygrad.operators.factorization.settings import DescentSettings
@@ -145,3 +146,12 @@ def test_many_users_of_a_small_catalog_are_spread_over_more_tiles(spark, monkeyp
     monkeypatch.setattr(search, "_MAX_TILE_MATCHES", 1000)
     assert sorted(rows_of(recommend.recommend_movies(ratings, model, 5))) == expected
     assert largest_tile["queries"] < 300
+
+
+def test_a_batch_step_shuffles_the_model_once(spark, like_large_data):
+    ratings = pin(sparse_ratings(spark))
+    model = pin(random_factors(entry_counts(ratings), 16, 0))
+    with traffic(spark) as totals:
+        stepped = rows_of(batch_step(model, ratings, 16, 0.01, 1.0))
+    assert sum(row[3] for row in stepped) == 4 * N_USERS
+    assert 0 < totals["shuffled_bytes"] < 2 * model_bytes(16)

@@ -1,5 +1,6 @@
 """Joins of many rows to a keyed table, safe for any table size and any hot key."""
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -11,6 +12,7 @@ from pyspark.sql import types as T
 _COMPRESSION_ALLOWANCE = 4
 _SAMPLE_FRACTION = 0.02
 _MAX_HOT_KEYS = 1000
+_MAX_TASK_FACTS = 1_000_000
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -56,10 +58,11 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str,
 def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str) -> DataFrame:
     """A shuffle join in which the facts of each hot key go to many tasks.
 
-    A sample decides only which keys count as hot; every row is joined. The salt is a hash of
-    `row_id`, so a task that is run again sends each row to the same place.
+    A sample decides only which keys count as hot, and whether the facts need more tasks than the
+    session has shuffle partitions; every row is joined. The salt is a hash of `row_id`, so a task
+    that is run again sends each row to the same place.
     """
-    n_salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
     frequent = (
         facts.select(key_hash.alias("key_hash"))
@@ -70,13 +73,19 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], row_id:
         .take(_MAX_HOT_KEYS + 1)
     )
     n_sampled = max((n for _, n in frequent), default=0)
-    hot = [key for key, n in frequent if key is not None and 4 * n * n_salts > n_sampled]
-    # Spark's estimate of a derived table can be far too low, so do not let it choose a broadcast.
-    table = table.hint("merge")
+    n_tasks = max(n_partitions, math.ceil(n_sampled / _SAMPLE_FRACTION / _MAX_TASK_FACTS))
+    hot = [key for key, n in frequent if key is not None and 4 * n * n_tasks > n_sampled]
+
+    def joined(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if n_tasks > n_partitions:
+            left, right = (side.repartition(n_tasks, *on) for side in (left, right))
+        # Spark's estimate of a derived table can be far too low, so do not let it choose a broadcast.
+        return left.join(right.hint("merge"), on, how)
+
     if not hot:
-        return facts.join(table, list(keys), how)
+        return joined(facts, table, list(keys))
 
-    salts = F.when(key_hash.isin(hot), 4 * n_salts).otherwise(1).cast("bigint")
+    salts = F.when(key_hash.isin(hot), 4 * n_tasks).otherwise(1).cast("bigint")
     salted_facts = facts.withColumn("_salt", F.pmod(F.xxhash64(row_id), salts))
     salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_facts.join(salted_table, [*keys, "_salt"], how).drop("_salt")
+    return joined(salted_facts, salted_table, [*keys, "_salt"]).drop("_salt")

@@ -12,13 +12,14 @@ from tallygrad.functions.hashing import random_bits
 from tallygrad.operators.factorization import averaged, dealing, recommend, search, selection, stratified
 from tallygrad.operators.factorization.averaged import AveragedDescent, AveragingSettings
 from tallygrad.operators.factorization.block_descent import train_block
-from tallygrad.operators.factorization.blocks import CyclicBlocks, DealtBlocks
+from tallygrad.operators.factorization.blocks import CyclicBlocks, DealtBlocks, assign_strata
 from tallygrad.operators.factorization.factors import one_row_per_factor, random_factors
 from tallygrad.operators.factorization.gradients import batch_step
 from tallygrad.operators.factorization.holdout import HoldoutExperiment
 from tallygrad.operators.factorization.matrix import attach, distinct_ids, entry_counts
 from tallygrad.operators.factorization.settings import DescentSettings
 from tallygrad.operators.factorization.stratified import StratifiedDescent, TaskLimits
+from tallygrad.plans import joins
 from tallygrad.plans.scratch import pin
 from tests.helpers import assert_same_rows, rows_of, traffic
 
@@ -155,3 +156,12 @@ def test_a_batch_step_shuffles_the_model_once(spark, like_large_data):
         stepped = rows_of(batch_step(model, ratings, 16, 0.01, 1.0))
     assert sum(row[3] for row in stepped) == 4 * N_USERS
     assert 0 < totals["shuffled_bytes"] < 2 * model_bytes(16)
+
+
+def test_strata_are_assigned_by_as_many_tasks_as_the_entries_need(spark, monkeypatch, like_large_data):
+    ratings = sparse_ratings(spark, 4)
+    expected = sorted(rows_of(assign_strata(ratings, 3, 0)))
+    monkeypatch.setattr(joins, "_MAX_TASK_FACTS", 1000)
+    rows = rows_of(assign_strata(ratings, 3, 0).withColumn("task", F.spark_partition_id()))
+    assert sorted(row[:-1] for row in rows) == expected
+    assert np.bincount([row[-1] for row in rows]).max() < 2000

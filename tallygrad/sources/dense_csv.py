@@ -121,12 +121,14 @@ def _across_files(cells: DataFrame, files: DataFrame) -> DataFrame:
 
 def read_matrix(spark: SparkSession, folder: Location) -> DataFrame:
     """`(line_no, field_no, cell)` for every number of a matrix with short lines, such as W, both counted from 1."""
-    lines = read_numbered_lines(spark, folder)
+    # Numbered lines are stored, so parsing them first keeps a second copy of the text off the disk.
+    numbers = F.split("raw_line", ",").cast("array<double>")
+    lines = read_numbered_lines(spark, folder, lambda text: text.withColumn("numbers", numbers).drop("raw_line"))
     cells = _across_files(lines, lines.groupBy("file_name").agg(F.count("*").alias("lines"))).select(
         (F.col("lines_before") + F.col("line_no")).alias("line_no"),
-        F.posexplode(F.split("raw_line", ",")).alias("position", "text"),
+        F.posexplode("numbers").alias("position", "cell"),
     )
-    return cells.selectExpr("line_no", "position + 1L AS field_no", "double(text) AS cell")
+    return cells.selectExpr("line_no", "position + 1L AS field_no", "cell")
 
 
 def read_wide_matrix(spark: SparkSession, folder: Location) -> DataFrame:

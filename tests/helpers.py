@@ -51,7 +51,7 @@ def session_settings(spark, settings: dict[str, str]):
 
 @contextmanager
 def traffic(spark):
-    """Yield a counter that, after the block, holds what its jobs have shuffled and written."""
+    """Yield a counter that, after the block, holds the number of its jobs and what they have shuffled and written."""
     context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -60,6 +60,7 @@ def traffic(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
+    totals["jobs"] = len(tracker.getJobIdsForGroup(group))
     for stage_id in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
         # Spark forgets skipped stages first.
         if tracker.getStageInfo(stage_id):

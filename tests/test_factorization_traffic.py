@@ -12,7 +12,7 @@ from tallygrad.functions.hashing import random_bits
 from tallygrad.operators.factorization import averaged, dealing, recommend, search, selection, stratified
 from tallygrad.operators.factorization.averaged import AveragedDescent, AveragingSettings
 from tallygrad.operators.factorization.block_descent import train_block
-from tallygrad.operators.factorization.blocks import CyclicBlocks, DealtBlocks, assign_strata
+from tallygrad.operators.factorization.blocks import CyclicBlocks, DealtBlocks, RandomBlocks, assign_strata
 from tallygrad.operators.factorization.factors import one_row_per_factor, random_factors
 from tallygrad.operators.factorization.gradients import batch_step
 from tallygrad.operators.factorization.holdout import HoldoutExperiment
@@ -165,3 +165,15 @@ def test_strata_are_assigned_by_as_many_tasks_as_the_entries_need(spark, monkeyp
     rows = rows_of(assign_strata(ratings, 3, 0).withColumn("task", F.spark_partition_id()))
     assert sorted(row[:-1] for row in rows) == expected
     assert np.bincount([row[-1] for row in rows]).max() < 2000
+
+
+def test_a_longer_block_takes_no_more_spark_jobs(spark):
+    ratings, n_jobs = sparse_ratings(spark), []
+    start = pin(random_factors(entry_counts(ratings), 2, 0))
+    for limits in (TaskLimits(entries=500), TaskLimits(entries=100)):
+        descent = StratifiedDescent(ratings, start, RandomBlocks(2), range(1), limits)
+        with traffic(spark) as totals:
+            rows_of(descent.run(start, range(1), 0, DescentSettings())[0])
+        descent.drop()
+        n_jobs.append(totals["jobs"])
+    assert 0 < n_jobs[0] == n_jobs[1]

@@ -56,7 +56,9 @@ def batch_step(factors: DataFrame, entries: DataFrame, rank: int, step_size: flo
 
     def of_sole(group: pa.Table, vectors: pa.Table) -> pa.Table:
         pulls = as_vectors(_pulls(group, vectors, rank))
-        return vectors.select(columns).append_column("pull", pulls).filter(~vectors["is_shared"].to_numpy())
+        # Spark rejects a result whose elements are declared non-null, as those of the input may be.
+        fields = {name: vectors[name] for name in columns} | {"vec": vectors["vec"].cast(pulls.type), "pull": pulls}
+        return pa.table(fields).filter(~vectors["is_shared"].to_numpy())
 
     def of_shared(group: pa.Table, vectors: pa.Table) -> pa.Table:
         pulls = _pulls(group, vectors, rank)

@@ -85,8 +85,10 @@ class ErrorMonitor(FoldingJob):
 
     def fold(self, state: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
         error = F.col("rating") - F.col("prediction")
-        rows = with_predictions(batch.dropna(subset=["rating", "rated_at"]), self._factors, "left", self._large).select(
-            utc_day("rated_at"), F.lit(1), error.isNotNull().cast("int"), error * error
+        # A large model makes the ratings pass through a shuffle, where a day takes far less room than an instant.
+        dated = batch.dropna(subset=["rating", "rated_at"]).withColumn("rated_on", utc_day("rated_at"))
+        rows = with_predictions(dated, self._factors, "left", self._large).select(
+            "rated_on", F.lit(1), error.isNotNull().cast("int"), error * error
         )
         sums = [F.sum(name).alias(name) for name in ("n_ratings", "n_scored", "squared_error")]
         days = state.drop("rmse").union(rows).groupBy("rated_on").agg(*sums)

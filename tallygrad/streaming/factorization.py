@@ -1,5 +1,7 @@
 """The rating matrix and its factor model, kept current from streams."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,10 @@ from tallygrad.operators.factorization.factors import (
     with_predictions,
 )
 from tallygrad.operators.factorization.gradients import batch_step
-from tallygrad.operators.factorization.matrix import both_sides, large_sides
+from tallygrad.operators.factorization.matrix import both_sides, large_sides, one_side
 from tallygrad.operators.factorization.settings import DescentSettings
 from tallygrad.operators.factorization.upserts import merge_updates, unusable_updates
+from tallygrad.plans.joins import pin_by_keys
 from tallygrad.plans.scratch import small_frame
 from tallygrad.sources.filesystem import Location
 from tallygrad.sources.quarantine import OK, accepted, rejected
@@ -78,6 +81,11 @@ class ErrorMonitor(FoldingJob):
         super().__init__(spark, folder)
         self._factors, self._large = factors, large_sides(factors)
 
+    @cached_property
+    def _pinned(self) -> dict[str, DataFrame]:
+        """The sides that are too large to broadcast, shuffled once for all micro-batches."""
+        return {side: pin_by_keys(one_side(self._factors, side), ["id"]) for side in self._large}
+
     def initial(self) -> DataFrame:
         return small_frame(
             self.spark, [], "rated_on date, n_ratings bigint, n_scored bigint, squared_error double, rmse double"
@@ -87,7 +95,7 @@ class ErrorMonitor(FoldingJob):
         error = F.col("rating") - F.col("prediction")
         # A large model makes the ratings pass through a shuffle, where a day takes far less room than an instant.
         dated = batch.dropna(subset=["rating", "rated_at"]).withColumn("rated_on", utc_day("rated_at"))
-        rows = with_predictions(dated, self._factors, "left", self._large).select(
+        rows = with_predictions(dated, self._factors, "left", self._large, self._pinned).select(
             "rated_on", F.lit(1), error.isNotNull().cast("int"), error * error
         )
         sums = [F.sum(name).alias(name) for name in ("n_ratings", "n_scored", "squared_error")]

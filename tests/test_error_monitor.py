@@ -2,13 +2,15 @@
 
 from datetime import UTC, date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallygrad.operators.factorization.factors import FACTOR_SCHEMA, random_factors
 from tallygrad.operators.factorization.matrix import distinct_ids
+from tallygrad.plans import joins
 from tallygrad.plans.scratch import pin, small_frame
 from tallygrad.streaming.factorization import ErrorMonitor
-from tests.helpers import assert_same_rows, traffic
+from tests.helpers import LIKE_LARGE_DATA, assert_same_rows, session_settings, traffic
 
 RATING_SCHEMA = "rating_id bigint, user_id bigint, movie_id bigint, rating int, rated_at timestamp"
 N_USERS = 3000
@@ -27,6 +29,7 @@ def ratings_of_one_day(spark):
 def test_the_time_of_day_is_not_shuffled(spark, tmp_path, like_large_data):
     ratings, sizes = ratings_of_one_day(spark), []
     job = ErrorMonitor(spark, tmp_path, pin(random_factors(distinct_ids(ratings), 1, 0)))
+    job.process(ratings, 0)
     for batch in (ratings, ratings.withColumn("rated_at", F.timestamp_micros(F.lit(0)))):
         batch = pin(batch)
         with traffic(spark) as totals:
@@ -35,6 +38,29 @@ def test_the_time_of_day_is_not_shuffled(spark, tmp_path, like_large_data):
     assert 0 < sizes[0] < 1.02 * sizes[1]
 
 
+@pytest.mark.parametrize("user", ["rating_id", "if(rating_id % 2 = 0, 7, rating_id)"], ids=["even", "hot"])
+def test_later_micro_batches_do_not_shuffle_the_model(spark, tmp_path, user):
+    ratings = ratings_of_one_day(spark)
+    model = pin(random_factors(distinct_ids(ratings), 16, 0))
+    batch = pin(ratings.where("rating_id < 300").withColumn("user_id", F.expr(user)))
+    broadcasting = ErrorMonitor(spark, tmp_path / "small", model)
+    for batch_id in range(2):
+        broadcasting.process(batch, batch_id)
+    with session_settings(spark, LIKE_LARGE_DATA):
+        job = ErrorMonitor(spark, tmp_path / "large", model)
+        job.process(batch, 0)
+        with traffic(spark) as totals:
+            job.process(batch, 1)
+    assert_same_rows(job.state(), broadcasting.state())
+    assert 0 < totals["shuffled_rows"] < N_USERS / 2
+
+
+def test_a_larger_model_is_pinned_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_MAX_PARTITION_KEYS", 100)
+    assert joins.pin_by_keys(spark.range(1000), ["id"]).rdd.getNumPartitions() == 10
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_odd_rows_count_as_they_stand(spark, tmp_path, like_large_data):
     vectors = [("w", 1, [1.0]), ("w", -1, [2.0]), ("w", -1, [2.0]), ("w", None, [9.0]), ("h", 0, [2.0])]
     job = ErrorMonitor(spark, tmp_path, small_frame(spark, vectors, FACTOR_SCHEMA))

mf_movie_audience: send each search input to its tile only once

Symptom: Finding audiences shuffled 158 MB for 62 MB of input (4 million ratings).
Evidence: Making room for the rated pairs split the few movies, which copied every user vector six times (64 MB). The pairs were shuffled once to drop repeats (38 MB) and again, with an empty vector column, to reach their tiles (53 MB).
Fix: Split whichever side costs fewer copies, and send the bare pairs straight to their tiles. Repeats are dropped first only in tiles measured to be crowded, so a hot user cannot flood a task. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 430 -> 327 s, shuffle 1.48 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.87 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 268 -> 141 MB; at 6 GB of input CPU 1711 -> 997 s, shuffle 9.08 -> 3.81 GB, spill 3.71 -> 0.00 GB, read 2.81 -> 5.20 GB, longest task 21 -> 6 s, peak JVM execution memory of a task 1040 -> 336 MB; with hot keys, at 1 GB of input CPU 408 -> 278 s, shuffle 1.28 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.80 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 124 MB.

@@ -32,7 +32,8 @@ def recommend_movies(ratings: DataFrame, factors: DataFrame, k: int, exact: bool
 
 def movie_audiences(ratings: DataFrame, factors: DataFrame, k: int) -> DataFrame:
     """`(movie_id, place, user_id, score)`: each movie's best `k` users among those without a ratings row."""
-    found = best_matches(one_side(factors, MOVIES), one_side(factors, USERS), _rated(ratings, "movie_id", "user_id"), k)
+    rated = _rated(ratings, "movie_id", "user_id")
+    found = best_matches(one_side(factors, MOVIES), one_side(factors, USERS), rated, k, rescan_bans=True)
     return found.toDF("movie_id", "place", "user_id", "score")
 
 

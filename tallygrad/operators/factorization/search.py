@@ -26,6 +26,9 @@ MAX_TASK_TILES = 4
 _MIN_TILE_SIDE = 2048
 _MAX_TILE_BANS = 1 << 17
 _MAX_TILE_MATCHES = 1 << 17
+# Hashing fills tiles unevenly, so a tile counts as crowded only beyond so many times its share of the bans.
+_CROWDING = 1.5
+_MAX_CROWDED_TILES = 1000
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -48,13 +51,42 @@ def search_tiles(
 ) -> DataFrame:
     """Search within each value of the column `tile`, which all three inputs have."""
 
-    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        is_ban = pc.is_valid(asked["match_id"])
-        return search_tile(asked.filter(pc.invert(is_ban)), offered, asked.filter(is_ban), k, tolerance)
+    def search(vectors: pa.Table, bans: pa.Table) -> pa.Table:
+        is_query = vectors["is_query"]
+        return search_tile(vectors.filter(is_query), vectors.filter(pc.invert(is_query)), bans, k, tolerance)
 
-    # Arrow takes quadratic time to write a long run of null arrays, so bans get empty ones.
-    asking = queries.unionByName(banned.withColumn("vec", F.array().cast("array<double>")), allowMissingColumns=True)
-    return apply_to_pairs(asking, candidates, "tile", n_tasks, search, MATCH_SCHEMA)
+    # Bans are the most numerous rows. On a side of their own, they carry no vector column through the shuffle.
+    asked = queries.select("tile", F.lit(True).alias("is_query"), "id", "vec")
+    offered = candidates.select("tile", F.lit(False).alias("is_query"), "id", "vec")
+    pairs = banned.select("tile", "id", "match_id")
+    return apply_to_pairs(asked.union(offered), pairs, "tile", n_tasks, search, MATCH_SCHEMA)
+
+
+def _finer_grid(n_rows: int, n_columns: int, n_tiles: int, sizes: tuple[int, int], k: int) -> tuple[int, int]:
+    """Reach `n_tiles` tiles with more rows or with more columns, whichever moves less.
+
+    Every row takes a copy of all candidates. Every column takes a copy of all queries, and finds `k` matches for each.
+    """
+    n_queries, n_candidates = sizes
+    taller = max(n_rows, min(n_queries, math.ceil(n_tiles / n_columns))), n_columns
+    wider = n_rows, max(n_columns, math.ceil(n_tiles / n_rows))
+    if wider[1] > n_candidates:
+        return taller
+    return min(taller, wider, key=lambda grid: grid[0] * n_candidates + grid[1] * n_queries * (1 + k))
+
+
+def _thinned(bans: DataFrame, n_bans: int) -> DataFrame:
+    """The bans, without repeats in the crowded tiles. Elsewhere repeats do no harm and are not worth a shuffle."""
+    limit = _CROWDING * _MAX_TILE_BANS
+    if n_bans <= limit:
+        return bans
+    crowded = bans.groupBy("tile").count().where(F.col("count") > limit).take(_MAX_CROWDED_TILES + 1)
+    if not crowded:
+        return bans
+    if len(crowded) > _MAX_CROWDED_TILES:
+        return bans.distinct()
+    is_crowded = F.col("tile").isin([row.tile for row in crowded])
+    return bans.where(~is_crowded).union(bans.where(is_crowded).distinct())
 
 
 def best_matches(
@@ -64,10 +96,12 @@ def best_matches(
     k: int,
     tolerance: float = 0.0,
     max_side: int = MAX_TILE_SIDE,
+    rescan_bans: bool = False,
 ) -> DataFrame:
     """Each query's best `k` candidates, leaving out the `banned` pairs `(id, match_id)`.
 
-    Scores within `tolerance` of each other tie.
+    Scores within `tolerance` of each other tie. Repeated bans are dropped by a shuffle of their own. If `banned`
+    is cheap to read again, pass `rescan_bans`: only the bans of tiles measured to be crowded then take that shuffle.
     """
     spark, sizes = queries.sparkSession, (queries.count(), candidates.count())
     per_core = math.ceil(max(sizes) / spark.sparkContext.defaultParallelism)
@@ -76,17 +110,23 @@ def best_matches(
     # A tile holds `k` matches per query. Many queries to a tile pay off only if they spare copies of many candidates.
     n_rows = max(n_rows, math.ceil(sizes[0] / max(1, _MAX_TILE_MATCHES // max(1, k), sizes[1])))
     # Bans take memory too, and a few queries with long histories can have many.
-    n_rows = max(n_rows, min(sizes[0], math.ceil(banned.count() / (n_columns * _MAX_TILE_BANS))))
+    n_bans = banned.count()
+    n_rows, n_columns = _finer_grid(n_rows, n_columns, math.ceil(n_bans / _MAX_TILE_BANS), sizes, k)
 
     def in_tiles(frame: DataFrame, row: Column, column: Column) -> DataFrame:
         placed = frame.withColumn("row", row).withColumn("column", column)
         return placed.select(*frame.columns, (F.col("row") * n_columns + F.col("column")).alias("tile"))
 
     own_row = random_below(n_rows, 0, "row", "id")
+    banned_column = random_below(n_columns, 0, "column", "match_id")
+    if rescan_bans:
+        bans = _thinned(in_tiles(banned, own_row, banned_column), n_bans)
+    else:
+        bans = in_tiles(banned.distinct(), own_row, banned_column)
     found = search_tiles(
         in_tiles(queries.select("id", "vec"), own_row, each_below(n_columns)),
         in_tiles(candidates.select("id", "vec"), each_below(n_rows), random_below(n_columns, 0, "column", "id")),
-        in_tiles(banned.distinct(), own_row, random_below(n_columns, 0, "column", "match_id")),
+        bans,
         partitions_for(spark, n_rows * n_columns, 1, MAX_TASK_TILES),
         k,
         tolerance,
